@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE](?:-\d+|\+?[0-2]?\d\d?))? *\z"
 _EXACT = "decimal(34, 18)"
 
 
@@ -14,7 +14,7 @@ def is_numeric_text(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A decimal number, outer spaces ignored, as a double; otherwise null.
 
-    Unlike a bare cast this refuses ``NaN``, ``Infinity``, ``57f`` and hexadecimal forms.
+    Unlike a bare cast this refuses ``NaN``, ``Infinity``, ``1e999``, ``57f`` and hexadecimal forms.
     """
     return F.when(is_numeric_text(text), text).try_cast("double")
 

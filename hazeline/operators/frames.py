@@ -6,9 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Closes the array in which a text is parsed. No real document ends with it.
-_END_MARK = "end of text 7d1c5a90e3b64f28"
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate by column name; a column that a frame lacks is null in its rows."""
@@ -27,19 +24,3 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values))).selectExpr(
         *(f"`{computed.get(name, name)}` AS `{name}`" for name in names)
     )
-
-
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the variant column ``name``: ``text`` parsed once, or null unless it is exactly one JSON object.
-
-    Of a repeated key the last value counts, as in most JSON readers. Spark offers that only as a session
-    setting, which this function therefore switches on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value. Inside an array, trailing text is either
-    # a syntax error or displaces the end mark.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_object = F.isnotnull(F.try_variant_get(name, "$[0]", "struct<>"))
-    is_alone = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    document = F.when(is_object & is_alone, F.try_variant_get(name, "$[0]", "variant"))
-    return with_columns_once(with_columns_once(rows, **{name: enclosed}), **{name: document})

@@ -1,19 +1,18 @@
 """Turn records into topic messages, ``message_id, topic, received_at, value``, and back."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.feeds import FEEDS, TEXT_COLUMNS, Feed, by_feed, mixed_columns
+from hazeline.feeds import FEEDS, TEXT_COLUMNS, Feed, by_feed
 from hazeline.functions.clock import parse_iso_time
-from hazeline.functions.json_fields import JsonFields
 from hazeline.functions.numbers import parse_number
-from hazeline.operators.frames import with_json_object
+from hazeline.operators.json_parsing import with_json_texts
 
 # Routes of the messages that belong to no feed: a foreign topic, or a value that is no JSON object.
 IGNORED, UNDECODABLE = "ignored", "undecodable"
 
-RECORD = JsonFields("record")
-
 
 def encode_messages(records: DataFrame) -> DataFrame:
     """One UTF-8 JSON message, nulls included, per row of ``normalize_all``."""
@@ -30,25 +29,30 @@ def on_feed_topics(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("topic").isin([feed.topic for feed in FEEDS]))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Route and decode a mixed log in one pass, keeping every message.
 
-    Adds ``feed``, which is a feed's name, ``IGNORED`` or ``UNDECODABLE``, and the columns of all feeds.
-    An absent or mistyped field is null and affects nothing else; extra fields are left out.
+    Adds ``feed``, which is a feed's name, ``IGNORED`` or ``UNDECODABLE``, and the columns of all ``feeds``,
+    of which each row fills its own feed's. An absent or mistyped field is null and affects nothing else;
+    extra fields are left out.
     """
-    topic_feed = F.coalesce(*(F.when(F.col("topic") == feed.topic, feed.name) for feed in FEEDS))
+    columns = dict.fromkeys(name for feed in feeds for name in feed.columns)
+    topic_feed = F.coalesce(*(F.when(F.col("topic") == feed.topic, feed.name) for feed in feeds))
     text = F.when(F.isnotnull(topic_feed), F.try_validate_utf8(F.col("value").cast("string")))
-    route = F.when(F.isnull(topic_feed), IGNORED).when(F.isnull(RECORD.column), UNDECODABLE)
-    return (
-        with_json_object(messages, RECORD.column, text)
-        .withColumn("feed", route.otherwise(topic_feed))
-        .select(*messages.columns, "feed", *mixed_columns(_fields))
-    )
+    route = F.when(F.isnull(topic_feed), IGNORED).when(F.isnull("record"), UNDECODABLE).otherwise(topic_feed)
+
+    def field(name: str) -> Column:
+        sent = F.col(f"record.{name}")
+        is_declared = F.col("feed").isin([feed.name for feed in feeds if name in feed.columns])
+        return F.when(is_declared, sent if name in TEXT_COLUMNS else parse_number(sent)).alias(name)
+
+    routed = with_json_texts(messages, "record", text, columns).withColumn("feed", route)
+    return routed.select(*messages.columns, "feed", *map(field, columns))
 
 
 def feed_records(messages: DataFrame, feed: Feed) -> DataFrame:
     """The decoded records of one feed with all their fields, after ``message_id`` and ``received_at``."""
-    decoded = decode_messages(messages.where(F.col("topic") == feed.topic))
+    decoded = decode_messages(messages.where(F.col("topic") == feed.topic), [feed])
     return decoded.where(F.col("feed") == feed.name).select("message_id", "received_at", *feed.columns)
 
 
@@ -67,7 +71,3 @@ def main_reading(feed: Feed) -> Column:
     """A raw record's main measure as a double, or null if it is not numeric."""
     measure = F.col(feed.measure)
     return parse_number(measure) if feed.measure in TEXT_COLUMNS else measure
-
-
-def _fields(feed: Feed) -> dict[str, Column]:
-    return {name: RECORD.text(name) if name in TEXT_COLUMNS else RECORD.number(name) for name in feed.columns}

@@ -16,7 +16,7 @@ from hazeline.feeds import AQI, FEEDS, TRAFFIC, UV, WEATHER, Feed, by_feed, mixe
 from hazeline.functions.clock import iso_text
 from hazeline.functions.json_fields import JsonFields
 from hazeline.functions.numbers import congestion_pct
-from hazeline.operators.frames import with_json_object
+from hazeline.operators.json_parsing import with_json_object
 
 # Why a reply is rejected, in the order in which the reasons are tried.
 UNKNOWN_FEED, NOT_JSON, PROVIDER_ERROR, BAD_SHAPE = "unknown_feed", "not_json", "provider_error", "bad_shape"

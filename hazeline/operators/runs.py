@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.bands import HEALTH
 from hazeline.functions.json_fields import JsonFields, is_json_number
 from hazeline.functions.numbers import exact_percent
-from hazeline.operators.frames import with_json_object
+from hazeline.operators.json_parsing import with_json_object
 from hazeline.operators.ordering import with_position
 
 METADATA = JsonFields("metadata")

@@ -66,6 +66,8 @@ def _add_loads(totals: DataFrame, table: UpsertTable) -> list[str]:
     spark = table.spark
     folder = work_folder(spark, "load-totals")
     totals.write.partitionBy("load").parquet(folder)
-    schema = totals.drop("load").schema
-    loads = [name.removeprefix("load=") for name in files.list_names(spark, folder) if name.startswith("load=")]
-    return [load for load in loads if table.add_totals(load, spark.read.schema(schema).parquet(f"{folder}/load={load}"))]
+    reader = spark.read.schema(totals.drop("load").schema)
+    loads = files.partition_values(spark, folder, "load")
+    for load in loads:
+        table.add_totals(load, reader.parquet(f"{folder}/load={load}"))
+    return loads

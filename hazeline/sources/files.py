@@ -40,6 +40,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """Sorted values of the folder's ``<column>=<value>`` subfolders."""
+    prefix = f"{column}="
+    return [name.removeprefix(prefix) for name in list_names(spark, folder) if name.startswith(prefix)]
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Move a file or folder whose new parent exists. Folders are merged; no file is ever replaced."""
     file_system, _ = _locate(spark, source)

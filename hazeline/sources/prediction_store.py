@@ -27,8 +27,15 @@ class PredictionStore:
 
     def read_log(self) -> DataFrame:
         """The predictions of all runs; none before the first."""
-        log = files.read_or_empty(self.spark, self._log_folder, LOG_SCHEMA, self.file_format)
-        return log.select("station", "run_id", *log.drop("station", "run_id").columns)
+        return _in_log_order(files.read_or_empty(self.spark, self._log_folder, LOG_SCHEMA, self.file_format))
+
+    def read_latest_run(self) -> DataFrame:
+        """The predictions of the newest run. The files of the other runs are not even listed."""
+        runs = files.partition_values(self.spark, self._log_folder, "run_id")
+        if not runs:
+            return self.read_log()
+        reader = self.spark.read.schema(LOG_SCHEMA).option("basePath", self._log_folder)
+        return _in_log_order(reader.load(f"{self._log_folder}/run_id={runs[-1]}", self.file_format))
 
     def write_metadata(self, document: Mapping[str, Any]) -> None:
         files.write_document(self.spark, self._metadata_path, document)
@@ -46,3 +53,7 @@ class PredictionStore:
     @property
     def _metadata_path(self) -> str:
         return f"{self.root}/ml_metadata/metadata.json"
+
+
+def _in_log_order(log: DataFrame) -> DataFrame:
+    return log.select("station", "run_id", *log.drop("station", "run_id").columns)

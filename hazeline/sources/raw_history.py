@@ -88,10 +88,8 @@ class RawHistory:
             files.write_folders(filed, ledger.staging, self.file_format, ("feed", *FOLDER_COLUMNS), keep_others=False)
 
         def publish() -> None:
-            for name in files.list_names(self.spark, ledger.staging):
-                if name.startswith("feed="):
-                    target = f"{self.root}/{name.removeprefix('feed=')}"
-                    files.move(self.spark, f"{ledger.staging}/{name}", target)
+            for feed in files.partition_values(self.spark, ledger.staging, "feed"):
+                files.move(self.spark, f"{ledger.staging}/feed={feed}", f"{self.root}/{feed}")
 
         return ledger.apply_once(load, stage, publish)
 
