@@ -9,9 +9,19 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
+from hazeline import marts
 from hazeline.functions.clock import as_naive_utc
+from hazeline.queries import summaries
 from hazeline.sources.tables import SCHEMAS
 
+MART_SQL = {
+    marts.STATION_SUMMARY: summaries.STATION_SUMMARY_SQL,
+    marts.TRAFFIC_SUMMARY: summaries.TRAFFIC_SUMMARY_SQL,
+    marts.WEATHER_SUMMARY: summaries.WEATHER_SUMMARY_SQL,
+    marts.UV_SUMMARY: summaries.UV_SUMMARY_SQL,
+    marts.TIMESERIES: summaries.HOURLY_TIMESERIES_SQL,
+    marts.PREDICTIONS: summaries.RULE_FORECAST_SQL,
+}
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",

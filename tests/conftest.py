@@ -2,13 +2,13 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from hazeline.session import session_builder
-
-pytest.register_assert_rewrite("tests.comparison")
+from tests.stream_rig import StreamRig
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +35,8 @@ def small_tables() -> str:
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def rig(spark: SparkSession, tmp_path: Path) -> StreamRig:
+    return StreamRig(spark, tmp_path)

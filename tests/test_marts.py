@@ -13,21 +13,11 @@ from hazeline.operators.forecast import next_hour_aqi, rule_forecast
 from hazeline.plans.refresh import MissingFeedError, refresh_marts
 from hazeline.plans.snapshots import SECTIONS, publish_dashboard_snapshot, read_dashboard_snapshot
 from hazeline.queries import serving
-from hazeline.queries import summaries as summary_queries
 from hazeline.sources.mart_store import MartStore
 from hazeline.sources.raw_history import RawHistory
 from hazeline.sources.tables import Tables
 from tests.builders import START, evaluate, frame, reading, record, records, stamp
-from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
-
-MART_SQL = {
-    marts.STATION_SUMMARY: summary_queries.STATION_SUMMARY_SQL,
-    marts.TRAFFIC_SUMMARY: summary_queries.TRAFFIC_SUMMARY_SQL,
-    marts.WEATHER_SUMMARY: summary_queries.WEATHER_SUMMARY_SQL,
-    marts.UV_SUMMARY: summary_queries.UV_SUMMARY_SQL,
-    marts.TIMESERIES: summary_queries.HOURLY_TIMESERIES_SQL,
-    marts.PREDICTIONS: summary_queries.RULE_FORECAST_SQL,
-}
+from tests.comparison import MART_SQL, assert_matches_sql, assert_same_rows, connect, rows_of
 
 
 def cleaned(spark, feed, rows):
