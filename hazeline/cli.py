@@ -33,6 +33,7 @@ from hazeline.sources.tables import ARCHIVE_SCHEMA, PAYLOAD_SCHEMA, SITE_SCHEMA,
 from hazeline.sources.topics import KafkaTopics, TopicFolders, Topics
 from hazeline.streaming.landing import land_messages, land_payloads_and_refresh
 from hazeline.streaming.live_marts import SUMMARY_SOURCES, maintain_forecast, maintain_summary
+from hazeline.streaming.publishing import relay_payloads
 from hazeline.streaming.runner import Runner
 
 KAFKA_SCHEME = "kafka://"
@@ -50,9 +51,15 @@ class Jobs:
         """Flatten provider replies and publish them on their feeds' topics."""
         publish_feeds(self._table(self._options.payloads, PAYLOAD_SCHEMA), self._topics(), self._options.strict)
 
+    def relay(self) -> None:
+        """Like publish, as a stream that picks up new replies."""
+        payloads = parquet_stream(self._spark, self._options.payloads, PAYLOAD_SCHEMA)
+        relay_payloads(payloads, self._topics(), self._runner(), self._options.strict).awaitTermination()
+
     def quarantine(self) -> None:
         """Sort provider replies into accepted and rejected ones."""
-        Quarantine(self._spark, self._options.output).sort(self._table(self._options.payloads, PAYLOAD_SCHEMA))
+        payloads = self._table(self._options.payloads, PAYLOAD_SCHEMA)
+        Quarantine(self._spark, self._options.output).sort(payloads, self._options.load)
 
     def land(self) -> None:
         """Stream the topics into the raw history."""
@@ -174,7 +181,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "model": {"required": True, "help": "folder of the model"},
     "output": {"required": True, "help": "folder to write to"},
     "checkpoint": {"required": True, "help": "folder for the stream's progress; reuse it to resume"},
-    "load": {"required": True, "help": "name of this load; a name that was loaded before is skipped"},
+    "load": {"required": True, "help": "name of this load, under which it counts once"},
     "mart": {"required": True, "choices": [mart.name for mart in MARTS]},
     "name": {"required": True, "type": _query_name, "help": "module and query, as in analysis.unhealthy_episodes"},
     "raw-format": {"choices": FILE_FORMATS, "default": "json"},
@@ -188,7 +195,8 @@ OPTIONS: dict[str, dict[str, Any]] = {
 
 COMMANDS = {
     Jobs.publish: "payloads topics strict",
-    Jobs.quarantine: "payloads output",
+    Jobs.relay: "payloads topics checkpoint every strict",
+    Jobs.quarantine: "payloads output load",
     Jobs.land: "topics raw checkpoint raw-format every",
     Jobs.backfill: "tables raw load raw-format",
     Jobs.compact: "raw output raw-format",

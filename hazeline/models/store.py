@@ -12,7 +12,7 @@ from hazeline.models.forest import Forest
 from hazeline.operators.runs import with_ml_category
 from hazeline.sources import files
 
-# Entries of a model folder.
+# Entries of one version in a model folder.
 FOREST = "forest"
 ENCODER = "station_encoder"
 IMPORTANCES = "feature_importance.json"
@@ -43,19 +43,34 @@ class AqiModel:
 
 
 def save_model(folder: str, forest: Forest, encoder: DataFrame, metrics: Mapping[str, Any]) -> None:
-    """Store a trained model. Give each training a new folder if scoring may be reading the old one."""
+    """Store a trained model as the folder's next version. Earlier ones stay, as scoring may be using them."""
     spark = encoder.sparkSession
-    forest.model.write().overwrite().save(f"{folder}/{FOREST}")
-    encoder.write.mode("overwrite").parquet(f"{folder}/{ENCODER}")
-    files.write_document(spark, f"{folder}/{IMPORTANCES}", forest.importances())
-    files.write_document(spark, f"{folder}/{METRICS}", metrics)
+    version = f"{folder}/version={max(_versions(spark, folder), default=0) + 1}"
+    forest.model.save(f"{version}/{FOREST}")
+    encoder.write.parquet(f"{version}/{ENCODER}")
+    files.write_document(spark, f"{version}/{IMPORTANCES}", forest.importances())
+    # Last, because it marks the version as complete.
+    files.write_document(spark, f"{version}/{METRICS}", metrics)
 
 
 def load_model(spark: SparkSession, folder: str) -> AqiModel:
-    """Restore what ``save_model`` stored."""
+    """Restore the newest model that ``save_model`` stored."""
+    version = newest_version(spark, folder)
     return AqiModel(
-        metrics=files.read_document(spark, f"{folder}/{METRICS}"),
-        importances=files.read_document(spark, f"{folder}/{IMPORTANCES}"),
-        encoder=spark.read.schema("station_hist string, stasiun_enc int").parquet(f"{folder}/{ENCODER}"),
-        regressor=Forest(RandomForestRegressionModel.load(f"{folder}/{FOREST}")),
+        regressor=Forest(RandomForestRegressionModel.load(f"{version}/{FOREST}")),
+        encoder=spark.read.schema("station_hist string, stasiun_enc int").parquet(f"{version}/{ENCODER}"),
+        metrics=files.read_document(spark, f"{version}/{METRICS}"),
+        importances=files.read_document(spark, f"{version}/{IMPORTANCES}"),
     )
+
+
+def newest_version(spark: SparkSession, folder: str) -> str:
+    """The path of the last version that was stored completely."""
+    for number in sorted(_versions(spark, folder), reverse=True):
+        if files.exists(spark, f"{folder}/version={number}/{METRICS}"):
+            return f"{folder}/version={number}"
+    raise FileNotFoundError(f"There is no trained model in {folder}")
+
+
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    return [int(number) for number in files.partition_values(spark, folder, "version")]

@@ -12,6 +12,7 @@ from hazeline.functions.bands import DISPLAY, UV_INDEX, traffic_color
 from hazeline.functions.clock import local_date, local_hour_bucket
 from hazeline.functions.labels import or_placeholder, without_first
 from hazeline.functions.numbers import exact_difference, round_whole
+from hazeline.operators.sites import located
 
 FULL_BAR = 100
 
@@ -123,10 +124,6 @@ def map_points(predictions: DataFrame) -> DataFrame:
     )
 
 
-def located(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnotnull("lat") & F.isnotnull("lon"))
-
-
 def _short_name(city: City) -> Column:
     return without_first(F.col("station"), city.station_prefix)
 

@@ -10,6 +10,7 @@ from hazeline.city import DEFAULT_CITY, City
 from hazeline.functions.clock import as_naive_utc, utc_date
 from hazeline.operators.lookup import Lookup
 from hazeline.operators.ordering import with_position
+from hazeline.operators.sites import STATION, listed_sites
 
 # The model's inputs, in the order of its feature vector. ``stasiun_enc`` is the station's code.
 POLLUTANTS = ("pm10", "so2", "co", "o3", "no2")
@@ -40,18 +41,13 @@ def station_encoder(names: DataFrame) -> DataFrame:
     return numbered.select("station_hist", (F.col("position") - 1).cast("int").alias("stasiun_enc"))
 
 
-def listed_sites(sites: DataFrame, kind: str, name: str) -> DataFrame:
-    """The sites of one kind, with their name in the column ``name``."""
-    return sites.where(F.col("kind") == kind).withColumnRenamed("site", name).drop("kind")
-
-
 class StationDirectory:
     """Resolves live station names to fixed coordinates, archive name and model code."""
 
     def __init__(self, sites: DataFrame, encoder: DataFrame, city: City = DEFAULT_CITY) -> None:
         self.city = city
         listed = (
-            listed_sites(sites, "station", "station")
+            listed_sites(sites, STATION, "station")
             .fillna({"station_hist": city.default_station_hist})
             .join(encoder, "station_hist", "left")
             .fillna({"stasiun_enc": UNKNOWN_STATION_CODE})

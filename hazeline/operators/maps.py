@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.geo import distance_km, grid_columns_within, grid_index, grid_rows_within
 from hazeline.operators.components import connected_components
-from hazeline.operators.dashboard import located
-from hazeline.operators.features import listed_sites
 from hazeline.operators.lookup import Lookup
 from hazeline.operators.proximity import cell_step, cells_in_reach, near_targets
+from hazeline.operators.sites import CORRIDOR, STATION, listed_sites, located
 from hazeline.session import materialize
 
 # A station counts as at least this far from a grid node, which keeps its weight finite.
@@ -40,16 +39,16 @@ def nearest_corridors(
     sites: DataFrame, readings: DataFrame, traffic_records: DataFrame, radius_km: float = 5.0
 ) -> DataFrame:
     """Each listed station's mean AQI beside the mean congestion of the nearest corridor within the radius."""
-    searches = cells_in_reach(listed_sites(sites, "station", "probe").select("probe", "lat", "lon"), radius_km)
+    searches = cells_in_reach(listed_sites(sites, STATION, "probe").select("probe", "lat", "lon"), radius_km)
     nearest = (
-        near_targets(searches, listed_sites(sites, "corridor", "target"), radius_km)
+        near_targets(searches, listed_sites(sites, CORRIDOR, "target"), radius_km)
         .groupBy(F.col("probe").alias("station"))
         .agg(F.min(F.struct("distance_km", F.col("target").alias("point"))).alias("nearest"))
         .select("station", "nearest.*")
     )
     congestion = traffic_records.groupBy("point").agg(F.avg("congestion_pct").alias("avg_congestion"))
     return (
-        listed_sites(sites, "station", "station")
+        listed_sites(sites, STATION, "station")
         .join(_mean_aqi(readings), "station", "left")
         .join(Lookup(congestion, "point").attach_to(nearest), "station", "left")
         .select("station", "avg_aqi", "point", "distance_km", "avg_congestion")
@@ -67,7 +66,7 @@ def pollution_hotspots(
     step = cell_step(radius_km)
     own_cell = _cell_id(grid_index(F.col("lat"), step), grid_index(F.col("lon"), step))
     polluted = materialize(
-        listed_sites(sites, "station", "station")
+        listed_sites(sites, STATION, "station")
         .join(_mean_aqi(readings).where(F.col("avg_aqi") > above), "station")
         .select("station", "avg_aqi", "lat", "lon", own_cell.alias("node"))
     )

@@ -10,15 +10,15 @@ from hazeline.feeds import AQI, TRAFFIC, WEATHER, Feed
 from hazeline.functions.clock import epoch_hour, hour_bucket, parse_iso_time, seconds_between, utc_date
 from hazeline.functions.quantiles import approximate_percentiles
 from hazeline.operators.cleaning import aqi_value, is_usable, parsed, typed
-from hazeline.operators.features import listed_sites
 from hazeline.operators.frames import union_all, with_columns_once
 from hazeline.operators.messages import main_reading
 from hazeline.operators.payloads import NOT_JSON, PROVIDER_ERROR, with_failure
+from hazeline.operators.sites import CORRIDOR, STATION, listed_sites
 from hazeline.operators.totals import station_hours
 from hazeline.session import materialize
 
 # The kind of site that each feed is expected to report on.
-SITE_KINDS = {AQI: "station", WEATHER: "station", TRAFFIC: "corridor"}
+SITE_KINDS = {AQI: STATION, WEATHER: STATION, TRAFFIC: CORRIDOR}
 
 
 def feed_counts(records: Mapping[Feed, DataFrame]) -> DataFrame:

@@ -1 +1 @@
-"""Batch jobs. Each connects sources, operators and sinks, and is safe to run again."""
+"""Batch jobs. Each connects sources, operators and sinks."""

@@ -1,16 +1,21 @@
 """Mirror the raw history's many small files into few large ones, so that full scans stay cheap."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.feeds import FEEDS, Feed
 from hazeline.operators.frames import union_all
+from hazeline.operators.lookup import Lookup
 from hazeline.session import materialize, run_concurrently
 from hazeline.sources import files
 from hazeline.sources.raw_history import FOLDER_COLUMNS, RawHistory, folder_hour
 
+TARGET_FILE_BYTES = 1024**3
+
 
-def compact_history(source: RawHistory, destination_root: str) -> RawHistory:
+def compact_history(source: RawHistory, destination_root: str, file_bytes: int = TARGET_FILE_BYTES) -> RawHistory:
     """Bring the compacted copy at ``destination_root`` up to date, and return it.
 
     The source is never changed, so landing can go on meanwhile. Only hour folders that have grown since the
@@ -20,14 +25,14 @@ def compact_history(source: RawHistory, destination_root: str) -> RawHistory:
         raise ValueError("The compacted history must be kept apart from its source.")
     destination = RawHistory(source.spark, destination_root, source.file_format)
     feeds = [feed for feed in FEEDS if source.has(feed)]
-    run_concurrently(source.spark, lambda feed: _compact_feed(source, destination, feed), feeds)
+    run_concurrently(source.spark, lambda feed: _compact_feed(source, destination, feed, file_bytes), feeds)
     return destination
 
 
 def compaction_report(source: RawHistory, compacted: RawHistory) -> DataFrame:
     """Per feed and hour folder: what the compacted copy holds, and its files against those of the source."""
 
-    def per_folder(feed: Feed) -> DataFrame:
+    def evidence(feed: Feed) -> DataFrame:
         parts = [
             compacted.read(feed).select(*FOLDER_COLUMNS, "timestamp", F.lit(1).alias("record")),
             source.folder_sizes(feed).select(*FOLDER_COLUMNS, F.col("files").alias("before")),
@@ -35,33 +40,41 @@ def compaction_report(source: RawHistory, compacted: RawHistory) -> DataFrame:
         ]
         return union_all(parts).withColumn("feed", F.lit(feed.name))
 
-    folders = (
-        union_all(run_concurrently(source.spark, per_folder, FEEDS))
+    figures = {
+        "records": F.count("record"),
+        "first_stamp": F.min("timestamp"),
+        "last_stamp": F.max("timestamp"),
+        "files_before": F.sum("before"),
+        "files_after": F.sum("after"),
+    }
+    return (
+        union_all(run_concurrently(source.spark, evidence, FEEDS))
         .groupBy("feed", *FOLDER_COLUMNS)
-        .agg(
-            F.count("record").alias("records"),
-            F.min("timestamp").alias("first_stamp"),
-            F.max("timestamp").alias("last_stamp"),
-            F.sum("before").alias("files_before"),
-            F.sum("after").alias("files_after"),
-        )
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("feed", folder_hour().alias("landed_hour"), *figures)
     )
-    return folders.select("feed", folder_hour().alias("landed_hour"), *folders.drop("feed", *FOLDER_COLUMNS).columns)
 
 
-def _compact_feed(source: RawHistory, destination: RawHistory, feed: Feed) -> None:
+def _compact_feed(source: RawHistory, destination: RawHistory, feed: Feed, file_bytes: int) -> None:
+    spark = source.spark
+    files.make_folder(spark, destination.folder(feed))
     manifest = f"{destination.root}/_compacted/{feed.name}"
     # Listed before the rows are read, so that a file which lands in between is picked up again next time.
     sizes = materialize(source.folder_sizes(feed))
-    done = files.read_or_empty(source.spark, manifest, sizes.schema, "parquet")
-    grown = [hour for (hour,) in sizes.join(done, sizes.columns, "left_anti").select(folder_hour()).collect()]
-
-    files.make_folder(source.spark, destination.folder(feed))
-    if not grown:
+    grown = sizes.join(files.read_or_empty(spark, manifest, sizes.schema, "parquet"), sizes.columns, "left_anti")
+    bytes_by_hour = dict(grown.select(folder_hour(), "bytes").collect())
+    if not bytes_by_hour:
         return
+
+    # Whole source files are dealt to a folder's new ones, so that it never ends up with more than it had.
     rows, file_format = _verbatim(source, feed)
-    rows = rows.where(folder_hour().isin(grown))
-    files.write_folders(rows, destination.folder(feed), file_format, FOLDER_COLUMNS, keep_others=True)
+    rows = rows.where(folder_hour().isin(list(bytes_by_hour))).withColumn("origin", F.hash("_metadata.file_name"))
+    new_file = F.pmod("origin", F.ceil(F.col("bytes") / file_bytes))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(bytes_by_hour.values()) / file_bytes))
+    regrouped = Lookup(sizes, *FOLDER_COLUMNS).attach_to(rows).repartition(tasks, *FOLDER_COLUMNS, new_file)
+
+    writer = regrouped.drop("origin", "files", "bytes").write.mode("overwrite").partitionBy(*FOLDER_COLUMNS)
+    writer.option("partitionOverwriteMode", "dynamic").save(destination.folder(feed), file_format)
     sizes.write.mode("overwrite").parquet(manifest)
 
 

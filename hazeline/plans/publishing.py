@@ -24,18 +24,24 @@ class Quarantine:
     spark: SparkSession
     root: str
 
-    def sort(self, payloads: DataFrame) -> None:
-        """Replace both outputs. One write makes them, so each reply is parsed once and goes to exactly one."""
+    def sort(self, payloads: DataFrame, load: str) -> None:
+        """Add a named load of replies; sorting it again changes nothing.
+
+        One write makes both outputs, so each reply is parsed once and goes to exactly one of them.
+        """
         verdict = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
-        judged = with_rejection_reason(payloads).withColumn("verdict", verdict)
-        writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("verdict").parquet(self.root)
+        checked = with_rejection_reason(payloads).withColumns({"verdict": verdict, "load": F.lit(load)})
+        writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("verdict", "load").parquet(self.root)
 
     def accepted(self) -> DataFrame:
         """The payloads that are safe to publish."""
-        return files.read_or_empty(self.spark, f"{self.root}/verdict=accepted", PAYLOAD_SCHEMA, "parquet")
+        return self._read("accepted").drop("reason")
 
     def rejected(self) -> DataFrame:
         """The other payloads, with their body and the ``reason``."""
-        schema = f"{PAYLOAD_SCHEMA}, reason string"
-        return files.read_or_empty(self.spark, f"{self.root}/verdict=rejected", schema, "parquet")
+        return self._read("rejected")
+
+    def _read(self, verdict: str) -> DataFrame:
+        schema = f"{PAYLOAD_SCHEMA}, reason string, load string"
+        return files.read_or_empty(self.spark, f"{self.root}/verdict={verdict}", schema, "parquet")

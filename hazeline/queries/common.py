@@ -81,3 +81,5 @@ VALID_TRAFFIC = f"(SELECT * FROM {sql_timed('traffic_readings')} WHERE point IS
 VALID_UV = f"(SELECT * FROM {sql_timed('uv_readings')} WHERE ts IS NOT NULL)"
 USABLE_ARCHIVE = """(SELECT * FROM pollutant_history
     WHERE obs_date IS NOT NULL AND station_hist IS NOT NULL AND label IS NOT NULL)"""
+KM_FROM_A_TO_B = """2 * 6371 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ^ 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2))"""

@@ -73,7 +73,7 @@ JOIN {_AQI_HOURS} AS later ON later.station = so_far.station AND later.hour = so
 """
 
 LOGGED_PREDICTION_ACCURACY_SQL = f"""
-WITH judged AS (
+WITH outcomes AS (
     SELECT *, (SELECT avg(aqi) FROM {VALID_AQI} AS air
         WHERE air.station = logged.station AND ts > run_time AND ts <= run_time + INTERVAL 1 HOUR) AS outcome
     FROM (SELECT *, try_strptime(run_id, '%Y%m%d_%H%M%S') AS run_time FROM prediction_log) AS logged
@@ -81,7 +81,7 @@ WITH judged AS (
 SELECT run_id, count(*) AS predictions, count(outcome) AS matched, avg(ml_predicted_aqi - outcome) AS bias,
     avg(abs(ml_predicted_aqi - outcome)) AS mae, sqrt(avg((ml_predicted_aqi - outcome) ^ 2)) AS rmse,
     avg(abs(current_aqi - outcome)) AS baseline_mae
-FROM judged GROUP BY run_id
+FROM outcomes GROUP BY run_id
 """
 
 RULE_VERSUS_MODEL_SQL = f"""
@@ -121,7 +121,9 @@ WITH inputs AS (
 ), trained AS (
     SELECT feature, min(value) AS low, max(value) AS high FROM inputs WHERE source = 'history' GROUP BY feature
 )
-SELECT feature, source, count(value) AS samples, count(*) - count(value) AS missing, avg(value) AS mean_value,
+SELECT feature, source, count(value) AS samples, count(inputs.source) - samples AS missing, avg(value) AS mean_value,
     min(value) AS min_value, max(value) AS max_value, avg((value < low OR value > high)::INT) AS out_of_range_share
-FROM inputs LEFT JOIN trained USING (feature) GROUP BY feature, source
+FROM (SELECT unnest(['history', 'readings', 'serving']) AS source, feature
+    FROM unnest(['pm10', 'so2', 'co', 'o3', 'no2']) AS features(feature))
+LEFT JOIN inputs USING (feature, source) LEFT JOIN trained USING (feature) GROUP BY feature, source
 """

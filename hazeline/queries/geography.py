@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.feeds import AQI, TRAFFIC
 from hazeline.operators import maps
 from hazeline.operators.runs import latest_run
-from hazeline.queries.common import VALID_AQI, sql_latest_run, valid
+from hazeline.queries.common import KM_FROM_A_TO_B, VALID_AQI, sql_latest_run, valid
 from hazeline.sources.tables import Tables
 
 
@@ -25,16 +25,13 @@ def pollution_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return maps.pollution_hotspots(Tables(spark, folder).read("sites"), valid(spark, folder, AQI))
 
 
-_KM_FROM_A_TO_B = """2 * 6371 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ^ 2
-    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ^ 2))"""
-
 _STATIONS = f"""(
 SELECT site AS station, lat, lon, (SELECT avg(aqi) FROM {VALID_AQI} WHERE station = site) AS avg_aqi
 FROM sites WHERE kind = 'station')"""
 
 POLLUTION_HEATMAP_SQL = f"""
 WITH nearby AS (
-    SELECT grid_y, grid_x, ml_predicted_aqi, {_KM_FROM_A_TO_B} AS km
+    SELECT grid_y, grid_x, ml_predicted_aqi, {KM_FROM_A_TO_B} AS km
     FROM {sql_latest_run('prediction_log')} AS a, LATERAL (
         SELECT (round(a.lat / 0.02) + step // 41 - 4)::INT AS grid_y, grid_y * 0.02::DOUBLE AS lat,
             (round(a.lon / 0.02) + step % 41 - 20)::INT AS grid_x, grid_x * 0.02::DOUBLE AS lon
@@ -46,9 +43,9 @@ FROM nearby WHERE km <= 5 GROUP BY grid_y, grid_x
 """
 
 STATION_NEAREST_CORRIDOR_SQL = f"""
-SELECT station, avg_aqi, b.site AS point, round({_KM_FROM_A_TO_B}, 9) AS distance_km,
+SELECT station, avg_aqi, b.site AS point, round({KM_FROM_A_TO_B}, 9) AS distance_km,
     (SELECT avg(congestion_pct) FROM traffic_readings AS roads WHERE roads.point = b.site) AS avg_congestion
-FROM {_STATIONS} AS a LEFT JOIN sites AS b ON b.kind = 'corridor' AND {_KM_FROM_A_TO_B} <= 5
+FROM {_STATIONS} AS a LEFT JOIN sites AS b ON b.kind = 'corridor' AND {KM_FROM_A_TO_B} <= 5
 QUALIFY row_number() OVER (PARTITION BY station ORDER BY distance_km, b.site) = 1
 """
 
@@ -56,7 +53,7 @@ POLLUTION_HOTSPOTS_SQL = f"""
 WITH RECURSIVE polluted AS MATERIALIZED (
     SELECT * FROM {_STATIONS} WHERE avg_aqi > 100
 ), neighbours AS MATERIALIZED (
-    SELECT a.station AS near, b.station AS far FROM polluted AS a JOIN polluted AS b ON {_KM_FROM_A_TO_B} <= 5
+    SELECT a.station AS near, b.station AS far FROM polluted AS a JOIN polluted AS b ON {KM_FROM_A_TO_B} <= 5
 ), reachable AS (
     SELECT station, station AS near FROM polluted
     UNION SELECT station, far FROM reachable JOIN neighbours USING (near)

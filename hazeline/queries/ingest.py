@@ -40,7 +40,7 @@ def normalize_uv(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Sort the replies by strict validation, and list the rejected ones with their reason."""
     quarantine = Quarantine(spark, work_folder(spark, "quarantine"))
-    quarantine.sort(Tables(spark, folder).read("payloads"))
+    quarantine.sort(Tables(spark, folder).read("payloads"), load="all")
     return quarantine.rejected().select("fetch_id", "feed", "site", "reason")
 
 
@@ -108,7 +108,7 @@ _WEATHER_KEYS = (
     " weather[0].main weather[0].description"
 ).split()
 
-JUDGED_REPLIES = f"""(
+CHECKED_REPLIES = f"""(
 SELECT *,
     replace(strftime(timezone('UTC', fetched_at), '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS timestamp,
     doc IS NOT NULL AND CASE feed
@@ -137,7 +137,7 @@ SELECT fetch_id, site AS station, timestamp, {_text('data.aqi')} AS aqi,
     {_number('data.iaqi.co.v')} AS co, {_number('data.iaqi.o3.v')} AS o3,
     {_number('data.iaqi.t.v')} AS temp, {_number('data.iaqi.h.v')} AS humidity,
     {_number('data.iaqi.w.v')} AS wind, lat, lon
-FROM {JUDGED_REPLIES} WHERE feed = 'aqi' AND is_accepted
+FROM {CHECKED_REPLIES} WHERE feed = 'aqi' AND is_accepted
 """
 
 NORMALIZE_WEATHER_SQL = f"""
@@ -148,7 +148,7 @@ SELECT fetch_id, site AS station, timestamp, lat, lon,
     {_number('wind.gust', 0)} AS wind_gust, {_number('clouds.all')} AS clouds,
     {_number('visibility', 0)} AS visibility, {_number('rain.1h', 0)} AS rain_1h,
     {_text('weather[0].main')} AS weather_main, {_text('weather[0].description')} AS weather_desc
-FROM {JUDGED_REPLIES} WHERE feed = 'weather' AND is_accepted
+FROM {CHECKED_REPLIES} WHERE feed = 'weather' AND is_accepted
 """
 
 NORMALIZE_TRAFFIC_SQL = f"""
@@ -160,14 +160,14 @@ SELECT fetch_id, site AS point, timestamp, lat, lon,
     CASE WHEN free_flow_speed > 0 THEN greatest(0, printf('%.1f', (1 - current_speed / free_flow_speed) * 100)::DOUBLE)
         ELSE 0 END AS congestion_pct,
     {_number('flowSegmentData.confidence', 0)} AS confidence
-FROM {JUDGED_REPLIES} WHERE feed = 'traffic' AND is_accepted
+FROM {CHECKED_REPLIES} WHERE feed = 'traffic' AND is_accepted
 """
 
 NORMALIZE_UV_SQL = f"""
 SELECT fetch_id, timestamp, lat, lon, {_number('result.uv', 0)} AS uv, {_number('result.uv_max', 0)} AS uv_max,
     CASE WHEN {_kind('result.uv_time')} = 'ABSENT' THEN '' ELSE {_text('result.uv_time')} END AS uv_time,
     {_number('result.ozone', 0)} AS ozone, {_number('result.safe_exposure_time.st3', 0)} AS safe_exposure
-FROM {JUDGED_REPLIES} WHERE feed = 'uv' AND is_accepted
+FROM {CHECKED_REPLIES} WHERE feed = 'uv' AND is_accepted
 """
 
 QUARANTINE_PAYLOADS_SQL = f"""
@@ -176,7 +176,7 @@ SELECT fetch_id, feed, site, CASE
     WHEN doc IS NULL THEN 'not_json'
     WHEN is_error THEN 'provider_error'
     ELSE 'bad_shape' END AS reason
-FROM {JUDGED_REPLIES} WHERE is_error OR NOT is_accepted
+FROM {CHECKED_REPLIES} WHERE is_error OR NOT is_accepted
 """
 
 _FEED_TOPICS = "('aqi-raw', 'weather-raw', 'traffic-raw', 'uv-raw')"

@@ -53,14 +53,16 @@ def train_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the forest, and return the metrics on held-out rows that are stored with it."""
     schema = "mae double, rmse double, r2 double, training_samples bigint, test_samples bigint, features array<string>"
-    metrics = spark.read.schema(schema).json(f"{_trained_model(spark, folder)}/{store.METRICS}", multiLine=True)
+    version = store.newest_version(spark, _trained_model(spark, folder))
+    metrics = spark.read.schema(schema).json(f"{version}/{store.METRICS}", multiLine=True)
     total = F.col("training_samples") + F.col("test_samples")
     return metrics.select(*metrics.drop("features").columns, total.alias("total_samples"), "features")
 
 
 def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Train the forest, and rank its features by the importances that are stored with it."""
-    document = spark.read.text(f"{_trained_model(spark, folder)}/{store.IMPORTANCES}", wholetext=True)
+    version = store.newest_version(spark, _trained_model(spark, folder))
+    document = spark.read.text(f"{version}/{store.IMPORTANCES}", wholetext=True)
     shares = document.select(F.explode(F.from_json("value", "map<string, double>")).alias("feature", "importance"))
     return with_position(shares, F.desc("importance"), "feature")
 

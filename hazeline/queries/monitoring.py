@@ -1,11 +1,11 @@
-"""The health of the feeds: counts, defects, delays, provider failures, coverage and outages."""
+"""The health of the feeds: counts, defects, delays, provider failures, coverage, outages and sensor faults."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.feeds import AQI
-from hazeline.operators import quality
-from hazeline.queries.common import TYPED_AQI, VALID_AQI, sql_bucket, sql_number, sql_timed
-from hazeline.queries.ingest import JUDGED_REPLIES
+from hazeline.operators import quality, sensor_faults
+from hazeline.queries.common import KM_FROM_A_TO_B, TYPED_AQI, VALID_AQI, sql_bucket, sql_number, sql_timed, valid
+from hazeline.queries.ingest import CHECKED_REPLIES
 from hazeline.sources.tables import Tables
 
 
@@ -40,6 +40,16 @@ def station_outages(spark: SparkSession, folder: str) -> DataFrame:
     return quality.station_outages(Tables(spark, folder).records(AQI))
 
 
+def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures that kept one value for twelve hours or more, which skews means and the forecast's branch."""
+    return sensor_faults.stuck_sensors(valid(spark, folder, AQI))
+
+
+def displaced_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations that report from over 100 m off their listed place, where the map still draws them."""
+    return sensor_faults.displaced_stations(valid(spark, folder, AQI), Tables(spark, folder).read("sites"))
+
+
 def _defects(feed: str, site: str, measure: str) -> str:
     return f"""
 SELECT '{feed}' AS feed, timezone('UTC', landed_at)::DATE AS landed_date, count(*) AS records,
@@ -73,7 +83,7 @@ SELECT feed, {sql_bucket("timezone('UTC', fetched_at)")} AS hour_bucket, count(*
     count(*) FILTER (doc IS NULL) AS unreadable, count(*) FILTER (is_error) AS provider_errors,
     count(DISTINCT site) FILTER (doc IS NULL OR is_error) AS failed_sites,
     (unreadable + provider_errors) / polls AS failure_share
-FROM {JUDGED_REPLIES} GROUP BY feed, hour_bucket
+FROM {CHECKED_REPLIES} GROUP BY feed, hour_bucket
 """
 
 SITE_COVERAGE_SQL = f"""
@@ -105,3 +115,27 @@ SELECT *, (epoch_us(first_after) - epoch_us(last_before)) / 60e6 AS gap_minutes,
         WHERE sent.station = gaps.station AND ts > last_before AND ts < first_after) AS invalid_records
 FROM gaps
 """
+
+STUCK_SENSORS_SQL = f"""
+WITH hours AS (
+    SELECT station, measure, date_trunc('hour', ts) AS hour, count(*) AS readings,
+        CASE WHEN count(DISTINCT measured) = 1 THEN min(measured) END AS value
+    FROM (SELECT station, ts, unnest(['aqi', 'pm25', 'temp', 'humidity', 'wind']) AS measure,
+        unnest([aqi, pm25, temp, humidity, wind]) AS measured FROM {VALID_AQI})
+    WHERE measured IS NOT NULL GROUP BY station, measure, hour
+), stretches AS (
+    SELECT *, row_number() OVER (PARTITION BY station, measure ORDER BY hour)
+        - row_number() OVER (PARTITION BY station, measure, value ORDER BY hour) AS stretch
+    FROM hours
+)
+SELECT station, measure, value, {sql_bucket('min(hour)')} AS first_hour, {sql_bucket('max(hour)')} AS last_hour,
+    count(*) AS hours, sum(readings)::BIGINT AS total_records
+FROM stretches WHERE value IS NOT NULL GROUP BY station, measure, value, stretch HAVING count(*) >= 12
+"""
+
+DISPLACED_STATIONS_SQL = f"""
+SELECT station, a.lat AS listed_lat, a.lon AS listed_lon, b.lat AS reported_lat, b.lon AS reported_lon,
+    ts AS reported_at, {KM_FROM_A_TO_B} AS distance_km
+FROM sites AS a JOIN {VALID_AQI} AS b ON site = station AND kind = 'station' AND b.lat + b.lon IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY ts DESC, b.lat DESC, b.lon DESC) = 1 AND distance_km > 0.1
+"""

@@ -15,6 +15,7 @@ from hazeline.queries.common import (
     cleaned,
     new_mart_store,
     sql_bucket,
+    sql_health,
     sql_latest_run,
     sql_object,
     valid,
@@ -62,14 +63,19 @@ def trend_view(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.trend_view(store.read(TIMESERIES))
 
 
+def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """All predictions of the newest scoring run with their health category, even if it has no metadata."""
+    return runs.with_ml_category(runs.latest_run(Tables(spark, folder).read("prediction_log")))
+
+
 def prediction_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Actual against predicted AQI in the newest scoring run, with bands and trend."""
-    return dashboard.prediction_comparison(runs.latest_run(Tables(spark, folder).read("prediction_log")))
+    return dashboard.prediction_comparison(latest_predictions(spark, folder))
 
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
     """One coloured marker per located station of the newest scoring run."""
-    return dashboard.map_points(runs.latest_run(Tables(spark, folder).read("prediction_log")))
+    return dashboard.map_points(latest_predictions(spark, folder))
 
 
 def importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +164,10 @@ SELECT hour_bucket, {sql_bucket('hour_bucket::TIMESTAMP + INTERVAL 7 HOUR')} AS
 FROM (SELECT *, floor(avg_aqi + 0.5)::INT AS whole FROM ({HOURLY_TIMESERIES_SQL}))
 """
 
+LATEST_PREDICTIONS_SQL = f"""
+SELECT *, {sql_health('ml_predicted_aqi')} AS ml_category FROM {sql_latest_run('prediction_log')}
+"""
+
 _ROUNDED_RUN = f"""(
 SELECT *, floor(current_aqi + 0.5)::INT AS actual, floor(ml_predicted_aqi + 0.5)::INT AS predicted,
     round(ml_predicted_aqi::DECIMAL(18, 2) - current_aqi::DECIMAL(18, 2), 1)::DOUBLE AS delta

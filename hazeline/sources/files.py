@@ -1,4 +1,4 @@
-"""Small file operations on any storage that Spark can reach. Nothing here deletes."""
+"""Reading, writing and moving files on any storage that Spark can reach."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -7,10 +7,14 @@ from typing import Any
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hazeline.session import session_settings
 
+MAX_BYTES_PER_BATCH = 64 * 1024**3
+MAX_DOCUMENT_BYTES = 1024**2
+
 # Creating a file costs far more than a few rows do, so a small write of many folders should use all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
@@ -52,10 +56,14 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     hadoop_path = _path_class(spark)
 
     def merge(origin: JavaObject, target: JavaObject) -> None:
+        is_folder = file_system.getFileStatus(origin).isDirectory()
         if not file_system.exists(target):
             if not file_system.rename(origin, target):
                 raise OSError(f"Could not move {origin} to {target}")
-        elif file_system.getFileStatus(origin).isDirectory():
+            # If another writer made the target a moment ago, the folder has been moved into it instead.
+            if is_folder and file_system.exists(nested := hadoop_path(target, origin.getName())):
+                merge(nested, target)
+        elif is_folder:
             for entry in file_system.listStatus(origin):
                 child = entry.getPath()
                 merge(child, hadoop_path(target, child.getName()))
@@ -95,7 +103,7 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
 
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
-    return json.loads(read_bytes(spark, path, max_bytes=1024 * 1024))
+    return json.loads(read_bytes(spark, path, MAX_DOCUMENT_BYTES))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType, file_format: str) -> DataFrame:
@@ -105,6 +113,11 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType, file
     return empty_frame(spark, schema)
 
 
+def stream_reader(spark: SparkSession, schema: str | StructType) -> DataStreamReader:
+    """Reads a growing tree of files from its start. A backlog is worked off in batches of bounded size."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+
+
 def write_folders(rows: DataFrame, path: str, file_format: str, by: Sequence[str], keep_others: bool) -> None:
     """Write one folder per value of ``by``, replacing only those folders, or else everything at ``path``.
 

@@ -21,7 +21,6 @@ from hazeline.sources.ledger import LoadLedger
 FOLDER_COLUMNS = ("year", "month", "day", "hour")
 
 _SET_ASIDE_SCHEMA = "message_id bigint, topic string, value binary"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -50,8 +49,7 @@ class RawHistory:
     def stream(self, feed: Feed) -> DataFrame:
         """The feed's history as a stream: what is stored, then whatever lands."""
         files.make_folder(self.spark, self.folder(feed))
-        reader = self.spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true")
-        return reader.format(self.file_format).load(self.folder(feed))
+        return files.stream_reader(self.spark, feed.schema).load(self.folder(feed), self.file_format)
 
     def undecodable(self) -> DataFrame:
         """The messages that were set aside, with their original bytes."""
@@ -60,9 +58,12 @@ class RawHistory:
 
     def folder_sizes(self, feed: Feed) -> DataFrame:
         """``files`` and ``bytes`` per hour folder, from the listing alone."""
-        schema = _with_folders(StructType.fromDDL(_FILE_SCHEMA))
-        listing = files.read_or_empty(self.spark, self.folder(feed), schema, "binaryFile")
-        return listing.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        if self.has(feed):
+            listing = self.spark.read.load(self.folder(feed), "binaryFile", recursiveFileLookup=True)
+        else:
+            listing = files.empty_frame(self.spark, "path string, length bigint")
+        folders = [F.regexp_extract("path", rf".*/{name}=(\d+)/", 1).alias(name) for name in FOLDER_COLUMNS]
+        return listing.groupBy(*folders).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
     def append(self, records: Mapping[Feed, DataFrame], load: str) -> bool:
         """Append each feed's records, filed by their ``landed_at``, as one named batch load."""
@@ -70,7 +71,7 @@ class RawHistory:
             rows.select(*feed.columns, "landed_at", F.lit(feed.name).alias("feed"))
             for feed, rows in records.items()
         )
-        is_new = self.append_mixed(mixed, load, writer="batch")
+        is_new = self.append_mixed(mixed, load, writer=f"batch-{load}")
         for feed in records:
             files.make_folder(self.spark, self.folder(feed))
         return is_new

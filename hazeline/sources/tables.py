@@ -64,11 +64,8 @@ class Tables:
         return f"{self.folder}/{table}.parquet"
 
 
-def parquet_stream(
-    spark: SparkSession, path: str, schema: str | StructType, max_bytes_per_batch: int = 64 * 1024**3
-) -> DataFrame:
-    """Stream a Parquet file or folder from its start. A backlog is worked off in batches of bounded size."""
+def parquet_stream(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Stream a Parquet file or folder from its start."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # The file source takes folders and patterns only; the braces make a pattern of a single file's name.
-    pattern = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    return files.stream_reader(spark, schema).parquet(f"{parent}{slash}{{{name}}}")

@@ -37,11 +37,10 @@ class TopicFolders:
         messages.write.mode("append").partitionBy("topic").parquet(self.root)
 
     def subscribe(self) -> DataFrame:
-        files.make_folder(self.spark, self.root)
         topics = ",".join(feed.topic for feed in FEEDS)
-        stored = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-        topic = F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/[^/]+$", 1)
-        return stored.parquet(f"{self.root}/topic={{{topics}}}").withColumn("topic", topic)
+        stored = files.stream_reader(self.spark, MESSAGE_SCHEMA).parquet(f"{self.root}/topic={{{topics}}}")
+        # Taken from the path, because Spark finds no partition column if it starts before the first message.
+        return stored.withColumn("topic", F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/[^/]+$", 1))
 
     def read(self) -> DataFrame:
         """Everything published so far."""

@@ -40,14 +40,14 @@ class UpsertTable:
         def merged(stored: DataFrame) -> DataFrame:
             return self._touched(stored, rows).join(rows, list(self.keys), "left_anti").unionByName(rows)
 
-        return self.revise(load, merged)
+        return self._revise(load, merged)
 
     def add_totals(self, load: str, totals: DataFrame) -> bool:
         """Add ``totals`` to the stored totals that have the same keys."""
         by = [*self.keys, self.day] if self.day else self.keys
-        return self.revise(load, lambda stored: combine(self._touched(stored, totals).unionByName(totals), *by))
+        return self._revise(load, lambda stored: combine(self._touched(stored, totals).unionByName(totals), *by))
 
-    def revise(self, load: str, revision: Callable[[DataFrame], DataFrame]) -> bool:
+    def _revise(self, load: str, revision: Callable[[DataFrame], DataFrame]) -> bool:
         """Store ``revision(stored rows)``, and return whether the load was new.
 
         The result replaces each day that it has rows for, or the whole of an unpartitioned table.

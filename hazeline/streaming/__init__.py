@@ -1 +1 @@
-"""Structured Streaming jobs. Each resumes from its checkpoint without losing or doubling rows."""
+"""Structured Streaming jobs. Each resumes from its checkpoint, and stores every row exactly once."""

@@ -2,7 +2,8 @@
 
 A reading counts however late it is, so the totals of every station-hour must be kept. They live in a table
 partitioned by day rather than in stream state, and each row also stores the category of the hour before it.
-A micro-batch rewrites the days from its oldest reading on, which is normally just today.
+A micro-batch reworks each station's hours from the day of its oldest new reading, which is normally today,
+and upserts the rows that came out differently.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from hazeline.functions.clock import date_of_hour, hour_bucket
 from hazeline.operators.cleaning import valid_readings
 from hazeline.operators.frames import union_all
 from hazeline.operators.totals import Tally, combine, mean, station_hours
-from hazeline.session import cached
+from hazeline.session import materialize
 from hazeline.sources.upsert_table import UpsertTable
 from hazeline.streaming.runner import MicroBatch, Runner
 
@@ -48,29 +49,34 @@ class CategoryChanges:
         return runner.for_each_batch(readings, self._apply)
 
     def _apply(self, batch: MicroBatch) -> None:
-        hours = Tally(means=("aqi",)).hourly(batch.rows, "station").withColumn("day", date_of_hour("epoch_hour"))
-        with cached(hours) as arrived:
-            self._table.revise(batch.name, lambda stored: _revised_days(stored, arrived))
+        hours = Tally(means=("aqi",)).hourly(batch.rows, "station")
+        arrived = materialize(hours.withColumn("day", date_of_hour("epoch_hour")))
+        self._table.upsert(batch.name, materialize(_revised_hours(self._table.read(), arrived)))
 
 
-def _revised_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    is_affected = F.col("day") >= F.lit(arrived.agg(F.min("day")).first()[0])
-    affected = stored.where(is_affected)
-    in_order = station_hours()
-    return (
+def _revised_hours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The station-hours that the arrived totals add or alter."""
+    first_days = arrived.groupBy("station").agg(F.min("day").alias("first_day"))
+    affected = materialize(
+        stored.where(F.col("day") >= F.lit(arrived.agg(F.min("day")).first()[0]))
+        .join(first_days, "station")
+        .where(F.col("day") >= F.col("first_day"))
+        .select(*stored.columns)
+    )
+    reworked = (
         combine(union_all([affected, arrived]), "station", "epoch_hour", "day")
-        .join(_opening_categories(affected, stored.where(~is_affected), arrived), "station", "left")
+        .join(_opening_categories(first_days, affected, stored), "station", "left")
         .withColumn("aqi_category", HEALTH.label(mean("aqi")))
-        .withColumn("previous_category", F.coalesce(F.lag("aqi_category").over(in_order), "opening"))
-        .drop("opening")
+        .withColumn("previous_category", F.coalesce(F.lag("aqi_category").over(station_hours()), "opening"))
     )
+    return reworked.select(*stored.columns).exceptAll(affected)
 
 
-def _opening_categories(affected: DataFrame, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Each station's category before the affected days. Earlier days are read only if those don't tell."""
+def _opening_categories(stations: DataFrame, affected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each station's category before its affected hours. Earlier days are read only if it has none."""
     known = affected.groupBy("station").agg(F.min_by("previous_category", "epoch_hour").alias("opening"))
-    newcomers = arrived.select("station").distinct().join(known, "station", "left_anti")
-    if newcomers.isEmpty():
+    returning = stations.join(known, "station", "left_anti")
+    if returning.isEmpty():
         return known
-    history = earlier.join(newcomers, "station", "left_semi")
-    return known.union(history.groupBy("station").agg(F.max_by("aqi_category", "epoch_hour")))
+    earlier = stored.join(returning, "station", "left_semi")
+    return known.union(earlier.groupBy("station").agg(F.max_by("aqi_category", "epoch_hour")))

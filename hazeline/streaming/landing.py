@@ -1,6 +1,6 @@
 """Land streams of messages, provider replies and redelivered records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,11 +71,16 @@ def land_once(
     remembered for good. ``remember_for``, such as ``"7 days"``, bounds that state by ``landed_at``, at the
     price of keeping repeats that come later and dropping deliveries that lag further behind.
     """
-    # State is compared by its bytes; adding zero turns -0.0 into the 0.0 that it equals.
-    records = records.withColumns({name: F.col(name) + 0.0 for name in feed.columns if name not in TEXT_COLUMNS})
+    records = records.withColumn("digest", _digest(feed))
     if remember_for:
-        distinct = records.withWatermark("landed_at", remember_for).dropDuplicatesWithinWatermark([*feed.columns])
+        distinct = records.withWatermark("landed_at", remember_for).dropDuplicatesWithinWatermark(["digest"])
     else:
-        distinct = records.dropDuplicates([*feed.columns])
+        distinct = records.dropDuplicates(["digest"])
     with session_settings(records.sparkSession, LARGE_STATE_SETTINGS):
         return runner.append_to(distinct.select(*feed.columns), folder)
+
+
+def _digest(feed: Feed) -> Column:
+    """SHA-256 of a record, which takes a fraction of its size in state. Adding zero equates -0.0 with 0.0."""
+    fields = [name if name in TEXT_COLUMNS else (F.col(name) + 0.0).alias(name) for name in feed.columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))

@@ -30,8 +30,8 @@ def test_from_provider_replies_to_dashboard_snapshots(spark, tmp_path, run):
     add_file(tmp_path, "pollutant_history", [(n, date(2025, 1, n), "North Gate", *[n] * 5, 99) for n in range(1, 31)])
     (tmp_path / "city.json").write_text(json.dumps({"dry_months": [1, 3]}))
 
-    run("quarantine --payloads @payloads.parquet --output @sorted")
-    run("publish --payloads @sorted/verdict=accepted --topics @topics")
+    run("quarantine --payloads @payloads.parquet --output @sorted --load monday")
+    run("publish --payloads @sorted/verdict=accepted/load=monday --topics @topics")
     run("land --topics @topics --raw @raw --checkpoint @landing")
     run("compact --raw @raw --output @compacted")
     run("train --archive @pollutant_history.parquet --model @model --seed 1 --city @city.json")
@@ -54,6 +54,13 @@ def test_both_streaming_commands_arrive_at_the_same_forecast(spark, tmp_path, ru
     assert followed.first().predicted_aqi_next_hour == 123
 
 
+def test_a_restarted_relay_publishes_only_new_replies(spark, tmp_path, run):
+    run("relay --payloads @payloads.parquet --topics @topics --checkpoint @relaying")
+    add_file(tmp_path, "payloads", [payload(3, "uv", {"result": {}})])
+    run("relay --payloads @payloads.parquet --topics @topics --checkpoint @relaying")
+    assert sorted(row.message_id for row in spark.read.parquet(str(tmp_path / "topics")).collect()) == [0, 1, 2, 3]
+
+
 def test_queries_are_run_by_name(spark, tmp_path, run):
     run("query --name ingest.normalize_traffic --tables @ --output @result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2

@@ -47,7 +47,11 @@ def test_the_regressor_gets_the_features_in_order_and_the_encoders_codes(spark,
     run = scorer.stations(frame(spark, STATION_SUMMARY.schema, summary), wednesday_in_june)
     assert_same_rows(
         rows_of(run.select("station", "ml_predicted_aqi", "ml_category", "lat")),
-        [("known", 357.5, "Hazardous", 1.0), ("new", 27.5, "Good", 3.0), ("road", 127.5, "Unhealthy for Sensitive Groups", None)],
+        [
+            ("known", 357.5, "Hazardous", 1.0),
+            ("new", 27.5, "Good", 3.0),
+            ("road", 127.5, "Unhealthy for Sensitive Groups", None),
+        ],
     )
 
 

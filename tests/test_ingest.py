@@ -143,9 +143,9 @@ def test_the_first_reason_that_applies_is_given(spark):
 def test_quarantine_sends_each_reply_unchanged_to_one_output(spark, medium_tables, tmp_path):
     payloads = Tables(spark, medium_tables).read("payloads")
     quarantine = Quarantine(spark, str(tmp_path / "sorted"))
-    quarantine.sort(payloads)
-    quarantine.sort(payloads)
-    assert_same_frames(quarantine.accepted().union(quarantine.rejected().drop("reason")), payloads)
+    for load, condition in [("uv", "feed = 'uv'"), ("rest", "feed <> 'uv'"), ("uv", "feed = 'uv'")]:
+        quarantine.sort(payloads.where(condition), load)
+    assert_same_frames(quarantine.accepted().union(quarantine.rejected().drop("reason")).drop("load"), payloads)
 
 
 def test_published_messages_decode_to_the_flattened_records(spark, medium_tables, tmp_path):

@@ -1,4 +1,4 @@
-"""Training, scoring and the other learned models, judged on held-out rows and by their invariants."""
+"""Training, scoring and the other learned models, checked on held-out rows and by their invariants."""
 
 import json
 import os
@@ -15,7 +15,7 @@ from hazeline.marts import STATION_SUMMARY
 from hazeline.models.forest import ForestSettings
 from hazeline.models.next_hour import forecast_next_hour
 from hazeline.models.profiles import cluster_profiles
-from hazeline.models.store import load_model
+from hazeline.models.store import IMPORTANCES, METRICS, load_model, newest_version
 from hazeline.operators.cleaning import valid_readings
 from hazeline.operators.features import FEATURES, POLLUTANTS, usable_archive
 from hazeline.operators.messages import feed_records
@@ -23,6 +23,7 @@ from hazeline.plans.scoring import Scorer, run_cycle, score_stations
 from hazeline.plans.training import train_model, tune_model
 from hazeline.queries import learning
 from hazeline.queries.common import VALID_AQI, sql_bucket, valid
+from hazeline.sources import files
 from hazeline.sources.mart_store import MartStore
 from hazeline.sources.prediction_store import PredictionStore
 from hazeline.sources.raw_history import RawHistory
@@ -93,6 +94,14 @@ def test_training_does_not_depend_on_how_the_archive_is_laid_out(spark, archive,
     assert_same_frames(load_model(spark, str(tmp_path)).regressor.predict(examples), model.regressor.predict(examples))
 
 
+def test_an_unfinished_training_does_not_hide_the_model_before_it(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, str(tmp_path))
+    for number, entry in [(9, METRICS), (10, METRICS), (11, IMPORTANCES)]:
+        files.write_document(spark, f"{tmp_path}/version={number}/{entry}", {})
+    assert newest_version(spark, str(tmp_path)) == f"{tmp_path}/version=10"
+
+
 def test_an_archive_without_usable_rows_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no row"):
         train_model(frame(spark, ARCHIVE_SCHEMA, [{"record_id": 1, "label": 5}]), str(tmp_path))
@@ -214,6 +223,6 @@ def test_station_clusters_are_tight_and_settled(spark, medium_tables):
 
 def test_four_distinct_profiles_use_four_clusters_however_rare_or_close(spark):
     shapes = [[1.0, 1.0]] * 200 + [[1.0, 1.001], [1.001, 1.0], [9.0, 0.1]]
-    profiles = frame(spark, "station string, profile array<double>", [(str(n), shape) for n, shape in enumerate(shapes)])
+    profiles = frame(spark, "station string, profile array<double>", zip(map(str, range(len(shapes))), shapes))
     assignments = rows_of(cluster_profiles(profiles).select("profile", "cluster").distinct())
     assert sorted(cluster for _, cluster in assignments) == [0, 1, 2, 3]

@@ -3,18 +3,16 @@
 import importlib
 import inspect
 import pkgutil
-import random
 import re
 from bisect import bisect_left, bisect_right
-from datetime import date
 
 import pytest
 
 from hazeline import queries
-from hazeline.feeds import FEEDS, TEXT_COLUMNS
+from hazeline.feeds import FEEDS
 from hazeline.queries import analysis, monitoring
 from hazeline.queries.common import VALID_AQI, sql_bucket, sql_timed
-from tests.builders import add_file, at, message, payload, stamp
+from tests.awkward_network import write_awkward_network
 from tests.comparison import assert_matches_sql, connect, rows_of
 
 
@@ -29,42 +27,8 @@ def stated_queries():
 
 @pytest.fixture(scope="module")
 def awkward_tables(spark, tmp_path_factory):
-    """A made-up network whose values come from tiny pools, so that nulls, ties, repeats and edges abound."""
-    folder, rng = tmp_path_factory.mktemp("awkward"), random.Random(7)
-    names = ["velmora-a", "velmora-a", "velmora-a", "VELMORA-A", " velmora-a", "velmora-", "é", "ﬁ", "𝒜", ""]
-    hours = [0, 0.5, 1, 2, 3, 3.25, 5.25, 7.5, 7.75, 16.99, 17, 18, 24, 25, 26, 70]
-    texts = {
-        "station": [*names, None],
-        "point": [*names, None],
-        "timestamp": [*(stamp(hours=hour) for hour in hours), "2026-06-01T08:00:00+07:00", "2026-06-31T00:00:00", None],
-        "aqi": ["0", "50", "51", "150", "151.9", " 300 ", "301", "-7.5", "3000000000", "-", "", None],
-    }
-    for feed in FEEDS:
-        pools = {
-            name: texts.get(name, ["", "haze", "Été", None]) if name in TEXT_COLUMNS else [0, 1.5, 2, 30, 80.1, None]
-            for name in feed.columns
-        }
-        rows = [{name: rng.choice(pool) for name, pool in pools.items()} for _ in range(250)]
-        landed = [row | {"landed_at": at(hours=rng.choice([0, 1, 30]), minutes=5)} for row in rows + rows[:80]]
-        add_file(folder, f"{feed.name}_readings", landed)
-
-    sites, archive_names = sorted(set(names)), ["Abbet Circle", "Aa", "de Quay", "Ölgate", None]
-    kinds = ["station", "station", "corridor"]
-    listed = [*sites[1:], "silent-1", "silent-2"]
-    add_file(folder, "sites", [(site, kinds[n % 3], n % 4 * 0.03, 0, archive_names[n % 5]) for n, site in enumerate(listed)])
-    days = [date(2024, 5, 31), date(2024, 6, 1), date(2025, 10, 31), date(2025, 11, 1), None]
-    archive = [(n, rng.choice(days), rng.choice(archive_names), *rng.choices([2, 150, 151, None], k=6)) for n in range(90)]
-    add_file(folder, "pollutant_history", archive)
-    figures = [50, 50.01, 50.4, 50.45, 50.5, 200.5]
-    run_ids = ["1", "20260601_000000", "20260601_003000", "20260602_000000"]
-    log = [(run, site, *rng.choices(figures, k=2), rng.choice([0, None]), 0.01, "t") for run in run_ids for site in sites]
-    add_file(folder, "prediction_log", log[:-2])
-    add_file(folder, "model_documents", [("1", '{"timestamp": '), ("3", '{"feature_importance": {"a": 1, "b": "2"}}')])
-    bodies = [None, "[]", {}, {"status": "ok", "data": {"aqi": 5}}, {"main": None, "result": {"uv": "3"}}]
-    feeds = [*(feed.name for feed in FEEDS), "pollen"]
-    add_file(folder, "payloads", [payload(n, feeds[n % 5], bodies[n // 5 % 5], site=rng.choice(names)) for n in range(50)])
-    values = [None, b"[]", {}, {"station": "", "point": "p", "timestamp": stamp(), "aqi": " 5.5 ", "temp": "x", "uv": 1}]
-    add_file(folder, "feed_messages", [message(n, f"{feeds[n % 5]}-raw", values[n % 4]) for n in range(40)])
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_network(folder)
     return str(folder)
 
 

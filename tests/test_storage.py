@@ -6,6 +6,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hazeline.feeds import AQI, FEEDS, UV
 from hazeline.operators import runs
@@ -77,11 +78,15 @@ def test_compaction_keeps_all_rows_and_rewrites_only_grown_hours(spark, tmp_path
     two_hours = [reading("a", "unknown", 1), reading(None, None, None, landed_at=at(hours=1))]
     for load in "abc":
         history.append({AQI: records(spark, AQI, two_hours)}, load)
-    with interrupted_at("write_folders"):
+    # The first run stops after writing the rows, before it can note which folders are done.
+    with mock.patch.object(DataFrameWriter, "parquet", side_effect=InterruptedError), pytest.raises(InterruptedError):
         compact_history(history, str(destination))
+    assert data_files(destination / "aqi")
     compacted = compact_history(history, str(destination))
-    expected = [("aqi", "2026-06-01 00:00", 3, "unknown", "unknown", 3, 1), ("aqi", "2026-06-01 01:00", 3, None, None, 3, 1)]
-    assert_same_rows(rows_of(compaction_report(history, compacted)), expected)
+    assert_same_rows(
+        rows_of(compaction_report(history, compacted)),
+        [("aqi", "2026-06-01 00:00", 3, "unknown", "unknown", 3, 1), ("aqi", "2026-06-01 01:00", 3, None, None, 3, 1)],
+    )
 
     before = data_files(destination / "aqi")
     history.append({AQI: records(spark, AQI, two_hours[1:])}, "d")
@@ -90,6 +95,18 @@ def test_compaction_keeps_all_rows_and_rewrites_only_grown_hours(spark, tmp_path
     assert_same_frames(compacted.read(AQI), history.read(AQI))
 
 
+def test_a_large_hour_is_compacted_into_several_files_but_never_into_more(spark, tmp_path):
+    hour = "uv/year=2026/month=06/day=01/hour=00"
+    (tmp_path / "raw" / hour).mkdir(parents=True)
+    lines = [f'{{"uv": "mistyped", "undeclared": {number}}}' for number in range(6)]
+    for number, line in enumerate(lines):
+        (tmp_path / "raw" / hour / f"{number}.jsonl").write_text(line)
+    compact_history(RawHistory(spark, str(tmp_path / "raw")), str(tmp_path / "compacted"), file_bytes=1)
+    compacted = data_files(tmp_path / "compacted" / hour)
+    assert 1 < len(compacted) <= 6
+    assert sorted(line for path in compacted for line in path.read_text().splitlines()) == lines
+
+
 def test_compaction_refuses_to_overwrite_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="apart"):
         compact_history(RawHistory(spark, str(tmp_path)), f"file:{tmp_path}/aqi/")

@@ -21,7 +21,7 @@ from hazeline.streaming.current_conditions import CurrentConditions
 from hazeline.streaming.landing import land_messages, land_once, land_payloads_and_refresh
 from hazeline.streaming.live_marts import SUMMARY_SOURCES, maintain_forecast, maintain_summary
 from tests.builders import at, frame, message, reading, record, records, stamp
-from tests.comparison import MART_SQL, assert_matches_sql, assert_same_frames, assert_same_rows, rows_of
+from tests.comparison import MART_SQL, assert_matches_sql, assert_same_frames, rows_of
 
 
 @pytest.mark.parametrize("mart", SUMMARY_SOURCES, ids=lambda mart: mart.name)
