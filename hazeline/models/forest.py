@@ -19,13 +19,16 @@ _VECTOR = "feature_vector"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. ``seed`` also decides which rows are held out."""
+    """How a forest is grown. ``seed`` also decides which rows are held out.
+
+    Bins are many because the rare high pollutant values, which matter most, would otherwise share one.
+    """
 
     trees: int = 20
     max_depth: int = 9
-    max_bins: int = 64
+    max_bins: int = 256
     min_rows_per_leaf: int = 3
-    feature_share: float = 0.7
+    feature_share: float = 0.8
     seed: int = 42
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from hazeline.session import materialize
 
-ROWS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 8
+# Input is spread over at least this many partitions, as far as each then has a worthwhile number of rows.
+PREFERRED_PARTITIONS = 8
+MIN_ROWS_PER_PARTITION = 5_000
+MAX_ROWS_PER_PARTITION = 500_000
 
 
 def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
@@ -16,5 +18,7 @@ def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
     MLlib draws its random numbers per partition and row. With a fixed layout, the same rows and seed give
     the same model on any cluster, and a task that is retried repeats its draws.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    count = rows.count()
+    preferred = min(PREFERRED_PARTITIONS, 1 + count // MIN_ROWS_PER_PARTITION)
+    partitions = max(preferred, math.ceil(count / MAX_ROWS_PER_PARTITION))
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))

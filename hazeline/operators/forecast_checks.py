@@ -1,14 +1,11 @@
 """How well the forecasts do, and whether their premises hold. Inputs are valid readings unless noted."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.bands import FORECAST
 from hazeline.functions.clock import SECONDS_PER_HOUR, epoch_hour, hour_bucket, parse_run_id, seconds_between
 from hazeline.functions.errors import mean_absolute_error, root_mean_squared_error
-from hazeline.operators.features import POLLUTANTS, stand_in_pollutants, usable_archive
 from hazeline.operators.forecast import CONGESTION_TALLY, next_hour_aqi
 from hazeline.operators.frames import union_all
 from hazeline.operators.lookup import Lookup
@@ -144,38 +141,3 @@ def _correlation(cause: str, effect: str) -> Column:
         F.count(cause).alias("hours"),
         F.when(is_defined, F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))).alias("correlation"),
     )
-
-
-def feature_drift(archive: DataFrame, readings: DataFrame, station_summary: DataFrame) -> DataFrame:
-    """Each pollutant input as trained on, as measured live and as stood in for when stations are scored.
-
-    ``out_of_range_share`` is the share of values beyond anything in training, where a forest cannot follow.
-    """
-    trained_on = materialize(_value_profile(usable_archive(archive), "history", {}))
-    ranges = {row.feature: (row.min_value, row.max_value) for row in trained_on.collect()}
-    stand_ins = station_summary.withColumns(stand_in_pollutants())
-    return union_all(
-        [trained_on, _value_profile(readings, "readings", ranges), _value_profile(stand_ins, "serving", ranges)]
-    )
-
-
-def _value_profile(
-    rows: DataFrame, source: str, ranges: Mapping[str, tuple[float | None, float | None]]
-) -> DataFrame:
-    """One row per pollutant. A pollutant that ``ranges`` leaves out is never out of range."""
-
-    def profile(name: str) -> Column:
-        value = F.col(name)
-        low, high = ranges.get(name, (float("-inf"), float("inf")))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.lit(source).alias("source"),
-            F.count(value).alias("samples"),
-            F.count_if(F.isnull(value)).alias("missing"),
-            F.avg(value).alias("mean_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg((~value.between(low, high)).cast("int")).alias("out_of_range_share"),
-        )
-
-    return rows.agg(F.array(*map(profile, POLLUTANTS)).alias("profiles")).select(F.inline("profiles"))

@@ -72,9 +72,8 @@ def _compact_feed(source: RawHistory, destination: RawHistory, feed: Feed, file_
     new_file = F.pmod("origin", F.ceil(F.col("bytes") / file_bytes))
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(bytes_by_hour.values()) / file_bytes))
     regrouped = Lookup(sizes, *FOLDER_COLUMNS).attach_to(rows).repartition(tasks, *FOLDER_COLUMNS, new_file)
-
-    writer = regrouped.drop("origin", "files", "bytes").write.mode("overwrite").partitionBy(*FOLDER_COLUMNS)
-    writer.option("partitionOverwriteMode", "dynamic").save(destination.folder(feed), file_format)
+    content = regrouped.drop("origin", "files", "bytes")
+    files.replace_partitions(content, destination.folder(feed), FOLDER_COLUMNS, file_format)
     sizes.write.mode("overwrite").parquet(manifest)
 
 

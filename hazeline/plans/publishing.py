@@ -31,8 +31,7 @@ class Quarantine:
         """
         verdict = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
         checked = with_rejection_reason(payloads).withColumns({"verdict": verdict, "load": F.lit(load)})
-        writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("verdict", "load").parquet(self.root)
+        files.replace_partitions(checked, self.root, ["verdict", "load"])
 
     def accepted(self) -> DataFrame:
         """The payloads that are safe to publish."""

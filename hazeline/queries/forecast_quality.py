@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.feeds import AQI, TRAFFIC, WEATHER
 from hazeline.operators import forecast_checks
 from hazeline.operators.cleaning import narrowed
+from hazeline.operators.drift import feature_drift
 from hazeline.operators.forecast import rule_forecast
 from hazeline.operators.runs import latest_run
-from hazeline.operators.summaries import station_summary
 from hazeline.queries.common import (
     USABLE_ARCHIVE,
     VALID_AQI,
@@ -49,8 +49,7 @@ def aqi_driver_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The pollutants that the model was trained on, against the live readings and scoring's stand-ins."""
-    archive, readings = Tables(spark, folder).read("pollutant_history"), cleaned(spark, folder, AQI)
-    return forecast_checks.feature_drift(archive, readings, station_summary(readings))
+    return feature_drift(Tables(spark, folder).read("pollutant_history"), cleaned(spark, folder, AQI))
 
 
 _AQI_HOURS = f"(SELECT station, date_trunc('hour', ts) AS hour, avg(aqi) AS aqi FROM {VALID_AQI} GROUP BY ALL)"

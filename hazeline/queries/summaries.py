@@ -45,12 +45,12 @@ def clean_uv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Which station has the worst air: AQI statistics per station over all history, worst first."""
+    """Which station has the worst air: AQI statistics per station over all history, ranked worst first."""
     return _published(marts.STATION_SUMMARY, summaries.station_summary(cleaned(spark, folder, AQI)))
 
 
 def traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Congestion and status per corridor over all history, most congested first."""
+    """Congestion and status per corridor over all history, ranked most congested first."""
     return _published(marts.TRAFFIC_SUMMARY, summaries.traffic_summary(cleaned(spark, folder, TRAFFIC)))
 
 
@@ -65,7 +65,7 @@ def uv_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_timeseries(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly AQI series over all stations, in time order."""
+    """The hourly AQI series over all stations, numbered in time order."""
     return _published(marts.TIMESERIES, summaries.hourly_timeseries(cleaned(spark, folder, AQI)))
 
 
@@ -94,7 +94,7 @@ def upsert_hourly_timeseries(spark: SparkSession, folder: str) -> DataFrame:
 def _published(mart: marts.Mart, rows: DataFrame) -> DataFrame:
     store = new_mart_store(rows.sparkSession)
     store.replace(mart, rows)
-    return store.read(mart).orderBy("position") if mart.is_ranked else store.read(mart)
+    return store.read(mart)
 
 
 CLEAN_AQI_SQL = f"""

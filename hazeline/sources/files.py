@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from hazeline.session import session_settings
-
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 MAX_DOCUMENT_BYTES = 1024**2
 
-# Creating a file costs far more than a few rows do, so a small write of many folders should use all cores.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
@@ -118,14 +113,9 @@ def stream_reader(spark: SparkSession, schema: str | StructType) -> DataStreamRe
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
 
 
-def write_folders(rows: DataFrame, path: str, file_format: str, by: Sequence[str], keep_others: bool) -> None:
-    """Write one folder per value of ``by``, replacing only those folders, or else everything at ``path``.
-
-    A small folder gets one file, and a large one is split over as many tasks and files as it needs.
-    """
-    writer = rows.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by)
-    with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").save(path, file_format)
+def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet") -> None:
+    """Write one folder per value of ``by``. It replaces the folder of the same value, and no other."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path, file_format)
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -22,7 +22,7 @@ class PredictionStore:
 
     def write_runs(self, predictions: DataFrame) -> None:
         """Store each run in ``predictions`` as a whole. It replaces an earlier attempt, and no other run."""
-        files.write_folders(predictions, self._log_folder, self.file_format, ["run_id"], keep_others=True)
+        files.replace_partitions(predictions, self._log_folder, ["run_id"], self.file_format)
 
     def read_log(self) -> DataFrame:
         """The predictions of all runs; none before the first."""

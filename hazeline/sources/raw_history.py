@@ -15,12 +15,18 @@ from hazeline.feeds import Feed
 from hazeline.functions.clock import epoch_hour, hour_of_day, utc_date, zero_padded
 from hazeline.operators.frames import union_all
 from hazeline.operators.messages import UNDECODABLE
+from hazeline.session import session_settings
 from hazeline.sources import files
 from hazeline.sources.ledger import LoadLedger
 
 FOLDER_COLUMNS = ("year", "month", "day", "hour")
 
 _SET_ASIDE_SCHEMA = "message_id bigint, topic string, value binary"
+_REBALANCING = {
+    "spark.sql.adaptive.enabled": "true",
+    # Creating a file costs far more than a few rows do, so a small load of many hours should use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
 
 
 @dataclass(frozen=True)
@@ -85,8 +91,12 @@ class RawHistory:
         ledger = LoadLedger(self.spark, f"{self.root}/_loads/{writer}")
 
         def stage() -> None:
-            filed = records.withColumns(_folders_of("landed_at")).drop("landed_at")
-            files.write_folders(filed, ledger.staging, self.file_format, ("feed", *FOLDER_COLUMNS), keep_others=False)
+            # Rebalancing gives a quiet hour one file, and splits a busy one over as many tasks as it needs.
+            layout = ("feed", *FOLDER_COLUMNS)
+            filed = records.withColumns(_folders_of("landed_at")).drop("landed_at").hint("rebalance", *layout)
+            writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*layout)
+            with session_settings(records.sparkSession, _REBALANCING):
+                writer.save(ledger.staging, self.file_format)
 
         def publish() -> None:
             for feed in files.partition_values(self.spark, ledger.staging, "feed"):

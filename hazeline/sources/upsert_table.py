@@ -55,16 +55,14 @@ class UpsertTable:
         staging = self._ledger.staging
 
         def stage() -> None:
-            revised = revision(self.read())
-            if self.day:
-                revised = revised.hint("rebalance", self.day)
-            revised.write.mode("overwrite").parquet(staging)
+            revision(self.read()).write.mode("overwrite").parquet(staging)
 
         def publish() -> None:
-            writer = self.spark.read.schema(self.schema).parquet(staging).write.mode("overwrite")
+            staged = self.spark.read.schema(self.schema).parquet(staging)
             if self.day:
-                writer = writer.partitionBy(self.day).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._rows_folder)
+                files.replace_partitions(staged, self._rows_folder, [self.day])
+            else:
+                staged.write.mode("overwrite").parquet(self._rows_folder)
 
         return self._ledger.apply_once(load, stage, publish)
 

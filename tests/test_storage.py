@@ -66,10 +66,12 @@ def test_an_interrupted_append_counts_once(spark, tmp_path, operation, call):
 
 
 def test_a_busy_hour_is_split_over_several_files(spark, tmp_path):
-    busy = spark.range(40_000, numPartitions=8).selectExpr("0 AS hour", "sha2(string(id), 256) AS text")
+    busy = spark.range(40_000, numPartitions=8).selectExpr(
+        "'aqi' AS feed", "timestamp_seconds(0) AS landed_at", "sha2(string(id), 256) AS station"
+    )
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
-        files.write_folders(busy, str(tmp_path / "table"), "json", ["hour"], keep_others=False)
-    assert len(data_files(tmp_path / "table/hour=0")) > 4
+        RawHistory(spark, str(tmp_path)).append_mixed(busy, "busy", "writer")
+    assert len(data_files(tmp_path / "aqi/year=1970/month=01/day=01/hour=00")) > 4
 
 
 @pytest.mark.parametrize("file_format", ["json", "parquet"])
