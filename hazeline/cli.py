@@ -2,7 +2,6 @@
 
 import argparse
 import importlib
-import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -14,12 +13,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.city import DEFAULT_CITY, City
-from hazeline.feeds import AQI, TRAFFIC
+from hazeline.feeds import AQI, TRAFFIC, WEATHER
+from hazeline.functions.clock import time_literal, utc_date
 from hazeline.marts import MARTS, PREDICTIONS
 from hazeline.models.forest import ForestSettings
 from hazeline.models.imported import import_model, is_imported
 from hazeline.models.store import load_model
 from hazeline.plans.compaction import compact_history
+from hazeline.plans.daily_loads import IncrementalStationSummary, IncrementalTimeseries
 from hazeline.plans.publishing import Quarantine, publish_feeds
 from hazeline.plans.refresh import refresh_marts
 from hazeline.plans.scoring import Scorer, run_cycle, score_stations
@@ -31,13 +32,18 @@ from hazeline.sources.prediction_store import PredictionStore
 from hazeline.sources.raw_history import RawHistory
 from hazeline.sources.tables import ARCHIVE_SCHEMA, PAYLOAD_SCHEMA, SITE_SCHEMA, Tables, parquet_stream
 from hazeline.sources.topics import KafkaTopics, TopicFolders, Topics
-from hazeline.streaming.landing import land_messages, land_payloads_and_refresh
+from hazeline.streaming.category_changes import CategoryChanges
+from hazeline.streaming.closed_hours import append_closed_hours
+from hazeline.streaming.current_conditions import CurrentConditions
+from hazeline.streaming.landing import land_messages, land_once, land_payloads_and_refresh
 from hazeline.streaming.live_marts import SUMMARY_SOURCES, maintain_forecast, maintain_summary
 from hazeline.streaming.publishing import relay_payloads
 from hazeline.streaming.runner import Runner
+from hazeline.streaming.scoring import score_messages
 
 KAFKA_SCHEME = "kafka://"
 FILE_FORMATS = ("json", "parquet")
+LIVE_TABLES = ("current_conditions", "category_changes", "closed_hours", "distinct_records")
 
 
 class Jobs:
@@ -67,7 +73,7 @@ class Jobs:
 
     def backfill(self) -> None:
         """Append tables of records to the raw history."""
-        self._history().append(Tables(self._spark, self._options.tables).all_records(), self._options.load)
+        self._history().append(Tables(self._spark, self._options.tables).present_records(), self._options.load)
 
     def compact(self) -> None:
         """Bring a compacted copy of the raw history up to date."""
@@ -116,6 +122,32 @@ class Jobs:
             stream = maintain_summary(history.stream(feed), mart, self._marts(), self._runner())
         stream.awaitTermination()
 
+    def watch(self) -> None:
+        """Keep one of the live tables current from whatever lands in the raw history."""
+        history, output, runner = self._history(), self._options.output, self._runner()
+        match self._options.table:
+            case "current_conditions":
+                conditions = CurrentConditions(self._spark, output)
+                stream = conditions.follow(history.stream(AQI), history.stream(WEATHER), runner)
+            case "category_changes":
+                stream = CategoryChanges(self._spark, output).follow(history.stream(AQI), runner)
+            case "closed_hours":
+                stream = append_closed_hours(history.stream(AQI), output, runner)
+            case _:
+                stream = land_once(history.stream(AQI), AQI, output, runner)
+        stream.awaitTermination()
+
+    def score_messages(self) -> None:
+        """Predict each AQI message as it arrives."""
+        messages = self._topics().subscribe()
+        score_messages(messages, self._scorer(), self._options.output, self._runner()).awaitTermination()
+
+    def merge(self) -> None:
+        """Merge each finished day of the raw history into a stored station summary and hourly series."""
+        finished = self._history().records(AQI).where(utc_date("landed_at") < utc_date(time_literal(self._run_time())))
+        IncrementalStationSummary(self._spark, f"{self._options.output}/station_summary").merge(finished)
+        IncrementalTimeseries(self._spark, f"{self._options.output}/timeseries").merge(finished)
+
     def query(self) -> None:
         """Run a ready-made query over a folder of tables, and store its result as Parquet."""
         self._options.name(self._spark, self._options.tables).write.parquet(self._options.output)
@@ -183,6 +215,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "checkpoint": {"required": True, "help": "folder for the stream's progress; reuse it to resume"},
     "load": {"required": True, "help": "name of this load, under which it counts once"},
     "mart": {"required": True, "choices": [mart.name for mart in MARTS]},
+    "table": {"required": True, "choices": LIVE_TABLES},
     "name": {"required": True, "type": _query_name, "help": "module and query, as in analysis.unhealthy_episodes"},
     "raw-format": {"choices": FILE_FORMATS, "default": "json"},
     "mart-format": {"choices": FILE_FORMATS, "default": "parquet"},
@@ -208,6 +241,9 @@ COMMANDS = {
     Jobs.snapshot: "marts output mart-format run-time",
     Jobs.follow: "payloads raw marts checkpoint raw-format mart-format every strict",
     Jobs.maintain: "mart raw marts checkpoint raw-format mart-format every",
+    Jobs.watch: "table raw output checkpoint raw-format every",
+    Jobs.score_messages: "topics model sites output checkpoint every city",
+    Jobs.merge: "raw output raw-format run-time",
     Jobs.query: "name tables output",
 }
 
@@ -216,7 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hazeline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for job, options in COMMANDS.items():
-        command = commands.add_parser(job.__name__, help=inspect.getdoc(job), description=inspect.getdoc(job))
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in options.split():
             command.add_argument(f"--{name}", **OPTIONS[name])

@@ -155,14 +155,11 @@ def station_outages(aqi_records: DataFrame, longer_than: timedelta = timedelta(h
         .agg(F.count("*").alias("copies"))
     )
     is_inside = (F.col("timestamp") > F.col("last_before")) & (F.col("timestamp") < F.col("first_after"))
+    at_the_ends = F.sum(F.when(is_inside, F.col("copies")).otherwise(0))
     return (
         ends.join(unusable, ["station", "epoch_hour"], "left")
         .groupBy("station", "last_before", "first_after", (F.col("seconds") / 60).alias("gap_minutes"))
-        .agg(
-            (F.max("unusable_between") + F.sum(F.when(is_inside, F.col("copies")).otherwise(0))).alias(
-                "invalid_records"
-            )
-        )
+        .agg((F.max("unusable_between") + at_the_ends).alias("invalid_records"))
     )
 
 

@@ -19,7 +19,8 @@ def compact_history(source: RawHistory, destination_root: str, file_bytes: int =
     """Bring the compacted copy at ``destination_root`` up to date, and return it.
 
     The source is never changed, so landing can go on meanwhile. Only hour folders that have grown since the
-    last run are rewritten, each as a whole, so a stopped or repeated run loses and doubles nothing.
+    last run are rewritten, each as a whole, so a stopped or repeated run loses and doubles nothing. The
+    source stays the record from which the copy is made, and must be kept whole.
     """
     if files.overlap(source.spark, source.root, destination_root):
         raise ValueError("The compacted history must be kept apart from its source.")
@@ -61,7 +62,8 @@ def _compact_feed(source: RawHistory, destination: RawHistory, feed: Feed, file_
     manifest = f"{destination.root}/_compacted/{feed.name}"
     # Listed before the rows are read, so that a file which lands in between is picked up again next time.
     sizes = materialize(source.folder_sizes(feed))
-    grown = sizes.join(files.read_or_empty(spark, manifest, sizes.schema, "parquet"), sizes.columns, "left_anti")
+    copied = files.read_or_empty(spark, manifest, sizes.schema, "parquet").withColumnRenamed("bytes", "copied")
+    grown = sizes.join(copied, list(FOLDER_COLUMNS), "left").where(F.col("bytes") > F.zeroifnull("copied"))
     bytes_by_hour = dict(grown.select(folder_hour(), "bytes").collect())
     if not bytes_by_hour:
         return

@@ -92,7 +92,7 @@ def model_metadata_history(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_snapshot(spark: SparkSession, folder: str, taken_at: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Build the marts, publish the four summaries as one snapshot, and return its entries."""
     store, snapshot = new_mart_store(spark), work_folder(spark, "dashboard-snapshot")
-    rebuild_marts(Tables(spark, folder).all_records(), store)
+    rebuild_marts(Tables(spark, folder).present_records(), store)
     snapshots.publish_dashboard_snapshot(store, snapshot, taken_at)
     return snapshots.read_dashboard_snapshot(spark, snapshot)
 

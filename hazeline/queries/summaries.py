@@ -78,7 +78,7 @@ def rule_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Load the records into a raw history, refresh all six marts from it, and list every mart's entries."""
     history, store = RawHistory(spark, work_folder(spark, "raw")), new_mart_store(spark)
-    history.append(Tables(spark, folder).all_records(), load="backfill")
+    history.append(Tables(spark, folder).present_records(), load="backfill")
     refresh.refresh_marts(history, store)
     entries = union_all(store.read_entries(mart).withColumn("mart", F.lit(mart.name)) for mart in marts.MARTS)
     return entries.select("mart", "entry", "headline", "total_records")

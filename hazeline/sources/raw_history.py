@@ -47,15 +47,21 @@ class RawHistory:
         """The feed's whole history with its declared schema and folder columns; no rows if it is missing."""
         return files.read_or_empty(self.spark, self.folder(feed), _with_folders(feed.schema), self.file_format)
 
+    def records(self, feed: Feed) -> DataFrame:
+        """The feed's records with their folder's hour as ``landed_at``. A filter on that skips whole folders."""
+        landed_at = F.concat(folder_hour(), F.lit(":00Z")).cast("timestamp")
+        return self.read(feed).select(*feed.columns, landed_at.alias("landed_at"))
+
     def read_lines(self, feed: Feed) -> DataFrame:
         """A JSON history as unparsed lines, in ``value``, with their folder columns."""
         schema = _with_folders(StructType.fromDDL("value string"))
         return files.read_or_empty(self.spark, self.folder(feed), schema, "text")
 
     def stream(self, feed: Feed) -> DataFrame:
-        """The feed's history as a stream: what is stored, then whatever lands."""
+        """What is stored, then whatever lands, with the time at which its file was written as ``landed_at``."""
         files.make_folder(self.spark, self.folder(feed))
-        return files.stream_reader(self.spark, feed.schema).load(self.folder(feed), self.file_format)
+        stored = files.stream_reader(self.spark, feed.schema).load(self.folder(feed), self.file_format)
+        return stored.withColumn("landed_at", F.col("_metadata.file_modification_time"))
 
     def undecodable(self) -> DataFrame:
         """The messages that were set aside, with their original bytes."""
@@ -73,6 +79,8 @@ class RawHistory:
 
     def append(self, records: Mapping[Feed, DataFrame], load: str) -> bool:
         """Append each feed's records, filed by their ``landed_at``, as one named batch load."""
+        if not records:
+            raise ValueError("There is no feed to append.")
         mixed = union_all(
             rows.select(*feed.columns, "landed_at", F.lit(feed.name).alias("feed"))
             for feed, rows in records.items()
@@ -107,7 +115,7 @@ class RawHistory:
 
 def folder_hour() -> Column:
     """The hour that a row's folder stands for, as ``yyyy-MM-dd HH:00``."""
-    return F.format_string("%s-%s-%s %s:00", *FOLDER_COLUMNS)
+    return F.concat(F.concat_ws("-", "year", "month", "day"), F.lit(" "), "hour", F.lit(":00"))
 
 
 def _folders_of(time: str) -> dict[str, Column]:

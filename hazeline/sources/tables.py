@@ -56,8 +56,14 @@ class Tables:
     def record_stream(self, feed: Feed) -> DataFrame:
         return self.stream(f"{feed.name}_readings")
 
+    def present_records(self) -> dict[Feed, DataFrame]:
+        """The raw records of each feed that has a table."""
+        return {
+            feed: self.records(feed) for feed in FEEDS if files.exists(self.spark, self._path(f"{feed.name}_readings"))
+        }
+
     def all_records(self) -> dict[Feed, DataFrame]:
-        """The raw records of every feed. A missing table counts as an empty one."""
+        """The raw records of all four feeds. A missing table counts as an empty one."""
         return {feed: self.read_or_empty(f"{feed.name}_readings") for feed in FEEDS}
 
     def _path(self, table: str) -> str:

@@ -5,8 +5,11 @@ from datetime import date
 
 import pytest
 
-from hazeline.cli import Jobs, build_parser
-from tests.builders import add_file, payload
+from hazeline.cli import LIVE_TABLES, Jobs, build_parser
+from hazeline.plans.daily_loads import IncrementalStationSummary
+from hazeline.streaming.category_changes import CategoryChanges
+from hazeline.streaming.current_conditions import CurrentConditions
+from tests.builders import add_file, at, payload, reading, stamp
 from tests.comparison import assert_same_frames, rows_of
 
 
@@ -37,6 +40,7 @@ def test_from_provider_replies_to_dashboard_snapshots(spark, tmp_path, run):
     run("train --archive @pollutant_history.parquet --model @model --seed 1 --city @city.json")
     run("cycle --raw @compacted --marts @marts --model @model --sites @sites.parquet --run-time 2026-06-01T07:05+07:00")
     run("snapshot --marts @marts --output @site")
+    run("score-messages --topics @topics --model @model --sites @sites.parquet --output @scored --checkpoint @scoring")
 
     published = spark.read.json(str(tmp_path / "site/ml/predictions"))
     assert rows_of(published.select("station", "run_id", "current_aqi", "ml_predicted_aqi")) == [
@@ -44,6 +48,7 @@ def test_from_provider_replies_to_dashboard_snapshots(spark, tmp_path, run):
     ]
     traffic = spark.read.json(str(tmp_path / "site/dashboard/sections/section=traffic"))
     assert rows_of(traffic.select("item.avg_congestion", "item.traffic_status")) == [(60.0, "Heavy")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "scored")).select("aqi", "ml_predicted_aqi")) == [(120, 99.0)]
 
 
 def test_both_streaming_commands_arrive_at_the_same_forecast(spark, tmp_path, run):
@@ -54,6 +59,21 @@ def test_both_streaming_commands_arrive_at_the_same_forecast(spark, tmp_path, ru
     assert followed.first().predicted_aqi_next_hour == 123
 
 
+def test_live_tables_and_daily_merges_follow_a_backfilled_history(spark, tmp_path, run):
+    days = [reading("north", stamp(days=day), aqi, landed_at=at(days=day)) for day, aqi in [(0, 20), (0, 20), (1, 80)]]
+    add_file(tmp_path, "aqi_readings", days)
+    run("backfill --tables @ --raw @raw --load june")
+    for table in LIVE_TABLES:
+        run(f"watch --table {table} --raw @raw --output @{table} --checkpoint @watching/{table}")
+    run("merge --raw @raw --output @merged --run-time 2026-06-02T23:00")
+
+    assert CurrentConditions(spark, f"{tmp_path}/current_conditions").read().first().aqi == 80
+    assert CategoryChanges(spark, f"{tmp_path}/category_changes").read().first().previous_category == "Good"
+    assert rows_of(spark.read.parquet(f"{tmp_path}/closed_hours").select("hour_bucket")) == [("2026-06-01 00:00",)]
+    assert spark.read.parquet(f"{tmp_path}/distinct_records").count() == 2
+    assert IncrementalStationSummary(spark, f"{tmp_path}/merged/station_summary").read().first().max_aqi == 20
+
+
 def test_a_restarted_relay_publishes_only_new_replies(spark, tmp_path, run):
     run("relay --payloads @payloads.parquet --topics @topics --checkpoint @relaying")
     add_file(tmp_path, "payloads", [payload(3, "uv", {"result": {}})])
