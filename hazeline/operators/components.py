@@ -9,7 +9,7 @@ analysis", ICDE 2020).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.session import materialize
+from hazeline.session import as_scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        renamings.append(materialize(_first_in_neighbourhood(edges, seed=len(renamings))))
+        renamings.append(as_scratch_table(_first_in_neighbourhood(edges, seed=len(renamings))))
         edges = _simplified(_renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1]))
 
     # Composed from the last and smallest pass backward, so that each table is read once.
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return as_scratch_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _first_in_neighbourhood(edges: DataFrame, seed: int) -> DataFrame:

@@ -17,15 +17,15 @@ from hazeline.functions.geo import (
 )
 from hazeline.operators.frames import union_all
 from hazeline.operators.lookup import Lookup
-from hazeline.session import materialize
+from hazeline.session import as_scratch_table
 
 SPARSE_CELL_TARGETS = 32
 # A crowded cell is split into this many rows and columns. Being a power of two, it divides exactly.
 SPLIT = 4
 # After this many splits a cell of some kilometres is below a millimetre; what is left is compared in full.
 MAX_SPLITS = 12
-# Distances are rounded to this many decimals of a kilometre, so that equal ones tie.
-DISTANCE_DECIMALS = 9
+# Distances are rounded to micrometres, so that equal ones tie.
+_MICROMETRES_PER_KM = 1e9
 
 _CELL = ("cell_y", "cell_x")
 
@@ -59,7 +59,7 @@ def near_targets(
     )
     found = []
     for splits in range(MAX_SPLITS + 1):
-        places = materialize(places.withColumns(_cell_of_target(step, "cell")))
+        places = as_scratch_table(places.withColumns(_cell_of_target(step, "cell")))
         crowded = places.groupBy(*_CELL).count().where(F.col("count") > sparse_cell_targets)
         if splits == MAX_SPLITS or crowded.isEmpty():
             found.append(Lookup(places, *_CELL).attach_to(searches, "inner"))
@@ -68,12 +68,10 @@ def near_targets(
         found.append(Lookup(places.where(F.isnull("count")), *_CELL).attach_to(searches, "inner"))
         places = places.where(F.isnotnull("count")).drop("count")
         step /= SPLIT
-        searches = materialize(_promising_parts(searches, places, step, radius_km))
-    return (
-        union_all(found)
-        .select(*columns, "target", F.round(_distance(), DISTANCE_DECIMALS).alias("distance_km"))
-        .where(F.col("distance_km") <= radius_km)
-    )
+        searches = as_scratch_table(_promising_parts(searches, places, step, radius_km))
+    rounded = F.rint(_distance() * _MICROMETRES_PER_KM) / _MICROMETRES_PER_KM
+    pairs = union_all(found).select(*columns, "target", rounded.alias("distance_km"))
+    return pairs.where(F.col("distance_km") <= radius_km)
 
 
 def _promising_parts(searches: DataFrame, places: DataFrame, step: float, radius_km: float) -> DataFrame:
@@ -84,16 +82,18 @@ def _promising_parts(searches: DataFrame, places: DataFrame, step: float, radius
         .agg(F.min(F.struct("target_lat", "target_lon")).alias("sample"))
         .select(*_CELL, "part_y", "part_x", "sample.*")
     )
-    # The nearest target is no further than the nearest sample, and no target of a part is nearer than
-    # the part's sample minus its diagonal.
-    bound = F.least(F.min("km").over(Window.partitionBy("probe", "search_y", "search_x")), F.lit(radius_km))
-    slack = cell_diagonal_km(step) + 10.0**-DISTANCE_DECIMALS
+    # No target of a part is nearer than its centre less half its diagonal, and the nearest target of all
+    # is no further than the nearest sample.
+    centre = [(F.col(index) + 0.5) * step for index in ("part_y", "part_x")]
+    reach = cell_diagonal_km(step) / 2 + 1 / _MICROMETRES_PER_KM
+    nearest_sample = F.min(_distance()).over(Window.partitionBy("probe", "search_y", "search_x"))
     return (
         Lookup(parts, *_CELL)
         .attach_to(searches, "inner")
-        .withColumn("km", _distance())
-        .withColumn("bound", bound)
-        .where(F.col("km") - slack <= F.col("bound"))
+        .withColumn("at_least", distance_km(F.col("lat"), F.col("lon"), *centre) - reach)
+        .where(F.col("at_least") <= radius_km)
+        .withColumn("at_most", nearest_sample)
+        .where(F.col("at_least") <= F.col("at_most"))
         .withColumns({"cell_y": F.col("part_y"), "cell_x": F.col("part_x")})
         .select(*searches.columns)
     )

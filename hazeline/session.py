@@ -58,6 +58,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, through Parquet, for the results that a loop of joins feeds back into itself.
+
+    A checkpoint inherits its plan's size estimate, which each join multiplies; after a dozen passes Spark
+    spends minutes computing with those numbers. A written table starts again from its real size.
+    """
+    folder = work_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while they are used more than once. Lost blocks are recomputed."""

@@ -83,12 +83,12 @@ def test_the_as_of_join_is_exact_however_it_is_split(spark, tmp_path, min_heavy_
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    chain = random.Random(3).sample(range(1000), 300)
+    chain = random.Random(3).sample(range(10_000, 90_000), 5000)
     edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(2001, 2100)), (-1, -2), (-2, -1), (5000, 5000)]
     members = {}
     for node, component in rows_of(connected_components(frame(spark, "a bigint, b bigint", edges))):
         members.setdefault(component, []).append(node)
-    assert sorted(map(sorted, members.values())) == [[-2, -1], sorted(chain), list(range(2000, 2100))]
+    assert sorted(map(sorted, members.values())) == [[-2, -1], list(range(2000, 2100)), sorted(chain)]
     assert all(component in nodes for component, nodes in members.items())
 
 
