@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where data is kept."""
+"""Transformations from DataFrames to DataFrames. A few store intermediate results in the shared folder."""

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     # Streams checkpoint small results in every micro-batch; Spark drops those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # One refresh generates more classes than the default cache holds, so each cycle would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning the smaller jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,6 +33,10 @@ def session_builder(app_name: str = "hazeline") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any of them.
 
@@ -39,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage.")
         folder = tempfile.mkdtemp(prefix="hazeline-")
     if not context.getCheckpointDir():

@@ -1 +1 @@
-"""Structured Streaming jobs. Each resumes from its checkpoint, and stores every row exactly once."""
+"""Structured Streaming jobs. Each resumes from its checkpoint; those that write tables do so exactly once."""

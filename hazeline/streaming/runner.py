@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hazeline.session import materialize
+from hazeline.session import is_local, materialize, session_settings
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Runner:
 
     def append_to(self, stream: DataFrame, folder: str) -> StreamingQuery:
         """Append the stream to a Parquet table that it alone writes. Spark's readers see each row once."""
-        return self._start(stream.writeStream.format("parquet").option("path", folder))
+        return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder))
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[MicroBatch], object], mode: str = "append"
@@ -53,8 +55,16 @@ class Runner:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(MicroBatch(rows if mode == "append" else materialize(rows), stream_id, number))
 
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(named))
+        return self._start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(named))
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        with session_settings(spark, _state_partitioning(spark)):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
+def _state_partitioning(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged, so Spark's default of 200 would burden a single machine."""
+    if is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        return {_PARTITIONS_SETTING: str(spark.sparkContext.defaultParallelism)}
+    return {}

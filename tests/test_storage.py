@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from hazeline.feeds import AQI, FEEDS, UV
+from hazeline.functions.clock import utc_date
 from hazeline.operators import runs
 from hazeline.plans.compaction import compact_history, compaction_report
 from hazeline.plans.daily_loads import IncrementalStationSummary, IncrementalTimeseries
@@ -53,6 +54,16 @@ def test_records_are_json_lines_under_their_landing_hour(spark, tmp_path):
     assert rows_of(history.read(AQI).select(*FOLDER_COLUMNS)) == [("2026", "06", "01", "03")] * 2
 
 
+def test_a_filter_on_landing_time_does_not_open_other_folders(spark, tmp_path):
+    history = RawHistory(spark, str(tmp_path), "parquet")
+    history.append({UV: records(spark, UV, [record(uv=1), record(uv=2, landed_at=at(days=1, minutes=70))])}, "both")
+    # Deliberately corrupted for the test: reading this file would fail.
+    (first_day,) = data_files(tmp_path / "uv/year=2026/month=06/day=01")
+    first_day.write_text("not parquet")
+    second_day = history.records(UV).where(utc_date("landed_at") > date(2026, 6, 1))
+    assert rows_of(second_day.select("uv", "landed_at")) == [(2.0, at(days=1, hours=1))]
+
+
 @pytest.mark.parametrize("operation, call", [("write_document", 1), ("move", 1), ("move", 2), ("move", 3)])
 def test_an_interrupted_append_counts_once(spark, tmp_path, operation, call):
     history = RawHistory(spark, str(tmp_path))
