@@ -55,7 +55,10 @@ def add_file(folder: Path, table: str, rows: Iterable[Row] | pa.Table) -> None:
     content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[table], rows)
     destination = folder / f"{table}.parquet"
     destination.mkdir(parents=True, exist_ok=True)
-    pq.write_table(content, destination / f"{uuid.uuid4().hex}.parquet")
+    # Hidden while it is being written, or a running stream could read half of it.
+    unfinished = destination / "_unfinished"
+    pq.write_table(content, unfinished)
+    unfinished.rename(destination / f"{uuid.uuid4().hex}.parquet")
 
 
 def record(**fields: Any) -> dict[str, Any]:

@@ -1,6 +1,8 @@
 """Streams give the batch result for any batching, across restarts and after a crash."""
 
+from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from hazeline.operators.messages import decode_messages, feed_records
 from hazeline.operators.payloads import normalize
 from hazeline.plans.refresh import refresh_marts
 from hazeline.queries import streams
+from hazeline.session import session_settings
 from hazeline.sources.mart_store import MartStore
 from hazeline.sources.raw_history import FOLDER_COLUMNS, RawHistory
 from hazeline.sources.tables import MESSAGE_SCHEMA, Tables
@@ -85,6 +88,31 @@ def test_each_record_lands_once_across_restarts(spark, small_tables, rig):
     )
     assert_matches_sql(spark.read.parquet(rig.output), streams.STREAM_DROP_REDELIVERED_SQL, small_tables)
     assert spark.conf.getAll == settings_before
+    assert any(Path(rig.runner.checkpoint).rglob("*.changelog")), "the state is kept in RocksDB"
+
+
+def test_an_unconfigured_local_session_keeps_one_state_partition_per_core(spark, rig):
+    rig.deliver("uv_readings", [record()])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        land_once(rig.inbox.record_stream(UV), UV, rig.output, rig.runner).awaitTermination()
+    partitions = list(Path(rig.runner.checkpoint).glob("state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, rig):
+    store, runner = MartStore(spark, rig.output), replace(rig.runner, every="200 milliseconds")
+    rig.deliver("uv_readings", [])
+    stream = maintain_summary(rig.inbox.record_stream(UV), marts.UV_SUMMARY, store, runner)
+    try:
+        for uv, expected in [(2, 2.0), (4, 3.0)]:
+            rig.deliver("uv_readings", [record(uv=uv)])
+            # The first wait can end with a trigger that listed the folder just before the delivery.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert store.read(marts.UV_SUMMARY).first().avg_uv == expected
+    finally:
+        stream.stop()
 
 
 @pytest.mark.parametrize("remember_for, copies", [(None, 1), ("1 day", 2)])
