@@ -74,11 +74,10 @@ def normalize(payloads: DataFrame, feed: Feed, strict: bool = False) -> DataFram
     full congestion or zero UV. ``strict`` rejects those too.
     """
     replies = _parsed(payloads.where(F.col("feed") == feed.name))
-    record = _record(feed)
     return (
         replies.where(_is_accepted(feed, strict))
         .withColumn("timestamp", iso_text("fetched_at"))
-        .select("fetch_id", *(record[name].alias(name) for name in feed.columns))
+        .select("fetch_id", *(value.alias(name) for name, value in _record(feed).items()))
     )
 
 
@@ -121,9 +120,9 @@ def _is_accepted(feed: Feed, strict: bool) -> Column:
 
 
 def _record(feed: Feed) -> dict[str, Column]:
-    measures = PROVIDERS[feed].measures()
-    envelope = {name: F.col("site" if name == feed.site else name) for name in feed.columns - measures.keys()}
-    return {name: (envelope | measures)[name] for name in feed.columns}
+    """The feed's columns in stored order: those of the reply's body, and the rest from its envelope."""
+    envelope = {name: F.col("site" if name == feed.site else name) for name in feed.columns}
+    return envelope | PROVIDERS[feed].measures()
 
 
 def _all(conditions: Iterable[Column]) -> Column:
