@@ -1,9 +1,10 @@
 """Connected components by randomised contraction.
 
-In each pass every node takes the name of the first node of its neighbourhood under a fresh hash order, and
-edges within one name vanish. The graph shrinks by a constant factor in expectation, so even a long chain
-needs only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020).
+In each pass every node takes the name of the first node of its neighbourhood under a hash order, and edges
+within one name vanish. A fresh order shrinks the graph by a constant factor in expectation, so even a long
+chain needs only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020). Each order serves two passes: after the first a hub bears the first name of its
+neighbourhood, so in the second it absorbs all its leaves.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        renamings.append(as_scratch_table(_first_in_neighbourhood(edges, seed=len(renamings))))
+        renamings.append(as_scratch_table(_first_in_neighbourhood(edges, seed=len(renamings) // 2)))
         edges = _simplified(_renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1]))
 
     # Composed from the last and smallest pass backward, so that each table is read once.

@@ -12,15 +12,34 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, even if it has dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that ``rows`` does not have yet."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def hashable_columns(rows: DataFrame) -> list[Column]:
+    """All columns, with those of types that Spark refuses to hash as JSON text."""
+    return [
+        F.to_json(quoted(name)) if "map<" in data_type or "variant" in data_type else F.col(quoted(name))
+        for name, data_type in rows.dtypes
+    ]
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that a later filter tests.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, so every test
     would parse its text again. It cannot push one below a generator, even one that yields a single row.
     """
-    computed = {name: f"_once_{name}" for name in columns}
+    computed = {name: spare_name(rows, f"_once_{name}") for name in columns}
     values = F.struct(*(value.alias(computed[name]) for name, value in columns.items()))
-    names = dict.fromkeys([*rows.columns, *columns])
-    return rows.select("*", F.inline(F.array(values))).selectExpr(
-        *(f"`{computed.get(name, name)}` AS `{name}`" for name in names)
-    )
+    generated = rows.select("*", F.inline(F.array(values)))
+    return generated.withColumns({name: F.col(once) for name, once in computed.items()}).drop(*computed.values())

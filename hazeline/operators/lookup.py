@@ -3,41 +3,62 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.frames import hashable_columns, spare_name
+from hazeline.operators.skew import MIN_HOT_ROWS, hot_key_test
 from hazeline.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
+SALTS = 256
 
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 48, 16
-_SALT = "_salt"
 
 
 class Lookup:
-    """A table of text and fixed-width columns, measured once and then joined to any number of others.
+    """A table that is measured once and then joined to any number of others.
 
-    While it fits ``max_broadcast_bytes`` it is broadcast, and the large side is never shuffled. Beyond that
-    both sides are shuffled with a salt, which spreads a hot key over ``SALTS`` partitions that adaptive
-    execution can split further.
+    While it fits ``max_broadcast_bytes`` it is broadcast, and the large side is never shuffled. Beyond that it
+    is an ordinary shuffle join. Only keys with over ``min_hot_rows`` rows on the large side are salted, so only
+    their lookup rows are copied.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+    def __init__(
+        self,
+        table: DataFrame,
+        *keys: str,
+        max_broadcast_bytes: int | None = None,
+        min_hot_rows: int | None = None,
+    ) -> None:
         self._keys = list(keys)
         self._table = materialize(table)
-        self.is_broadcast = _size_in_bytes(self._table) <= max_broadcast_bytes
+        self._min_hot_rows = MIN_HOT_ROWS if min_hot_rows is None else min_hot_rows
+        limit = MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes
+        self.is_broadcast = _size_in_bytes(self._table) <= limit
 
-    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Left or inner join of ``rows`` with the lookup table."""
+    def attach_to(self, rows: DataFrame, how: str = "left", may_be_skewed: bool = True) -> DataFrame:
+        """Left, inner, semi or anti join of ``rows`` with the lookup table.
+
+        Pass ``may_be_skewed=False`` if ``rows`` has about one row per key, which saves counting them. A stream
+        cannot be counted; join inside ``foreachBatch`` to have its hot keys spread.
+        """
         if self.is_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
+        is_hot = None
+        if may_be_skewed and not rows.isStreaming:
+            is_hot = hot_key_test(rows, *self._keys, min_rows=self._min_hot_rows)
+        if is_hot is None:
+            return rows.join(self._table, self._keys, how)
+        salt, salts = spare_name(rows, "_salt"), F.when(is_hot, SALTS).otherwise(1)
         # The partition number separates exact copies. Unlike a random salt it is the same on a retry.
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), SALTS))
-        copies = self._table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*self._keys, _SALT], how).drop(_SALT)
+        salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable_columns(rows)), salts))
+        copies = self._table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [*self._keys, salt], how).drop(salt)
 
 
 def _size_in_bytes(table: DataFrame) -> int:
     row_size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
     for name, data_type in table.dtypes:
-        if data_type == "string":
+        if data_type in ("string", "binary"):
             row_size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif data_type.startswith(("array", "map", "struct")):
+            row_size += F.coalesce(F.octet_length(F.to_json(name)), F.lit(0))
     return table.agg(F.sum(row_size)).first()[0] or 0
