@@ -1,8 +1,8 @@
 """Toxicity scores from a classifier that is trained not to react to the mere mention of a group.
 
-The classifier is a logistic regression on which words and character n-grams a text has, so a long text does not
-dilute an insult. It is regularised by counterfactual logit pairing (Garg et al., AIES 2019): each labelled sentence
-that names a group gets a twin about another group, and any difference between their logits is penalised.
+The classifier is a logistic regression on how often words and character n-grams occur. It is regularised by
+counterfactual logit pairing (Garg et al., AIES 2019): each labelled sentence that names a group gets a twin about
+another group, and any difference between their logits is penalised.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,21 +14,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import find_sorted, list_array, map_texts, offsets_of, sorted_set, spread
+from hazeline.llm.batches import find_sorted, list_array, map_texts, offsets_of, run_starts, sorted_set, spread, text_slices
 from hazeline.llm.columns import whole_text
 from hazeline.llm.examples import MAX_EXAMPLES
 from hazeline.llm.identity_terms import IDENTITY_TERMS, counterfactual_pairs
 from hazeline.llm.logistic import SparseMatrix, fit_logistic, sigmoid
-from hazeline.llm.scripts import letter_words, script_table
+from hazeline.llm.scripts import Words, letter_words, script_table
 from hazeline.operators.frames import with_columns_once
 
-NGRAM_LENGTH = 4
+NGRAM_LENGTHS = (4, 6)
+# A feature's rate is its count per this many words, up to a limit. A shorter text counts as that long.
+RATE_WORDS, MAX_RATE = 100, 2.0
+# A longer text is scored in equal passages, so that its clean parts cannot dilute a toxic one.
+PASSAGE_WORDS = 400
 # The elastic-net penalty of a feature whose log-count ratio is 1. More telling features are penalised less.
-L1_PENALTY = 0.3
-L2_PENALTY = 0.3
+L1_PENALTY = 0.03
+L2_PENALTY = 0.1
 
 # Before the vocabulary is chosen, every word has several features.
-_UNFILTERED_SLICE_BYTES = 512 * 1024
+_TRAINING_SLICE_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -44,13 +48,13 @@ def train_toxicity_model(
     examples: DataFrame,
     pairing_weight: float = 10.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
-    max_features: int = 4096,
+    max_features: int = 1024,
     max_examples: int = MAX_EXAMPLES,
 ) -> ToxicityModel:
     """Learn from ``text`` and ``label`` (1 for toxic); rows without a label are ignored.
 
     Spark picks the ``max_features`` most telling features from all examples. The weights are then fitted on the
-    feature numbers of at most ``max_examples`` texts and as many kinds of counterfactual pair. A pair whose logits
+    features of at most ``max_examples`` texts and as many kinds of counterfactual pair. A pair whose logits
     differ by ``d`` costs ``pairing_weight * log cosh(d / 2)``, a smooth absolute difference; 0 turns that off.
     Without examples every score is 0.5, and with one class it is near that class.
     """
@@ -86,7 +90,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic.
+    """Add ``score``: the probability of being toxic that the worst passage of the whole text has.
 
     Null and empty texts score like any text without a telling feature. Repeated rows stay, an empty table stays
     empty, and an input column named ``score`` is replaced.
@@ -94,8 +98,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str
     scripts = script_table()
 
     def score(texts: pa.Array) -> pa.Array:
-        text, feature, _ = _entries(_feature_lists(texts, scripts, model.features), 0, 1.0)
-        return pa.array(sigmoid(model.bias + np.bincount(text, model.weights[feature], len(texts))))
+        words = letter_words(texts, scripts)
+        lengths = np.bincount(words.text, minlength=len(texts))
+        n_passages = np.maximum(-(-lengths // PASSAGE_WORDS), 1)
+        firsts, place = offsets_of(n_passages), np.arange(len(words.text)) - offsets_of(lengths)[words.text]
+        passages = firsts[words.text] + place * n_passages[words.text] // lengths[words.text]
+        passage, feature, rate = _feature_rates(words, passages, model.features)
+        logits = model.bias + np.bincount(passage, model.weights[feature] * rate, firsts[-1])
+        return pa.array(sigmoid(np.maximum.reduceat(logits, firsts[:-1])))
 
     return with_columns_once(documents, score=map_texts(score, text_column, "double"))
 
@@ -106,14 +116,25 @@ def _telling_features(labelled: DataFrame, max_features: int) -> tuple[np.ndarra
     n_toxic, n_clean = labelled.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
     if not (n_toxic and n_clean):
         return np.zeros(0, np.int64), np.zeros(0)
+    scripts = script_table()
+
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in (batch[part] for part in text_slices(batch["text"], _TRAINING_SLICE_BYTES)):
+                words = letter_words(rows["text"], scripts)
+                text, feature, _ = _feature_rates(words, words.text, None)
+                features, index, texts = np.unique(feature, return_inverse=True, return_counts=True)
+                toxic = np.bincount(index[rows["label"].to_numpy()[text] == 1], minlength=len(features))
+                yield pa.record_batch({"feature": features, "toxic": toxic, "texts": texts})
+
     smoothing = 1 / (n_toxic + n_clean)
-    in_toxic, in_clean = F.count_if(is_toxic) / n_toxic, F.count_if(~is_toxic) / n_clean
-    in_all = F.count("*") * smoothing
+    in_toxic, in_clean = F.sum("toxic") / n_toxic, (F.sum("texts") - F.sum("toxic")) / n_clean
+    in_all = F.sum("texts") * smoothing
     best = (
-        labelled.select("label", F.explode_outer(_features("text", None)).alias("feature"))
+        labelled.mapInArrow(count_texts, "feature long, toxic long, texts long")
         .groupBy("feature")
         .agg(
-            F.count("feature").alias("texts"),
+            F.sum("texts").alias("texts"),
             F.try_divide((in_toxic - in_clean) ** 2, in_all * (1 - in_all)).alias("chi_squared"),
             F.abs(F.log((in_toxic + smoothing) / (in_clean + smoothing))).alias("ratio"),
         )
@@ -145,40 +166,42 @@ def _counterfactual_changes(labelled: DataFrame, features: np.ndarray, identity_
     )
 
 
-def _features(text: str, vocabulary: np.ndarray | None) -> Column:
+def _features(text: str, vocabulary: np.ndarray) -> Column:
+    """The number and the rate of each feature that a text has."""
     scripts = script_table()
-    return map_texts(
-        lambda texts: _feature_lists(texts, scripts, vocabulary), text, "array<long>", _UNFILTERED_SLICE_BYTES
-    )
 
+    def listed(texts: pa.Array) -> pa.Array:
+        words = letter_words(texts, scripts)
+        owner, *fields = _feature_rates(words, words.text, vocabulary)
+        entries = pa.StructArray.from_arrays(fields, ["feature", "rate"])
+        return list_array(np.searchsorted(owner, np.arange(len(texts) + 1)), entries)
 
-def _feature_lists(texts: pa.Array, scripts: np.ndarray, vocabulary: np.ndarray | None) -> pa.ListArray:
-    """The distinct features of each text: their numbers in the vocabulary, or all their hashes if there is none."""
-    words = letter_words(texts, scripts)
+    return map_texts(listed, text, "array<struct<feature: long, rate: double>>")
+
+
+def _feature_rates(words: Words, parts: np.ndarray, vocabulary: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Each part, feature and rate, by part. ``parts`` says which text or passage each word belongs to.
+
+    A feature is its number in the vocabulary, or its hash if there is none yet.
+    """
     n_spellings = len(words.spellings)
-    owners, hashes = words.spellings.ngrams(NGRAM_LENGTH)
-    owners = np.append(owners, np.arange(n_spellings))
-    hashes = np.append(hashes, words.spellings.hashes()).view(np.int64)
-    known = sorted_set(hashes) if vocabulary is None else vocabulary
-    numbers, is_known = find_sorted(known, hashes)
-    owners, numbers = _distinct_pairs(owners[is_known], numbers[is_known])
-
-    counts = np.bincount(owners, minlength=n_spellings)
-    matters = counts[words.spelling] > 0
-    text, spelling = _distinct_pairs(words.text[matters], words.spelling[matters])
-    of_words = numbers[spread(offsets_of(counts)[spelling], counts[spelling])]
-    text, present = _distinct_pairs(np.repeat(text, counts[spelling]), of_words)
-    offsets = np.searchsorted(text, np.arange(len(texts) + 1))
-    return list_array(offsets, known[present] if vocabulary is None else present)
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    packed = sorted_set(first << 32 | second)
-    return packed >> 32, packed & 0xFFFFFFFF
-
-
-def _entries(lists: pa.Array | pa.ChunkedArray, first_row: int, value: float) -> tuple[np.ndarray, ...]:
-    """Lists of column numbers as the rows, columns and values of a sparse matrix."""
-    columns = pc.list_flatten(lists).to_numpy()
+    kinds = [(np.arange(n_spellings), words.spellings.hashes()), *map(words.spellings.ngrams, NGRAM_LENGTHS)]
+    owners, hashes = map(np.concatenate, zip(*kinds))
+    known = sorted_set(hashes.view(np.int64)) if vocabulary is None else vocabulary
+    numbers, is_known = find_sorted(known, hashes.view(np.int64))
+    by_spelling = numbers[is_known][np.argsort(owners[is_known], kind="stable")]
+    sizes = np.bincount(owners[is_known], minlength=n_spellings)
+
+    of_words = by_spelling[spread(offsets_of(sizes)[words.spelling], sizes[words.spelling])]
+    occurrences = np.sort(np.repeat(parts, sizes[words.spelling]) << 32 | of_words)
+    starts = run_starts(occurrences)
+    part, number = occurrences[starts] >> 32, occurrences[starts] & 0xFFFFFFFF
+    rate = np.diff(starts, append=len(occurrences)) * RATE_WORDS / np.maximum(np.bincount(parts)[part], RATE_WORDS)
+    return part, known[number] if vocabulary is None else number, np.minimum(rate, MAX_RATE)
+
+
+def _entries(lists: pa.ChunkedArray, first_row: int, sign: float) -> tuple[np.ndarray, ...]:
+    """Lists of features and rates as the rows, columns and values of a sparse matrix."""
+    features, rates = pc.list_flatten(lists).flatten()
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-    return rows + first_row, columns, np.full(len(columns), value)
+    return rows + first_row, features.to_numpy(), sign * rates.to_numpy()
