@@ -1,14 +1,19 @@
 """Reading numbers from text, and the roundings that published figures use."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE](?:-\d+|\+?[0-2]?\d\d?))? *\z"
+_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+# The usual form, which cannot overflow.
+_PLAIN_NUMBER = r"^-?\d{1,300}(?:\.\d+)?\z"
 _EXACT = "decimal(34, 18)"
 
 
 def is_numeric_text(text: Column) -> Column:
-    return text.rlike(_NUMBER)
+    """Whether the text is a decimal number that a double can hold."""
+    return text.rlike(_NUMBER) & (F.abs(text.try_cast("double")) < math.inf)
 
 
 def parse_number(text: Column) -> Column:
@@ -16,7 +21,8 @@ def parse_number(text: Column) -> Column:
 
     Unlike a bare cast this refuses ``NaN``, ``Infinity``, ``1e999``, ``57f`` and hexadecimal forms.
     """
-    return F.when(is_numeric_text(text), text).try_cast("double")
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER) | is_numeric_text(text), number)
 
 
 def truncate(number: Column) -> Column:

@@ -2,9 +2,10 @@
 
 Spark's parsers ignore whatever follows the first value. The text is therefore parsed as the first element
 of an array whose second is a mark: trailing text is then either a syntax error or displaces the mark.
-Of a repeated key the last value counts, as in most JSON readers.
+The mark is drawn anew by each process, so no text can imitate it.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +13,16 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.frames import with_columns_once
 
-_END_MARK = "end_of_text_7d1c5a90e3b64f28"
+_END_MARK = f"end_{uuid.uuid4().hex}"
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the object as the variant column ``name``, or null. It keeps nesting, types and explicit nulls.
 
-    Spark tolerates repeated keys in a variant only by a session setting, which is therefore switched on.
+    Of a repeated key the last value counts if the session has ``session.REPEATED_KEYS_SETTING`` switched on, as the
+    commands and ready-made queries do. Otherwise Spark refuses such a text.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_object = F.isnotnull(F.try_variant_get(name, "$[0]", "struct<>"))
     is_alone = F.try_variant_get(name, "$[1]", "string") == _END_MARK
@@ -33,10 +34,13 @@ def with_json_texts(rows: DataFrame, name: str, text: Column, keys: Iterable[str
     """Add the struct ``name`` of the object's top-level ``keys``, each as text, or null.
 
     For flat records this is over twice as fast as a variant, but it cannot tell an absent key from null.
+    Of a repeated key the last value counts.
     """
     members = ", ".join(f"`{key}`: string" for key in (*keys, _END_MARK))
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":"end"}}]}}'))
-    parsed = F.from_json(enclosed, f"items array<struct<{members}>>, bad string", _STRICT_SYNTAX)
-    is_alone = F.isnull(f"{name}.bad") & F.isnotnull(F.get(f"{name}.items", 1)[_END_MARK])
-    record = F.when(is_alone, F.get(f"{name}.items", 0))
+    # The array's key is the mark too, or a text could close the array and open another under the same key.
+    enclosed = F.concat(F.lit(f'{{"{_END_MARK}":['), text, F.lit(f',{{"{_END_MARK}":"end"}}]}}'))
+    parsed = F.from_json(enclosed, f"{_END_MARK} array<struct<{members}>>, bad string", _STRICT_SYNTAX)
+    items = F.col(name)[_END_MARK]
+    is_alone = F.isnull(f"{name}.bad") & F.isnotnull(F.get(items, 1)[_END_MARK])
+    record = F.when(is_alone, F.get(items, 0))
     return with_columns_once(with_columns_once(rows, **{name: parsed}), **{name: record})

@@ -29,14 +29,14 @@ def on_feed_topics(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("topic").isin([feed.topic for feed in FEEDS]))
 
 
-def decode_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def decode_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS, only: Sequence[str] = ()) -> DataFrame:
     """Route and decode a mixed log in one pass, keeping every message.
 
     Adds ``feed``, which is a feed's name, ``IGNORED`` or ``UNDECODABLE``, and the columns of all ``feeds``,
     of which each row fills its own feed's. An absent or mistyped field is null and affects nothing else;
-    extra fields are left out.
+    extra fields are left out. Name the columns in ``only`` if the others need not be parsed.
     """
-    columns = dict.fromkeys(name for feed in feeds for name in feed.columns)
+    columns = only or dict.fromkeys(name for feed in feeds for name in feed.columns)
     topic_feed = F.coalesce(*(F.when(F.col("topic") == feed.topic, feed.name) for feed in feeds))
     text = F.when(F.isnotnull(topic_feed), F.try_validate_utf8(F.col("value").cast("string")))
     route = F.when(F.isnull(topic_feed), IGNORED).when(F.isnull("record"), UNDECODABLE).otherwise(topic_feed)

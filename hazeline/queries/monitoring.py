@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.feeds import AQI
 from hazeline.operators import quality, sensor_faults
-from hazeline.queries.common import KM_FROM_A_TO_B, TYPED_AQI, VALID_AQI, sql_bucket, sql_number, sql_timed, valid
+from hazeline.queries.common import (
+    KM_FROM_A_TO_B,
+    TYPED_AQI,
+    VALID_AQI,
+    json_tables,
+    sql_bucket,
+    sql_number,
+    sql_timed,
+    valid,
+)
 from hazeline.queries.ingest import CHECKED_REPLIES
 from hazeline.sources.tables import Tables
 
@@ -26,7 +35,7 @@ def landing_delay_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_failures_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The share of failed polls per feed and hour, which shows outages and spent allowances."""
-    return quality.provider_failures(Tables(spark, folder).read("payloads"))
+    return quality.provider_failures(json_tables(spark, folder).read("payloads"))
 
 
 def site_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,10 +14,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 MAX_CONCURRENT_ACTIONS = 9
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Of a repeated key in a JSON reply the last value counts, as in most JSON readers.
+    REPEATED_KEYS_SETTING: "true",
     # Streams checkpoint small results in every micro-batch; Spark drops those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
@@ -29,7 +32,7 @@ SESSION_SETTINGS = {
 
 
 def session_builder(app_name: str = "hazeline") -> SparkSession.Builder:
-    """A builder with the recommended settings. Results do not depend on them."""
+    """A builder with the recommended settings. Only the one for repeated JSON keys bears on results."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 

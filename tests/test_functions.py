@@ -61,9 +61,9 @@ def test_python_times_with_a_zone_become_utc(spark):
 
 
 def test_only_decimal_text_is_a_number(spark):
-    refused = dict.fromkeys([None, "", "-", "n/a", "NaN", "Infinity", "57f", "0x1p3", "5 7", "1e999"])
+    refused = dict.fromkeys([None, "", "-", "n/a", "NaN", "Infinity", "57f", "0x1p3", "5 7", "1e999", "9" * 400])
     accepted = {"57": 57.0, " 57.9 ": 57.9, "-.5": -0.5, "+3.": 3.0, "1e2": 100.0}
-    check(spark, "string", numbers.parse_number, accepted | refused)
+    check(spark, "string", numbers.parse_number, accepted | {"1e300": 1e300, "0.001e310": 1e307} | refused)
 
 
 def test_truncation_and_rounding_to_whole_numbers(spark):

@@ -10,6 +10,7 @@ from hazeline.operators.messages import decode_messages, feed_records
 from hazeline.operators.payloads import normalize, with_rejection_reason
 from hazeline.plans.publishing import Quarantine, publish_feeds
 from hazeline.queries import ingest
+from hazeline.session import REPEATED_KEYS_SETTING, session_settings
 from hazeline.sources.tables import MESSAGE_SCHEMA, PAYLOAD_SCHEMA, Tables
 from hazeline.sources.topics import KafkaTopics, TopicFolders, from_kafka_records
 from tests.builders import START, at, frame, message, payload
@@ -25,6 +26,7 @@ NOT_ONE_OBJECT = [
     '{"uv": 1}}',
     '{"uv": 1}]',
     '{"uv": 1}]}',
+    '{"uv":1}],"items":[{"uv":2}',
     '{"uv": 1,}',
     '{"uv": tru, "lat": 1}',
     '{"uv": NaN}',
@@ -116,6 +118,19 @@ def test_uv_replies(spark):
     check_flattening(spark, UV, "uv uv_time safe_exposure", cases)
 
 
+def test_parsing_leaves_the_callers_session_as_it_is(spark):
+    repeated_key = '{"result": {"uv": 1, "uv": 2}}'
+    assert flatten(spark, UV, [repeated_key], "uv") == [(2.0,)]
+    with session_settings(spark, {REPEATED_KEYS_SETTING: "false"}):
+        assert flatten(spark, UV, [repeated_key], "uv") == [None]
+        assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
+
+
+def test_any_finite_number_counts(spark):
+    bodies = [f'{{"result": {{"uv": {number}}}}}' for number in ("1e300", '"1E+305"', '"1e309"')]
+    assert flatten(spark, UV, bodies, "uv") == [(1e300,), (1e305,), (None,)]
+
+
 def test_a_body_must_be_exactly_one_json_object(spark):
     assert set(flatten(spark, UV, [None, *NOT_ONE_OBJECT], "uv")) == {None}
     assert flatten(spark, UV, ["\n {\n} \r\n"], "uv") == [(0.0,)]
