@@ -17,12 +17,11 @@ from hazeline.feeds import AQI, WEATHER
 from hazeline.functions.clock import seconds_between
 from hazeline.operators.cleaning import valid_readings
 from hazeline.operators.frames import union_all
+from hazeline.operators.skew import MIN_HOT_ROWS, hot_key_test
 
 # Taken from one observation. Among observations with the same time, the greatest in this order wins.
 WEATHER_MEASURES = ("temp", "humidity", "wind_speed", "rain_1h")
 
-# A group is heavy if it holds more than this share of all rows, so fewer than 1,000 groups can be.
-HEAVY_SHARE = 0.001
 BUSY_STATION_SPLIT = 60
 CROWDED_SLICE_LANES = 256
 
@@ -33,21 +32,23 @@ def readings_with_weather(
     aqi_records: DataFrame,
     weather_records: DataFrame,
     tolerance: timedelta = timedelta(minutes=60),
-    min_heavy_rows: int = 1_000_000,
+    min_heavy_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """One row per valid AQI reading. The weather is null if none was observed within ``tolerance`` before it.
 
-    ``min_heavy_rows`` is the size below which no group is worth splitting. It never changes the result.
+    ``min_heavy_rows`` is the size below which no group is worth splitting. It never changes the result. One
+    pass over the station names finds the busy stations, and only their readings, if any, are counted again.
     """
     stations = aqi_records.select("station").union(weather_records.select("station"))
-    heavy_above = max(min_heavy_rows, HEAVY_SHARE * stations.count())
-    is_busy = _is_heavy(stations, heavy_above, "station")
-    slices_per_tolerance = F.when(is_busy, BUSY_STATION_SPLIT).otherwise(1)
+    is_busy = hot_key_test(stations, "station", min_rows=min_heavy_rows)
+    slices_per_tolerance = _if_hot(is_busy, BUSY_STATION_SPLIT)
     own_slice = F.floor(F.unix_seconds("timestamp") * slices_per_tolerance / tolerance.total_seconds())
 
     readings = valid_readings(aqi_records, AQI).select("station", "timestamp", "aqi", own_slice.alias("slice"))
-    is_crowded = _is_heavy(readings.where(is_busy), heavy_above, "station", "slice")
-    lanes = F.when(is_crowded, CROWDED_SLICE_LANES).otherwise(1)
+    is_crowded = None
+    if is_busy is not None:
+        is_crowded = hot_key_test(readings.where(is_busy), "station", "slice", min_rows=min_heavy_rows)
+    lanes = _if_hot(is_crowded, CROWDED_SLICE_LANES)
 
     weather = valid_readings(weather_records, WEATHER).withColumn("slice", own_slice)
     observations = _observations_per_slice(weather, slices_per_tolerance)
@@ -71,23 +72,14 @@ def readings_with_weather(
 
 def _observations_per_slice(weather: DataFrame, slices_per_tolerance: Column) -> DataFrame:
     """One observation per station and time in its own slice, and each slice's last in those it can reach."""
-    observation = F.struct(F.col("observed_at").alias("weather_time"), *WEATHER_MEASURES)
-    per_time, per_slice = ["station", "slice", "timestamp"], ["station", "slice"]
-    best = (
-        weather.withColumn("observed_at", F.col("timestamp"))
-        .groupingSets([per_time, per_slice], *per_time)
-        .agg(F.max(observation).alias("weather"))
-    )
-    own = F.col("slice")
-    served = F.when(F.isnull("timestamp"), F.sequence(own + 1, own + slices_per_tolerance)).otherwise(F.array(own))
-    return best.select(
-        "station", F.explode(served).alias("slice"), F.col("weather.weather_time").alias("timestamp"), "weather"
-    )
+    per_time = weather.groupBy("station", "slice", F.col("timestamp").alias("weather_time"))
+    best = per_time.agg(F.max(F.struct(*WEATHER_MEASURES)).alias("measures"))
+    own = best.select("station", "slice", F.struct("weather_time", "measures.*").alias("weather"))
+    later_slices = F.sequence(F.col("slice") + 1, F.col("slice") + slices_per_tolerance)
+    last = own.groupBy("station", "slice").agg(F.max("weather").alias("weather"))
+    served = own.union(last.withColumn("slice", F.explode(later_slices)))
+    return served.withColumn("timestamp", F.col("weather.weather_time"))
 
 
-def _is_heavy(rows: DataFrame, above: float, *keys: str) -> Column:
-    """Whether a row's group has more than ``above`` rows in ``rows``."""
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count()
-    heavy = [row.group for row in sizes.where(F.col("count") > above).collect()]
-    return group.isin(heavy) if heavy else F.lit(False)
+def _if_hot(is_hot: Column | None, parts: int) -> Column:
+    return F.lit(1) if is_hot is None else F.when(is_hot, parts).otherwise(1)

@@ -61,9 +61,12 @@ class StationDirectory:
             "stasiun_enc": default.stasiun_enc if default else UNKNOWN_STATION_CODE,
         }
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """Add ``listed, lat, lon, station_hist, stasiun_enc``. An unlisted station has no coordinates."""
-        return self._listed.attach_to(rows.drop("lat", "lon")).fillna(self._unlisted)
+    def resolve(self, rows: DataFrame, may_be_skewed: bool = False) -> DataFrame:
+        """Add ``listed, lat, lon, station_hist, stasiun_enc``. An unlisted station has no coordinates.
+
+        Say ``may_be_skewed`` unless the rows are one per station.
+        """
+        return self._listed.attach_to(rows.drop("lat", "lon"), may_be_skewed=may_be_skewed).fillna(self._unlisted)
 
 
 def calendar_features(date: Column, city: City = DEFAULT_CITY) -> dict[str, Column]:
@@ -101,7 +104,7 @@ def stand_in_pollutants(stand_ins: Mapping[str, str] = SUMMARY_STAND_INS) -> dic
 
 def reading_features(readings: DataFrame, directory: StationDirectory) -> DataFrame:
     """Valid AQI readings with all ten features: their own pollutants, on the calendar of their own time."""
-    return _completed(directory.resolve(readings), utc_date("timestamp"), directory.city)
+    return _completed(directory.resolve(readings, may_be_skewed=True), utc_date("timestamp"), directory.city)
 
 
 def _completed(rows: DataFrame, date: Column, city: City) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.geo import distance_km, grid_columns_within, grid_index, grid_rows_within
 from hazeline.operators.components import connected_components
 from hazeline.operators.lookup import Lookup
-from hazeline.operators.proximity import cell_step, cells_in_reach, near_targets
+from hazeline.operators.proximity import TargetIndex, cell_step, cells_in_reach
 from hazeline.operators.sites import CORRIDOR, STATION, listed_sites, located
 from hazeline.session import materialize
 
@@ -41,7 +41,8 @@ def nearest_corridors(
     """Each listed station's mean AQI beside the mean congestion of the nearest corridor within the radius."""
     searches = cells_in_reach(listed_sites(sites, STATION, "probe").select("probe", "lat", "lon"), radius_km)
     nearest = (
-        near_targets(searches, listed_sites(sites, CORRIDOR, "target"), radius_km)
+        TargetIndex(listed_sites(sites, CORRIDOR, "target"), radius_km)
+        .nearest(searches)
         .groupBy(F.col("probe").alias("station"))
         .agg(F.min(F.struct("distance_km", F.col("target").alias("point"))).alias("nearest"))
         .select("station", "nearest.*")
@@ -50,7 +51,7 @@ def nearest_corridors(
     return (
         listed_sites(sites, STATION, "station")
         .join(_mean_aqi(readings), "station", "left")
-        .join(Lookup(congestion, "point").attach_to(nearest), "station", "left")
+        .join(Lookup(congestion, "point").attach_to(materialize(nearest)), "station", "left")
         .select("station", "avg_aqi", "point", "distance_km", "avg_congestion")
     )
 
@@ -70,14 +71,7 @@ def pollution_hotspots(
         .join(_mean_aqi(readings).where(F.col("avg_aqi") > above), "station")
         .select("station", "avg_aqi", "lat", "lon", own_cell.alias("node"))
     )
-
-    # Neighbourhood is mutual, so each pair of cells is searched from one side only.
-    searched_cell = _cell_id(F.col("search_y"), F.col("search_x"))
-    probes = polluted.select(F.col("station").alias("probe"), "lat", "lon", "node")
-    searches = cells_in_reach(probes, radius_km).where(searched_cell > F.col("node"))
-    links = near_targets(searches, polluted.withColumnRenamed("station", "target"), radius_km)
-    components = connected_components(links.select(F.col("node").alias("a"), searched_cell.alias("b")))
-
+    components = connected_components(_linked_cells(polluted, radius_km))
     members = Lookup(components, "node").attach_to(polluted).withColumn("component", F.coalesce("component", "node"))
     hotspots = members.groupBy("component").agg(
         F.min("station").alias("hotspot"),
@@ -88,6 +82,26 @@ def pollution_hotspots(
     return described.select("station", "avg_aqi", "hotspot", "hotspot_stations", "hotspot_aqi")
 
 
+def _linked_cells(stations: DataFrame, radius_km: float) -> DataFrame:
+    """The cells ``a, b`` that have two stations within the radius of each other.
+
+    One link settles a pair of cells, and nearly always the first station of a cell finds it. The other stations
+    search only the cells that it could not reach.
+    """
+    index = TargetIndex(stations.withColumnRenamed("station", "target"), radius_km)
+    probes = stations.select(F.col("station").alias("probe"), "lat", "lon", F.col("node").alias("a"))
+
+    def searches(rows: DataFrame) -> DataFrame:
+        # Neighbourhood is mutual, so each pair of cells is searched from one side only.
+        reached = cells_in_reach(rows, radius_km).withColumn("b", _cell_id(F.col("search_y"), F.col("search_x")))
+        return reached.where(F.col("b") > F.col("a"))
+
+    scouts = probes.groupBy("a").agg(F.min(F.struct("probe", "lat", "lon")).alias("first")).select("first.*", "a")
+    settled = materialize(index.any_in_cell(searches(scouts)).select("a", "b"))
+    unsettled = Lookup(settled, "a", "b").attach_to(searches(probes), "left_anti")
+    return settled.union(index.any_in_cell(unsettled).select("a", "b"))
+
+
 def _mean_aqi(readings: DataFrame) -> DataFrame:
     return readings.groupBy("station").agg(F.avg("aqi").alias("avg_aqi"))
 

@@ -1,8 +1,8 @@
 """Exact nearest-neighbour search on a grid, without pairing all the points of a crowded place.
 
-A probe looks into each grid cell within its reach. A sparse cell is compared in full. A crowded cell is
-split into smaller ones, and the probe follows only those that can still hold the cell's nearest target,
-until they are sparse too.
+The targets are indexed as a tree of grid cells, all levels of which are counted in one pass. A sparse cell lists
+its targets. A crowded cell lists its parts, each with one target as a sample. A probe looks into each top cell
+within its reach, and follows only the parts that can still hold its nearest target.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +15,8 @@ from hazeline.functions.geo import (
     grid_index,
     grid_rows_within,
 )
-from hazeline.operators.frames import union_all
 from hazeline.operators.lookup import Lookup
-from hazeline.session import as_scratch_table
+from hazeline.session import as_scratch_table, materialize
 
 SPARSE_CELL_TARGETS = 32
 # A crowded cell is split into this many rows and columns. Being a power of two, it divides exactly.
@@ -27,7 +26,7 @@ MAX_SPLITS = 12
 # Distances are rounded to micrometres, so that equal ones tie.
 _MICROMETRES_PER_KM = 1e9
 
-_CELL = ("cell_y", "cell_x")
+_CELL = ("level", "cell_y", "cell_x")
 
 
 def cell_step(radius_km: float) -> float:
@@ -43,68 +42,71 @@ def cells_in_reach(probes: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def near_targets(
-    searches: DataFrame, targets: DataFrame, radius_km: float, sparse_cell_targets: int = SPARSE_CELL_TARGETS
-) -> DataFrame:
-    """Rows of ``cells_in_reach`` with a ``target`` of the searched cell and its ``distance_km``.
-
-    ``targets`` has ``target, lat, lon``. All returned targets are within the radius, and they include the
-    nearest of each searched cell; of several in one place only the first name takes part.
-    """
-    step = cell_step(radius_km)
-    columns = searches.columns
-    searches = searches.withColumns({"cell_y": F.col("search_y"), "cell_x": F.col("search_x")})
-    places = targets.groupBy(F.col("lat").alias("target_lat"), F.col("lon").alias("target_lon")).agg(
-        F.min("target").alias("target")
-    )
-    found = []
-    for splits in range(MAX_SPLITS + 1):
-        places = as_scratch_table(places.withColumns(_cell_of_target(step, "cell")))
-        crowded = places.groupBy(*_CELL).count().where(F.col("count") > sparse_cell_targets)
-        if splits == MAX_SPLITS or crowded.isEmpty():
-            found.append(Lookup(places, *_CELL).attach_to(searches, "inner"))
-            break
-        places = Lookup(crowded, *_CELL).attach_to(places)
-        found.append(Lookup(places.where(F.isnull("count")), *_CELL).attach_to(searches, "inner"))
-        places = places.where(F.isnotnull("count")).drop("count")
-        step /= SPLIT
-        searches = as_scratch_table(_promising_parts(searches, places, step, radius_km))
-    rounded = F.rint(_distance() * _MICROMETRES_PER_KM) / _MICROMETRES_PER_KM
-    pairs = union_all(found).select(*columns, "target", rounded.alias("distance_km"))
-    return pairs.where(F.col("distance_km") <= radius_km)
-
-
-def _promising_parts(searches: DataFrame, places: DataFrame, step: float, radius_km: float) -> DataFrame:
-    """Move each search from its crowded cell into the parts of it that may hold the nearest target."""
-    parts = (
-        places.withColumns(_cell_of_target(step, "part"))
-        .groupBy(*_CELL, "part_y", "part_x")
-        .agg(F.min(F.struct("target_lat", "target_lon")).alias("sample"))
-        .select(*_CELL, "part_y", "part_x", "sample.*")
-    )
-    # No target of a part is nearer than its centre less half its diagonal, and the nearest target of all
-    # is no further than the nearest sample.
-    centre = [(F.col(index) + 0.5) * step for index in ("part_y", "part_x")]
-    reach = cell_diagonal_km(step) / 2 + 1 / _MICROMETRES_PER_KM
-    nearest_sample = F.min(_distance()).over(Window.partitionBy("probe", "search_y", "search_x"))
-    return (
-        Lookup(parts, *_CELL)
-        .attach_to(searches, "inner")
-        .withColumn("at_least", distance_km(F.col("lat"), F.col("lon"), *centre) - reach)
-        .where(F.col("at_least") <= radius_km)
-        .withColumn("at_most", nearest_sample)
-        .where(F.col("at_least") <= F.col("at_most"))
-        .withColumns({"cell_y": F.col("part_y"), "cell_x": F.col("part_x")})
-        .select(*searches.columns)
-    )
-
-
-def _cell_of_target(step: float, name: str) -> dict[str, Column]:
-    return {
-        f"{name}_y": grid_index(F.col("target_lat"), step),
-        f"{name}_x": grid_index(F.col("target_lon"), step),
-    }
-
-
-def _distance() -> Column:
-    return distance_km(*map(F.col, ("lat", "lon", "target_lat", "target_lon")))
+class TargetIndex:
+    """The tree over ``target, lat, lon``. Of several targets in one place only the first name takes part."""
+
+    def __init__(self, targets: DataFrame, radius_km: float, sparse_cell_targets: int = SPARSE_CELL_TARGETS) -> None:
+        self._radius_km = radius_km
+        places = materialize(targets.groupBy("lat", "lon").agg(F.min("target").alias("target")))
+        sizes = self._at_levels(places, MAX_SPLITS - 1).groupBy(*_CELL).count()
+        crowded = materialize(sizes.where(F.col("count") > sparse_cell_targets))
+        (self._depth,) = crowded.agg(F.zeroifnull(F.max("level") + 1)).first()
+
+        # The crowded cells around a place are its first levels, and it is listed in the one after them.
+        in_cells = Lookup(crowded, *_CELL).attach_to(self._at_levels(places, self._depth))
+        is_crowded = F.isnotnull("count")
+        own_level = F.count("count").over(Window.partitionBy("lat", "lon"))
+        part_y, part_x = (F.when(is_crowded, index) for index in self._cell_at(F.col("level") + 1))
+        entries = (
+            in_cells.withColumn("own_level", own_level)
+            .where(F.col("level") <= F.col("own_level"))
+            .groupBy(*_CELL, part_y.alias("part_y"), part_x.alias("part_x"), F.when(~is_crowded, F.col("target")))
+            .agg(F.min(F.struct("target", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"))).alias("sample"))
+        )
+        self._entries = Lookup(entries.select(*_CELL, "part_y", "part_x", "sample.*"), *_CELL)
+
+    def nearest(self, searches: DataFrame) -> DataFrame:
+        """Rows of ``cells_in_reach`` with a ``target`` and its ``distance_km``, among them each probe's nearest.
+
+        All are within the radius.
+        """
+        return self._descend(searches, ["probe"], any_will_do=False)
+
+    def any_in_cell(self, searches: DataFrame) -> DataFrame:
+        """The rows of ``cells_in_reach`` whose cell has a ``target`` within the radius, with one or more of them."""
+        return self._descend(searches, ["probe", "search_y", "search_x"], any_will_do=True)
+
+    def _descend(self, searches: DataFrame, rivals: list[str], any_will_do: bool) -> DataFrame:
+        """All levels form one plan with one shuffle, as long as the index is broadcast."""
+        lat, lon, allowance = F.col("lat"), F.col("lon"), 2 / _MICROMETRES_PER_KM
+        to_sample = distance_km(lat, lon, F.col("to_lat"), F.col("to_lon"))
+        sampled = F.struct((F.rint(to_sample * _MICROMETRES_PER_KM) / _MICROMETRES_PER_KM).alias("distance_km"), "target")
+        distance = F.col("found.distance_km")
+        open_cells = {"cell_y": F.col("search_y"), "cell_x": F.col("search_x"), "found": F.lit(None)}
+        rows = searches.withColumns(open_cells)
+        for level in range(self._depth + 1):
+            # No target of a part is nearer than its centre less half its diagonal.
+            step = cell_step(self._radius_km) / SPLIT ** (level + 1)
+            centre = ((F.col(index) + 0.5) * step for index in ("part_y", "part_x"))
+            at_least = F.coalesce(distance_km(lat, lon, *centre) - cell_diagonal_km(step) / 2 - allowance, distance)
+            is_done = F.lit(any_will_do) & (F.col("best") <= self._radius_km)
+            rows = (
+                self._entries.attach_to(rows.withColumn("level", F.lit(level)))
+                .withColumn("found", F.when(F.isnotnull("target"), sampled).otherwise(F.col("found")))
+                .withColumn("at_least", at_least)
+                .where(F.col("at_least") <= self._radius_km)
+                .withColumn("best", F.min(distance).over(Window.partitionBy(*rivals)))
+                .where(F.when(is_done, distance).otherwise(F.col("at_least")) <= F.col("best"))
+                .withColumns({"cell_y": F.when(~is_done, F.col("part_y")), "cell_x": F.col("part_x")})
+                .select(*searches.columns, *open_cells)
+            )
+            if not self._entries.is_broadcast:
+                rows = as_scratch_table(rows)
+        return rows.where(distance <= self._radius_km).select(*searches.columns, "found.target", distance)
+
+    def _at_levels(self, places: DataFrame, last_level: int) -> DataFrame:
+        levelled = places.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(last_level))))
+        return levelled.withColumns(dict(zip(("cell_y", "cell_x"), self._cell_at(F.col("level")))))
+
+    def _cell_at(self, level: Column) -> list[Column]:
+        return [grid_index(F.col(name) * F.pow(SPLIT, level), cell_step(self._radius_km)) for name in ("lat", "lon")]

@@ -12,7 +12,8 @@ from hazeline.operators.as_of import readings_with_weather
 from hazeline.operators.components import connected_components
 from hazeline.operators.lookup import Lookup
 from hazeline.operators.ordering import with_position, with_running_sums
-from hazeline.operators.proximity import cells_in_reach, near_targets
+from hazeline.operators.proximity import TargetIndex, cells_in_reach
+from hazeline.operators.skew import hot_key_test
 from hazeline.queries import analysis, geography
 from hazeline.session import session_settings
 from hazeline.sources.tables import Tables
@@ -51,13 +52,19 @@ def test_running_sums_run_on_across_partitions(spark, many_partitions):
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, many_partitions, how):
     names = frame(spark, "key bigint, name string", [(0, "hot"), (1, "one"), (1, "uno"), (None, "never")])
     rows = spark.range(3200, numPartitions=32).selectExpr("CASE WHEN id > 9 THEN 0 WHEN id > 0 THEN id END AS key")
-    small, large = Lookup(names, "key"), Lookup(names, "key", max_broadcast_bytes=100)
+    small, large = Lookup(names, "key"), Lookup(names, "key", max_broadcast_bytes=100, min_hot_rows=500)
     assert small.is_broadcast and not large.is_broadcast
     for lookup in (small, large):
         assert_same_frames(lookup.attach_to(rows, how), rows.join(names, "key", how))
     assert max(partition_sizes(large.attach_to(rows, how))) < 1200
 
 
+def test_only_keys_with_many_rows_count_as_hot(spark):
+    rows = spark.range(1000).selectExpr("IF(id < 600, 0, id) AS key")
+    assert rows_of(rows.where(hot_key_test(rows, "key", min_rows=500)).distinct()) == [(0,)]
+    assert hot_key_test(rows, "key", min_rows=600) is None
+
+
 @pytest.mark.parametrize("min_heavy_rows", [1_000_000, 50], ids=["plain", "busy-and-crowded"])
 def test_the_as_of_join_is_exact_however_it_is_split(spark, tmp_path, min_heavy_rows):
     rng = random.Random(2)
@@ -100,13 +107,15 @@ def test_a_crowded_place_is_searched_without_pairing_all_its_points(spark):
     rng = random.Random(4)
     probes = frame(spark, "probe string, lat double, lon double", scattered(rng, "p", 1000, 0.005, 80.0, 0.01))
     targets = frame(spark, "target string, lat double, lon double", scattered(rng, "t", 1000, 0.005, 80.0, 0.01))
-    pairs = near_targets(cells_in_reach(probes, 5.0), targets, 5.0, sparse_cell_targets=8)
+    pairs = TargetIndex(targets, 5.0, sparse_cell_targets=8).nearest(cells_in_reach(probes, 5.0))
     assert pairs.select("probe").distinct().count() == 1000
     assert pairs.count() < 50_000
 
 
-@pytest.mark.parametrize("lat", [-0.02, 60.0])
-def test_map_queries_are_exact_in_crowded_and_empty_places(spark, tmp_path, lat):
+@pytest.mark.parametrize("lat, broadcasts", [(-0.02, True), (60.0, True), (60.0, False)])
+def test_map_queries_are_exact_in_crowded_and_empty_places(spark, tmp_path, monkeypatch, lat, broadcasts):
+    if not broadcasts:
+        monkeypatch.setattr("hazeline.operators.lookup.MAX_BROADCAST_BYTES", 0)
     rng = random.Random(5)
     # The second crowd only just reaches the first, and the third only just misses the second.
     stations = [
