@@ -2,6 +2,7 @@
 
 import argparse
 import importlib
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -13,8 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.city import DEFAULT_CITY, City
-from hazeline.feeds import AQI, TRAFFIC, WEATHER
-from hazeline.functions.clock import time_literal, utc_date
+from hazeline.feeds import AQI, TRAFFIC, WEATHER, Feed
 from hazeline.marts import MARTS, PREDICTIONS
 from hazeline.models.forest import ForestSettings
 from hazeline.models.imported import import_model, is_imported
@@ -24,7 +24,7 @@ from hazeline.plans.daily_loads import IncrementalStationSummary, IncrementalTim
 from hazeline.plans.publishing import Quarantine, publish_feeds
 from hazeline.plans.refresh import refresh_marts
 from hazeline.plans.scoring import Scorer, run_cycle, score_stations
-from hazeline.plans.snapshots import publish_dashboard_snapshot, publish_ml_snapshot
+from hazeline.plans.snapshots import publish_dashboard_snapshot, publish_ml_snapshot, publish_views
 from hazeline.plans.training import train_model, tune_model
 from hazeline.session import session_builder
 from hazeline.sources.mart_store import MartStore
@@ -33,7 +33,7 @@ from hazeline.sources.raw_history import RawHistory
 from hazeline.sources.tables import ARCHIVE_SCHEMA, PAYLOAD_SCHEMA, SITE_SCHEMA, Tables, parquet_stream
 from hazeline.sources.topics import KafkaTopics, TopicFolders, Topics
 from hazeline.streaming.category_changes import CategoryChanges
-from hazeline.streaming.closed_hours import append_closed_hours
+from hazeline.streaming.closed_hours import ClosedHours
 from hazeline.streaming.current_conditions import CurrentConditions
 from hazeline.streaming.landing import land_messages, land_once, land_payloads_and_refresh
 from hazeline.streaming.live_marts import SUMMARY_SOURCES, maintain_forecast, maintain_summary
@@ -59,7 +59,7 @@ class Jobs:
 
     def relay(self) -> None:
         """Like publish, as a stream that picks up new replies."""
-        payloads = parquet_stream(self._spark, self._options.payloads, PAYLOAD_SCHEMA)
+        payloads = parquet_stream(self._spark, self._options.payloads, PAYLOAD_SCHEMA, in_batches=True)
         relay_payloads(payloads, self._topics(), self._runner(), self._options.strict).awaitTermination()
 
     def quarantine(self) -> None:
@@ -77,7 +77,7 @@ class Jobs:
 
     def compact(self) -> None:
         """Bring a compacted copy of the raw history up to date."""
-        compact_history(self._history(), self._options.output)
+        compact_history(self._history(), self._options.output, everything=self._options.everything)
 
     def refresh(self) -> None:
         """Rebuild the six marts from the raw history."""
@@ -100,41 +100,42 @@ class Jobs:
         run_cycle(self._history(), self._marts(), self._scorer(), self._predictions(), self._run_time())
 
     def snapshot(self) -> None:
-        """Publish the summaries and the newest scoring run as JSON for a dashboard."""
-        predictions, output = self._predictions(), self._options.output
-        publish_dashboard_snapshot(self._marts(), f"{output}/dashboard", self._run_time())
-        publish_ml_snapshot(predictions.read_latest_run(), predictions.read_metadata(), f"{output}/ml")
+        """Publish the summaries, the newest scoring run, the hourly series and all views as JSON for a dashboard."""
+        marts, output, run_time = self._marts(), self._options.output, self._run_time()
+        run, metadata = self._predictions().read_latest_run(), self._predictions().read_metadata()
+        publish_dashboard_snapshot(marts, f"{output}/dashboard", run_time)
+        publish_ml_snapshot(run, metadata, f"{output}/ml")
+        publish_views(marts, run, metadata, f"{output}/views", run_time, self._options.city)
 
     def follow(self) -> None:
         """Stream provider replies straight into the raw history and all six marts."""
-        payloads = parquet_stream(self._spark, self._options.payloads, PAYLOAD_SCHEMA)
+        payloads = parquet_stream(self._spark, self._options.payloads, PAYLOAD_SCHEMA, in_batches=True)
         outputs = self._history(), self._marts()
         land_payloads_and_refresh(payloads, *outputs, self._runner(), self._options.strict).awaitTermination()
 
     def maintain(self) -> None:
         """Keep one mart current from whatever lands in the raw history."""
         mart = next(mart for mart in MARTS if mart.name == self._options.mart)
-        history = self._history()
         if mart == PREDICTIONS:
-            stream = maintain_forecast(history.stream(AQI), history.stream(TRAFFIC), self._marts(), self._runner())
+            stream = maintain_forecast(self._backlog(AQI), self._backlog(TRAFFIC), self._marts(), self._runner())
         else:
             feed, _ = SUMMARY_SOURCES[mart]
-            stream = maintain_summary(history.stream(feed), mart, self._marts(), self._runner())
+            stream = maintain_summary(self._backlog(feed), mart, self._marts(), self._runner())
         stream.awaitTermination()
 
     def watch(self) -> None:
         """Keep one of the live tables current from whatever lands in the raw history."""
-        history, output, runner = self._history(), self._options.output, self._runner()
+        output, runner = self._options.output, self._runner()
         match self._options.table:
             case "current_conditions":
                 conditions = CurrentConditions(self._spark, output)
-                stream = conditions.follow(history.stream(AQI), history.stream(WEATHER), runner)
+                stream = conditions.follow(self._backlog(AQI), self._backlog(WEATHER), runner)
             case "category_changes":
-                stream = CategoryChanges(self._spark, output).follow(history.stream(AQI), runner)
+                stream = CategoryChanges(self._spark, output).follow(self._backlog(AQI), runner)
             case "closed_hours":
-                stream = append_closed_hours(history.stream(AQI), output, runner)
+                stream = ClosedHours(self._spark, output).follow(self._history().stream(AQI), runner)
             case _:
-                stream = land_once(history.stream(AQI), AQI, output, runner)
+                stream = land_once(self._backlog(AQI), AQI, output, runner)
         stream.awaitTermination()
 
     def score_messages(self) -> None:
@@ -143,14 +144,18 @@ class Jobs:
         score_messages(messages, self._scorer(), self._options.output, self._runner()).awaitTermination()
 
     def merge(self) -> None:
-        """Merge each finished day of the raw history into a stored station summary and hourly series."""
-        finished = self._history().records(AQI).where(utc_date("landed_at") < utc_date(time_literal(self._run_time())))
-        IncrementalStationSummary(self._spark, f"{self._options.output}/station_summary").merge(finished)
-        IncrementalTimeseries(self._spark, f"{self._options.output}/timeseries").merge(finished)
+        """Merge the raw history's new loads into a stored station summary and hourly series."""
+        IncrementalStationSummary(self._spark, f"{self._options.output}/station_summary").catch_up(self._history())
+        IncrementalTimeseries(self._spark, f"{self._options.output}/timeseries").catch_up(self._history())
 
     def query(self) -> None:
         """Run a ready-made query over a folder of tables, and store its result as Parquet."""
-        self._options.name(self._spark, self._options.tables).write.parquet(self._options.output)
+        query, offered = self._options.name, {"city": self._options.city, "run_time": self._run_time()}
+        settings = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+        query(self._spark, self._options.tables, **settings).write.parquet(self._options.output)
+
+    def _backlog(self, feed: Feed) -> DataFrame:
+        return self._history().stream(feed, in_batches=True)
 
     def _table(self, path: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(path)
@@ -221,6 +226,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "mart-format": {"choices": FILE_FORMATS, "default": "parquet"},
     "every": {"help": "keep running at this interval, such as '5 minutes', instead of stopping when caught up"},
     "strict": {"action": "store_true", "help": "also reject error replies that would pass as measurements"},
+    "everything": {"action": "store_true", "help": "redo all hours, as after another program has added files"},
     "seed": {"type": int, "default": ForestSettings.seed},
     "run-time": {"type": datetime.fromisoformat, "help": "UTC time of the run (default: now); repeat it to retry"},
     "city": {"type": _city_file, "default": DEFAULT_CITY, "help": "local JSON file with fields of hazeline.city.City"},
@@ -232,19 +238,19 @@ COMMANDS = {
     Jobs.quarantine: "payloads output load",
     Jobs.land: "topics raw checkpoint raw-format every",
     Jobs.backfill: "tables raw load raw-format",
-    Jobs.compact: "raw output raw-format",
+    Jobs.compact: "raw output raw-format everything",
     Jobs.refresh: "raw marts raw-format mart-format",
     Jobs.train: "archive model seed city",
     Jobs.tune: "archive model seed city",
     Jobs.score: "marts model sites mart-format run-time city",
     Jobs.cycle: "raw marts model sites raw-format mart-format run-time city",
-    Jobs.snapshot: "marts output mart-format run-time",
+    Jobs.snapshot: "marts output mart-format run-time city",
     Jobs.follow: "payloads raw marts checkpoint raw-format mart-format every strict",
     Jobs.maintain: "mart raw marts checkpoint raw-format mart-format every",
     Jobs.watch: "table raw output checkpoint raw-format every",
     Jobs.score_messages: "topics model sites output checkpoint every city",
-    Jobs.merge: "raw output raw-format run-time",
-    Jobs.query: "name tables output",
+    Jobs.merge: "raw output raw-format",
+    Jobs.query: "name tables output run-time city",
 }
 
 

@@ -53,6 +53,15 @@ def is_imported(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/{REGRESSOR}")
 
 
+def unpack_model(regressors: DataFrame, station_names: DataFrame, folder: str) -> None:
+    """Make a model folder from tables: one row with the ONNX file as ``regressor``, and ``station_hist`` names."""
+    fitting = regressors.select(F.when(F.length("regressor") <= MAX_REGRESSOR_BYTES, F.col("regressor"))).take(2)
+    if len(fitting) != 1 or fitting[0][0] is None:
+        raise ValueError(f"There must be exactly one regressor, of at most {MAX_REGRESSOR_BYTES} bytes")
+    files.write_bytes(regressors.sparkSession, f"{folder}/{REGRESSOR}", bytes(fitting[0][0]))
+    station_names.select("station_hist").write.json(f"{folder}/{STATION_NAMES}")
+
+
 def import_model(spark: SparkSession, folder: str) -> AqiModel:
     """Load an ONNX regressor and the names that its label encoder knew, as lines ``{"station_hist": ...}``.
 

@@ -124,6 +124,16 @@ def map_points(predictions: DataFrame) -> DataFrame:
     )
 
 
+def as_entries(rows: DataFrame, entry: str | None, headline: str) -> DataFrame:
+    """Any mart or view in one shape: each row's ``entry``, its ``headline``, and itself as ``item``."""
+    return rows.select(
+        (F.col(entry) if entry else F.lit(None).cast("string")).alias("entry"),
+        F.col(headline).cast("double").alias("headline"),
+        F.to_variant_object(F.struct(*rows.columns)).alias("item"),
+        *(name for name in ("position", "total_records") if name in rows.columns),
+    )
+
+
 def _short_name(city: City) -> Column:
     return without_first(F.col("station"), city.station_prefix)
 

@@ -10,23 +10,30 @@ from hazeline.operators.frames import union_all
 from hazeline.operators.lookup import Lookup
 from hazeline.session import materialize, run_concurrently
 from hazeline.sources import files
-from hazeline.sources.raw_history import FOLDER_COLUMNS, RawHistory, folder_hour
+from hazeline.sources.raw_history import FOLDER_COLUMNS, NewLoads, RawHistory, folder_hour
 
 TARGET_FILE_BYTES = 1024**3
 
 
-def compact_history(source: RawHistory, destination_root: str, file_bytes: int = TARGET_FILE_BYTES) -> RawHistory:
+def compact_history(
+    source: RawHistory, destination_root: str, file_bytes: int = TARGET_FILE_BYTES, everything: bool = False
+) -> RawHistory:
     """Bring the compacted copy at ``destination_root`` up to date, and return it.
 
-    The source is never changed, so landing can go on meanwhile. Only hour folders that have grown since the
-    last run are rewritten, each as a whole, so a stopped or repeated run loses and doubles nothing. The
-    source stays the record from which the copy is made, and must be kept whole.
+    The source is never changed, so landing can go on meanwhile. Only the hour folders that its ledger shows to have
+    grown since the last run are listed and rewritten, each as a whole, so a stopped or repeated run loses and
+    doubles nothing. Ask for ``everything`` after another program has added files. The source stays the record
+    from which the copy is made, and must be kept whole.
     """
     if files.overlap(source.spark, source.root, destination_root):
         raise ValueError("The compacted history must be kept apart from its source.")
-    destination = RawHistory(source.spark, destination_root, source.file_format)
+    spark, note = source.spark, f"{destination_root}/_compacted.json"
+    destination = RawHistory(spark, destination_root, source.file_format)
+    # Taken before the rows are read, so that a load which lands in between is picked up again next time.
+    loads = source.since(None if everything else files.read_document_or_empty(spark, note).get("progress"))
     feeds = [feed for feed in FEEDS if source.has(feed)]
-    run_concurrently(source.spark, lambda feed: _compact_feed(source, destination, feed, file_bytes), feeds)
+    run_concurrently(spark, lambda feed: _compact_feed(loads, destination, feed, file_bytes), feeds)
+    files.write_document(spark, note, {"progress": loads.progress})
     return destination
 
 
@@ -56,31 +63,25 @@ def compaction_report(source: RawHistory, compacted: RawHistory) -> DataFrame:
     )
 
 
-def _compact_feed(source: RawHistory, destination: RawHistory, feed: Feed, file_bytes: int) -> None:
-    spark = source.spark
-    files.make_folder(spark, destination.folder(feed))
-    manifest = f"{destination.root}/_compacted/{feed.name}"
-    # Listed before the rows are read, so that a file which lands in between is picked up again next time.
-    sizes = materialize(source.folder_sizes(feed))
-    copied = files.read_or_empty(spark, manifest, sizes.schema, "parquet").withColumnRenamed("bytes", "copied")
-    grown = sizes.join(copied, list(FOLDER_COLUMNS), "left").where(F.col("bytes") > F.zeroifnull("copied"))
-    bytes_by_hour = dict(grown.select(folder_hour(), "bytes").collect())
-    if not bytes_by_hour:
+def _compact_feed(loads: NewLoads, destination: RawHistory, feed: Feed, file_bytes: int) -> None:
+    source, hours = loads.history, loads.hours(feed)
+    files.make_folder(source.spark, destination.folder(feed))
+    if hours == []:
         return
+    sizes = materialize(source.folder_sizes(feed, hours))
+    (all_bytes,) = sizes.agg(F.zeroifnull(F.sum("bytes"))).first()
 
     # Whole source files are dealt to a folder's new ones, so that it never ends up with more than it had.
-    rows, file_format = _verbatim(source, feed)
-    rows = rows.where(folder_hour().isin(list(bytes_by_hour))).withColumn("origin", F.hash("_metadata.file_name"))
+    rows, file_format = _verbatim(source, feed, hours)
+    rows = Lookup(sizes, *FOLDER_COLUMNS).attach_to(rows.withColumn("origin", F.hash("_metadata.file_name")))
     new_file = F.pmod("origin", F.ceil(F.col("bytes") / file_bytes))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(bytes_by_hour.values()) / file_bytes))
-    regrouped = Lookup(sizes, *FOLDER_COLUMNS).attach_to(rows).repartition(tasks, *FOLDER_COLUMNS, new_file)
-    content = regrouped.drop("origin", "files", "bytes")
+    tasks = max(source.spark.sparkContext.defaultParallelism, math.ceil(all_bytes / file_bytes))
+    content = rows.repartition(tasks, *FOLDER_COLUMNS, new_file).drop("origin", "files", "bytes")
     files.replace_partitions(content, destination.folder(feed), FOLDER_COLUMNS, file_format)
-    sizes.write.mode("overwrite").parquet(manifest)
 
 
-def _verbatim(source: RawHistory, feed: Feed) -> tuple[DataFrame, str]:
+def _verbatim(source: RawHistory, feed: Feed, hours: list[str] | None) -> tuple[DataFrame, str]:
     """The rows and the format to copy them in. JSON is copied as lines: nothing is parsed or left out."""
     if source.file_format == "json":
-        return source.read_lines(feed), "text"
-    return source.read(feed), source.file_format
+        return source.read_lines(feed, hours), "text"
+    return source.read(feed, hours), source.file_format

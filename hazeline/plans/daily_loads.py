@@ -1,8 +1,11 @@
-"""Keep summaries current one day's load at a time, instead of rescanning all history.
+"""Keep summaries current from newly landed readings, instead of rescanning all history.
 
-A load is all AQI records that landed on one UTC date. It counts once, so offer a date only when it is over.
+A summary is fed in one of two ways: ``catch_up`` follows a raw history load by load, and ``merge`` takes tables
+of whole landing days.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +13,9 @@ from hazeline.feeds import AQI
 from hazeline.functions.clock import date_of_hour, utc_date
 from hazeline.operators.cleaning import clean
 from hazeline.operators.summaries import HOUR_TALLY, STATION_TALLY, as_hourly_timeseries, as_station_summary
-from hazeline.session import work_folder
-from hazeline.sources import files
+from hazeline.operators.totals import combine
+from hazeline.session import materialize, work_folder
+from hazeline.sources.raw_history import RawHistory
 from hazeline.sources.upsert_table import UpsertTable
 
 _AQI_TOTALS = (
@@ -19,7 +23,47 @@ _AQI_TOTALS = (
 )
 
 
-class IncrementalStationSummary:
+class IncrementalSummary(ABC):
+    """Totals of the AQI readings in an upsert table."""
+
+    table: UpsertTable
+
+    def catch_up(self, history: RawHistory) -> bool:
+        """Merge the loads that the history got since the last call, whatever their dates; say if there were any."""
+        loads = history.since(self.table.progress())
+        if self.table.includes(loads.progress):
+            return False
+        return self.table.add_totals(loads.progress, materialize(self._totals_by_day(loads.records(AQI))))
+
+    def merge(self, aqi_records: DataFrame) -> list[str]:
+        """Merge each landing day of the records as one load, oldest first, and return the dates that were new.
+
+        A day that comes again is skipped. If its number of readings has changed, that would lose some, so it is
+        an error. However many days there are, the records are scanned once.
+        """
+        spark, folder = self.table.spark, work_folder(self.table.spark, "load-totals")
+        totals = self._totals_by_day(aqi_records)
+        totals.write.partitionBy("load").parquet(folder)
+        stored = spark.read.schema(totals.schema).parquet(folder)
+        sizes = dict(stored.groupBy(F.col("load").cast("string")).agg(F.sum("total_records")).collect())
+
+        merged = self.table.progress() or {}
+        if changed := sorted(day for day, size in sizes.items() if merged.get(day, size) != size):
+            raise ValueError(f"Other readings were merged for {', '.join(changed)}. Follow growing days with catch_up.")
+        new_days = sorted(sizes.keys() - merged.keys())
+        for day in new_days:
+            self.table.add_totals({day: sizes[day]}, stored.where(F.col("load") == day))
+        return new_days
+
+    def _totals_by_day(self, aqi_records: DataFrame) -> DataFrame:
+        return self._totals(clean(aqi_records.withColumn("load", utc_date("landed_at")), AQI))
+
+    @abstractmethod
+    def _totals(self, readings: DataFrame) -> DataFrame:
+        """The table's totals for each ``load`` date of the readings."""
+
+
+class IncrementalStationSummary(IncrementalSummary):
     """The station summary, stored as totals under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -29,45 +73,25 @@ class IncrementalStationSummary:
         )
         self.table = UpsertTable(spark, root, schema, keys=("station",))
 
-    def merge(self, aqi_records: DataFrame) -> list[str]:
-        """Merge the loads among the records that are new, oldest first, and return their dates."""
-        totals = STATION_TALLY.of(_new_readings(aqi_records, self.table), "load", "station")
-        return _add_loads(totals.withColumn("max_load", F.to_date("load")), self.table)
-
     def read(self) -> DataFrame:
-        """The summary, with the date of the ``last_load`` that had a valid reading of each station."""
+        """The summary, with the ``last_load``: the last date on which a valid reading of each station landed."""
         return as_station_summary(self.table.read().withColumnRenamed("max_load", "last_load"), "last_load")
 
+    def _totals(self, readings: DataFrame) -> DataFrame:
+        return STATION_TALLY.of(readings, "load", "station").withColumn("max_load", F.col("load"))
 
-class IncrementalTimeseries:
+
+class IncrementalTimeseries(IncrementalSummary):
     """The hourly series, stored as totals under ``root``. A late reading revises the hour it belongs to."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = f"epoch_hour bigint, {_AQI_TOTALS}, n_loads bigint, day date"
-        self.table = UpsertTable(spark, root, schema, keys=("epoch_hour",), day="day")
-
-    def merge(self, aqi_records: DataFrame) -> list[str]:
-        """Upsert the hours that each new load touches, oldest load first, and return the loads' dates."""
-        totals = HOUR_TALLY.hourly(_new_readings(aqi_records, self.table), "load")
-        return _add_loads(totals.withColumns({"n_loads": F.lit(1), "day": date_of_hour("epoch_hour")}), self.table)
+        schema = f"epoch_hour bigint, load date, {_AQI_TOTALS}, day date"
+        self.table = UpsertTable(spark, root, schema, keys=("epoch_hour", "load"), day="day")
 
     def read(self) -> DataFrame:
-        """The series, with the number of ``loads`` that brought each hour a valid reading."""
-        return as_hourly_timeseries(self.table.read().withColumnRenamed("n_loads", "loads"), "loads")
-
-
-def _new_readings(aqi_records: DataFrame, table: UpsertTable) -> DataFrame:
-    dated = aqi_records.withColumn("load", utc_date("landed_at").cast("string"))
-    return clean(dated.where(~F.col("load").isin(table.applied_loads())), AQI)
-
+        """The series, with the ``loads`` of each hour: the number of dates on which its valid readings landed."""
+        hours = combine(self.table.read().withColumn("n_loads", F.lit(1)), "epoch_hour")
+        return as_hourly_timeseries(hours.withColumnRenamed("n_loads", "loads"), "loads")
 
-def _add_loads(totals: DataFrame, table: UpsertTable) -> list[str]:
-    """Catching up on many days scans the records once: their totals are set down per load, then merged."""
-    spark = table.spark
-    folder = work_folder(spark, "load-totals")
-    totals.write.partitionBy("load").parquet(folder)
-    reader = spark.read.schema(totals.drop("load").schema)
-    loads = files.partition_values(spark, folder, "load")
-    for load in loads:
-        table.add_totals(load, reader.parquet(f"{folder}/load={load}"))
-    return loads
+    def _totals(self, readings: DataFrame) -> DataFrame:
+        return HOUR_TALLY.hourly(readings, "load").withColumn("day", date_of_hour("epoch_hour"))

@@ -1,11 +1,12 @@
 """Rebuild the six marts from the whole raw history."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from hazeline.feeds import AQI, FEEDS, Feed
+from hazeline.marts import MARTS, Mart
 from hazeline.operators.network_totals import marts_of, network_totals, raw_counts
 from hazeline.session import materialize, run_concurrently
 from hazeline.sources.mart_store import MartStore
@@ -31,10 +32,12 @@ def refresh_marts(history: RawHistory, store: MartStore) -> dict[str, int]:
     return rebuild_marts(dict(zip(present, records)), store)
 
 
-def rebuild_marts(records: Mapping[Feed, DataFrame], store: MartStore) -> dict[str, int]:
-    """Replace the marts of the given feeds, reading each feed once, and return the raw rows per feed."""
+def rebuild_marts(
+    records: Mapping[Feed, DataFrame], store: MartStore, wanted: Collection[Mart] = MARTS
+) -> dict[str, int]:
+    """Replace the wanted marts of the given feeds, reading each feed once, and return the raw rows per feed."""
     totals = materialize(network_totals(records))
-    store.replace_all(marts_of(totals, records.keys()))
+    store.replace_all({mart: rows for mart, rows in marts_of(totals, records.keys()).items() if mart in wanted})
     counts = dict.fromkeys((feed.name for feed in FEEDS), 0) | raw_counts(totals)
     for feed in FEEDS:
         logger.info("%s: %d raw rows%s", feed.name, counts[feed.name], "" if feed in records else " (skipped)")

@@ -1,27 +1,32 @@
 """Publish what a dashboard loads, as JSON.
 
-A snapshot is a folder of JSON Lines with a small ``snapshot.json`` that is written last. One document that
-held every station would have to pass through a single task.
+A snapshot is a folder of JSON Lines with a small ``snapshot.json`` that says where they are. It is replaced last,
+so a front end sees the earlier snapshot until the new one is complete. One document that held every station would
+have to pass through a single task.
 """
 
 import json
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.city import DEFAULT_CITY, City
 from hazeline.functions.clock import as_naive_utc
-from hazeline.marts import STATION_SUMMARY, TRAFFIC_SUMMARY, UV_SUMMARY, WEATHER_SUMMARY
+from hazeline.marts import STATION_SUMMARY, TIMESERIES, TRAFFIC_SUMMARY, UV_SUMMARY, WEATHER_SUMMARY
+from hazeline.operators import dashboard, runs
+from hazeline.operators.dashboard import as_entries
 from hazeline.operators.frames import union_all
-from hazeline.operators.runs import METADATA, predictions_with_metadata, with_metadata
 from hazeline.sources import files
 from hazeline.sources.mart_store import MartStore
+from hazeline.sources.versioned import VersionedFolder
 
 HEADER = "snapshot.json"
 SECTIONS = {"summary": STATION_SUMMARY, "traffic": TRAFFIC_SUMMARY, "weather": WEATHER_SUMMARY, "uv": UV_SUMMARY}
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
-_DASHBOARD_SCHEMA = (
+_ENTRY_SCHEMA = (
     "entry string, position bigint, headline double, total_records bigint, item string, timestamp string,"
     " section string"
 )
@@ -29,35 +34,68 @@ _DASHBOARD_SCHEMA = (
 
 def publish_dashboard_snapshot(marts: MartStore, folder: str, taken_at: datetime) -> None:
     """Publish the four summary marts, one folder per section. A missing mart gives an empty section."""
-    timestamp = as_naive_utc(taken_at).isoformat()
-    entries = union_all(marts.read_entries(mart).withColumn("section", F.lit(name)) for name, mart in SECTIONS.items())
-    writer = entries.withColumn("timestamp", F.lit(timestamp)).write.mode("overwrite").partitionBy("section")
-    writer.options(partitionOverwriteMode="static", **_KEEP_NULLS).json(f"{folder}/sections")
-
-    paths = {name: f"sections/section={name}" for name in SECTIONS}
-    for path in paths.values():
-        files.make_folder(marts.spark, f"{folder}/{path}")
-    files.write_document(marts.spark, f"{folder}/{HEADER}", {"timestamp": timestamp, **paths})
+    _publish_sections({name: marts.read_entries(mart) for name, mart in SECTIONS.items()}, folder, taken_at)
 
 
 def read_dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per entry of a published snapshot, with the whole mart row as JSON text in ``item``."""
-    entries = spark.read.schema(_DASHBOARD_SCHEMA).json(f"{folder}/sections")
+    """One row per entry of a published snapshot, with the whole row as JSON text in ``item``."""
+    entries = VersionedFolder(spark, folder, HEADER).read(_ENTRY_SCHEMA, "json")
     return entries.select("section", *entries.drop("section").columns)
 
 
+def publish_views(
+    marts: MartStore, log: DataFrame, document: DataFrame, folder: str, taken_at: datetime, city: City = DEFAULT_CITY
+) -> None:
+    """Publish the hourly series and the eight views, from the stored marts, the log and the one-row ``document``.
+
+    Sections with a ``position`` are in that order, across their files. A missing mart, an empty log or an unreadable
+    document leaves only its own sections empty.
+    """
+    series, run = marts.read(TIMESERIES), runs.latest_run(log)
+    views = {
+        "hourly_timeseries": (series.orderBy("position"), "hour_bucket", "avg_aqi"),
+        "trend_view": (dashboard.trend_view(series, city), "hour_bucket", "avg_aqi"),
+        "station_cards": (dashboard.station_cards(marts.read(STATION_SUMMARY), city), "station", "aqi"),
+        "weather_cards": (dashboard.weather_cards(marts.read(WEATHER_SUMMARY), city), "station", "temp"),
+        "traffic_panel": (dashboard.traffic_panel(marts.read(TRAFFIC_SUMMARY)), "point", "percent"),
+        "uv_panel": (dashboard.uv_panel(marts.read(UV_SUMMARY)), None, "uv"),
+        "prediction_comparison": (dashboard.prediction_comparison(run, city), "station", "predicted"),
+        "map_points": (dashboard.map_points(run), "station", "predicted"),
+        "importance_ranking": (runs.importance_ranking(document), "feature", "pct"),
+    }
+    _publish_sections({name: as_entries(*view).drop("total_records") for name, view in views.items()}, folder, taken_at)
+
+
+def read_views(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per entry that ``publish_views`` published."""
+    return read_dashboard_snapshot(spark, folder).drop("total_records")
+
+
 def publish_ml_snapshot(log: DataFrame, document: DataFrame, folder: str) -> DataFrame:
     """Publish the newest run with the one-row metadata ``document``, and return the published rows.
 
     An empty log, or a missing or unreadable document, gives an empty snapshot.
     """
     spark = log.sparkSession
-    predictions = predictions_with_metadata(log, document)
-    predictions.write.mode("overwrite").options(**_KEEP_NULLS).json(f"{folder}/predictions")
-    published = spark.read.schema(predictions.schema).json(f"{folder}/predictions")
-
-    metadata = {}
-    if not published.isEmpty():
-        metadata = json.loads(with_metadata(document).select(F.to_json(METADATA.column)).first()[0])
-    files.write_document(spark, f"{folder}/{HEADER}", {"predictions": "predictions", "metadata": metadata})
+    predictions = runs.predictions_with_metadata(log, document)
+    with VersionedFolder(spark, folder, HEADER).next_version() as version:
+        version.write(predictions, "json", **_KEEP_NULLS)
+        published = spark.read.schema(predictions.schema).json(version.path)
+        metadata = {}
+        if not published.isEmpty():
+            metadata = json.loads(runs.with_metadata(document).select(F.to_json(runs.METADATA.column)).first()[0])
+        version.details.update(predictions=version.slot, metadata=metadata)
     return published
+
+
+def _publish_sections(sections: Mapping[str, DataFrame], folder: str, taken_at: datetime) -> None:
+    timestamp = as_naive_utc(taken_at).isoformat()
+    entries = union_all(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    order = [name for name in ("section", "position") if name in entries.columns]
+    entries = entries.withColumn("timestamp", F.lit(timestamp)).sortWithinPartitions(order)
+    with VersionedFolder(entries.sparkSession, folder, HEADER).next_version() as version:
+        version.write(entries, "json", ["section"], **_KEEP_NULLS)
+        paths = {name: f"{version.slot}/section={name}" for name in sections}
+        for path in paths.values():
+            files.make_folder(entries.sparkSession, f"{folder}/{path}")
+        version.details.update(timestamp=timestamp, **paths)

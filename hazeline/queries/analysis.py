@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.city import DEFAULT_CITY, City
 from hazeline.feeds import AQI, FEEDS, TRAFFIC, WEATHER
 from hazeline.operators import as_of, trends
 from hazeline.queries.common import (
@@ -28,9 +29,9 @@ def readings_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     return as_of.readings_with_weather(tables.records(AQI), tables.records(WEATHER))
 
 
-def aqi_category_shares(spark: SparkSession, folder: str) -> DataFrame:
+def aqi_category_shares(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """How each station's readings divide over the six health categories, per local day."""
-    return trends.category_shares(valid(spark, folder, AQI))
+    return trends.category_shares(valid(spark, folder, AQI), city)
 
 
 def unhealthy_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,19 +44,19 @@ def station_hourly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.station_hourly_trend(valid(spark, folder, AQI))
 
 
-def worst_stations_daily(spark: SparkSession, folder: str) -> DataFrame:
+def worst_stations_daily(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """The ten stations with the worst air on each local day."""
-    return trends.worst_stations_daily(valid(spark, folder, AQI))
+    return trends.worst_stations_daily(valid(spark, folder, AQI), city=city)
 
 
-def congestion_by_local_hour(spark: SparkSession, folder: str) -> DataFrame:
+def congestion_by_local_hour(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Each corridor's daily rhythm: mean congestion and status by local hour of day."""
-    return trends.congestion_by_local_hour(valid(spark, folder, TRAFFIC))
+    return trends.congestion_by_local_hour(valid(spark, folder, TRAFFIC), city)
 
 
-def history_season_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def history_season_rollup(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Long-term air quality from the daily archive by year, season and station, with subtotals."""
-    return trends.season_rollup(Tables(spark, folder).read("pollutant_history"))
+    return trends.season_rollup(Tables(spark, folder).read("pollutant_history"), city)
 
 
 def aqi_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.feeds import AQI, FEEDS, TRAFFIC, UV, WEATHER
+from hazeline.functions.clock import parse_iso_time
 from hazeline.operators.frames import union_all
 from hazeline.operators.messages import decode_messages, on_feed_topics, with_record_headline
 from hazeline.operators.payloads import normalize
 from hazeline.plans.publishing import Quarantine, publish_feeds
-from hazeline.queries.common import sql_number, sql_object, sql_time
+from hazeline.queries.common import json_tables, sql_number, sql_object, sql_time
 from hazeline.session import work_folder
 from hazeline.sources.raw_history import FOLDER_COLUMNS, RawHistory
 from hazeline.sources.tables import MESSAGE_SCHEMA, Tables
@@ -19,37 +20,41 @@ from hazeline.streaming.runner import Runner
 
 def normalize_aqi(spark: SparkSession, folder: str) -> DataFrame:
     """Flat AQI records of the air-quality replies whose status is ok."""
-    return normalize(Tables(spark, folder).read("payloads"), AQI)
+    return normalize(json_tables(spark, folder).read("payloads"), AQI)
 
 
 def normalize_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Flat weather records of the replies that hold all required fields."""
-    return normalize(Tables(spark, folder).read("payloads"), WEATHER)
+    return normalize(json_tables(spark, folder).read("payloads"), WEATHER)
 
 
 def normalize_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Flat traffic records, with the congestion that follows from their speeds."""
-    return normalize(Tables(spark, folder).read("payloads"), TRAFFIC)
+    return normalize(json_tables(spark, folder).read("payloads"), TRAFFIC)
 
 
 def normalize_uv(spark: SparkSession, folder: str) -> DataFrame:
     """Flat UV records. An absent value is 0, while an explicit null stays null."""
-    return normalize(Tables(spark, folder).read("payloads"), UV)
+    return normalize(json_tables(spark, folder).read("payloads"), UV)
 
 
 def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Sort the replies by strict validation, and list the rejected ones with their reason."""
     quarantine = Quarantine(spark, work_folder(spark, "quarantine"))
-    quarantine.sort(Tables(spark, folder).read("payloads"), load="all")
+    quarantine.sort(json_tables(spark, folder).read("payloads"), load="all")
     return quarantine.rejected().select("fetch_id", "feed", "site", "reason")
 
 
 def publish_feed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the accepted replies on their topics, and list the messages with what they say."""
     topics = TopicFolders(spark, work_folder(spark, "topics"))
-    publish_feeds(Tables(spark, folder).read("payloads"), topics)
-    return with_record_headline(decode_messages(topics.read())).select(
-        F.col("message_id").alias("fetch_id"), "topic", "site", "record_time", F.col("value").cast("string")
+    publish_feeds(json_tables(spark, folder).read("payloads"), topics)
+    return decode_messages(topics.read(), only=("station", "point", "timestamp")).select(
+        F.col("message_id").alias("fetch_id"),
+        "topic",
+        F.coalesce("station", "point").alias("site"),
+        parse_iso_time("timestamp").alias("record_time"),
+        F.col("value").cast("string"),
     )
 
 
@@ -63,7 +68,7 @@ def land_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the message log into a raw history, and count the records of each hour folder."""
     work = work_folder(spark, "landing")
     history = RawHistory(spark, f"{work}/raw")
-    messages = Tables(spark, folder).stream("feed_messages")
+    messages = Tables(spark, folder).stream("feed_messages", in_batches=True)
     land_messages(messages, history, Runner(f"{work}/progress")).awaitTermination()
     landed = union_all(history.read(feed).select(F.lit(feed.name).alias("feed"), *FOLDER_COLUMNS) for feed in FEEDS)
     return landed.groupBy("feed", *FOLDER_COLUMNS).agg(F.count("*").alias("records"))

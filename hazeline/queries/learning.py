@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.city import DEFAULT_CITY, City
 from hazeline.feeds import AQI, TRAFFIC, WEATHER
 from hazeline.marts import STATION_SUMMARY
-from hazeline.models import store
+from hazeline.models import imported, store
 from hazeline.models.next_hour import forecast_next_hour
 from hazeline.models.profiles import cluster_profiles, daily_profiles
 from hazeline.operators import features
@@ -23,72 +24,89 @@ from hazeline.sources.tables import Tables
 DEFAULT_TRAINING_CUTOFF = datetime(2026, 6, 3)
 
 
-def station_directory(spark: SparkSession, folder: str) -> DataFrame:
+def station_directory(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Fixed coordinates, archive name and model code of every station that has sent an AQI record."""
     reporting = Tables(spark, folder).records(AQI).select("station").dropna().distinct()
-    return _directory(spark, folder).resolve(reporting)
+    return _directory(spark, folder, city).resolve(reporting)
 
 
-def training_features(spark: SparkSession, folder: str) -> DataFrame:
+def training_features(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """The model's ten features and its label, for each usable row of the daily archive."""
     archive = Tables(spark, folder).read("pollutant_history")
-    examples = features.training_features(archive, features.fit_station_encoder(archive))
+    examples = features.training_features(archive, features.fit_station_encoder(archive), city)
     return examples.select("record_id", *features.FEATURES, "label")
 
 
-def serving_features(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def serving_features(
+    spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME, city: City = DEFAULT_CITY
+) -> DataFrame:
     """The ten model inputs of each station, as scoring builds them from the station summary."""
     summary = station_summary(cleaned(spark, folder, AQI))
-    return features.serving_features(summary, _directory(spark, folder), run_time).select("station", *features.FEATURES)
+    inputs = features.serving_features(summary, _directory(spark, folder, city), run_time)
+    return inputs.select("station", *features.FEATURES)
 
 
-def train_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_aqi_model(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Train and store the forest, then reload it and predict every training and test row."""
     model_folder = work_folder(spark, "model")
-    examples = train_model(Tables(spark, folder).read("pollutant_history"), model_folder)
+    examples = train_model(Tables(spark, folder).read("pollutant_history"), model_folder, city=city)
     predicted = store.load_model(spark, model_folder).regressor.predict(examples)
     return predicted.select("record_id", "label", "split", "prediction")
 
 
-def evaluate_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
+def evaluate_aqi_model(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Train the forest, and return the metrics on held-out rows that are stored with it."""
     schema = "mae double, rmse double, r2 double, training_samples bigint, test_samples bigint, features array<string>"
-    version = store.newest_version(spark, _trained_model(spark, folder))
+    version = store.newest_version(spark, _trained_model(spark, folder, city))
     metrics = spark.read.schema(schema).json(f"{version}/{store.METRICS}", multiLine=True)
     total = F.col("training_samples") + F.col("test_samples")
     return metrics.select(*metrics.drop("features").columns, total.alias("total_samples"), "features")
 
 
-def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def model_feature_importance(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Train the forest, and rank its features by the importances that are stored with it."""
-    version = store.newest_version(spark, _trained_model(spark, folder))
+    version = store.newest_version(spark, _trained_model(spark, folder, city))
     document = spark.read.text(f"{version}/{store.IMPORTANCES}", wholetext=True)
     shares = document.select(F.explode(F.from_json("value", "map<string, double>")).alias("feature", "importance"))
     return with_position(shares, F.desc("importance"), "feature")
 
 
-def tune_aqi_model(spark: SparkSession, folder: str) -> DataFrame:
+def tune_aqi_model(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Cross-validated errors of each candidate tree depth. The chosen one is refitted and stored."""
-    return tune_model(Tables(spark, folder).read("pollutant_history"), work_folder(spark, "model"))
+    return tune_model(Tables(spark, folder).read("pollutant_history"), work_folder(spark, "model"), city=city)
 
 
 def score_stations(
-    spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME, model: store.AqiModel | None = None
+    spark: SparkSession,
+    folder: str,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    model: store.AqiModel | None = None,
+    city: City = DEFAULT_CITY,
 ) -> DataFrame:
     """Publish a scoring run of the station summary, and return it from the log.
 
     Unless a ``model`` is given, a forest is trained on the daily archive first.
     """
-    scorer = scoring.Scorer(model, Tables(spark, folder).read("sites")) if model else trained_scorer(spark, folder)
+    model = model or store.load_model(spark, _trained_model(spark, folder, city))
+    scorer = scoring.Scorer(model, Tables(spark, folder).read("sites"), city)
     marts, predictions = new_mart_store(spark), PredictionStore(spark, work_folder(spark, "predictions"))
     marts.replace(STATION_SUMMARY, station_summary(cleaned(spark, folder, AQI)))
     scoring.score_stations(marts, scorer, predictions, run_time)
     return predictions.read_log()
 
 
-def score_readings(spark: SparkSession, folder: str) -> DataFrame:
+def score_with_imported_model(
+    spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME, city: City = DEFAULT_CITY
+) -> DataFrame:
+    """Like ``score_stations``, with the ONNX file in ``imported_model`` and the names in ``imported_stations``."""
+    tables, model_folder = Tables(spark, folder), work_folder(spark, "imported-model")
+    imported.unpack_model(tables.read("imported_model"), tables.read("imported_stations"), model_folder)
+    return score_stations(spark, folder, run_time, imported.import_model(spark, model_folder), city)
+
+
+def score_readings(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """A prediction of the stored forest for every valid reading, from its measured pollutants."""
-    return trained_scorer(spark, folder).readings(valid(spark, folder, AQI))
+    return trained_scorer(spark, folder, city).readings(valid(spark, folder, AQI))
 
 
 def next_hour_model(spark: SparkSession, folder: str, train_before: datetime = DEFAULT_TRAINING_CUTOFF) -> DataFrame:
@@ -96,27 +114,27 @@ def next_hour_model(spark: SparkSession, folder: str, train_before: datetime = D
     return forecast_next_hour(*(valid(spark, folder, feed) for feed in (AQI, WEATHER, TRAFFIC)), train_before)
 
 
-def station_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def station_profile_clusters(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """The stations in four groups, by the daily rhythm of their AQI."""
-    return cluster_profiles(daily_profiles(valid(spark, folder, AQI)))
+    return cluster_profiles(daily_profiles(valid(spark, folder, AQI), city))
 
 
-def trained_scorer(spark: SparkSession, folder: str) -> scoring.Scorer:
+def trained_scorer(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> scoring.Scorer:
     """Train and store a forest on the folder's archive, and load it for the folder's sites."""
-    model = store.load_model(spark, _trained_model(spark, folder))
-    return scoring.Scorer(model, Tables(spark, folder).read("sites"))
+    model = store.load_model(spark, _trained_model(spark, folder, city))
+    return scoring.Scorer(model, Tables(spark, folder).read("sites"), city)
 
 
-def _trained_model(spark: SparkSession, folder: str) -> str:
+def _trained_model(spark: SparkSession, folder: str, city: City) -> str:
     model_folder = work_folder(spark, "model")
-    train_model(Tables(spark, folder).read("pollutant_history"), model_folder)
+    train_model(Tables(spark, folder).read("pollutant_history"), model_folder, city=city)
     return model_folder
 
 
-def _directory(spark: SparkSession, folder: str) -> features.StationDirectory:
+def _directory(spark: SparkSession, folder: str, city: City) -> features.StationDirectory:
     tables = Tables(spark, folder)
     encoder = features.fit_station_encoder(tables.read("pollutant_history"))
-    return features.StationDirectory(tables.read("sites"), encoder)
+    return features.StationDirectory(tables.read("sites"), encoder, city)
 
 
 _STATION_CODES = f"""(SELECT station_hist, (row_number() OVER (ORDER BY station_hist) - 1)::INT AS code

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.city import DEFAULT_CITY, City
 from hazeline.feeds import AQI, TRAFFIC, UV, WEATHER
 from hazeline.marts import TIMESERIES
 from hazeline.operators import dashboard, runs, summaries
@@ -13,6 +14,7 @@ from hazeline.queries.common import (
     DEFAULT_RUN_TIME,
     VALID_UV,
     cleaned,
+    json_tables,
     new_mart_store,
     sql_bucket,
     sql_health,
@@ -31,14 +33,14 @@ from hazeline.session import work_folder
 from hazeline.sources.tables import Tables
 
 
-def station_cards(spark: SparkSession, folder: str) -> DataFrame:
+def station_cards(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Each station's short name, whole AQI, band and main measures."""
-    return dashboard.station_cards(summaries.station_summary(cleaned(spark, folder, AQI)))
+    return dashboard.station_cards(summaries.station_summary(cleaned(spark, folder, AQI)), city)
 
 
-def weather_cards(spark: SparkSession, folder: str) -> DataFrame:
+def weather_cards(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Each station's latest sky description and rounded weather means."""
-    return dashboard.weather_cards(summaries.weather_summary(cleaned(spark, folder, WEATHER)))
+    return dashboard.weather_cards(summaries.weather_summary(cleaned(spark, folder, WEATHER)), city)
 
 
 def traffic_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,16 +53,16 @@ def uv_panel(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.uv_panel(summaries.uv_summary(cleaned(spark, folder, UV)))
 
 
-def uv_daily_panel(spark: SparkSession, folder: str) -> DataFrame:
+def uv_daily_panel(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """UV peak, band and safe exposure time per place and local day."""
-    return dashboard.uv_daily_panel(valid(spark, folder, UV))
+    return dashboard.uv_daily_panel(valid(spark, folder, UV), city)
 
 
-def trend_view(spark: SparkSession, folder: str) -> DataFrame:
+def trend_view(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """The stored hourly AQI series in local time, with bands."""
     store = new_mart_store(spark)
     store.replace(TIMESERIES, summaries.hourly_timeseries(cleaned(spark, folder, AQI)))
-    return dashboard.trend_view(store.read(TIMESERIES))
+    return dashboard.trend_view(store.read(TIMESERIES), city)
 
 
 def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,9 +70,9 @@ def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return runs.with_ml_category(runs.latest_run(Tables(spark, folder).read("prediction_log")))
 
 
-def prediction_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_comparison(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """Actual against predicted AQI in the newest scoring run, with bands and trend."""
-    return dashboard.prediction_comparison(latest_predictions(spark, folder))
+    return dashboard.prediction_comparison(latest_predictions(spark, folder), city)
 
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,26 +82,37 @@ def map_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def importance_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The current model's features ranked by importance, in percent."""
-    return runs.importance_ranking(runs.latest_run(Tables(spark, folder).read("model_documents")))
+    return runs.importance_ranking(runs.latest_run(json_tables(spark, folder).read("model_documents")))
 
 
 def model_metadata_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each scoring run's metadata beside the number of predictions that it logged."""
-    tables = Tables(spark, folder)
+    tables = json_tables(spark, folder)
     return runs.metadata_history(tables.read("model_documents"), tables.read("prediction_log"))
 
 
-def dashboard_snapshot(spark: SparkSession, folder: str, taken_at: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def dashboard_snapshot(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Build the marts, publish the four summaries as one snapshot, and return its entries."""
     store, snapshot = new_mart_store(spark), work_folder(spark, "dashboard-snapshot")
-    rebuild_marts(Tables(spark, folder).present_records(), store)
-    snapshots.publish_dashboard_snapshot(store, snapshot, taken_at)
+    rebuild_marts(Tables(spark, folder).present_records(), store, snapshots.SECTIONS.values())
+    snapshots.publish_dashboard_snapshot(store, snapshot, run_time)
     return snapshots.read_dashboard_snapshot(spark, snapshot)
 
 
+def publish_dashboard(
+    spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME, city: City = DEFAULT_CITY
+) -> DataFrame:
+    """Build the marts, publish the hourly series and every view from them and the log, and return the entries."""
+    tables, store, site = json_tables(spark, folder), new_mart_store(spark), work_folder(spark, "dashboard-views")
+    rebuild_marts(tables.present_records(), store, [TIMESERIES, *snapshots.SECTIONS.values()])
+    log, documents = tables.read_or_empty("prediction_log"), tables.read_or_empty("model_documents")
+    snapshots.publish_views(store, log, runs.latest_run(documents), site, run_time, city)
+    return snapshots.read_views(spark, site)
+
+
 def ml_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the newest scoring run with the current model metadata, and return its rows."""
-    tables = Tables(spark, folder)
+    tables = json_tables(spark, folder)
     log, documents = tables.read_or_empty("prediction_log"), tables.read_or_empty("model_documents")
     return snapshots.publish_ml_snapshot(log, runs.latest_run(documents), work_folder(spark, "ml-snapshot"))
 

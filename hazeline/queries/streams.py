@@ -5,27 +5,36 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline import marts
+from hazeline.city import DEFAULT_CITY, City
 from hazeline.feeds import AQI, TRAFFIC, WEATHER
 from hazeline.queries import summaries
-from hazeline.queries.common import VALID_AQI, VALID_WEATHER, new_mart_store, sql_bucket, sql_health, sql_number
+from hazeline.queries.common import (
+    VALID_AQI,
+    VALID_WEATHER,
+    json_tables,
+    new_mart_store,
+    sql_bucket,
+    sql_health,
+    sql_number,
+)
 from hazeline.queries.ingest import NORMALIZE_AQI_SQL
 from hazeline.queries.learning import trained_scorer
 from hazeline.session import work_folder
 from hazeline.sources.raw_history import RawHistory
 from hazeline.sources.tables import Tables
 from hazeline.streaming.category_changes import CategoryChanges
-from hazeline.streaming.closed_hours import CLOSED_HOUR_SCHEMA, append_closed_hours
+from hazeline.streaming.closed_hours import ClosedHours
 from hazeline.streaming.current_conditions import CurrentConditions
 from hazeline.streaming.landing import land_once, land_payloads_and_refresh
 from hazeline.streaming.live_marts import SUMMARY_SOURCES, maintain_forecast, maintain_summary
 from hazeline.streaming.runner import Runner
-from hazeline.streaming.scoring import SCORED_MESSAGE_SCHEMA, score_messages
+from hazeline.streaming.scoring import read_scored_messages, score_messages
 
 
 def stream_payloads_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the stream of provider replies into raw history and six marts; returns the station summary."""
     history, store = RawHistory(spark, work_folder(spark, "raw")), new_mart_store(spark)
-    payloads = Tables(spark, folder).stream("payloads")
+    payloads = json_tables(spark, folder).stream("payloads", in_batches=True)
     land_payloads_and_refresh(payloads, history, store, _new_runner(spark)).awaitTermination()
     return store.read(marts.STATION_SUMMARY).drop("position")
 
@@ -56,17 +65,16 @@ def stream_hourly_timeseries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_hours(spark: SparkSession, folder: str, lateness: timedelta = timedelta(hours=2)) -> DataFrame:
-    """The hours of the AQI series that are final. Those within ``lateness`` of the last reading are not yet."""
-    table = work_folder(spark, "closed-hours")
-    records = Tables(spark, folder).record_stream(AQI)
-    append_closed_hours(records, table, _new_runner(spark), lateness).awaitTermination()
-    return spark.read.schema(CLOSED_HOUR_SCHEMA).parquet(table)
+    """The final hours of the AQI series, each from the readings that landed within ``lateness`` of its end."""
+    hours = ClosedHours(spark, work_folder(spark, "closed-hours"), lateness)
+    hours.follow(Tables(spark, folder).record_stream(AQI), _new_runner(spark)).awaitTermination()
+    return hours.read()
 
 
 def stream_rule_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The rule forecast, kept current from the AQI and traffic streams together."""
     tables, store = Tables(spark, folder), new_mart_store(spark)
-    streams = tables.record_stream(AQI), tables.record_stream(TRAFFIC)
+    streams = tables.record_stream(AQI, in_batches=True), tables.record_stream(TRAFFIC, in_batches=True)
     maintain_forecast(*streams, store, _new_runner(spark)).awaitTermination()
     return store.read(marts.PREDICTIONS).select(
         "station", "current_avg_aqi", "city_congestion", "predicted_aqi_next_hour", "prediction_category"
@@ -76,7 +84,7 @@ def stream_rule_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def stream_current_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's newest air-quality and weather reading, upserted from two streams."""
     tables, conditions = Tables(spark, folder), CurrentConditions(spark, work_folder(spark, "conditions"))
-    streams = tables.record_stream(AQI), tables.record_stream(WEATHER)
+    streams = tables.record_stream(AQI, in_batches=True), tables.record_stream(WEATHER, in_batches=True)
     conditions.follow(*streams, _new_runner(spark)).awaitTermination()
     return conditions.read()
 
@@ -84,23 +92,24 @@ def stream_current_conditions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_category_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each hour in which a station's air moved into another health category."""
     changes = CategoryChanges(spark, work_folder(spark, "category-changes"))
-    changes.follow(Tables(spark, folder).record_stream(AQI), _new_runner(spark)).awaitTermination()
+    changes.follow(Tables(spark, folder).record_stream(AQI, in_batches=True), _new_runner(spark)).awaitTermination()
     return changes.read()
 
 
 def stream_drop_redelivered(spark: SparkSession, folder: str) -> DataFrame:
     """Each AQI record once, however often it was delivered."""
     table = work_folder(spark, "distinct-records")
-    land_once(Tables(spark, folder).record_stream(AQI), AQI, table, _new_runner(spark)).awaitTermination()
+    records = Tables(spark, folder).record_stream(AQI, in_batches=True)
+    land_once(records, AQI, table, _new_runner(spark)).awaitTermination()
     return spark.read.schema(AQI.schema).parquet(table)
 
 
-def stream_score_messages(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_messages(spark: SparkSession, folder: str, city: City = DEFAULT_CITY) -> DataFrame:
     """A prediction of the stored forest for each AQI message, made as it arrives."""
     table = work_folder(spark, "scored-messages")
-    messages = Tables(spark, folder).stream("feed_messages")
-    score_messages(messages, trained_scorer(spark, folder), table, _new_runner(spark)).awaitTermination()
-    return spark.read.schema(SCORED_MESSAGE_SCHEMA).parquet(table)
+    messages = Tables(spark, folder).stream("feed_messages", in_batches=True)
+    score_messages(messages, trained_scorer(spark, folder, city), table, _new_runner(spark)).awaitTermination()
+    return read_scored_messages(spark, table)
 
 
 def _new_runner(spark: SparkSession) -> Runner:
@@ -110,7 +119,7 @@ def _new_runner(spark: SparkSession) -> Runner:
 def _maintained(spark: SparkSession, folder: str, mart: marts.Mart) -> DataFrame:
     feed, _ = SUMMARY_SOURCES[mart]
     store = new_mart_store(spark)
-    maintain_summary(Tables(spark, folder).record_stream(feed), mart, store, _new_runner(spark)).awaitTermination()
+    maintain_summary(Tables(spark, folder).record_stream(feed, in_batches=True), mart, store, _new_runner(spark)).awaitTermination()
     return store.read(mart).drop("position")
 
 
@@ -126,6 +135,14 @@ STREAM_UV_SUMMARY_SQL = summaries.UV_SUMMARY_SQL
 STREAM_HOURLY_TIMESERIES_SQL = f"SELECT * EXCLUDE (position) FROM ({summaries.HOURLY_TIMESERIES_SQL})"
 STREAM_DROP_REDELIVERED_SQL = "SELECT DISTINCT * EXCLUDE (landed_at) FROM aqi_readings"
 
+STREAM_CLOSED_HOURS_SQL = f"""
+SELECT {sql_bucket('ts')} AS hour_bucket, avg(aqi) AS avg_aqi, max(aqi) AS max_aqi, min(aqi) AS min_aqi,
+    avg(pm25::FLOAT) AS avg_pm25, count(*) AS total_records
+FROM (SELECT *, date_trunc('hour', ts) + INTERVAL 3 HOUR AS closes FROM {VALID_AQI})
+WHERE timezone('UTC', landed_at) < closes AND closes <= (SELECT timezone('UTC', max(landed_at)) FROM {VALID_AQI})
+GROUP BY hour_bucket
+"""
+
 STREAM_RULE_FORECAST_SQL = f"""
 SELECT station, current_avg_aqi, city_congestion, predicted_aqi_next_hour, prediction_category
 FROM ({summaries.RULE_FORECAST_SQL})

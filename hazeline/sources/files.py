@@ -1,6 +1,7 @@
-"""Reading, writing and moving files on any storage that Spark can reach."""
+"""Reading and writing files on any storage that Spark can reach."""
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -11,7 +12,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
-MAX_DOCUMENT_BYTES = 1024**2
+MAX_DOCUMENT_BYTES = 64 * 1024**2
+
+# Spark skips files that are older than this, measured from the newest one. Its default is seven days.
+_ANY_FILE_AGE = "1000000d"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same place, or one lies inside the other."""
     located = (_locate(spark, path) for path in (first, second))
@@ -46,31 +56,21 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Move a file or folder whose new parent exists. Folders are merged; no file is ever replaced."""
-    file_system, _ = _locate(spark, source)
-    hadoop_path = _path_class(spark)
-
-    def merge(origin: JavaObject, target: JavaObject) -> None:
-        is_folder = file_system.getFileStatus(origin).isDirectory()
-        if not file_system.exists(target):
-            if not file_system.rename(origin, target):
-                raise OSError(f"Could not move {origin} to {target}")
-            # If another writer made the target a moment ago, the folder has been moved into it instead.
-            if is_folder and file_system.exists(nested := hadoop_path(target, origin.getName())):
-                merge(nested, target)
-        elif is_folder:
-            for entry in file_system.listStatus(origin):
-                child = entry.getPath()
-                merge(child, hadoop_path(target, child.getName()))
-        else:
-            raise FileExistsError(str(target))
-
-    merge(hadoop_path(source), hadoop_path(destination))
+    """Move a file into an existing folder, replacing a file of the same name in one step."""
+    file_system, origin = _locate(spark, source)
+    context = _hadoop_class(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+    rename_option = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    context.rename(origin, _locate(spark, destination)[1], options)
 
 
 def write_document(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:
-    """Store one small, indented JSON document, replacing an earlier one."""
-    write_bytes(spark, path, json.dumps(document, indent=2, allow_nan=False).encode())
+    """Store one small, indented JSON document. An earlier one stays whole until this one is."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    write_bytes(spark, draft, json.dumps(document, indent=2, allow_nan=False).encode())
+    move(spark, draft, path)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -101,6 +101,10 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(read_bytes(spark, path, MAX_DOCUMENT_BYTES))
 
 
+def read_document_or_empty(spark: SparkSession, path: str) -> dict[str, Any]:
+    return read_document(spark, path) if exists(spark, path) else {}
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType, file_format: str) -> DataFrame:
     """All files under ``path``, or no rows if it is missing. Any other failure is an error."""
     if exists(spark, path):
@@ -108,9 +112,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType, file
     return empty_frame(spark, schema)
 
 
-def stream_reader(spark: SparkSession, schema: str | StructType) -> DataStreamReader:
-    """Reads a growing tree of files from its start. A backlog is worked off in batches of bounded size."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
+def stream_reader(spark: SparkSession, schema: str | StructType, in_batches: bool = False) -> DataStreamReader:
+    """Reads a growing tree of files from its start, however old a file is when it appears.
+
+    A trigger takes the whole backlog, unless it is to be worked off ``in_batches`` of bounded size. Those follow
+    the files' times, so use them only for jobs whose result does not depend on the order of arrival.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH) if in_batches else reader
 
 
 def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet") -> None:
@@ -124,9 +133,9 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _path_class(spark)(path)
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _path_class(spark: SparkSession) -> JavaClass:
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

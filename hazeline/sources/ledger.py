@@ -1,46 +1,56 @@
-"""Exactly-once loading into plain files: write to a staging folder, note that, publish, note that too."""
+"""What each writer has added to the raw history: one small document per writer, however many loads it makes."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
+from hazeline.session import run_concurrently
 from hazeline.sources import files
 
+NO_LOAD = -1
 
-@dataclass(frozen=True)
-class LoadLedger:
-    """Records which named loads one writer has applied.
+# How far a reader or a table has got: the number of the last load that it has of each writer.
+Progress = Mapping[str, int]
+
+
+@dataclass
+class Account:
+    """One writer's loads, which it numbers upward.
 
-    A run that stops while staging has changed nothing. One that stops later leaves its load pending, and
-    the next run publishes it from staging before doing anything else.
+    Attributes:
+        published: The last load whose files are all in place.
+        staged: The last load that was written in full. If it is ahead, its files are still to be moved.
+        hours: For each feed and each of its hour folders, the last load that added to it.
     """
 
+    published: int = NO_LOAD
+    staged: int = NO_LOAD
+    hours: dict[str, dict[str, int]] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class LoadLedger:
+    """The accounts, by the ``writer_tag`` of their writers."""
+
     spark: SparkSession
     folder: str
 
-    @property
-    def staging(self) -> str:
-        return f"{self.folder}/staging"
-
-    def applied(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.folder}/applied")
-
-    def apply_once(self, load: str, stage: Callable[[], None], publish: Callable[[], None]) -> bool:
-        """Apply the load unless it was applied before, and return whether it was new.
-
-        ``stage`` must overwrite ``staging``. ``publish`` must be safe to repeat.
-        """
-        self._publish_pending(publish)
-        if files.exists(self.spark, f"{self.folder}/applied/{load}"):
-            return False
-        stage()
-        files.write_document(self.spark, f"{self.folder}/pending/{load}", {"load": load})
-        self._publish_pending(publish)
-        return True
-
-    def _publish_pending(self, publish: Callable[[], None]) -> None:
-        for load in files.list_names(self.spark, f"{self.folder}/pending"):
-            publish()
-            files.make_folder(self.spark, f"{self.folder}/applied")
-            files.move(self.spark, f"{self.folder}/pending/{load}", f"{self.folder}/applied/{load}")
+    def account(self, tag: str) -> Account:
+        return Account(**files.read_document_or_empty(self.spark, f"{self.folder}/{tag}/account.json"))
+
+    def accounts(self) -> dict[str, Account]:
+        tags = files.list_names(self.spark, self.folder)
+        return dict(zip(tags, run_concurrently(self.spark, self.account, tags)))
+
+    def save(self, tag: str, account: Account) -> None:
+        files.write_document(self.spark, f"{self.folder}/{tag}/account.json", asdict(account))
+
+    def staging(self, tag: str) -> str:
+        return f"{self.folder}/{tag}/staging"
+
+
+def writer_tag(writer: str) -> str:
+    """A name of fixed form for a writer, which its files carry."""
+    return hashlib.sha256(writer.encode()).hexdigest()[:16]

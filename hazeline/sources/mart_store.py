@@ -1,4 +1,4 @@
-"""Where the marts are published: one folder per mart."""
+"""Where the marts are published: one versioned folder per mart."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.marts import Mart, Ranking
+from hazeline.operators.dashboard import as_entries
 from hazeline.operators.ordering import with_position
 from hazeline.session import run_concurrently
 from hazeline.sources import files
+from hazeline.sources.versioned import VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -20,30 +22,28 @@ class MartStore:
     root: str
     file_format: str = "parquet"
 
+    def has(self, mart: Mart) -> bool:
+        return self._folder(mart).current_path() is not None
+
     def read(self, mart: Mart) -> DataFrame:
-        """All rows of the mart; none if it has never been written."""
-        return files.read_or_empty(self.spark, self._folder(mart), mart.schema, self.file_format)
+        """All rows of the mart's last complete version; none if it has never been written."""
+        return self._folder(mart).read(mart.schema, self.file_format)
 
     def read_entries(self, mart: Mart) -> DataFrame:
-        """The mart in a shape that all share: each row's ``entry``, its ``headline``, and itself as ``item``."""
-        rows = self.read(mart)
-        return rows.select(
-            (F.col(mart.entry) if mart.entry else F.lit(None).cast("string")).alias("entry"),
-            F.col(mart.headline).alias("headline"),
-            F.to_variant_object(F.struct(*rows.columns)).alias("item"),
-            *(name for name in ("position", "total_records") if name in rows.columns),
-        )
+        """The mart in the shape that all share."""
+        return as_entries(self.read(mart), mart.entry, mart.headline)
 
     def replace(self, mart: Mart, rows: DataFrame) -> None:
-        """Replace the mart's content. A ranked mart is sorted and numbered first."""
+        """Replace the mart's content, or leave it as it is on failure. A ranked mart is sorted and numbered first."""
         if mart.ranking is Ranking.WORST_FIRST:
             rows = with_position(rows, F.desc_nulls_last(mart.headline), mart.entry)
         elif mart.ranking is Ranking.BY_ENTRY:
             rows = with_position(rows, mart.entry)
-        rows.write.mode("overwrite").save(self._folder(mart), self.file_format)
+        with self._folder(mart).next_version() as version:
+            version.write(rows, self.file_format)
 
     def replace_all(self, contents: Mapping[Mart, DataFrame]) -> None:
         run_concurrently(self.spark, lambda mart: self.replace(mart, contents[mart]), contents)
 
-    def _folder(self, mart: Mart) -> str:
-        return f"{self.root}/{mart.name}"
+    def _folder(self, mart: Mart) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/{mart.name}")

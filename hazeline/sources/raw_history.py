@@ -2,9 +2,12 @@
 
 Records are filed under the UTC hour in which they landed, not under their own timestamp. A late record
 therefore never reopens an old folder, and a query by event time must not prune by these folders.
+
+Each file is named after the writer and the load that brought it, and a ledger notes the folders that each writer
+has added to. A job can therefore find what is new since its last run without listing the history.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +19,14 @@ from hazeline.functions.clock import epoch_hour, hour_of_day, utc_date, zero_pad
 from hazeline.operators.frames import union_all
 from hazeline.operators.messages import UNDECODABLE
 from hazeline.session import session_settings
-from hazeline.sources import files
-from hazeline.sources.ledger import LoadLedger
+from hazeline.sources import files, staging
+from hazeline.sources.ledger import NO_LOAD, Account, LoadLedger, Progress, writer_tag
 
 FOLDER_COLUMNS = ("year", "month", "day", "hour")
 
 _SET_ASIDE_SCHEMA = "message_id bigint, topic string, value binary"
+_LOADED_FILE = r"^part-([0-9a-f]{16})-(\d+)-"
+_STAGED_FILE = r"/feed=([^/]+)/(year=[^/]+/month=[^/]+/day=[^/]+/hour=[^/]+)/part-([^/]+)$"
 _REBALANCING = {
     "spark.sql.adaptive.enabled": "true",
     # Creating a file costs far more than a few rows do, so a small load of many hours should use all cores.
@@ -31,7 +36,11 @@ _REBALANCING = {
 
 @dataclass(frozen=True)
 class RawHistory:
-    """Raw records as JSON Lines or Parquet. Batch loads and streams can append to the same history."""
+    """Raw records as JSON Lines or Parquet. Batch loads and streams can append to the same history.
+
+    Where a method takes ``hours``, they are existing folders such as ``year=2026/month=06/day=01/hour=03``, and no
+    other folder is listed.
+    """
 
     spark: SparkSession
     root: str
@@ -43,39 +52,37 @@ class RawHistory:
     def has(self, feed: Feed) -> bool:
         return files.exists(self.spark, self.folder(feed))
 
-    def read(self, feed: Feed) -> DataFrame:
-        """The feed's whole history with its declared schema and folder columns; no rows if it is missing."""
-        return files.read_or_empty(self.spark, self.folder(feed), _with_folders(feed.schema), self.file_format)
+    def read(self, feed: Feed, hours: Sequence[str] | None = None) -> DataFrame:
+        """The feed's history with its declared schema and folder columns; no rows if it is missing."""
+        return self._scan(feed, hours, feed.schema, self.file_format)
 
     def records(self, feed: Feed) -> DataFrame:
         """The feed's records with their folder's hour as ``landed_at``. A filter on that skips whole folders."""
-        landed_at = F.concat(folder_hour(), F.lit(":00Z")).cast("timestamp")
-        return self.read(feed).select(*feed.columns, landed_at.alias("landed_at"))
+        return _as_records(self.read(feed), feed)
 
-    def read_lines(self, feed: Feed) -> DataFrame:
+    def read_lines(self, feed: Feed, hours: Sequence[str] | None = None) -> DataFrame:
         """A JSON history as unparsed lines, in ``value``, with their folder columns."""
-        schema = _with_folders(StructType.fromDDL("value string"))
-        return files.read_or_empty(self.spark, self.folder(feed), schema, "text")
+        return self._scan(feed, hours, StructType.fromDDL("value string"), "text")
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """What is stored, then whatever lands, with the time at which its file was written as ``landed_at``."""
+    def stream(self, feed: Feed, in_batches: bool = False) -> DataFrame:
+        """Like ``records``, as a stream of what is stored and then of whatever lands."""
         files.make_folder(self.spark, self.folder(feed))
-        stored = files.stream_reader(self.spark, feed.schema).load(self.folder(feed), self.file_format)
-        return stored.withColumn("landed_at", F.col("_metadata.file_modification_time"))
+        stored = files.stream_reader(self.spark, feed.schema, in_batches).load(self.folder(feed), self.file_format)
+        return _as_records(stored.withColumns(_folders_in("_metadata.file_path")), feed)
+
+    def since(self, progress: Progress | None) -> "NewLoads":
+        """The loads that were published after ``progress``; the whole history if there is none yet."""
+        return NewLoads(self, progress, self._ledger.accounts())
 
     def undecodable(self) -> DataFrame:
         """The messages that were set aside, with their original bytes."""
         schema = _with_folders(StructType.fromDDL(_SET_ASIDE_SCHEMA))
         return files.read_or_empty(self.spark, f"{self.root}/{UNDECODABLE}", schema, self.file_format)
 
-    def folder_sizes(self, feed: Feed) -> DataFrame:
+    def folder_sizes(self, feed: Feed, hours: Sequence[str] | None = None) -> DataFrame:
         """``files`` and ``bytes`` per hour folder, from the listing alone."""
-        if self.has(feed):
-            listing = self.spark.read.load(self.folder(feed), "binaryFile", recursiveFileLookup=True)
-        else:
-            listing = files.empty_frame(self.spark, "path string, length bigint")
-        folders = [F.regexp_extract("path", rf".*/{name}=(\d+)/", 1).alias(name) for name in FOLDER_COLUMNS]
-        return listing.groupBy(*folders).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        listing = _listing(self.spark, self._paths(feed, hours)).withColumns(_folders_in("path"))
+        return listing.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
     def append(self, records: Mapping[Feed, DataFrame], load: str) -> bool:
         """Append each feed's records, filed by their ``landed_at``, as one named batch load."""
@@ -85,32 +92,112 @@ class RawHistory:
             rows.select(*feed.columns, "landed_at", F.lit(feed.name).alias("feed"))
             for feed, rows in records.items()
         )
-        is_new = self.append_mixed(mixed, load, writer=f"batch-{load}")
+        is_new = self.append_mixed(mixed, writer=f"batch-{load}")
         for feed in records:
             files.make_folder(self.spark, self.folder(feed))
         return is_new
 
-    def append_mixed(self, records: DataFrame, load: str, writer: str) -> bool:
-        """Append rows that name their ``feed`` and ``landed_at``, and return whether the load was new.
+    def append_mixed(self, records: DataFrame, writer: str, number: int = 0) -> bool:
+        """Append rows that name their ``feed`` and ``landed_at`` as a writer's load, and return whether it was new.
 
-        A load that is offered again is skipped, and an interrupted one is completed. Different writers may
-        append at the same time.
+        The load is staged, noted, moved into place and noted again. One that stops while staging has changed
+        nothing, and one that stops later is completed by the writer's next call. A load that is offered again is
+        skipped. Different writers may append at the same time.
         """
-        ledger = LoadLedger(self.spark, f"{self.root}/_loads/{writer}")
+        tag = writer_tag(writer)
+        account = self._ledger.account(tag)
+        if account.staged > account.published:
+            self._publish(tag, account, self._staged_files(tag))
+        if number <= account.published:
+            return False
+
+        # Rebalancing gives a quiet hour one file, and splits a busy one over as many tasks as it needs.
+        layout = ["feed", *FOLDER_COLUMNS]
+        filed = records.withColumns(_folders_of("landed_at")).drop("landed_at").hint("rebalance", *layout)
+        with session_settings(records.sparkSession, _REBALANCING):
+            writing = filed.write.option("partitionOverwriteMode", "static")
+            writing.save(self._ledger.staging(tag), self.file_format, "overwrite", layout)
+        staged = self._staged_files(tag)
+        for feed, hour in staged.select("feed", "hour").distinct().collect():
+            account.hours.setdefault(feed, {})[hour] = number
+        account.staged = number
+        self._ledger.save(tag, account)
+        self._publish(tag, account, staged)
+        return True
+
+    def _staged_files(self, tag: str) -> DataFrame:
+        parts = (F.regexp_extract("path", _STAGED_FILE, group) for group in (1, 2, 3))
+        return _listing(self.spark, [self._ledger.staging(tag)]).select(*parts).toDF("feed", "hour", "name")
+
+    def _publish(self, tag: str, account: Account, staged: DataFrame) -> None:
+        moves = staged.select(
+            F.format_string("feed=%s/%s/part-%s", *staged.columns).alias("source"),
+            F.format_string(f"%s/%s/part-{tag}-{account.staged}-%s", *staged.columns).alias("destination"),
+        )
+        staging.move_files(moves, self._ledger.staging(tag), self.root)
+        account.published = account.staged
+        self._ledger.save(tag, account)
+
+    def _paths(self, feed: Feed, hours: Sequence[str] | None) -> list[str]:
+        if hours is None:
+            return [self.folder(feed)] if self.has(feed) else []
+        return [f"{self.folder(feed)}/{hour}" for hour in hours]
+
+    def _scan(self, feed: Feed, hours: Sequence[str] | None, schema: StructType, file_format: str) -> DataFrame:
+        if paths := self._paths(feed, hours):
+            return self.spark.read.load(paths, file_format, _with_folders(schema), basePath=self.folder(feed))
+        return files.empty_frame(self.spark, _with_folders(schema))
+
+    @property
+    def _ledger(self) -> LoadLedger:
+        return LoadLedger(self.spark, f"{self.root}/_loads")
+
+
+@dataclass(frozen=True)
+class NewLoads:
+    """The loads between an ``earlier`` progress and one reading of the ledger. Later ones are left for next time.
+
+    Files that another program wrote belong to no load, and count as part of the history before any progress.
+    """
+
+    history: RawHistory
+    earlier: Progress | None
+    accounts: Mapping[str, Account]
+
+    @property
+    def progress(self) -> dict[str, int]:
+        """Where the next run goes on from. Store it together with the result."""
+        return {tag: account.published for tag, account in self.accounts.items()}
+
+    def hours(self, feed: Feed) -> list[str] | None:
+        """The hour folders that these loads added to; None if that may be any."""
+        if self.earlier is None:
+            return None
+        grown = set()
+        for tag, account in self.accounts.items():
+            for hour, load in account.hours.get(feed.name, {}).items():
+                # The folder of a load that is still being moved may not be there yet.
+                if load > self.earlier.get(tag, NO_LOAD) and (load <= account.published or self._exists(feed, hour)):
+                    grown.add(hour)
+        return sorted(grown)
+
+    def records(self, feed: Feed) -> DataFrame:
+        """The loads' records, as in ``RawHistory.records``. The other files of their folders are not opened."""
+        hours = self.hours(feed)
+        rows = self.history.read(feed, hours)
+        if hours == [] or not self.history.has(feed):
+            return _as_records(rows, feed)
+        tag, number = (F.regexp_extract("_metadata.file_name", _LOADED_FILE, group) for group in (1, 2))
 
-        def stage() -> None:
-            # Rebalancing gives a quiet hour one file, and splits a busy one over as many tasks as it needs.
-            layout = ("feed", *FOLDER_COLUMNS)
-            filed = records.withColumns(_folders_of("landed_at")).drop("landed_at").hint("rebalance", *layout)
-            writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*layout)
-            with session_settings(records.sparkSession, _REBALANCING):
-                writer.save(ledger.staging, self.file_format)
+        def reached(progress: Progress) -> Column:
+            last = F.map_from_arrays(F.lit(["", *progress]), F.lit([NO_LOAD, *progress.values()]))[tag]
+            return F.coalesce(number.try_cast("long") <= last, tag == "")
 
-        def publish() -> None:
-            for feed in files.partition_values(self.spark, ledger.staging, "feed"):
-                files.move(self.spark, f"{ledger.staging}/feed={feed}", f"{self.root}/{feed}")
+        is_new = reached(self.progress) & (F.lit(True) if self.earlier is None else ~reached(self.earlier))
+        return _as_records(rows.where(is_new), feed)
 
-        return ledger.apply_once(load, stage, publish)
+    def _exists(self, feed: Feed, hour: str) -> bool:
+        return files.exists(self.history.spark, f"{self.history.folder(feed)}/{hour}")
 
 
 def folder_hour() -> Column:
@@ -118,6 +205,20 @@ def folder_hour() -> Column:
     return F.concat(F.concat_ws("-", "year", "month", "day"), F.lit(" "), "hour", F.lit(":00"))
 
 
+def _as_records(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.select(*feed.columns, F.concat(folder_hour(), F.lit(":00Z")).try_cast("timestamp").alias("landed_at"))
+
+
+def _listing(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if folders:
+        return spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    return files.empty_frame(spark, "path string, length bigint")
+
+
+def _folders_in(path: str) -> dict[str, Column]:
+    return {name: F.regexp_extract(path, rf".*/{name}=(\d+)/", 1) for name in FOLDER_COLUMNS}
+
+
 def _folders_of(time: str) -> dict[str, Column]:
     date = utc_date(time)
     return {

@@ -25,6 +25,8 @@ SCHEMAS: dict[str, str | StructType] = {
     "sites": SITE_SCHEMA,
     "pollutant_history": ARCHIVE_SCHEMA,
     "model_documents": DOCUMENT_SCHEMA,
+    "imported_model": "file_name string, regressor binary",
+    "imported_stations": "station_hist string",
     "prediction_log": (
         "run_id string, station string, current_aqi double, ml_predicted_aqi double, lat double, lon double,"
         " timestamp string"
@@ -46,15 +48,15 @@ class Tables:
     def read_or_empty(self, table: str) -> DataFrame:
         return files.read_or_empty(self.spark, self._path(table), SCHEMAS[table], "parquet")
 
-    def stream(self, table: str) -> DataFrame:
-        return parquet_stream(self.spark, self._path(table), SCHEMAS[table])
+    def stream(self, table: str, in_batches: bool = False) -> DataFrame:
+        return parquet_stream(self.spark, self._path(table), SCHEMAS[table], in_batches)
 
     def records(self, feed: Feed) -> DataFrame:
         """A feed's raw records with their ``landed_at``."""
         return self.read(f"{feed.name}_readings")
 
-    def record_stream(self, feed: Feed) -> DataFrame:
-        return self.stream(f"{feed.name}_readings")
+    def record_stream(self, feed: Feed, in_batches: bool = False) -> DataFrame:
+        return self.stream(f"{feed.name}_readings", in_batches)
 
     def present_records(self) -> dict[Feed, DataFrame]:
         """The raw records of each feed that has a table."""
@@ -70,8 +72,8 @@ class Tables:
         return f"{self.folder}/{table}.parquet"
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Stream a Parquet file or folder from its start."""
+def parquet_stream(spark: SparkSession, path: str, schema: str | StructType, in_batches: bool = False) -> DataFrame:
+    """Stream a Parquet file or folder from its start, as ``files.stream_reader`` does."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # The file source takes folders and patterns only; the braces make a pattern of a single file's name.
-    return files.stream_reader(spark, schema).parquet(f"{parent}{slash}{{{name}}}")
+    return files.stream_reader(spark, schema, in_batches).parquet(f"{parent}{slash}{{{name}}}")

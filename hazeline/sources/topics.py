@@ -38,7 +38,8 @@ class TopicFolders:
 
     def subscribe(self) -> DataFrame:
         topics = ",".join(feed.topic for feed in FEEDS)
-        stored = files.stream_reader(self.spark, MESSAGE_SCHEMA).parquet(f"{self.root}/topic={{{topics}}}")
+        reader = files.stream_reader(self.spark, MESSAGE_SCHEMA, in_batches=True)
+        stored = reader.parquet(f"{self.root}/topic={{{topics}}}")
         # Taken from the path, because Spark finds no partition column if it starts before the first message.
         return stored.withColumn("topic", F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/[^/]+$", 1))
 

@@ -1,25 +1,31 @@
 """A keyed Parquet table that is kept current load by load."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazeline.operators.frames import union_all
 from hazeline.operators.totals import combine
 from hazeline.sources import files
-from hazeline.sources.ledger import LoadLedger
+from hazeline.sources.ledger import NO_LOAD, Progress
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Plain Parquet under ``<root>/rows``, changed by one writer. A repeated or interrupted load counts once.
+    """A table in parts, changed by one writer. A load reads and writes only the parts that it touches, once.
+
+    Each part alternates between two folders, ``<root>/rows/<part>/slot=<0 or 1>``. The manifest ``table.json``
+    names the current ones together with the loads that they include, and is replaced last. A load that is
+    interrupted has therefore changed nothing, and one that is repeated is skipped.
 
     Attributes:
         keys: Columns that identify a row.
-        day: A date column that follows from the keys. If given, the table is partitioned by it, and a load
-            reads and rewrites only the days it touches.
+        day: A date column that follows from the keys. If given, each day is a part.
+        buckets: Otherwise the keys are hashed into this many parts. It is fixed by the first load.
     """
 
     spark: SparkSession
@@ -27,55 +33,72 @@ class UpsertTable:
     schema: str | StructType
     keys: tuple[str, ...]
     day: str | None = None
+    buckets: int = 16
+
+    def progress(self) -> Progress | None:
+        """The last load that the table has of each writer; None before the first."""
+        return self._manifest().get("progress")
 
     def read(self) -> DataFrame:
-        return files.read_or_empty(self.spark, self._rows_folder, self.schema, "parquet")
+        slots = self._manifest()["slots"]
+        return self._read_parts(slots, slots)
 
-    def applied_loads(self) -> list[str]:
-        return self._ledger.applied()
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The parts that ``rows`` belong in, which need only the keys or the day. No other part is opened."""
+        manifest = self._manifest()
+        return self._read_parts(self._parts_of(rows, manifest) if manifest["slots"] else [], manifest["slots"])
 
-    def upsert(self, load: str, rows: DataFrame) -> bool:
+    def upsert(self, loads: Progress, rows: DataFrame) -> bool:
         """Insert ``rows``, replacing stored rows that have the same keys. The keys must not be null."""
+        keys = list(self.keys)
+        return self._revise(loads, rows, lambda stored: stored.join(rows, keys, "left_anti").unionByName(rows))
 
-        def merged(stored: DataFrame) -> DataFrame:
-            return self._touched(stored, rows).join(rows, list(self.keys), "left_anti").unionByName(rows)
-
-        return self._revise(load, merged)
-
-    def add_totals(self, load: str, totals: DataFrame) -> bool:
+    def add_totals(self, loads: Progress, totals: DataFrame) -> bool:
         """Add ``totals`` to the stored totals that have the same keys."""
         by = [*self.keys, self.day] if self.day else self.keys
-        return self._revise(load, lambda stored: combine(self._touched(stored, totals).unionByName(totals), *by))
-
-    def _revise(self, load: str, revision: Callable[[DataFrame], DataFrame]) -> bool:
-        """Store ``revision(stored rows)``, and return whether the load was new.
+        return self._revise(loads, totals, lambda stored: combine(union_all([stored, totals]), *by))
 
-        The result replaces each day that it has rows for, or the whole of an unpartitioned table.
-        """
-        staging = self._ledger.staging
+    def includes(self, loads: Progress) -> bool:
+        progress = self.progress()
+        return progress is not None and all(last <= progress.get(writer, NO_LOAD) for writer, last in loads.items())
 
-        def stage() -> None:
-            revision(self.read()).write.mode("overwrite").parquet(staging)
+    def _revise(self, loads: Progress, rows: DataFrame, revision: Callable[[DataFrame], DataFrame]) -> bool:
+        """Replace the parts of ``rows`` by their ``revision``, and return whether the loads were new.
 
-        def publish() -> None:
-            staged = self.spark.read.schema(self.schema).parquet(staging)
-            if self.day:
-                files.replace_partitions(staged, self._rows_folder, [self.day])
-            else:
-                staged.write.mode("overwrite").parquet(self._rows_folder)
-
-        return self._ledger.apply_once(load, stage, publish)
-
-    def _touched(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        if not self.day:
-            return stored
-        days = [day for (day,) in rows.select(self.day).distinct().collect()]
-        return stored.where(F.col(self.day).isin(days))
-
-    @property
-    def _rows_folder(self) -> str:
-        return f"{self.root}/rows"
+        ``rows`` is read twice, so it should be stored or cached.
+        """
+        if self.includes(loads):
+            return False
+        manifest = self._manifest()
+        slots, part = manifest["slots"], self._part_column
+        new_slots = {name: 1 - slots.get(name, 1) for name in self._parts_of(rows, manifest)}
+        if new_slots:
+            in_second = F.col(part).isin([name for name, slot in new_slots.items() if slot])
+            revised = revision(self._read_parts(new_slots, slots)).withColumn(part, self._part(manifest))
+            filed = revised.withColumn("slot", in_second.cast("int")).hint("rebalance", part)
+            files.replace_partitions(filed, f"{self.root}/rows", [part, "slot"])
+        manifest |= {"slots": slots | new_slots, "progress": {**manifest.get("progress", {}), **loads}}
+        files.write_document(self.spark, f"{self.root}/table.json", manifest)
+        return True
+
+    def _manifest(self) -> dict[str, Any]:
+        stored = files.read_document_or_empty(self.spark, f"{self.root}/table.json")
+        return {"buckets": self.buckets, "slots": {}} | stored
 
     @property
-    def _ledger(self) -> LoadLedger:
-        return LoadLedger(self.spark, f"{self.root}/loads")
+    def _part_column(self) -> str:
+        return self.day or "bucket"
+
+    def _part(self, manifest: dict[str, Any]) -> Column:
+        part = F.col(self.day) if self.day else F.pmod(F.xxhash64(*self.keys), F.lit(manifest["buckets"]))
+        return part.cast("string")
+
+    def _parts_of(self, rows: DataFrame, manifest: dict[str, Any]) -> list[str]:
+        return [name for (name,) in rows.select(self._part(manifest)).distinct().collect()]
+
+    def _read_parts(self, names: Iterable[str], slots: dict[str, int]) -> DataFrame:
+        base, nothing = f"{self.root}/rows", files.empty_frame(self.spark, self.schema)
+        paths = [f"{base}/{self._part_column}={name}/slot={slots[name]}" for name in names if name in slots]
+        if not paths:
+            return nothing
+        return self.spark.read.load(paths, "parquet", self.schema, basePath=base).select(*nothing.columns)

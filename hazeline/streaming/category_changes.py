@@ -2,11 +2,11 @@
 
 A reading counts however late it is, so the totals of every station-hour must be kept. They live in a table
 partitioned by day rather than in stream state, and each row also stores the category of the hour before it.
-A micro-batch reworks each station's hours from the day of its oldest new reading, which is normally today,
-and upserts the rows that came out differently.
+A second, small table has each station's last hour. A micro-batch therefore opens only the days that it has
+readings for and, for late ones, the day of the station's next hour.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,26 +15,29 @@ from hazeline.functions.bands import HEALTH
 from hazeline.functions.clock import date_of_hour, hour_bucket
 from hazeline.operators.cleaning import valid_readings
 from hazeline.operators.frames import union_all
-from hazeline.operators.totals import Tally, combine, mean, station_hours
+from hazeline.operators.totals import Tally, mean, station_hours
 from hazeline.session import materialize
 from hazeline.sources.upsert_table import UpsertTable
 from hazeline.streaming.runner import MicroBatch, Runner
 
-_SCHEMA = (
+_TOTALS = ("total_records", "sum_aqi", "n_aqi")
+_HOUR_SCHEMA = (
     "station string, epoch_hour bigint, total_records bigint, sum_aqi bigint, n_aqi bigint,"
     " aqi_category string, previous_category string, day date"
 )
+_LAST_HOUR_SCHEMA = "station string, last_day date, last_category string"
 
 
 class CategoryChanges:
     """Station-hours with their changes of category, stored under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = UpsertTable(spark, root, _SCHEMA, keys=("station", "epoch_hour"), day="day")
+        self._hours = UpsertTable(spark, f"{root}/hours", _HOUR_SCHEMA, keys=("station", "epoch_hour"), day="day")
+        self._last_hours = UpsertTable(spark, f"{root}/last_hours", _LAST_HOUR_SCHEMA, keys=("station",))
 
     def read(self) -> DataFrame:
         """The hours whose category differs from that of the station's last earlier hour with readings."""
-        changes = self._table.read().where(F.col("aqi_category") != F.col("previous_category"))
+        changes = self._hours.read().where(F.col("aqi_category") != F.col("previous_category"))
         return changes.select(
             "station",
             hour_bucket("epoch_hour").alias("hour_bucket"),
@@ -51,32 +54,48 @@ class CategoryChanges:
     def _apply(self, batch: MicroBatch) -> None:
         hours = Tally(means=("aqi",)).hourly(batch.rows, "station")
         arrived = materialize(hours.withColumn("day", date_of_hour("epoch_hour")))
-        self._table.upsert(batch.name, materialize(_revised_hours(self._table.read(), arrived)))
+        arrived = materialize(arrived.join(self._last_hours.read_near(arrived), "station", "left"))
+        if not self._hours.includes(batch.load):
+            self._hours.upsert(batch.load, materialize(_revised_hours(self._surrounding_hours(arrived), arrived)))
+
+        # Read back from the stored hours, so that it comes out the same if a failure fell between the two tables.
+        newest = arrived.where(F.isnull("last_day") | (F.col("day") >= F.col("last_day")))
+        last_days = newest.groupBy("station").agg(F.max("day").alias("day"))
+        last_hours = self._hours_on(last_days).groupBy("station")
+        last_hours = last_hours.agg(
+            F.max("day").alias("last_day"), F.max_by("aqi_category", "epoch_hour").alias("last_category")
+        )
+        self._last_hours.upsert(batch.load, materialize(last_hours))
+
+    def _surrounding_hours(self, arrived: DataFrame) -> DataFrame:
+        """Stored hours that include each arrived hour that is known, and the one that follows it."""
+        days = arrived.select("station", "day", "last_day").distinct()
+        next_days = days.where(F.col("day") < F.col("last_day")).withColumn("day", F.date_add("day", 1))
+        nearby = materialize(self._hours_on(days.union(next_days)))
+        # Only if a station was silent on the next day must the days after that be searched for its next hour.
+        silent = next_days.join(nearby, ["station", "day"], "left_anti")
+        later_days = silent.select("station", F.explode(F.sequence("day", "last_day")).alias("day"))
+        return nearby.unionByName(self._hours_on(later_days.join(nearby, ["station", "day"], "left_anti")))
+
+    def _hours_on(self, station_days: DataFrame) -> DataFrame:
+        return self._hours.read_near(station_days).join(station_days, ["station", "day"], "left_semi")
 
 
 def _revised_hours(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The station-hours that the arrived totals add or alter."""
-    first_days = arrived.groupBy("station").agg(F.min("day").alias("first_day"))
-    affected = materialize(
-        stored.where(F.col("day") >= F.lit(arrived.agg(F.min("day")).first()[0]))
-        .join(first_days, "station")
-        .where(F.col("day") >= F.col("first_day"))
-        .select(*stored.columns)
-    )
-    reworked = (
-        combine(union_all([affected, arrived]), "station", "epoch_hour", "day")
-        .join(_opening_categories(first_days, affected, stored), "station", "left")
+    """The arrived hours with their new totals, and the hour after each, with the categories before them."""
+    merged = (
+        union_all([stored.withColumn("stored", F.struct("previous_category")), arrived.withColumn("new", F.lit(True))])
+        .groupBy("station", "epoch_hour", "day")
+        .agg(
+            *(F.sum(name).alias(name) for name in _TOTALS),
+            *(F.max(name).alias(name) for name in ("stored", "new", "last_category")),
+        )
         .withColumn("aqi_category", HEALTH.label(mean("aqi")))
-        .withColumn("previous_category", F.coalesce(F.lag("aqi_category").over(station_hours()), "opening"))
     )
-    return reworked.select(*stored.columns).exceptAll(affected)
-
-
-def _opening_categories(stations: DataFrame, affected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each station's category before its affected hours. Earlier days are read only if it has none."""
-    known = affected.groupBy("station").agg(F.min_by("previous_category", "epoch_hour").alias("opening"))
-    returning = stations.join(known, "station", "left_anti")
-    if returning.isEmpty():
-        return known
-    earlier = stored.join(returning, "station", "left_semi")
-    return known.union(earlier.groupBy("station").agg(F.max_by("aqi_category", "epoch_hour")))
+    # An unchanged hour before this one is what the next stored hour has as its previous, or else the station's last.
+    from_the_end = Window.partitionBy("station").orderBy(F.desc("epoch_hour"))
+    next_stored = F.last("stored", ignorenulls=True).over(from_the_end)
+    unchanged = F.when(F.isnull(next_stored), F.col("last_category")).otherwise(next_stored["previous_category"])
+    changed = F.lag(F.when(F.col("new"), F.col("aqi_category"))).over(station_hours())
+    revised = merged.withColumns({"changed": changed, "previous_category": F.coalesce(changed, unchanged)})
+    return revised.where(F.col("new") | F.isnotnull("changed")).select(*stored.columns)

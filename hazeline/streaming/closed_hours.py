@@ -1,34 +1,68 @@
-"""The hourly AQI series as an append-only table, with bounded state."""
+"""The hourly AQI series as an append-only table. Only the totals of the hours that are still open are state."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.feeds import AQI
-from hazeline.functions.clock import epoch_hour, seconds_between
+from hazeline.functions.clock import SECONDS_PER_HOUR, epoch_hour
 from hazeline.marts import TIMESERIES
 from hazeline.operators.cleaning import clean
 from hazeline.operators.summaries import HOUR_TALLY, as_hourly_timeseries
-from hazeline.streaming.runner import Runner
+from hazeline.operators.totals import combine
+from hazeline.session import cached, materialize
+from hazeline.sources.batch_log import BatchLog
+from hazeline.sources.versioned import VersionedFolder
+from hazeline.streaming.runner import MicroBatch, Runner
 
-CLOSED_HOUR_SCHEMA = TIMESERIES.columns
+LANDED_LATE, DELIVERED_LATE = "landed_late", "delivered_late"
 
+_SET_ASIDE_SCHEMA = "station string, timestamp timestamp, aqi int, pm25 float, landed_at timestamp, reason string"
 
-def append_closed_hours(
-    aqi_records: DataFrame, folder: str, runner: Runner, lateness: timedelta = timedelta(hours=2)
-) -> StreamingQuery:
-    """Append each hour to a Parquet table once a reading stamped ``lateness`` after its end has been seen.
 
-    The hour's state is then freed, and readings that still come for it are dropped. So is a reading stamped
-    more than ``lateness`` after its own ``landed_at``: one wrong clock would otherwise close every hour up
-    to the time that it claims.
+class ClosedHours:
+    """Final hours under ``<root>/hours``, and the readings that missed them under ``<root>/set_aside``.
+
+    Time is told by ``landed_at`` alone, so a station's wrong clock closes nothing. An hour closes once a reading has
+    landed ``lateness`` after its end, and counts exactly those of its readings that landed before then. Give the
+    stream its backlog whole, as the readers do by default; then neither the order nor the size of files matters.
+    A timely reading that is only delivered after its hour has closed is set aside too, with a reason of its own.
     """
-    limit = lateness.total_seconds()
-    readings = clean(aqi_records, AQI).where(seconds_between("landed_at", "timestamp") <= limit)
-    windowed = readings.withWatermark("timestamp", f"{limit} seconds").withColumn(
-        "hour", F.window("timestamp", "1 hour")
-    )
-    hours = as_hourly_timeseries(HOUR_TALLY.of(windowed, "hour").withColumn("epoch_hour", epoch_hour("hour.start")))
-    return runner.append_to(hours, folder)
+
+    def __init__(self, spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=2)) -> None:
+        self._hours = BatchLog(spark, f"{root}/hours", TIMESERIES.columns)
+        self._set_aside = BatchLog(spark, f"{root}/set_aside", _SET_ASIDE_SCHEMA)
+        self._open_hours = VersionedFolder(spark, f"{root}/open")
+        self._lateness = lateness
+
+    def read(self) -> DataFrame:
+        return self._hours.read()
+
+    def set_aside(self) -> DataFrame:
+        """The valid readings that no hour counts, with the ``reason``."""
+        return self._set_aside.read()
+
+    def follow(self, aqi_records: DataFrame, runner: Runner) -> StreamingQuery:
+        readings = clean(aqi_records, AQI).select("station", "timestamp", "aqi", "pm25", "landed_at")
+        return runner.for_each_batch(readings, self._apply)
+
+    def _apply(self, batch: MicroBatch) -> None:
+        state = self._open_hours.current()
+        if state.get("batch") == batch.name:
+            return
+        hour, first_open = epoch_hour("timestamp"), F.lit(state.get("first_open_hour")).cast("long")
+        open_at_landing = F.floor((F.unix_seconds("landed_at") - self._lateness.total_seconds()) / SECONDS_PER_HOUR)
+        reason = F.when(hour < open_at_landing, LANDED_LATE).when(hour < first_open, DELIVERED_LATE)
+
+        with cached(batch.rows.withColumn("reason", reason)) as readings:
+            (first_open_hour,) = readings.agg(F.greatest(F.max(open_at_landing), first_open)).first()
+            arrived = HOUR_TALLY.hourly(readings.where(F.isnull("reason")))
+            totals = materialize(combine(arrived.union(self._open_hours.read(arrived.schema, "parquet")), "epoch_hour"))
+            self._set_aside.append_if_any(batch.name, readings.where(F.isnotnull("reason")))
+        is_closed = F.coalesce(F.col("epoch_hour") < F.lit(first_open_hour), F.lit(False))
+        self._hours.append_if_any(batch.name, as_hourly_timeseries(totals.where(is_closed)))
+        with self._open_hours.next_version() as version:
+            version.write(totals.where(~is_closed), "parquet")
+            version.details.update(batch=batch.name, first_open_hour=first_open_hour)

@@ -44,4 +44,4 @@ class CurrentConditions:
             .agg(F.max("air").alias("air"), F.max("sky").alias("sky"))
             .select("station", "air.*", HEALTH.label(F.col("air.aqi")).alias("aqi_category"), "sky.*")
         )
-        return runner.for_each_batch(newest, lambda batch: self._table.upsert(batch.name, batch.rows), "update")
+        return runner.for_each_batch(newest, lambda batch: self._table.upsert(batch.load, batch.rows), "update")

@@ -8,22 +8,12 @@ from hazeline.feeds import FEEDS, TEXT_COLUMNS, Feed
 from hazeline.operators.messages import UNDECODABLE, decode_messages, on_feed_topics
 from hazeline.operators.network_totals import KEYS, marts_of, network_totals
 from hazeline.operators.payloads import normalize_all
-from hazeline.session import cached, session_settings
+from hazeline.session import materialize
 from hazeline.sources.mart_store import MartStore
 from hazeline.sources.raw_history import RawHistory
 from hazeline.sources.upsert_table import UpsertTable
 from hazeline.streaming.runner import MicroBatch, Runner
 
-# Keeps state on the executors' disks, backed by the checkpoint, so that it is not limited by memory.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_EARLIER_HISTORY = "earlier-history"
-
 
 def land_messages(messages: DataFrame, history: RawHistory, runner: Runner) -> StreamingQuery:
     """Append each message's record to its feed's history, under the hour in which it was received.
@@ -35,7 +25,7 @@ def land_messages(messages: DataFrame, history: RawHistory, runner: Runner) -> S
     records = decode_messages(on_feed_topics(messages)).withColumns(evidence)
     return runner.for_each_batch(
         records.withColumnRenamed("received_at", "landed_at"),
-        lambda batch: history.append_mixed(batch.rows, batch.name, writer=batch.stream_id),
+        lambda batch: history.append_mixed(batch.rows, batch.stream_id, batch.number),
     )
 
 
@@ -44,20 +34,25 @@ def land_payloads_and_refresh(
 ) -> StreamingQuery:
     """Flatten provider replies into the raw history, and replace all six marts after each micro-batch.
 
-    The marts follow from running totals that are kept with the checkpoint, so the history is scanned only
-    once, for what it held when the stream first started.
+    The marts follow from running totals that are kept with the checkpoint. At the start and after each micro-batch,
+    these take in the history's new loads, whoever wrote them. Backfills therefore count, and no file is read twice.
     """
-    earlier = network_totals({feed: history.read(feed) for feed in FEEDS})
-    totals = UpsertTable(history.spark, f"{runner.checkpoint}/totals", earlier.schema, KEYS)
-    totals.add_totals(_EARLIER_HISTORY, earlier)
+    no_records = {feed: history.read(feed, hours=[]) for feed in FEEDS}
+    totals = UpsertTable(history.spark, f"{runner.checkpoint}/totals", network_totals(no_records).schema, KEYS)
+
+    def refresh() -> None:
+        loads = history.since(totals.progress())
+        if not totals.includes(loads.progress):
+            arrived = network_totals({feed: loads.records(feed) for feed in FEEDS})
+            totals.add_totals(loads.progress, materialize(arrived))
+        marts.replace_all(marts_of(totals.read(), FEEDS))
 
     def land_and_refresh(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
-            history.append_mixed(rows, batch.name, writer=batch.stream_id)
-            per_feed = {feed: rows.where(F.col("feed") == feed.name).select(*feed.columns) for feed in FEEDS}
-            totals.add_totals(batch.name, network_totals(per_feed))
-        marts.replace_all(marts_of(totals.read(), FEEDS))
+        history.append_mixed(batch.rows, batch.stream_id, batch.number)
+        refresh()
 
+    if any(map(history.has, FEEDS)):
+        refresh()
     records = normalize_all(payloads, strict).drop("fetch_id").withColumnRenamed("fetched_at", "landed_at")
     return runner.for_each_batch(records, land_and_refresh)
 
@@ -68,16 +63,16 @@ def land_once(
     """Append each distinct record to a Parquet table once, however often it is delivered.
 
     Deliveries are equal if all their record columns are; nothing is cleaned. By default every record is
-    remembered for good. ``remember_for``, such as ``"7 days"``, bounds that state by ``landed_at``, at the
-    price of keeping repeats that come later and dropping deliveries that lag further behind.
+    remembered for good. ``remember_for``, such as ``"7 days"``, bounds that state, at the price of keeping repeats
+    that come later. It runs from the micro-batch that first saw a record, so no delivery is ever too old to land.
     """
     records = records.withColumn("digest", _digest(feed))
     if remember_for:
-        distinct = records.withWatermark("landed_at", remember_for).dropDuplicatesWithinWatermark(["digest"])
+        timed = records.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", remember_for)
+        distinct = timed.dropDuplicatesWithinWatermark(["digest"])
     else:
         distinct = records.dropDuplicates(["digest"])
-    with session_settings(records.sparkSession, LARGE_STATE_SETTINGS):
-        return runner.append_to(distinct.select(*feed.columns), folder)
+    return runner.append_to(distinct.select(*feed.columns), folder)
 
 
 def _digest(feed: Feed) -> Column:

@@ -1,7 +1,7 @@
 """Keep single marts current from streams of raw records, without rescanning history.
 
-These are the batch aggregations run on a stream. Their state is one row per site or hour, and there is no
-watermark, so a late record always counts.
+These are the batch aggregations run on a stream. Their state is one row per site or hour, kept in RocksDB. There is
+no watermark, so a late record always counts.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from hazeline.operators import summaries
 from hazeline.operators.cleaning import clean
 from hazeline.operators.forecast import CONGESTION_TALLY, FORECAST_TALLY, as_rule_forecast
 from hazeline.operators.frames import union_all
+from hazeline.sources.files import empty_frame
 from hazeline.sources.mart_store import MartStore
 from hazeline.streaming.runner import MicroBatch, Runner
 
@@ -34,7 +35,10 @@ def maintain_summary(records: DataFrame, mart: marts.Mart, store: MartStore, run
     def publish(batch: MicroBatch) -> None:
         store.replace(mart, batch.rows)
 
-    return runner.for_each_batch(summarize(clean(records, feed)), publish, mode="complete")
+    if mart.entry is None and not store.has(mart):
+        # A one-row mart has its row even if no file, and so no batch, ever comes.
+        store.replace(mart, summarize(clean(empty_frame(store.spark, records.schema), feed)))
+    return runner.for_each_batch(summarize(clean(records, feed)), publish, "complete", reads_once=not mart.is_ranked)
 
 
 def maintain_forecast(

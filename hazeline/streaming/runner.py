@@ -8,6 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.session import is_local, materialize, session_settings
 
+# Keeps state on the executors' disks, backed by the checkpoint, so that it is not limited by memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
@@ -23,6 +31,11 @@ class MicroBatch:
     def name(self) -> str:
         return f"{self.stream_id}-{self.number}"
 
+    @property
+    def load(self) -> dict[str, int]:
+        """The progress of a table that includes this batch."""
+        return {self.stream_id: self.number}
+
 
 @dataclass(frozen=True)
 class Runner:
@@ -43,23 +56,24 @@ class Runner:
         return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder))
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[MicroBatch], object], mode: str = "append"
+        self, stream: DataFrame, handle: Callable[[MicroBatch], object], mode: str = "append", reads_once: bool = False
     ) -> StreamingQuery:
         """Pass each micro-batch to ``handle``, which must be safe to repeat.
 
         The output of an aggregation (mode ``update`` or ``complete``) is materialized first. Its state is
-        then updated exactly once, whether ``handle`` reads the rows several times or skips them.
+        then updated exactly once, whether ``handle`` reads the rows several times or skips them. A handler
+        that always ``reads_once`` is spared that.
         """
 
         def named(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(MicroBatch(rows if mode == "append" else materialize(rows), stream_id, number))
+            handle(MicroBatch(rows if mode == "append" or reads_once else materialize(rows), stream_id, number))
 
         return self._start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(named))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with session_settings(spark, _state_partitioning(spark)):
+        with session_settings(spark, STATE_SETTINGS | _state_partitioning(spark)):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

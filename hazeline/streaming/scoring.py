@@ -1,20 +1,30 @@
 """Score AQI messages as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.feeds import AQI
 from hazeline.operators.cleaning import valid_readings
 from hazeline.operators.messages import feed_records
 from hazeline.plans.scoring import Scorer
+from hazeline.sources.batch_log import BatchLog
 from hazeline.streaming.runner import Runner
 
-SCORED_MESSAGE_SCHEMA = (
-    "message_id bigint, station string, timestamp timestamp, aqi int, ml_predicted_aqi double, ml_category string"
-)
+_SCHEMA = "message_id bigint, station string, timestamp timestamp, aqi int, ml_predicted_aqi double, ml_category string"
 
 
 def score_messages(messages: DataFrame, scorer: Scorer, folder: str, runner: Runner) -> StreamingQuery:
-    """Append one prediction per message with a valid AQI reading to a Parquet table. There is no state."""
-    scored = scorer.readings(valid_readings(feed_records(messages, AQI), AQI), "message_id")
-    return runner.append_to(scored, folder)
+    """Append one prediction per message with a valid AQI reading to a Parquet table. There is no state.
+
+    Each micro-batch is scored as a table, so that a site list too large to broadcast is joined with only that
+    batch's hot stations spread.
+    """
+    log = BatchLog(messages.sparkSession, folder, _SCHEMA)
+    readings = valid_readings(feed_records(messages, AQI), AQI)
+    return runner.for_each_batch(
+        readings, lambda batch: log.append(batch.name, scorer.readings(batch.rows, "message_id"))
+    )
+
+
+def read_scored_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return BatchLog(spark, folder, _SCHEMA).read()

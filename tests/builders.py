@@ -50,7 +50,7 @@ def evaluate(spark: SparkSession, schema: str, rows: Iterable[Row], result: Colu
     return [value for (value,) in rows_of(frame(spark, schema, rows).select(result))]
 
 
-def add_file(folder: Path, table: str, rows: Iterable[Row] | pa.Table) -> None:
+def add_file(folder: Path, table: str, rows: Iterable[Row] | pa.Table) -> Path:
     """Let another file arrive in a table's folder."""
     content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[table], rows)
     destination = folder / f"{table}.parquet"
@@ -58,7 +58,7 @@ def add_file(folder: Path, table: str, rows: Iterable[Row] | pa.Table) -> None:
     # Hidden while it is being written, or a running stream could read half of it.
     unfinished = destination / "_unfinished"
     pq.write_table(content, unfinished)
-    unfinished.rename(destination / f"{uuid.uuid4().hex}.parquet")
+    return unfinished.rename(destination / f"{uuid.uuid4().hex}.parquet")
 
 
 def record(**fields: Any) -> dict[str, Any]:

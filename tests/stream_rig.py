@@ -24,8 +24,8 @@ class StreamRig:
         self.runner = Runner(str(folder / "checkpoint"))
         self.output = str(folder / "output")
 
-    def deliver(self, table: str, rows: Iterable[Row] | pa.Table) -> None:
-        add_file(Path(self.inbox.folder), table, rows)
+    def deliver(self, table: str, rows: Iterable[Row] | pa.Table) -> Path:
+        return add_file(Path(self.inbox.folder), table, rows)
 
     def replay(self, source: str, tables: Sequence[str], start: Callable[[], StreamingQuery]) -> None:
         """Deliver the tables' rows in random order, one instalment at a time, restarting after each.
@@ -40,12 +40,12 @@ class StreamRig:
                 shuffled = random.Random(table).sample(range(len(rows)), len(rows))
                 self.deliver(table, rows.take(shuffled[instalment::INSTALMENTS]))
                 start().awaitTermination()
-        self._forget_last_commit()
+        self.forget_last_commit()
         repeat = start()
         repeat.awaitTermination()
         assert repeat.lastProgress.batchId == INSTALMENTS * len(tables) - 1
 
-    def _forget_last_commit(self) -> None:
+    def forget_last_commit(self) -> None:
         commits = Path(self.runner.checkpoint, "commits")
         last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
         (commits / str(last)).unlink()

@@ -6,8 +6,11 @@ from datetime import date
 import pytest
 
 from hazeline.cli import LIVE_TABLES, Jobs, build_parser
+from hazeline.marts import PREDICTIONS
 from hazeline.plans.daily_loads import IncrementalStationSummary
+from hazeline.sources.mart_store import MartStore
 from hazeline.streaming.category_changes import CategoryChanges
+from hazeline.streaming.closed_hours import ClosedHours
 from hazeline.streaming.current_conditions import CurrentConditions
 from tests.builders import add_file, at, payload, reading, stamp
 from tests.comparison import assert_same_frames, rows_of
@@ -28,10 +31,15 @@ def run(spark, tmp_path):
     return run_command
 
 
+def published(spark, snapshot, section):
+    """A section as a front end finds it, by the path in the snapshot's header."""
+    return spark.read.json(str(snapshot / json.loads((snapshot / "snapshot.json").read_text())[section]))
+
+
 def test_from_provider_replies_to_dashboard_snapshots(spark, tmp_path, run):
     add_file(tmp_path, "sites", [("north", "station", 1.5, 80.0, "North Gate")])
     add_file(tmp_path, "pollutant_history", [(n, date(2025, 1, n), "North Gate", *[n] * 5, 99) for n in range(1, 31)])
-    (tmp_path / "city.json").write_text(json.dumps({"dry_months": [1, 3]}))
+    (tmp_path / "city.json").write_text(json.dumps({"dry_months": [1, 3], "station_prefix": "no"}))
 
     run("quarantine --payloads @payloads.parquet --output @sorted --load monday")
     run("publish --payloads @sorted/verdict=accepted/load=monday --topics @topics")
@@ -39,39 +47,48 @@ def test_from_provider_replies_to_dashboard_snapshots(spark, tmp_path, run):
     run("compact --raw @raw --output @compacted")
     run("train --archive @pollutant_history.parquet --model @model --seed 1 --city @city.json")
     run("cycle --raw @compacted --marts @marts --model @model --sites @sites.parquet --run-time 2026-06-01T07:05+07:00")
-    run("snapshot --marts @marts --output @site")
+    run("snapshot --marts @marts --output @site --city @city.json")
     run("score-messages --topics @topics --model @model --sites @sites.parquet --output @scored --checkpoint @scoring")
 
-    published = spark.read.json(str(tmp_path / "site/ml/predictions"))
-    assert rows_of(published.select("station", "run_id", "current_aqi", "ml_predicted_aqi")) == [
+    predictions = published(spark, tmp_path / "site/ml", "predictions")
+    assert rows_of(predictions.select("station", "run_id", "current_aqi", "ml_predicted_aqi")) == [
         ("north", "20260601_000500", 120.0, 99.0)
     ]
-    traffic = spark.read.json(str(tmp_path / "site/dashboard/sections/section=traffic"))
+    traffic = published(spark, tmp_path / "site/dashboard", "traffic")
     assert rows_of(traffic.select("item.avg_congestion", "item.traffic_status")) == [(60.0, "Heavy")]
+    trend, cards, points = (
+        published(spark, tmp_path / "site/views", view).select("item.*")
+        for view in ("trend_view", "station_cards", "map_points")
+    )
+    assert rows_of(trend.select("local_hour", "avg_aqi")) == [("2026-06-01 07:00", 120)]
+    assert rows_of(cards.select("short_name", "label")) == [("rth", "Sensitive")]
+    assert rows_of(points.select("lat", "predicted", "delta")) == [(1.5, 99, -21.0)]
     assert rows_of(spark.read.parquet(str(tmp_path / "scored")).select("aqi", "ml_predicted_aqi")) == [(120, 99.0)]
 
 
 def test_both_streaming_commands_arrive_at_the_same_forecast(spark, tmp_path, run):
     run("follow --payloads @payloads.parquet --raw @raw --marts @followed --checkpoint @following --strict")
     run("maintain --mart predictions --raw @raw --marts @maintained --checkpoint @maintaining")
-    followed, maintained = (spark.read.parquet(f"{tmp_path}/{root}/predictions") for root in ("followed", "maintained"))
-    assert_same_frames(followed, maintained)
-    assert followed.first().predicted_aqi_next_hour == 123
+    followed, maintained = (MartStore(spark, f"{tmp_path}/{root}") for root in ("followed", "maintained"))
+    assert_same_frames(followed.read(PREDICTIONS), maintained.read(PREDICTIONS))
+    assert followed.read(PREDICTIONS).first().predicted_aqi_next_hour == 123
 
 
-def test_live_tables_and_daily_merges_follow_a_backfilled_history(spark, tmp_path, run):
+def test_live_tables_and_merges_follow_a_backfilled_history(spark, tmp_path, run):
     days = [reading("north", stamp(days=day), aqi, landed_at=at(days=day)) for day, aqi in [(0, 20), (0, 20), (1, 80)]]
     add_file(tmp_path, "aqi_readings", days)
     run("backfill --tables @ --raw @raw --load june")
     for table in LIVE_TABLES:
         run(f"watch --table {table} --raw @raw --output @{table} --checkpoint @watching/{table}")
-    run("merge --raw @raw --output @merged --run-time 2026-06-02T23:00")
+    run("merge --raw @raw --output @merged")
 
     assert CurrentConditions(spark, f"{tmp_path}/current_conditions").read().first().aqi == 80
     assert CategoryChanges(spark, f"{tmp_path}/category_changes").read().first().previous_category == "Good"
-    assert rows_of(spark.read.parquet(f"{tmp_path}/closed_hours").select("hour_bucket")) == [("2026-06-01 00:00",)]
+    assert [row[:2] for row in rows_of(ClosedHours(spark, f"{tmp_path}/closed_hours").read())] == [
+        ("2026-06-01 00:00", 20.0)
+    ]
     assert spark.read.parquet(f"{tmp_path}/distinct_records").count() == 2
-    assert IncrementalStationSummary(spark, f"{tmp_path}/merged/station_summary").read().first().max_aqi == 20
+    assert IncrementalStationSummary(spark, f"{tmp_path}/merged/station_summary").read().first().total_records == 3
 
 
 def test_a_restarted_relay_publishes_only_new_replies(spark, tmp_path, run):
@@ -86,3 +103,13 @@ def test_queries_are_run_by_name(spark, tmp_path, run):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
     with pytest.raises(SystemExit):
         run("query --name ingest.nothing --tables @ --output @result")
+
+
+def test_a_query_takes_the_users_city_and_run_time(spark, tmp_path, run):
+    add_file(tmp_path, "aqi_readings", [reading("north", stamp(), 20)])
+    for table in ("sites", "pollutant_history"):
+        add_file(tmp_path, table, [])
+    (tmp_path / "city.json").write_text(json.dumps({"dry_months": [1, 3]}))
+    run("query --name learning.serving_features --tables @ --output @out --city @city.json --run-time 2031-02-03")
+    features = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(features.select("year", "month", "is_dry_season")) == [(2031, 2, 1)]

@@ -1,16 +1,18 @@
-"""Scoring with an ONNX regressor. The model here is made up: a weighted sum of the ten features."""
+"""Scoring with ONNX regressors: a made-up weighted sum of the ten features, and the sample tables' forest."""
 
 import json
 
 import numpy as np
+import onnxruntime
 import pytest
 
 from hazeline.marts import STATION_SUMMARY
 from hazeline.models import imported
 from hazeline.plans.scoring import Scorer
+from hazeline.queries import learning
 from hazeline.sources.tables import SITE_SCHEMA
 from tests.builders import at, frame
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, connect, rows_of
 
 # pm10, so2, co, o3, no2, month, dayofweek, year, is_dry_season, stasiun_enc
 WEIGHTS = [1, 7, 7, 10, 7, 0.5, 0.25, 0, 4, 100]
@@ -59,3 +61,25 @@ def test_a_regressor_too_large_to_broadcast_is_refused(spark, folder, monkeypatc
     monkeypatch.setattr(imported, "MAX_REGRESSOR_BYTES", 10)
     with pytest.raises(ValueError, match="at most 10"):
         imported.import_model(spark, folder)
+
+
+def test_an_imported_tree_ensemble_scores_every_station_with_its_own_codes(spark, medium_tables):
+    features = f"""
+        SELECT inputs.* REPLACE (coalesce(code, 0) AS stasiun_enc)
+        FROM ({learning.SERVING_FEATURES_SQL}) AS inputs JOIN ({learning.STATION_DIRECTORY_SQL}) USING (station)
+        LEFT JOIN (SELECT *, row_number() OVER (ORDER BY station_hist) - 1 AS code FROM imported_stations)
+        USING (station_hist)
+    """
+    with connect(medium_tables) as connection:
+        inputs = connection.sql(features).df().set_index("station")
+        ((graph,),) = connection.sql("SELECT regressor FROM imported_model").fetchall()
+    (expected,) = onnxruntime.InferenceSession(graph).run(None, {"features": inputs.to_numpy("float32")})
+    run = learning.score_with_imported_model(spark, medium_tables)
+    predicted = dict(rows_of(run.select("station", "ml_predicted_aqi")))
+    assert predicted == pytest.approx(dict(zip(inputs.index, expected.ravel())), abs=0.006)
+    assert len(set(predicted.values())) > 5
+
+
+def test_model_tables_must_hold_exactly_one_regressor(spark, tmp_path):
+    with pytest.raises(ValueError, match="exactly one"):
+        imported.unpack_model(frame(spark, "regressor binary", []), frame(spark, SITE_SCHEMA, []), str(tmp_path))

@@ -1,8 +1,10 @@
 """Cleaning, the six marts, the refresh job and the dashboard's figures."""
 
 import json
+from unittest import mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hazeline import marts
@@ -11,11 +13,18 @@ from hazeline.operators import dashboard, summaries
 from hazeline.operators.cleaning import clean
 from hazeline.operators.forecast import next_hour_aqi, rule_forecast
 from hazeline.plans.refresh import MissingFeedError, refresh_marts
-from hazeline.plans.snapshots import SECTIONS, publish_dashboard_snapshot, read_dashboard_snapshot
+from hazeline.plans.snapshots import (
+    SECTIONS,
+    publish_dashboard_snapshot,
+    publish_views,
+    read_dashboard_snapshot,
+    read_views,
+)
 from hazeline.queries import serving
 from hazeline.sources.mart_store import MartStore
+from hazeline.sources.prediction_store import LOG_SCHEMA
 from hazeline.sources.raw_history import RawHistory
-from hazeline.sources.tables import Tables
+from hazeline.sources.tables import DOCUMENT_SCHEMA, Tables
 from tests.builders import START, evaluate, frame, reading, record, records, stamp
 from tests.comparison import MART_SQL, assert_matches_sql, assert_same_rows, connect, rows_of
 
@@ -155,5 +164,66 @@ def test_missing_marts_give_empty_sections_and_views(spark, tmp_path):
     store = MartStore(spark, str(tmp_path / "absent"))
     publish_dashboard_snapshot(store, str(tmp_path), START)
     assert read_dashboard_snapshot(spark, str(tmp_path)).isEmpty()
-    assert list(json.loads((tmp_path / "snapshot.json").read_text())) == ["timestamp", *SECTIONS]
+    assert list(json.loads((tmp_path / "snapshot.json").read_text())) == ["version", "path", "timestamp", *SECTIONS]
     assert dashboard.trend_view(store.read(marts.TIMESERIES)).isEmpty()
+
+
+def test_a_write_that_fails_midway_leaves_the_earlier_mart_and_snapshot(spark, tmp_path):
+    store, mart, site = MartStore(spark, str(tmp_path / "marts")), marts.WEATHER_SUMMARY, str(tmp_path / "site")
+    store.replace(mart, frame(spark, mart.schema, [{"station": "earlier"}]))
+    publish_dashboard_snapshot(store, site, START)
+
+    later = frame(spark, mart.schema, [{"station": str(number)} for number in range(40)]).repartition(4)
+    failing = later.withColumn("station", F.expr("IF(station = '39', raise_error('disk full'), station)"))
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        store.replace(mart, failing)
+    with mock.patch.object(MartStore, "read_entries", return_value=dashboard.as_entries(failing, "station", "avg_temp")):
+        with pytest.raises(SparkRuntimeException, match="disk full"):
+            publish_dashboard_snapshot(store, site, START)
+    assert rows_of(store.read(mart).select("station")) == [("earlier",)]
+    assert rows_of(read_dashboard_snapshot(spark, site).select("entry")) == [("earlier",)]
+
+
+def test_a_reader_keeps_its_version_while_the_mart_is_replaced_and_versions_do_not_pile_up(spark, tmp_path):
+    store, mart, opened = MartStore(spark, str(tmp_path)), marts.UV_SUMMARY, []
+    for number in range(5):
+        store.replace(mart, frame(spark, mart.schema, [{"total_records": number}]))
+        opened.append(store.read(mart))
+    assert [rows.first().total_records for rows in opened[-3:]] == [2, 3, 4]
+    assert len(list(tmp_path.glob("uv_summary/slot-*"))) == 3
+
+
+def test_the_published_views_hold_every_row_and_column_of_their_statements(spark, small_tables):
+    sections = {
+        "hourly_timeseries": (MART_SQL[marts.TIMESERIES], "hour_bucket", "avg_aqi"),
+        "trend_view": (serving.TREND_VIEW_SQL, "hour_bucket", "avg_aqi"),
+        "station_cards": (serving.STATION_CARDS_SQL, "station", "aqi"),
+        "weather_cards": (serving.WEATHER_CARDS_SQL, "station", "temp"),
+        "traffic_panel": (serving.TRAFFIC_PANEL_SQL, "point", "percent"),
+        "uv_panel": (serving.UV_PANEL_SQL, None, "uv"),
+        "prediction_comparison": (serving.PREDICTION_COMPARISON_SQL, "station", "predicted"),
+        "map_points": (serving.MAP_POINTS_SQL, "station", "predicted"),
+        "importance_ranking": (serving.IMPORTANCE_RANKING_SQL, "feature", "pct"),
+    }
+    entries = serving.publish_dashboard(spark, small_tables)
+    assert entries.columns == ["section", "entry", "position", "headline", "item", "timestamp"]
+    published = {(entry.section, entry.entry): entry for entry in entries.collect()}
+    with connect(small_tables) as connection:
+        for section, (sql, key, headline) in sections.items():
+            result = connection.sql(sql)
+            for row in [dict(zip(result.columns, row)) for row in result.fetchall()]:
+                entry = published.pop((section, row.get(key)))
+                assert json.loads(entry.item) == pytest.approx(row)
+                assert (entry.position, entry.headline) == pytest.approx((row.get("position"), row[headline]))
+                assert entry.timestamp == "2026-06-04T06:00:00"
+    assert not published
+
+
+def test_views_without_their_input_are_empty_and_the_series_is_published_in_order(spark, tmp_path):
+    store, hours = MartStore(spark, str(tmp_path / "marts")), [f"2026-06-01 {hour:02}:00" for hour in range(24)]
+    store.replace(marts.TIMESERIES, frame(spark, marts.TIMESERIES.columns, [(hour, 1.0) for hour in hours[::-1]]))
+    publish_views(store, frame(spark, LOG_SCHEMA, []), frame(spark, DOCUMENT_SCHEMA, []), str(tmp_path), START)
+    assert {row.section for row in read_views(spark, str(tmp_path)).collect()} == {"hourly_timeseries", "trend_view"}
+    series = tmp_path / json.loads((tmp_path / "snapshot.json").read_text())["hourly_timeseries"]
+    lines = [line for path in sorted(series.glob("part-*")) for line in path.read_text().splitlines()]
+    assert [json.loads(line)["entry"] for line in lines] == hours

@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,18 +20,21 @@ from hazeline.models.store import IMPORTANCES, METRICS, load_model, newest_versi
 from hazeline.operators.cleaning import valid_readings
 from hazeline.operators.features import FEATURES, POLLUTANTS, usable_archive
 from hazeline.operators.messages import feed_records
+from hazeline.operators.summaries import station_summary
 from hazeline.plans.scoring import Scorer, run_cycle, score_stations
 from hazeline.plans.training import train_model, tune_model
-from hazeline.queries import learning
-from hazeline.queries.common import VALID_AQI, sql_bucket, valid
+from hazeline.queries import learning, streams
+from hazeline.queries.common import VALID_AQI, cleaned, sql_bucket, valid
+from hazeline.session import session_settings
 from hazeline.sources import files
 from hazeline.sources.mart_store import MartStore
 from hazeline.sources.prediction_store import PredictionStore
 from hazeline.sources.raw_history import RawHistory
 from hazeline.sources.tables import ARCHIVE_SCHEMA, Tables
-from hazeline.streaming.scoring import score_messages
+from hazeline.streaming.scoring import read_scored_messages, score_messages
 from tests.builders import START, at, frame, reading, records, stamp
 from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows, connect, rows_of
+from tests.plans import plan_of, recorded_plans
 
 
 @pytest.fixture(scope="module")
@@ -141,7 +145,68 @@ def test_messages_are_scored_as_in_a_batch_across_restarts(spark, small_tables,
         lambda: score_messages(rig.inbox.stream("feed_messages"), scorer, rig.output, rig.runner),
     )
     readings = valid_readings(feed_records(Tables(spark, small_tables).read("feed_messages"), AQI), AQI)
-    assert_same_frames(spark.read.parquet(rig.output), scorer.readings(readings, "message_id"))
+    assert_same_frames(read_scored_messages(spark, rig.output), scorer.readings(readings, "message_id"))
+
+
+class TestSiteListTooLargeToBroadcast:
+    @pytest.fixture
+    def shuffling(self, spark, medium_tables, trained, scorer, monkeypatch):
+        monkeypatch.setattr("hazeline.operators.lookup.MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr("hazeline.operators.lookup.MIN_HOT_ROWS", 5)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield Scorer(trained[0], Tables(spark, medium_tables).read("sites"))
+
+    def test_stations_are_joined_without_copying_it(self, spark, small_tables, scorer, shuffling):
+        summary = station_summary(cleaned(spark, small_tables, AQI))
+        plan = plan_of(shuffling.stations(summary, START))
+        assert "SortMergeJoin" in plan and "explode" not in plan
+        assert_same_frames(shuffling.stations(summary, START), scorer.stations(summary, START))
+
+    def test_a_stream_copies_only_its_hot_stations(self, spark, small_tables, scorer, shuffling, rig):
+        tables = Tables(spark, small_tables)
+        with recorded_plans(spark) as plans:
+            score_messages(tables.stream("feed_messages"), shuffling, rig.output, rig.runner).awaitTermination()
+        assert "explode(sequence(0, CASE WHEN xxhash64(station" in plans[0]
+        readings = valid_readings(feed_records(tables.read("feed_messages"), AQI), AQI)
+        assert_same_frames(read_scored_messages(spark, rig.output), scorer.readings(readings, "message_id"))
+
+
+class TestReadyMadeQueries:
+    """Each trains a forest of its own, which must be the one that the tests above have measured."""
+
+    def test_training_predicts_every_usable_row(self, spark, medium_tables, trained):
+        expected = trained[0].regressor.predict(trained[1]).select("record_id", "label", "split", "prediction")
+        assert_same_frames(learning.train_aqi_model(spark, medium_tables), expected)
+
+    def test_evaluation_returns_the_stored_metrics(self, spark, medium_tables, archive, trained):
+        (row,) = learning.evaluate_aqi_model(spark, medium_tables).collect()
+        assert row.asDict() == {**trained[0].metrics, "total_samples": usable_archive(archive).count()}
+        assert row.mae <= row.rmse and 0.7 <= row.r2 < 1
+
+    def test_importances_are_ranked(self, spark, medium_tables, trained):
+        ranked = sorted(trained[0].importances.items(), key=lambda item: (-item[1], item[0]))
+        expected = [(*item, position) for position, item in enumerate(ranked, start=1)]
+        assert_same_rows(rows_of(learning.model_feature_importance(spark, medium_tables)), expected)
+
+    def test_tuning_compares_three_depths(self, spark, medium_tables, archive):
+        labels = usable_archive(archive).select("label").toPandas().label
+        depths = learning.tune_aqi_model(spark, medium_tables).toPandas().sort_values(["rmse", "max_depth"])
+        assert sorted(depths.max_depth) == [4, 7, 10] and list(depths.chosen) == [True, False, False]
+        assert (depths.validated_rows == len(labels)).all() and (depths.mae <= depths.rmse).all()
+        assert depths.rmse.min() <= 0.55 * labels.std()
+
+    def test_readings_get_rounded_predictions_and_their_category(self, spark, medium_tables, scorer):
+        scored = learning.score_readings(spark, medium_tables)
+        assert_same_frames(scored, scorer.readings(valid(spark, medium_tables, AQI)))
+        rows = scored.toPandas()
+        names = ["Good", "Moderate", "Unhealthy for Sensitive Groups", "Unhealthy", "Very Unhealthy", "Hazardous"]
+        categories = pd.cut(rows.ml_predicted_aqi, [-np.inf, 50, 100, 150, 200, 300, np.inf], labels=names)
+        assert (categories.astype(str) == rows.ml_category).all()
+        assert np.allclose(rows.ml_predicted_aqi, rows.ml_predicted_aqi.round(2), rtol=0, atol=1e-9)
+
+    def test_the_stream_scores_each_valid_message(self, spark, medium_tables, scorer):
+        readings = valid_readings(feed_records(Tables(spark, medium_tables).read("feed_messages"), AQI), AQI)
+        assert_same_frames(streams.stream_score_messages(spark, medium_tables), scorer.readings(readings, "message_id"))
 
 
 def test_a_missing_or_empty_mart_writes_nothing(spark, scorer, tmp_path):

@@ -12,8 +12,12 @@ from hazeline import queries
 from hazeline.feeds import FEEDS
 from hazeline.queries import analysis, monitoring
 from hazeline.queries.common import VALID_AQI, sql_bucket, sql_timed
+from hazeline.session import as_scratch_table, materialize
 from tests.awkward_network import write_awkward_network
 from tests.comparison import assert_matches_sql, connect, rows_of
+from tests.plans import plan_of, recorded_plans
+
+DOES_NOT_SCALE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Window \[.*\n.*Sort \[.*\n.*SinglePartition")
 
 
 def stated_queries():
@@ -36,13 +40,19 @@ def awkward_tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("query, sql", list(stated_queries()))
 def test_query_matches_its_sql_by_a_plan_that_scales(spark, request, tables, query, sql):
     folder = request.getfixturevalue(tables)
-    result = query(spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert not re.search(r"Window \[.*\n.*Sort \[.*\n.*SinglePartition", plan)
+    with recorded_plans(spark) as plans:
+        result = query(spark, folder)
+    assert not [plan for plan in [*plans, plan_of(result)] if DOES_NOT_SCALE.search(plan)]
     assert_matches_sql(result, sql, folder)
 
 
+def test_a_plan_that_does_not_scale_is_seen_behind_a_write(spark):
+    with recorded_plans(spark) as plans:
+        as_scratch_table(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+        materialize(spark.range(3).selectExpr("row_number() OVER (ORDER BY -id)"))
+    assert [bool(DOES_NOT_SCALE.search(plan)) for plan in plans] == [True, True]
+
+
 def assert_percentiles(values, estimates, quantiles):
     """Each estimate is one of the sorted values, at a rank within 0.2 percent (plus one) of its quantile."""
     slack = 0.002 * len(values) + 1

@@ -6,7 +6,6 @@ from datetime import date
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from hazeline.feeds import AQI, FEEDS, UV
 from hazeline.functions.clock import utc_date
@@ -16,10 +15,11 @@ from hazeline.plans.daily_loads import IncrementalStationSummary, IncrementalTim
 from hazeline.plans.snapshots import publish_ml_snapshot
 from hazeline.queries.streams import STREAM_STATION_SUMMARY_SQL
 from hazeline.session import session_settings
-from hazeline.sources import files
+from hazeline.sources import files, staging
 from hazeline.sources.prediction_store import LOG_SCHEMA, PredictionStore
 from hazeline.sources.raw_history import FOLDER_COLUMNS, RawHistory
 from hazeline.sources.tables import DOCUMENT_SCHEMA, Tables
+from hazeline.sources.upsert_table import UpsertTable
 from tests.builders import at, frame, reading, record, records, stamp
 from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows, rows_of
 
@@ -27,8 +27,9 @@ from tests.comparison import assert_matches_sql, assert_same_frames, assert_same
 @contextmanager
 def interrupted_at(operation: str, call: int = 1):
     """The body must stop at the given call of a file operation, as if its process had been killed there."""
+    module = staging if hasattr(staging, operation) else files
     failures = [mock.DEFAULT] * (call - 1) + [InterruptedError]
-    with mock.patch.object(files, operation, wraps=getattr(files, operation), side_effect=failures):
+    with mock.patch.object(module, operation, wraps=getattr(module, operation), side_effect=failures):
         with pytest.raises(InterruptedError):
             yield
 
@@ -64,7 +65,7 @@ def test_a_filter_on_landing_time_does_not_open_other_folders(spark, tmp_path):
     assert rows_of(second_day.select("uv", "landed_at")) == [(2.0, at(days=1, hours=1))]
 
 
-@pytest.mark.parametrize("operation, call", [("write_document", 1), ("move", 1), ("move", 2), ("move", 3)])
+@pytest.mark.parametrize("operation, call", [("write_document", 1), ("move", 1), ("move_files", 1), ("move", 2)])
 def test_an_interrupted_append_counts_once(spark, tmp_path, operation, call):
     history = RawHistory(spark, str(tmp_path))
     load = {AQI: records(spark, AQI, [record()] * 3), UV: records(spark, UV, [record()])}
@@ -76,12 +77,49 @@ def test_an_interrupted_append_counts_once(spark, tmp_path, operation, call):
     assert (history.read(AQI).count(), history.read(UV).count()) == (6, 2)
 
 
+def test_a_load_that_is_half_moved_is_hidden_from_followers_and_then_completed(spark, tmp_path):
+    history, move_files = RawHistory(spark, str(tmp_path)), staging.move_files
+    load = {UV: records(spark, UV, [record(landed_at=at(hours=hour)) for hour in range(4)])}
+
+    def move_half(moves, *roots):
+        move_files(moves.limit(2), *roots)
+        raise InterruptedError
+
+    with mock.patch.object(staging, "move_files", move_half), pytest.raises(InterruptedError):
+        history.append(load, "only")
+    meanwhile = history.since({})
+    assert (history.read(UV).count(), meanwhile.records(UV).count()) == (2, 0)
+    history.append(load, "only")
+    assert (history.read(UV).count(), history.since(meanwhile.progress).records(UV).count()) == (4, 4)
+
+
+def test_loads_into_existing_folders_take_no_call_per_file_and_leave_no_file_per_load(spark, tmp_path):
+    history = RawHistory(spark, str(tmp_path / "raw é 100%"))
+    day = spark.range(24).selectExpr("'uv' AS feed", "timestamp_seconds(id * 3600) AS landed_at", "1D AS uv")
+    history.append_mixed(day, "stream", 0)
+    ledger_entries = len(list(tmp_path.glob("*/_loads/**/*")))
+    with mock.patch.object(files, "move", wraps=files.move) as move:
+        for number in (1, 2):
+            history.append_mixed(day, "stream", number)
+    assert all(call.args[2].endswith("account.json") for call in move.call_args_list)
+    assert len(list(tmp_path.glob("*/_loads/**/*"))) == ledger_entries > 0
+    assert history.read(UV).count() == 72
+
+
+def test_files_are_also_moved_on_a_storage_that_only_hadoop_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    history = RawHistory(spark, "viewfs://lake/data/raw")
+    for load in "ab":
+        history.append({UV: records(spark, UV, [record(), record(landed_at=at(hours=1))])}, load)
+    assert history.read(UV).count() == 4
+
+
 def test_a_busy_hour_is_split_over_several_files(spark, tmp_path):
     busy = spark.range(40_000, numPartitions=8).selectExpr(
         "'aqi' AS feed", "timestamp_seconds(0) AS landed_at", "sha2(string(id), 256) AS station"
     )
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
-        RawHistory(spark, str(tmp_path)).append_mixed(busy, "busy", "writer")
+        RawHistory(spark, str(tmp_path)).append_mixed(busy, "writer")
     assert len(data_files(tmp_path / "aqi/year=1970/month=01/day=01/hour=00")) > 4
 
 
@@ -92,7 +130,7 @@ def test_compaction_keeps_all_rows_and_rewrites_only_grown_hours(spark, tmp_path
     for load in "abc":
         history.append({AQI: records(spark, AQI, two_hours)}, load)
     # The first run stops after writing the rows, before it can note which folders are done.
-    with mock.patch.object(DataFrameWriter, "parquet", side_effect=InterruptedError), pytest.raises(InterruptedError):
+    with interrupted_at("write_document"):
         compact_history(history, str(destination))
     assert data_files(destination / "aqi")
     compacted = compact_history(history, str(destination))
@@ -108,6 +146,16 @@ def test_compaction_keeps_all_rows_and_rewrites_only_grown_hours(spark, tmp_path
     assert_same_frames(compacted.read(AQI), history.read(AQI))
 
 
+def test_compaction_lists_only_the_hours_that_the_ledger_names(spark, tmp_path):
+    history, destination = RawHistory(spark, str(tmp_path / "raw")), str(tmp_path / "compacted")
+    history.append({UV: records(spark, UV, [record()])}, "first")
+    compact_history(history, destination)
+    (tmp_path / "raw/uv/year=2026/month=06/day=01/hour=00/foreign.jsonl").write_text("{}")
+    history.append({UV: records(spark, UV, [record(landed_at=at(hours=1))])}, "second")
+    assert compact_history(history, destination).read(UV).count() == 2
+    assert compact_history(history, destination, everything=True).read(UV).count() == 3
+
+
 def test_a_large_hour_is_compacted_into_several_files_but_never_into_more(spark, tmp_path):
     hour = "uv/year=2026/month=06/day=01/hour=00"
     (tmp_path / "raw" / hour).mkdir(parents=True)
@@ -127,12 +175,12 @@ def test_compaction_refuses_to_overwrite_its_source(spark, tmp_path):
 
 def test_merged_loads_equal_a_summary_of_all_history(spark, small_tables, tmp_path):
     summary, aqi_records = IncrementalStationSummary(spark, str(tmp_path)), Tables(spark, small_tables).records(AQI)
-    assert summary.merge(aqi_records) == summary.table.applied_loads()
+    assert summary.merge(aqi_records) == sorted(summary.table.progress())
     assert summary.merge(aqi_records) == []
     assert_matches_sql(summary.read().drop("last_load"), STREAM_STATION_SUMMARY_SQL, small_tables)
 
 
-@pytest.mark.parametrize("operation", ["write_document", "move"])
+@pytest.mark.parametrize("operation", ["replace_partitions", "write_document", "move"])
 def test_an_interrupted_merge_counts_once(spark, tmp_path, operation):
     summary = IncrementalStationSummary(spark, str(tmp_path))
     summary.merge(records(spark, AQI, [reading("a", stamp(), 10), reading("b", stamp(), 5)]))
@@ -144,6 +192,39 @@ def test_an_interrupted_merge_counts_once(spark, tmp_path, operation):
     assert_same_rows(rows_of(merged), [("a", 20.0, 2, date(2026, 6, 2)), ("b", 5.0, 1, date(2026, 6, 1))])
 
 
+def test_rows_that_land_in_a_merged_day_or_are_backfilled_later_still_count(spark, tmp_path):
+    history = RawHistory(spark, str(tmp_path / "raw"), "parquet")
+    summary = IncrementalStationSummary(spark, str(tmp_path / "summary"))
+    series = IncrementalTimeseries(spark, str(tmp_path / "series"))
+    loads = [("first", 10, at()), ("same-hour", 20, at()), ("same-hour", 20, at()), ("backfill", 60, at(days=-9))]
+    for load, aqi, landed_at in loads:
+        is_new = history.append({AQI: records(spark, AQI, [reading("a", stamp(), aqi, landed_at=landed_at)])}, load)
+        assert (summary.catch_up(history), series.catch_up(history)) == (is_new, is_new)
+        # Deliberately corrupted for the test: a merged file must not be read again.
+        for merged in data_files(tmp_path / "raw/aqi"):
+            merged.write_text("not parquet")
+    assert rows_of(summary.read().select("avg_aqi", "total_records", "last_load")) == [(30.0, 3, date(2026, 6, 1))]
+    assert rows_of(series.read().select("avg_aqi", "total_records", "loads")) == [(30.0, 3, 2)]
+
+
+def test_a_day_that_is_offered_again_with_more_readings_is_refused(spark, tmp_path):
+    summary = IncrementalStationSummary(spark, str(tmp_path))
+    summary.merge(records(spark, AQI, [reading("a", stamp(), 10)]))
+    with pytest.raises(ValueError, match="2026-06-01"):
+        summary.merge(records(spark, AQI, [reading("a", stamp(), 10), reading("b", stamp(), 5)]))
+
+
+def test_an_upsert_of_one_key_leaves_the_other_files_untouched(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "station string, aqi int", keys=("station",))
+    table.upsert({"stream": 0}, frame(spark, table.schema, [(f"site-{n}", n) for n in range(200)]))
+    before = {path: path.stat().st_mtime_ns for path in data_files(tmp_path)}
+    assert table.upsert({"stream": 1}, frame(spark, table.schema, [("site-7", -1)]))
+    assert not table.upsert({"stream": 1}, frame(spark, table.schema, [("site-7", -2)]))
+    assert len(before) == table.buckets and {path: path.stat().st_mtime_ns for path in before} == before
+    assert len(data_files(tmp_path) - before.keys()) == 1
+    assert_same_rows(rows_of(table.read()), [(f"site-{n}", -1 if n == 7 else n) for n in range(200)])
+
+
 def test_a_late_reading_revises_its_hour_and_leaves_other_days_alone(spark, tmp_path):
     series = IncrementalTimeseries(spark, str(tmp_path))
     series.merge(records(spark, AQI, [reading("a", stamp(hours=hour), 10) for hour in (-30, 0, 1)]))

@@ -1,9 +1,13 @@
 """Streams give the batch result for any batching, across restarts and after a crash."""
 
+import os
+import random
+import time
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,16 +18,17 @@ from hazeline.operators.payloads import normalize
 from hazeline.plans.refresh import refresh_marts
 from hazeline.queries import streams
 from hazeline.session import session_settings
+from hazeline.sources import files
 from hazeline.sources.mart_store import MartStore
 from hazeline.sources.raw_history import FOLDER_COLUMNS, RawHistory
 from hazeline.sources.tables import MESSAGE_SCHEMA, Tables
 from hazeline.sources.topics import TopicFolders
 from hazeline.streaming.category_changes import CategoryChanges
-from hazeline.streaming.closed_hours import append_closed_hours
+from hazeline.streaming.closed_hours import DELIVERED_LATE, LANDED_LATE, ClosedHours
 from hazeline.streaming.current_conditions import CurrentConditions
 from hazeline.streaming.landing import land_messages, land_once, land_payloads_and_refresh
 from hazeline.streaming.live_marts import SUMMARY_SOURCES, maintain_forecast, maintain_summary
-from tests.builders import at, frame, message, reading, record, records, stamp
+from tests.builders import at, frame, message, payload, reading, record, records, stamp
 from tests.comparison import MART_SQL, assert_matches_sql, assert_same_frames, rows_of
 
 
@@ -37,6 +42,21 @@ def test_a_maintained_summary_equals_the_batch_mart(spark, small_tables, rig, ma
         lambda: maintain_summary(rig.inbox.record_stream(feed), mart, store, rig.runner),
     )
     assert_matches_sql(store.read(mart), MART_SQL[mart], small_tables)
+    assert any(Path(rig.runner.checkpoint).rglob("*.changelog")), "the state is kept in RocksDB"
+
+
+def test_a_file_dated_a_month_back_is_read_after_a_restart(spark, rig):
+    store = MartStore(spark, rig.output)
+    for age in (timedelta(), timedelta(days=30)):
+        modified = time.time() - age.total_seconds()
+        os.utime(rig.deliver("uv_readings", [record(uv=1)]), (modified, modified))
+        maintain_summary(rig.inbox.record_stream(UV), marts.UV_SUMMARY, store, rig.runner).awaitTermination()
+    assert store.read(marts.UV_SUMMARY).first().total_records == 2
+
+
+def test_a_uv_stream_without_any_file_still_has_its_row(spark, tmp_path):
+    (tmp_path / "uv_readings.parquet").mkdir()
+    assert rows_of(streams.stream_uv_summary(spark, str(tmp_path))) == [(None, None, None, 0)]
 
 
 def test_the_maintained_forecast_equals_the_batch_mart(spark, small_tables, rig):
@@ -81,6 +101,32 @@ def test_late_readings_add_alter_and_withdraw_changes_across_days(spark, rig):
     assert deliver(reading("a", stamp(), 330)) == []
 
 
+def test_hours_between_and_before_stored_ones_are_linked_across_silent_days(spark, rig):
+    changes, rng = CategoryChanges(spark, rig.output), random.Random(7)
+    for _ in range(4):
+        moments = [(f"s{rng.randrange(25)}", stamp(days=rng.randrange(7), hours=rng.randrange(2))) for _ in range(40)]
+        rig.deliver("aqi_readings", [reading(*moment, rng.randrange(160)) for moment in moments])
+        changes.follow(rig.inbox.record_stream(AQI), rig.runner).awaitTermination()
+    assert_matches_sql(changes.read(), streams.STREAM_CATEGORY_CHANGES_SQL, rig.inbox.folder)
+
+
+def test_neither_a_new_day_nor_an_old_reading_opens_the_days_between(spark, rig):
+    changes = CategoryChanges(spark, rig.output)
+    rig.deliver("aqi_readings", [reading("a", stamp(days=day), 10) for day in range(4)])
+    changes.follow(rig.inbox.record_stream(AQI), rig.runner).awaitTermination()
+    # Deliberately corrupted for the test, while the next batch runs.
+    between = {path: path.read_bytes() for path in Path(rig.output).glob("hours/rows/day=2026-06-0[34]/*/part-*")}
+    for path in between:
+        path.write_text("not parquet")
+    next_day = [reading("a", stamp(days=4), 80), reading("newcomer", stamp(days=4), 80)]
+    rig.deliver("aqi_readings", [*next_day, reading("a", stamp(), 190)])
+    changes.follow(rig.inbox.record_stream(AQI), rig.runner).awaitTermination()
+    for path, content in between.items():
+        path.write_bytes(content)
+    assert len(between) == 2 and changes.read().count() == 2
+    assert_matches_sql(changes.read(), streams.STREAM_CATEGORY_CHANGES_SQL, rig.inbox.folder)
+
+
 def test_each_record_lands_once_across_restarts(spark, small_tables, rig):
     settings_before = spark.conf.getAll
     rig.replay(
@@ -115,7 +161,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, rig):
         stream.stop()
 
 
-@pytest.mark.parametrize("remember_for, copies", [(None, 1), ("1 day", 2)])
+@pytest.mark.parametrize("remember_for, copies", [(None, 1), ("1 day", 1), ("1 millisecond", 2)])
 def test_a_repeat_is_dropped_for_as_long_as_the_record_is_remembered(spark, rig, remember_for, copies):
     deliveries = [[(0.0, 0), (-0.0, 0)], [(5.0, 10)], [(6.0, 10)], [(0.0, 11)]]
     for delivery in deliveries:
@@ -124,21 +170,45 @@ def test_a_repeat_is_dropped_for_as_long_as_the_record_is_remembered(spark, rig,
     assert spark.read.parquet(rig.output).where("uv = 0").count() == copies
 
 
-def test_an_hour_is_appended_once_when_it_closes(spark, rig):
-    def deliver(*rows):
-        rig.deliver("aqi_readings", [row | {"landed_at": at(hours=9)} for row in rows])
-        append_closed_hours(rig.inbox.record_stream(AQI), rig.output, rig.runner, timedelta(hours=1)).awaitTermination()
-        return sorted(rows_of(spark.read.parquet(rig.output).select("hour_bucket", "avg_aqi")))
+def test_bounded_memory_never_loses_a_first_delivery(spark, rig):
+    for uv, day in [(1, 30), (2, 30), (3, 0)]:
+        rig.deliver("uv_readings", [record(uv=uv, landed_at=at(days=day))])
+        land_once(rig.inbox.record_stream(UV), UV, rig.output, rig.runner, "1 day").awaitTermination()
+    assert spark.read.parquet(rig.output).count() == 3
 
-    first_hour = ("2026-06-01 00:00", 20.0)
-    assert deliver(reading("a", stamp(), 10), reading("a", stamp(minutes=110), 50)) == []
-    assert deliver(reading("wrong-clock", stamp(days=400), 1)) == []
-    assert deliver(reading("in-time", stamp(minutes=5), 30), reading("a", stamp(minutes=130), 70)) == [first_hour]
-    assert deliver(reading("too-late", stamp(minutes=5), 900), reading("a", stamp(hours=8), 1)) == [
-        first_hour,
-        ("2026-06-01 01:00", 50.0),
-        ("2026-06-01 02:00", 70.0),
-    ]
+
+def test_an_hour_is_appended_once_when_it_closes_and_later_readings_are_set_aside(spark, rig):
+    hours = ClosedHours(spark, rig.output, timedelta(hours=1))
+
+    def deliver(*rows):
+        landed = [reading(name, stamp(minutes=made), aqi, landed_at=at(minutes=came)) for name, made, came, aqi in rows]
+        rig.deliver("aqi_readings", landed)
+        return run()
+
+    def run():
+        hours.follow(rig.inbox.record_stream(AQI), rig.runner).awaitTermination()
+        return sorted(rows_of(hours.read().select("hour_bucket", "avg_aqi")))
+
+    closed = [("2026-06-01 00:00", 20.0), ("2026-06-01 01:00", 50.0), ("2026-06-01 02:00", 70.0)]
+    assert deliver(("a", 0, 0, 10), ("a", 110, 110, 50)) == []
+    assert deliver(("wrong-clock", 500_000, 111, 1)) == []
+    assert deliver(("in-time", 5, 119, 30), ("just-late", 5, 120, 900), ("a", 130, 130, 70)) == closed[:1]
+    assert deliver(("too-late", 5, 470, 900), ("restored", 5, 6, 900), ("a", 480, 480, 1)) == closed
+    rig.forget_last_commit()
+    assert run() == closed
+    set_aside = sorted(rows_of(hours.set_aside().select("station", "reason")))
+    assert set_aside == [("just-late", LANDED_LATE), ("restored", DELIVERED_LATE), ("too-late", LANDED_LATE)]
+
+
+def test_closed_hours_do_not_depend_on_files_or_batch_sizes(spark, small_tables, rig, monkeypatch):
+    monkeypatch.setattr(files, "MAX_BYTES_PER_BATCH", 1)
+    rows = pq.read_table(f"{small_tables}/aqi_readings.parquet")
+    shuffled = random.Random(6).sample(range(len(rows)), len(rows))
+    for part in range(4):
+        rig.deliver("aqi_readings", rows.take(shuffled[part::4]))
+    closed = streams.stream_closed_hours(spark, rig.inbox.folder)
+    assert not closed.isEmpty()
+    assert_matches_sql(closed, streams.STREAM_CLOSED_HOURS_SQL, small_tables)
 
 
 def test_every_message_lands_once_or_is_set_aside(spark, small_tables, rig):
@@ -179,3 +249,13 @@ def test_payloads_keep_the_marts_equal_to_a_refresh_of_the_whole_history(spark,
     refresh_marts(history, rebuilt)
     for mart in marts.MARTS:
         assert_same_frames(live.read(mart), rebuilt.read(mart))
+
+
+def test_a_backfill_after_the_first_start_reaches_the_live_marts(spark, rig, tmp_path):
+    history, live = RawHistory(spark, rig.output), MartStore(spark, str(tmp_path / "live"))
+    rig.deliver("payloads", [payload(1, "aqi", {"status": "ok", "data": {"aqi": 120}})])
+    land_payloads_and_refresh(rig.inbox.stream("payloads"), history, live, rig.runner).awaitTermination()
+    history.append({AQI: records(spark, AQI, [reading("backfilled", stamp(), 42)])}, "backfill")
+    land_payloads_and_refresh(rig.inbox.stream("payloads"), history, live, rig.runner).awaitTermination()
+    stations = rows_of(live.read(marts.STATION_SUMMARY).select("station", "total_records"))
+    assert sorted(stations) == [("backfilled", 1), ("north", 1)]
