@@ -5,6 +5,8 @@ last return the columns that they were given. Null and empty texts go in the fir
 second, and an empty table passes through all five.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from hazeline.llm.columns import whole_text
 from hazeline.llm.examples import labelled_examples
 from hazeline.llm.queries import LANGUAGE_WEIGHTS, read_table, standard_vocabulary, surrogate_key
 from hazeline.llm.signatures import Similarity
-from hazeline.session import as_scratch_table
+from hazeline.session import as_scratch_table, session_builder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,3 +78,15 @@ def _wrapped(docs: DataFrame, without_text: bool = False) -> DataFrame:
     """``doc_id`` and ``text`` beside the whole row as ``document``, where no result column can replace a field."""
     document = F.struct("*").withField("text", F.lit("")) if without_text else F.struct("*")
     return docs.select("doc_id", "text", document.alias("document"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
