@@ -40,8 +40,11 @@ class LoadLedger:
     def account(self, tag: str) -> Account:
         return Account(**files.read_document_or_empty(self.spark, f"{self.folder}/{tag}/account.json"))
 
+    def tags(self) -> list[str]:
+        return files.list_names(self.spark, self.folder)
+
     def accounts(self) -> dict[str, Account]:
-        tags = files.list_names(self.spark, self.folder)
+        tags = self.tags()
         return dict(zip(tags, run_concurrently(self.spark, self.account, tags)))
 
     def save(self, tag: str, account: Account) -> None:

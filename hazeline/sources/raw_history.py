@@ -46,6 +46,10 @@ class RawHistory:
     root: str
     file_format: str = "json"
 
+    @property
+    def ledger(self) -> LoadLedger:
+        return LoadLedger(self.spark, f"{self.root}/_loads")
+
     def folder(self, feed: Feed) -> str:
         return f"{self.root}/{feed.name}"
 
@@ -72,7 +76,7 @@ class RawHistory:
 
     def since(self, progress: Progress | None) -> "NewLoads":
         """The loads that were published after ``progress``; the whole history if there is none yet."""
-        return NewLoads(self, progress, self._ledger.accounts())
+        return NewLoads(self, progress, self.ledger.accounts())
 
     def undecodable(self) -> DataFrame:
         """The messages that were set aside, with their original bytes."""
@@ -105,7 +109,7 @@ class RawHistory:
         skipped. Different writers may append at the same time.
         """
         tag = writer_tag(writer)
-        account = self._ledger.account(tag)
+        account = self.ledger.account(tag)
         if account.staged > account.published:
             self._publish(tag, account, self._staged_files(tag))
         if number <= account.published:
@@ -116,27 +120,27 @@ class RawHistory:
         filed = records.withColumns(_folders_of("landed_at")).drop("landed_at").hint("rebalance", *layout)
         with session_settings(records.sparkSession, _REBALANCING):
             writing = filed.write.option("partitionOverwriteMode", "static")
-            writing.save(self._ledger.staging(tag), self.file_format, "overwrite", layout)
+            writing.save(self.ledger.staging(tag), self.file_format, "overwrite", layout)
         staged = self._staged_files(tag)
         for feed, hour in staged.select("feed", "hour").distinct().collect():
             account.hours.setdefault(feed, {})[hour] = number
         account.staged = number
-        self._ledger.save(tag, account)
+        self.ledger.save(tag, account)
         self._publish(tag, account, staged)
         return True
 
     def _staged_files(self, tag: str) -> DataFrame:
         parts = (F.regexp_extract("path", _STAGED_FILE, group) for group in (1, 2, 3))
-        return _listing(self.spark, [self._ledger.staging(tag)]).select(*parts).toDF("feed", "hour", "name")
+        return _listing(self.spark, [self.ledger.staging(tag)]).select(*parts).toDF("feed", "hour", "name")
 
     def _publish(self, tag: str, account: Account, staged: DataFrame) -> None:
         moves = staged.select(
             F.format_string("feed=%s/%s/part-%s", *staged.columns).alias("source"),
             F.format_string(f"%s/%s/part-{tag}-{account.staged}-%s", *staged.columns).alias("destination"),
         )
-        staging.move_files(moves, self._ledger.staging(tag), self.root)
+        staging.move_files(moves, self.ledger.staging(tag), self.root)
         account.published = account.staged
-        self._ledger.save(tag, account)
+        self.ledger.save(tag, account)
 
     def _paths(self, feed: Feed, hours: Sequence[str] | None) -> list[str]:
         if hours is None:
@@ -148,16 +152,12 @@ class RawHistory:
             return self.spark.read.load(paths, file_format, _with_folders(schema), basePath=self.folder(feed))
         return files.empty_frame(self.spark, _with_folders(schema))
 
-    @property
-    def _ledger(self) -> LoadLedger:
-        return LoadLedger(self.spark, f"{self.root}/_loads")
-
 
 @dataclass(frozen=True)
 class NewLoads:
     """The loads between an ``earlier`` progress and one reading of the ledger. Later ones are left for next time.
 
-    Files that another program wrote belong to no load, and count as part of the history before any progress.
+    Files of no writer in the ledger, such as another program's, count only while there is no progress yet.
     """
 
     history: RawHistory
@@ -189,12 +189,15 @@ class NewLoads:
             return _as_records(rows, feed)
         tag, number = (F.regexp_extract("_metadata.file_name", _LOADED_FILE, group) for group in (1, 2))
 
-        def reached(progress: Progress) -> Column:
+        def within(progress: Progress) -> Column:
             last = F.map_from_arrays(F.lit(["", *progress]), F.lit([NO_LOAD, *progress.values()]))[tag]
-            return F.coalesce(number.try_cast("long") <= last, tag == "")
+            return F.coalesce(number.try_cast("long") <= last, F.lit(False))
 
-        is_new = reached(self.progress) & (F.lit(True) if self.earlier is None else ~reached(self.earlier))
-        return _as_records(rows.where(is_new), feed)
+        if self.earlier is None:
+            # Asked only now that the files are listed, so that a writer who has just begun is known.
+            is_foreign = ~tag.isin(self.history.ledger.tags())
+            return _as_records(rows.where(within(self.progress) | is_foreign), feed)
+        return _as_records(rows.where(within(self.progress) & ~within(self.earlier)), feed)
 
     def _exists(self, feed: Feed, hour: str) -> bool:
         return files.exists(self.history.spark, f"{self.history.folder(feed)}/{hour}")

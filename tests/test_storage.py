@@ -1,6 +1,7 @@
 """Stored data survives round trips, repeats and interruptions."""
 
 import json
+import shutil
 from contextlib import contextmanager
 from datetime import date
 from unittest import mock
@@ -207,6 +208,16 @@ def test_rows_that_land_in_a_merged_day_or_are_backfilled_later_still_count(spar
     assert rows_of(series.read().select("avg_aqi", "total_records", "loads")) == [(30.0, 3, 2)]
 
 
+def test_a_first_merge_counts_files_that_are_in_no_ledger(spark, tmp_path):
+    RawHistory(spark, str(tmp_path / "old")).append({AQI: records(spark, AQI, [reading("a", stamp(), 10)])}, "load")
+    shutil.copytree(tmp_path / "old/aqi", tmp_path / "raw/aqi")
+    foreign = {"station": "a", "timestamp": stamp(), "aqi": "30"}
+    (tmp_path / "raw/aqi/year=2026/month=06/day=01/hour=00/foreign.jsonl").write_text(json.dumps(foreign))
+    summary = IncrementalStationSummary(spark, str(tmp_path / "summary"))
+    assert [summary.catch_up(RawHistory(spark, str(tmp_path / "raw"))) for _ in range(2)] == [True, False]
+    assert rows_of(summary.read().select("avg_aqi", "total_records")) == [(20.0, 2)]
+
+
 def test_a_day_that_is_offered_again_with_more_readings_is_refused(spark, tmp_path):
     summary = IncrementalStationSummary(spark, str(tmp_path))
     summary.merge(records(spark, AQI, [reading("a", stamp(), 10)]))
