@@ -26,7 +26,7 @@ from hazeline.plans.refresh import refresh_marts
 from hazeline.plans.scoring import Scorer, run_cycle, score_stations
 from hazeline.plans.snapshots import publish_dashboard_snapshot, publish_ml_snapshot, publish_views
 from hazeline.plans.training import train_model, tune_model
-from hazeline.session import session_builder
+from hazeline.session import scratch_scope, session_builder
 from hazeline.sources.mart_store import MartStore
 from hazeline.sources.prediction_store import PredictionStore
 from hazeline.sources.raw_history import RawHistory
@@ -270,4 +270,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hazeline").setLevel(logging.INFO)
     spark = session_builder(f"hazeline {options.job.__name__}").getOrCreate()
-    options.job(Jobs(spark, options))
+    with scratch_scope(spark):
+        options.job(Jobs(spark, options))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
 
 def session_builder(app_name: str = "hazeline") -> SparkSession.Builder:
     """A builder with the recommended settings. Only the one for repeated JSON keys bears on results."""
@@ -75,9 +78,24 @@ def as_scratch_table(rows: DataFrame) -> DataFrame:
     """
     folder = work_folder(rows.sparkSession, "scratch")
     rows.write.parquet(folder)
+    _scratch_tables.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch tables that this thread has made meanwhile. Store the results before that."""
+    made: list[str] = []
+    outer = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while they are used more than once. Lost blocks are recomputed."""

@@ -4,7 +4,8 @@ from unittest import mock
 
 import pytest
 
-from hazeline.session import run_concurrently, session_settings, work_folder
+from hazeline.session import as_scratch_table, run_concurrently, scratch_scope, session_settings, work_folder
+from hazeline.sources import files
 
 
 def session_on(master, shared_folder):
@@ -26,6 +27,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         work_folder(session_on("yarn", None), "marts")
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    before = as_scratch_table(spark.range(1))
+    with scratch_scope(spark):
+        inside = as_scratch_table(spark.range(1))
+    assert [files.exists(spark, table.inputFiles()[0]) for table in (before, inside)] == [True, False]
+
+
 def test_settings_are_restored_after_a_failure(spark):
     before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError):
