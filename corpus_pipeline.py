@@ -15,7 +15,7 @@ from hazeline.llm.columns import whole_text
 from hazeline.llm.examples import labelled_examples
 from hazeline.llm.queries import LANGUAGE_WEIGHTS, read_table, standard_vocabulary, surrogate_key
 from hazeline.llm.signatures import Similarity
-from hazeline.session import as_scratch_table, session_builder
+from hazeline.session import scratch_scope, session_builder, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +69,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = work_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
