@@ -49,16 +49,11 @@ def test_an_empty_table_passes_through_all_stages(spark, small_tables):
     assert docs.isEmpty()
 
 
-def test_each_stages_decisions_reach_the_tokens(spark, medium_tables, monkeypatch):
-    tables = [queries.read_table(spark, medium_tables, "documents").toPandas()]
-
-    def recording(rows):
-        stored = as_scratch_table(rows)
-        tables.append(stored.toPandas())
-        return stored
-
-    monkeypatch.setattr(corpus_pipeline, "as_scratch_table", recording)
+def test_each_stages_decisions_reach_the_tokens(spark, medium_tables, monkeypatch, tmp_path):
+    monkeypatch.setattr(corpus_pipeline, "work_folder", lambda _, name: f"{tmp_path}/{name}")
     corpus_pipeline.run(spark, medium_tables)
+    folders = [f"{medium_tables}/documents.parquet", *(f"{tmp_path}/{name}" for name in STAGES)]
+    tables = [spark.read.parquet(folder).toPandas() for folder in folders]
     raw, good, distinct, private, mixed, encoded = tables
     ids = [set(table.doc_id) for table in tables]
     assert ids[0] > ids[1] > ids[2] == ids[3] > ids[4] == ids[5]
