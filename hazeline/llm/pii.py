@@ -54,7 +54,8 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
         .drop(row, found, patches)
     )
     no_replacements = F.array().cast("array<struct<kind: string, surrogate: string>>")
-    return marked.where(F.size(found) == 0).withColumn("replacements", no_replacements).drop(row, found).union(rewritten)
+    untouched = marked.where(F.size(found) == 0).withColumn("replacements", no_replacements).drop(row, found)
+    return untouched.union(rewritten)
 
 
 def _patched(text: Column, patches: Column) -> Column:

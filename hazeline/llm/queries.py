@@ -99,9 +99,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels that are not held out."""
     documents = read_table(spark, folder, "documents")
     examples = labelled_examples(documents, read_table(spark, folder, "labels").where(~is_held_out()), "toxic")
-    return toxicity.score_toxicity(documents, toxicity.train_toxicity_model(examples)).select(
-        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    )
+    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity_model(examples))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:

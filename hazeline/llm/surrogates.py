@@ -81,31 +81,34 @@ def _given_name_cycle(key: str) -> Column:
 
 def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
     growth = max(attempt - EXACT_FORMAT_DRAWS + 1, 0)
+    # The head and the tail of some kinds stay: a top-level domain, a gendered ending, an issuer, a country.
+    parts = (
+        F.when(kind == entities.EMAIL, r"^()(.+)(\.[^.]+)$")
+        .when(kind == entities.FAMILY_NAME, f"^()(..+?)({'|'.join(GENDERED_ENDINGS)}|)$")
+        .when(kind == entities.CARD, r"^(\d)(.+)()$")
+        .when(kind == entities.IBAN, "^([A-Z]{2})(.+)()$")
+        .otherwise("(?s)^()(.+)()$")
+    )
+    head, middle, tail = (F.regexp_extract_all(value, parts, group)[0] for group in (1, 2, 3))
+    lengthened = F.concat(middle, F.repeat(F.right(middle, F.lit(1)), growth))
 
     def from_seed(seed: Column) -> Column:
-        def redrawn(head: str = "", tail: str = "", filler: str = "0") -> Column:
-            """The value with all characters drawn anew, except those that ``head`` and ``tail`` match."""
-            before, middle, after = (F.regexp_extract(value, f"(?s)^({head})(.+?)({tail})$", n) for n in (1, 2, 3))
-            return F.concat(before, _same_shape(F.concat(middle, F.lit((filler * growth)[:growth])), seed), after)
-
-        return (
-            F.when(kind == entities.EMAIL, redrawn(tail=r"\.[^.]+"))
-            .when(kind == entities.FAMILY_NAME, redrawn(tail=f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})|", filler="·"))
-            .when(kind == entities.CARD, let(redrawn(head=r"\d"), _with_luhn_digit))
-            .when(kind == entities.IBAN, let(redrawn(head=r"[A-Z]{2}"), _with_iban_check))
-            .when(kind == entities.PHONE, F.overlay(redrawn(), _pick(F.lit("23456789"), seed, F.lit(-1)), 1))
-            .when(kind == entities.IP_ADDRESS, _ip_address(value, seed, keeps_widths=not growth))
-            .otherwise(redrawn())
-        )
+        def made_valid(drawn: Column) -> Column:
+            return (
+                F.when(kind == entities.CARD, _with_luhn_digit(drawn))
+                .when(kind == entities.IBAN, _with_iban_check(drawn))
+                .when(kind == entities.PHONE, F.overlay(drawn, _pick(F.lit("23456789"), seed, F.lit(-1)), 1))
+                .when(kind == entities.IP_ADDRESS, _ip_address(value, seed, keeps_widths=not growth))
+                .otherwise(drawn)
+            )
+
+        return let(F.concat(head, let(lengthened, lambda text: _same_shape(text, seed)), tail), made_valid)
 
     return let(_hmac_sha256(key, F.concat_ws(" ", F.lit(str(attempt)), kind, value)), from_seed)
 
 
 def _same_shape(text: Column, seed: Column) -> Column:
-    """Draw each digit and letter from its own alphabet; a long hexadecimal number stays one.
-
-    A middle dot asks for one more letter like the one before it.
-    """
+    """Draw each digit and letter from its own alphabet; a long hexadecimal number stays one."""
 
     def redrawn(is_hexadecimal: Column) -> Column:
         def drawn(character: Column, index: Column) -> Column:
@@ -114,8 +117,7 @@ def _same_shape(text: Column, seed: Column) -> Column:
                 alphabet = alphabet.when(F.lower(character).rlike(pattern), letters)
             return F.coalesce(let(_pick(alphabet, seed, index), lambda new: _in_case_of(character, new)), character)
 
-        stem = F.regexp_replace(text, "·+$", "")
-        return F.concat_ws("", F.transform(F.split(F.rpad(stem, F.length(text), F.lower(stem)), ""), drawn))
+        return F.concat_ws("", F.transform(F.split(text, ""), drawn))
 
     return let(text.rlike("^[0-9a-fA-F]{12,}$"), redrawn)
 

@@ -14,7 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import find_sorted, list_array, map_texts, offsets_of, run_starts, sorted_set, spread, text_slices
+from hazeline.llm.batches import (
+    find_sorted,
+    list_array,
+    map_texts,
+    offsets_of,
+    run_starts,
+    sorted_set,
+    spread,
+    text_slices,
+)
 from hazeline.llm.columns import whole_text
 from hazeline.llm.examples import MAX_EXAMPLES
 from hazeline.llm.identity_terms import IDENTITY_TERMS, counterfactual_pairs

@@ -74,7 +74,7 @@ def test_a_pre_token_of_a_megabyte_round_trips(spark, vocabulary):
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark, vocabulary):
-    rows = frame(spark, "token_ids array<int>", [(ids,) for ids in ([64], [], None, [64, None], [-1], [50_256], [10**9])])
+    rows = frame(spark, "token_ids array<int>", zip([[64], [], None, [64, None], [-1], [50_256], [10**9]]))
     assert rows_of(decode_ids(rows.coalesce(1), vocabulary).select("decoded")) == [(b"a",), (b"",), *[(None,)] * 5]
 
 

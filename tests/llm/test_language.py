@@ -46,7 +46,8 @@ def test_mixed_text_is_cut_where_its_language_changes(spark, model):
     parts = [prose("a", 20, "en"), prose("b", 60, "de"), prose("c", 1, "ru"), prose("d", 20, "fr").upper()]
     text = "😀 " + ", ".join(parts) + "!"
     (row,) = identified(spark, [text], model)
-    assert [(text[span.start : span.end], span.lang) for span in row.spans] == list(zip(parts, ["en", "de", "ru", "fr"]))
+    assert [text[span.start : span.end] for span in row.spans] == parts
+    assert [span.lang for span in row.spans] == ["en", "de", "ru", "fr"]
     assert row.lang_pred == "de" and 0.5 < row.score < 0.8
 
 

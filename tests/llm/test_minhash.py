@@ -23,7 +23,8 @@ def brute_force(texts, size):
         words = WORD.findall((text or "").translate(LOWER))
         sets[doc_id] = {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
     links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
-    return [(doc_id, len(sets[doc_id]), least, least == doc_id) for doc_id, least in least_reachable(sets, links).items()]
+    least = least_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]
 
 
 def edited(rng, text, edits):

@@ -15,7 +15,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 @pytest.fixture(scope="module")
 def odd_documents(spark):
-    texts = {1: None, 2: "", 3: prose(3, 50_000), 4: prose(4, 80) + " jo@example.org", 5: prose(4, 80), None: prose(6, 80)}
+    copied = prose(4, 80)
+    texts = {1: None, 2: "", 3: prose(3, 50_000), 4: f"{copied} jo@example.org", 5: copied, None: prose(6, 80)}
     rows = [(doc_id, text, "en" if doc_id == 3 else None, None, None) for doc_id, text in texts.items()]
     return with_clashing_columns(frame(spark, DOCUMENT_SCHEMA, [*rows, rows[3]]), *CLASHING)
 

@@ -68,7 +68,8 @@ def test_repeats_clashing_names_and_empty_tables(spark, model):
 
 def test_examples_are_bounded_and_conflicting_or_missing_labels_are_settled(spark):
     texts = documents(spark, ["a", "b", "b", None, "unlabelled"])
-    labels = frame(spark, "doc_id bigint, toxic int", [(0, 0), (0, 1), (1, 0), (2, 0), (3, 0), (4, None), (None, 1), (9, 1)])
+    marks = [(0, 0), (0, 1), (1, 0), (2, 0), (3, 0), (4, None), (None, 1), (9, 1)]
+    labels = frame(spark, "doc_id bigint, toxic int", marks)
     assert_same_rows(rows_of(labelled_examples(texts, labels, "toxic")), [("a", 1), ("b", 0), ("", 0)])
     assert labelled_examples(texts, labels, "toxic", max_examples=1).count() == 1
 
