@@ -21,7 +21,7 @@ from hazeline.session import scratch_scope, session_builder, work_folder
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the fixed limits, or a rule that was learned from the ``labels`` table."""
     rules = quality.learn_quality_rules(labelled_examples(docs, read_table(spark, sf_dir, "labels"), "quality"))
-    return quality.judge_quality(_wrapped(docs), rules).where("kept").select("document.*")
+    return _unwrapped(quality.judge_quality(_wrapped(docs), rules).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,17 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets, and count the characters of changed texts anew."""
-    replaced = pii.replace_personal_data(_wrapped(docs, without_text=True), surrogate_key(spark))
+    replaced = pii.replace_personal_data(_wrapped(docs), surrogate_key(spark))
     n_chars = F.when(F.size("replacements") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
-    document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return replaced.select(document.alias("document")).select("document.*")
+    return _unwrapped(replaced.withColumn("document", F.col("document").withField("n_chars", n_chars)))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the largest mixture with ``LANGUAGE_WEIGHTS`` that repeats no document. Texts without words go."""
     classifier = mixing.train_domain_classifier(labelled_examples(docs, docs, "lang"))
     rated = mixing.mixing_rates(_wrapped(docs), classifier, mixing.Mixture(LANGUAGE_WEIGHTS, max_rate=1.0))
-    return mixing.draw_mixture(rated).select("document.*")
+    return _unwrapped(mixing.draw_mixture(rated))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +76,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame, without_text: bool = False) -> DataFrame:
-    """``doc_id`` and ``text`` beside the whole row as ``document``, where no result column can replace a field."""
-    document = F.struct("*").withField("text", F.lit("")) if without_text else F.struct("*")
-    return docs.select("doc_id", "text", document.alias("document"))
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the rest of the row inside ``document``, where no result column can replace it."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("document"))
+
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
 def main() -> None:
