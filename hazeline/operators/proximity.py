@@ -79,8 +79,8 @@ class TargetIndex:
     def _descend(self, searches: DataFrame, rivals: list[str], any_will_do: bool) -> DataFrame:
         """All levels form one plan with one shuffle, as long as the index is broadcast."""
         lat, lon, allowance = F.col("lat"), F.col("lon"), 2 / _MICROMETRES_PER_KM
-        to_sample = distance_km(lat, lon, F.col("to_lat"), F.col("to_lon"))
-        sampled = F.struct((F.rint(to_sample * _MICROMETRES_PER_KM) / _MICROMETRES_PER_KM).alias("distance_km"), "target")
+        micrometres = F.rint(distance_km(lat, lon, F.col("to_lat"), F.col("to_lon")) * _MICROMETRES_PER_KM)
+        sampled = F.struct((micrometres / _MICROMETRES_PER_KM).alias("distance_km"), "target")
         distance = F.col("found.distance_km")
         open_cells = {"cell_y": F.col("search_y"), "cell_x": F.col("search_x"), "found": F.lit(None)}
         rows = searches.withColumns(open_cells)

@@ -119,7 +119,8 @@ def _new_runner(spark: SparkSession) -> Runner:
 def _maintained(spark: SparkSession, folder: str, mart: marts.Mart) -> DataFrame:
     feed, _ = SUMMARY_SOURCES[mart]
     store = new_mart_store(spark)
-    maintain_summary(Tables(spark, folder).record_stream(feed, in_batches=True), mart, store, _new_runner(spark)).awaitTermination()
+    records = Tables(spark, folder).record_stream(feed, in_batches=True)
+    maintain_summary(records, mart, store, _new_runner(spark)).awaitTermination()
     return store.read(mart).drop("position")
 
 

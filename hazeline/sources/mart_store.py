@@ -10,7 +10,6 @@ from hazeline.marts import Mart, Ranking
 from hazeline.operators.dashboard import as_entries
 from hazeline.operators.ordering import with_position
 from hazeline.session import run_concurrently
-from hazeline.sources import files
 from hazeline.sources.versioned import VersionedFolder
 
 

@@ -177,7 +177,8 @@ def test_a_write_that_fails_midway_leaves_the_earlier_mart_and_snapshot(spark, t
     failing = later.withColumn("station", F.expr("IF(station = '39', raise_error('disk full'), station)"))
     with pytest.raises(SparkRuntimeException, match="disk full"):
         store.replace(mart, failing)
-    with mock.patch.object(MartStore, "read_entries", return_value=dashboard.as_entries(failing, "station", "avg_temp")):
+    failing_entries = dashboard.as_entries(failing, "station", "avg_temp")
+    with mock.patch.object(MartStore, "read_entries", return_value=failing_entries):
         with pytest.raises(SparkRuntimeException, match="disk full"):
             publish_dashboard_snapshot(store, site, START)
     assert rows_of(store.read(mart).select("station")) == [("earlier",)]
