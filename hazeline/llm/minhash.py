@@ -14,22 +14,31 @@ its commonest label meet all the others. That pass finds every remaining link, i
 All joins on tokens, texts and groups are between stored tables, whose hot partitions adaptive execution splits.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.batches import map_texts
-from hazeline.llm.columns import whole_text
+from hazeline.llm.columns import let, whole_text
 from hazeline.llm.groups import smallest_reachable
-from hazeline.llm.signatures import CANDIDATES_TYPE, COORDINATE_MASK, LINKS_TYPE, SIGNED_TYPE, Similarity
+from hazeline.llm.signatures import CANDIDATES_TYPE, COORDINATE_MASK, LINKS_TYPE, MEMBER_WEIGHT, SIGNED_TYPE, Similarity
 from hazeline.operators.frames import quoted
 from hazeline.operators.lookup import Lookup
 from hazeline.session import as_scratch_table
 
-# A long list is cut into blocks of about this many shingles, and a cell matches one block with another.
-BLOCK_SHINGLES = 250_000
 
-# What a member weighs beyond its shingles, which bounds the number of short texts in a block.
-_MEMBER_WEIGHT = 250
+@dataclass(frozen=True)
+class BlockSizes:
+    """Bounds on the memory of a task, which matches one block with another. They have no bearing on the result.
+
+    Attributes:
+        sketches: A longer list is cut into blocks of about this many members, to count their collisions.
+        shingles: Candidates are confirmed in blocks of about this many shingles.
+    """
+
+    sketches: int = 2048
+    shingles: int = 250_000
 
 
 def near_duplicate_groups(
@@ -37,14 +46,14 @@ def near_duplicate_groups(
     similarity: Similarity = Similarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_shingles: int = BLOCK_SHINGLES,
+    blocks: BlockSizes = BlockSizes(),
 ) -> DataFrame:
     """One row per document: its integer id, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the least id that links lead to, and the document that has it is ``kept``. A text that is
     null or has no word links with nothing, nor does a row without an id; both are kept. Repeated rows each get
     their row, and different texts under one id count as linked. An empty table gives no rows, and other columns
-    are ignored. ``block_shingles`` bounds the memory of a task and has no bearing on the result.
+    are ignored.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("id", "text"))
@@ -59,9 +68,9 @@ def near_duplicate_groups(
     )
 
     posted = as_scratch_table(_with_prefixes(sets, similarity))
-    followers = _confirmed(_leader_candidates(posted, similarity, block_shingles), texts, similarity)
+    followers = _confirmed(_leader_candidates(posted, similarity, blocks), texts, similarity)
     relabelled = posted.join(followers, "key", "left").withColumn("label", F.coalesce("b", "label")).drop("a", "b")
-    others = _confirmed(_open_candidates(as_scratch_table(relabelled), similarity, block_shingles), texts, similarity)
+    others = _confirmed(_open_candidates(as_scratch_table(relabelled), similarity, blocks), texts, similarity)
 
     copies = signed.where(can_link).join(sets, "digest").select(F.col("id").alias("a"), F.col("label").alias("b"))
     components = smallest_reachable(followers.union(others).select("a", "b").union(copies))
@@ -92,8 +101,8 @@ def drop_near_duplicates(
 def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that share enough tokens to have a partner, with the ``prefix`` of their shortest lists.
 
-    Lists of one member are the shortest of all, and are left out as nothing meets there. ``typicality`` is the
-    total length of a set's lists, and ``crowd`` the length of the longest in its prefix.
+    Lists of one member are the shortest of all, and are left out as nothing meets there. ``crowd`` is the length
+    of the longest list in a prefix.
     """
     postings = sets.select("key", F.explode("tokens").alias("token"))
     lengths = as_scratch_table(postings.groupBy("token").count().where(F.col("count") > 1))
@@ -109,24 +118,24 @@ def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
             "key",
             prefix["token"].alias("prefix"),
             F.array_max(prefix["count"]).alias("crowd"),
-            F.aggregate(lists["count"], F.lit(0).cast("long"), lambda total, one: total + one).alias("typicality"),
+            _typicality(lists["count"]).alias("typicality"),
             F.transform(lists["token"], lambda token: token.bitwiseAND(0x7FFFFFFF).cast("int")).alias("sketch"),
         )
         .join(sets.select("key", "label", "n_shingles"), "key")
     )
 
 
-def _leader_candidates(posted: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _leader_candidates(posted: DataFrame, similarity: Similarity, blocks: BlockSizes) -> DataFrame:
     """Pair each set with the one that leads most of its prefix lists, if they reach the match threshold."""
-    postings = posted.select("key", "typicality", F.explode("prefix").alias("token"))
+    postings = posted.select("key", "label", "typicality", F.explode("prefix").alias("token"))
     leaders = as_scratch_table(
-        postings.groupBy("token").agg(F.max(F.struct("typicality", "key"))["key"].alias("leader"))
+        postings.groupBy("token").agg(F.min(F.struct(-F.col("typicality"), "label", "key"))["key"].alias("leader"))
     )
     described_leaders = posted.select(
         F.col("key").alias("leader"),
         F.col("label").alias("leader_label"),
         F.col("sketch").alias("leader_sketch"),
-        F.ceil(F.col("crowd") * _weight() / block_shingles).alias("blocks"),
+        F.ceil(F.col("crowd") * (F.col("n_shingles") + MEMBER_WEIGHT) / blocks.shingles).alias("blocks"),
     )
     pairs = as_scratch_table(
         postings.join(leaders, "token")
@@ -142,7 +151,7 @@ def _leader_candidates(posted: DataFrame, similarity: Similarity, block_shingles
     return pairs.select("cell", "key", "label", F.array("leader").alias("partners")).union(hosts)
 
 
-def _open_candidates(posted: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _open_candidates(posted: DataFrame, similarity: Similarity, blocks: BlockSizes) -> DataFrame:
     """All pairs of sets with different labels that share a prefix list and reach the match threshold.
 
     The members with a list's commonest label are settled among themselves, so only the others probe. A list is a
@@ -151,12 +160,12 @@ def _open_candidates(posted: DataFrame, similarity: Similarity, block_shingles:
     postings = posted.select("key", "label", "n_shingles", "sketch", F.explode("prefix").alias("token"))
     grids = as_scratch_table(
         postings.groupBy("token", "label")
-        .agg(F.sum(_weight()).alias("weight"))
+        .count()
         .groupBy("token")
         .agg(
-            F.max_by("label", "weight").alias("commonest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("height"),
-            F.ceil(F.sum("weight") / block_shingles).alias("width"),
+            F.max_by("label", "count").alias("commonest"),
+            F.ceil((F.sum("count") - F.max("count")) / blocks.sketches).alias("height"),
+            F.ceil(F.sum("count") / blocks.sketches).alias("width"),
         )
         .where(F.col("height") > 0)
     )
@@ -178,7 +187,7 @@ def _open_candidates(posted: DataFrame, similarity: Similarity, block_shingles:
             *("key", "label", "n_shingles", "sketch"),
         )
     )
-    return _by_cell(cells).mapInArrow(similarity.count_collisions, CANDIDATES_TYPE)
+    return _by_cell(cells).mapInArrow(lambda rows: similarity.count_collisions(rows, blocks.shingles), CANDIDATES_TYPE)
 
 
 def _confirmed(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,5 +201,14 @@ def _by_cell(rows: DataFrame) -> DataFrame:
     return rows.repartition("cell").sortWithinPartitions("cell")
 
 
-def _weight() -> Column:
-    return F.col("n_shingles") + _MEMBER_WEIGHT
+def _typicality(sorted_lengths: Column) -> Column:
+    """How many of a set's lists are about as long as its median one.
+
+    The original of a crowd is in the crowd's lists and no others. An edit puts a copy into shorter lists, and added
+    boilerplate into longer ones.
+    """
+
+    def around(median: Column) -> Column:
+        return F.aggregate(sorted_lengths, F.lit(0.0), lambda total, one: total + F.least(one / median, median / one))
+
+    return let(F.get(sorted_lengths, (F.size(sorted_lengths) / 2).cast("int")), around)

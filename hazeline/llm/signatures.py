@@ -16,6 +16,7 @@ from hazeline.llm.batches import (
     find_sorted,
     list_array,
     offsets_of,
+    run_starts,
     scrambled,
     sorted_set,
     spread,
@@ -28,6 +29,9 @@ from hazeline.llm.groups import unite
 # A token names one posting list. It holds its coordinate in these bits, and the coordinate's value above them.
 COORDINATE_MASK = 0xFF
 
+# What a text weighs beyond its shingles, which bounds the number of short texts in a block.
+MEMBER_WEIGHT = 250
+
 SIGNED_TYPE = "n_shingles long, digest binary, tokens array<long>"
 CANDIDATES_TYPE = "cell long, key long, label long, partners array<long>"
 LINKS_TYPE = "key long, a long, b long"
@@ -113,18 +117,19 @@ class Similarity:
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    def count_collisions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_collisions(self, batches: Iterator[pa.RecordBatch], block_shingles: int) -> Iterator[pa.RecordBatch]:
         """Match the probes of each cell with its targets, and keep the members of pairs with enough collisions.
 
-        The batches are sorted by ``cell``. A pair is returned as an entry in its probe's ``partners``.
+        The batches are sorted by ``cell``. As full sets are far larger than sketches, the pairs are dealt to new
+        cells whose probes and targets weigh about ``block_shingles`` each.
         """
         for batch in whole_groups(batches, "cell"):
             sketches = _Sketches(batch, self)
-            kept = [sketches.colliding(*pairs) for pairs in self._open_pairs(batch)]
-            probes, targets = map(np.concatenate, zip(*kept))
-            members = sorted_set(np.append(probes, targets))
-            partners = list_array(np.append(np.searchsorted(probes, members), len(probes)), batch["key"].take(targets))
-            yield batch.select(["cell", "key", "label"]).take(members).append_column("partners", partners)
+            blocks = np.cumsum(batch["n_shingles"].to_numpy() + MEMBER_WEIGHT) // block_shingles
+            all_probes = np.flatnonzero(batch["is_probe"].to_numpy(zero_copy_only=False))
+            for probes in np.split(all_probes, run_starts(blocks[all_probes])[1:]):
+                kept = [sketches.colliding(*pairs) for pairs in self._open_pairs(batch, probes)]
+                yield _candidate_batch(batch, blocks, *map(np.concatenate, zip(*kept)))
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare candidates on their full sets, and return a spanning forest of each cell's links between labels.
@@ -140,13 +145,11 @@ class Similarity:
                 links = []
         yield _link_batch(links)
 
-    def _open_pairs(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _open_pairs(self, batch: pa.RecordBatch, all_probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The rows of probes and targets that share a cell, are not linked yet, and have compatible sizes."""
         cell, key, label, size = (batch[name].to_numpy() for name in ("cell", "key", "label", "n_shingles"))
-        is_probe, is_target, is_settled = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("is_probe", "is_target", "is_settled")
-        )
-        all_probes, all_targets = np.flatnonzero(is_probe), np.flatnonzero(is_target)
+        is_settled = batch["is_settled"].to_numpy(zero_copy_only=False)
+        all_targets = np.flatnonzero(batch["is_target"].to_numpy(zero_copy_only=False))
         firsts = np.searchsorted(cell[all_targets], cell[all_probes])
         counts = np.searchsorted(cell[all_targets], cell[all_probes], side="right") - firsts
         for part in weighted_slices(counts, _PAIRS_AT_ONCE):
@@ -166,7 +169,8 @@ class Similarity:
     def _spanning_links(self, members: list[_Candidate]) -> Iterator[tuple[int, int, int]]:
         keys = np.array([member.key for member in members])
         sizes = np.array([len(member.shingles) for member in members])
-        _, first_with_label, label_index = np.unique([member.label for member in members], True, True)
+        labels = [member.label for member in members]
+        _, first_with_label, label_index = np.unique(labels, return_index=True, return_inverse=True)
         roots = first_with_label[label_index]
         for index, member in enumerate(members):
             others = np.searchsorted(keys, member.partners)
@@ -176,7 +180,8 @@ class Similarity:
             _, is_common = find_sorted(member.shingles, np.concatenate([members[other].shingles for other in others]))
             common = np.add.reduceat(is_common, offsets_of(sizes[others])[:-1], dtype=np.int64)
             similar = others[self.reaches(common, sizes[index] + sizes[others] - common)]
-            yield from ((member.key, member.label, members[root].label) for root in sorted_set(roots[similar]))
+            _, one_per_group = np.unique(roots[similar], return_index=True)
+            yield from ((member.key, member.label, members[other].label) for other in similar[one_per_group])
             unite(roots, np.full(len(similar), index), similar)
 
 
@@ -212,5 +217,20 @@ class _Sketches:
         return probes, targets
 
 
+def _candidate_batch(
+    batch: pa.RecordBatch, blocks: np.ndarray, probes: np.ndarray, targets: np.ndarray
+) -> pa.RecordBatch:
+    """One row per member and block of targets that it has a pair in. A pair is an entry in its probe's ``partners``."""
+    order = np.argsort(blocks[targets], kind="stable")
+    probes, targets = probes[order], targets[order]
+    probe_places, target_places = blocks[targets] << 32 | probes, blocks[targets] << 32 | targets
+    places = sorted_set(np.append(probe_places, target_places))
+    members = batch.select(["cell", "key", "label"]).take(places & 0xFFFFFFFF)
+    block_pairs = blocks[probes[:1]] << 32 | places >> 32
+    cells = members["cell"].to_numpy() ^ scrambled(block_pairs.view(np.uint64)).view(np.int64)
+    partners = list_array(np.append(np.searchsorted(probe_places, places), len(probes)), batch["key"].take(targets))
+    return pa.record_batch({"cell": cells, "key": members["key"], "label": members["label"], "partners": partners})
+
+
 def _link_batch(links: list[tuple[int, int, int]]) -> pa.RecordBatch:
     return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 3).T), ["key", "a", "b"])
