@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.feeds import Feed
 from hazeline.operators.cleaning import clean, valid_readings
-from hazeline.session import REPEATED_KEYS_SETTING, work_folder
+from hazeline.session import REPEATED_KEYS_SETTING, recommend, work_folder
 from hazeline.sources.mart_store import MartStore
 from hazeline.sources.tables import Tables
 
@@ -25,13 +25,8 @@ def valid(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 
 def json_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables, for a query that parses replies or documents.
-
-    Queries are entry points and may be handed any session. Unless its owner has decided otherwise, it is set to
-    accept repeated JSON keys, as one from ``session_builder`` does.
-    """
-    if spark.conf.get(REPEATED_KEYS_SETTING, None) is None:
-        spark.conf.set(REPEATED_KEYS_SETTING, "true")
+    """The tables, for a query that parses replies or documents, which may repeat a key."""
+    recommend(spark, REPEATED_KEYS_SETTING)
     return Tables(spark, folder)
 
 

@@ -16,12 +16,15 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MAX_CONCURRENT_ACTIONS = 9
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Of a repeated key in a JSON reply the last value counts, as in most JSON readers.
     REPEATED_KEYS_SETTING: "true",
+    # A batch on its way to Python is held several times over, outside the heap and so outside Spark's accounting.
+    ARROW_BATCH_SETTING: "4m",
     # Streams checkpoint small results in every micro-batch; Spark drops those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
@@ -39,6 +42,12 @@ def session_builder(app_name: str = "hazeline") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def recommend(spark: SparkSession, name: str) -> None:
+    """For entry points that are handed any session: apply one of ``SESSION_SETTINGS``, unless its owner has set it."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, SESSION_SETTINGS[name])
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
