@@ -31,8 +31,8 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
 
 
 def weighted_slices(weights: np.ndarray, limit: int) -> list[slice]:
-    """Consecutive slices, each of which weighs at most ``limit`` beyond its first item."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(weights) // limit)) + 1
+    """Consecutive slices, each of which weighs at most ``limit`` without its last item."""
+    cuts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // limit)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(weights)])]
 
 

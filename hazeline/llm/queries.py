@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.llm import bpe, embeddings, language, minhash, mixing, pii, quality, sharding, toxicity, urls
 from hazeline.llm.examples import is_held_out, labelled_examples
 from hazeline.llm.signatures import Similarity
-from hazeline.session import work_folder
+from hazeline.session import ARROW_BATCH_SETTING, recommend, work_folder
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 URL_RULES = (
@@ -33,6 +33,8 @@ PUBLIC_SURROGATE_KEY = "public-example-key"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Queries may be handed any session, so this also makes sure that long texts reach Python in small batches."""
+    recommend(spark, ARROW_BATCH_SETTING)
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 

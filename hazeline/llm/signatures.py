@@ -16,7 +16,6 @@ from hazeline.llm.batches import (
     find_sorted,
     list_array,
     offsets_of,
-    run_starts,
     scrambled,
     sorted_set,
     spread,
@@ -36,8 +35,12 @@ SIGNED_TYPE = "n_shingles long, digest binary, tokens array<long>"
 CANDIDATES_TYPE = "cell long, key long, label long, partners array<long>"
 LINKS_TYPE = "key long, a long, b long"
 
-_PAIRS_AT_ONCE = 100_000
+_PAIRS_AT_ONCE = 50_000
 _COORDINATES_AT_ONCE = 16
+_ROLES = ("is_probe", "is_target")
+
+# Row numbers of probes, and of targets.
+_Sides = tuple[np.ndarray, np.ndarray]
 
 
 class _Candidate(NamedTuple):
@@ -125,11 +128,9 @@ class Similarity:
         """
         for batch in whole_groups(batches, "cell"):
             sketches = _Sketches(batch, self)
-            blocks = np.cumsum(batch["n_shingles"].to_numpy() + MEMBER_WEIGHT) // block_shingles
-            all_probes = np.flatnonzero(batch["is_probe"].to_numpy(zero_copy_only=False))
-            for probes in np.split(all_probes, run_starts(blocks[all_probes])[1:]):
-                kept = [sketches.colliding(*pairs) for pairs in self._open_pairs(batch, probes)]
-                yield _candidate_batch(batch, blocks, *map(np.concatenate, zip(*kept)))
+            for number, blocks in enumerate(_block_pairs(batch, block_shingles)):
+                kept = [sketches.colliding(*pairs) for pairs in self._open_pairs(batch, *blocks)]
+                yield _candidate_batch(batch, number, *map(np.concatenate, zip(*kept)))
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare candidates on their full sets, and return a spanning forest of each cell's links between labels.
@@ -145,11 +146,10 @@ class Similarity:
                 links = []
         yield _link_batch(links)
 
-    def _open_pairs(self, batch: pa.RecordBatch, all_probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _open_pairs(self, batch: pa.RecordBatch, all_probes: np.ndarray, all_targets: np.ndarray) -> Iterator[_Sides]:
         """The rows of probes and targets that share a cell, are not linked yet, and have compatible sizes."""
         cell, key, label, size = (batch[name].to_numpy() for name in ("cell", "key", "label", "n_shingles"))
         is_settled = batch["is_settled"].to_numpy(zero_copy_only=False)
-        all_targets = np.flatnonzero(batch["is_target"].to_numpy(zero_copy_only=False))
         firsts = np.searchsorted(cell[all_targets], cell[all_probes])
         counts = np.searchsorted(cell[all_targets], cell[all_probes], side="right") - firsts
         for part in weighted_slices(counts, _PAIRS_AT_ONCE):
@@ -201,7 +201,7 @@ class _Sketches:
         self._in_prefix[row, coordinate] = np.cumsum(lengths)[row] - np.arange(len(row)) >= similarity.min_matches
         self._earlier = self._in_prefix & (np.arange(similarity.coordinates) < batch["coordinate"].to_numpy()[:, None])
 
-    def colliding(self, probes: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def colliding(self, probes: np.ndarray, targets: np.ndarray) -> _Sides:
         """The pairs that reach the match threshold, and that meet in no list of an earlier coordinate.
 
         A pair is skipped as soon as the coordinates that remain cannot bring it to the threshold.
@@ -217,19 +217,21 @@ class _Sketches:
         return probes, targets
 
 
-def _candidate_batch(
-    batch: pa.RecordBatch, blocks: np.ndarray, probes: np.ndarray, targets: np.ndarray
-) -> pa.RecordBatch:
-    """One row per member and block of targets that it has a pair in. A pair is an entry in its probe's ``partners``."""
-    order = np.argsort(blocks[targets], kind="stable")
-    probes, targets = probes[order], targets[order]
-    probe_places, target_places = blocks[targets] << 32 | probes, blocks[targets] << 32 | targets
-    places = sorted_set(np.append(probe_places, target_places))
-    members = batch.select(["cell", "key", "label"]).take(places & 0xFFFFFFFF)
-    block_pairs = blocks[probes[:1]] << 32 | places >> 32
-    cells = members["cell"].to_numpy() ^ scrambled(block_pairs.view(np.uint64)).view(np.int64)
-    partners = list_array(np.append(np.searchsorted(probe_places, places), len(probes)), batch["key"].take(targets))
-    return pa.record_batch({"cell": cells, "key": members["key"], "label": members["label"], "partners": partners})
+def _block_pairs(batch: pa.RecordBatch, block_shingles: int) -> Iterator[_Sides]:
+    """Each block of probes with each block of the targets in their cells."""
+    cell, weights = batch["cell"].to_numpy(), batch["n_shingles"].to_numpy() + MEMBER_WEIGHT
+    all_probes, all_targets = (np.flatnonzero(batch[role].to_numpy(zero_copy_only=False)) for role in _ROLES)
+    for probes in (all_probes[part] for part in weighted_slices(weights[all_probes], block_shingles)):
+        targets = all_targets[np.isin(cell[all_targets], cell[probes])]
+        yield from ((probes, targets[part]) for part in weighted_slices(weights[targets], block_shingles))
+
+
+def _candidate_batch(batch: pa.RecordBatch, block_pair: int, probes: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
+    """One row per member of the pairs. A pair is an entry in its probe's ``partners``."""
+    rows = sorted_set(np.append(probes, targets))
+    cell, key, label = batch.select(["cell", "key", "label"]).take(rows).columns
+    partners = list_array(np.append(np.searchsorted(probes, rows), len(probes)), batch["key"].take(targets))
+    return pa.record_batch({"cell": cell.to_numpy() ^ block_pair, "key": key, "label": label, "partners": partners})
 
 
 def _link_batch(links: list[tuple[int, int, int]]) -> pa.RecordBatch:
