@@ -15,7 +15,7 @@ from hazeline.llm.columns import whole_text
 from hazeline.llm.examples import labelled_examples
 from hazeline.llm.queries import LANGUAGE_WEIGHTS, read_table, standard_vocabulary, surrogate_key
 from hazeline.llm.signatures import Similarity
-from hazeline.session import scratch_scope, session_builder, work_folder
+from hazeline.session import ARROW_BATCH_SETTING, recommend, scratch_scope, session_builder, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,6 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that shares 80% of its five-word shingles, keep the least id. Texts without words all stay."""
+    recommend(spark, ARROW_BATCH_SETTING)
     return minhash.drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -45,6 +46,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, none for a null text, and whether decoding them gives the text back."""
+    recommend(spark, ARROW_BATCH_SETTING)
     vocabulary = standard_vocabulary(spark)
     return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).select(
         "doc_id",
