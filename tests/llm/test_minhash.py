@@ -48,9 +48,13 @@ def tangled_corpus():
     return texts
 
 
-@pytest.mark.parametrize("size, blocks", [(2, BlockSizes()), (5, BlockSizes(sketches=25, shingles=4000))])
-def test_groups_equal_a_comparison_of_all_pairs_however_lists_are_cut(spark, size, blocks):
-    texts = tangled_corpus()
+@pytest.mark.parametrize("size, as_if_large", [(2, False), (5, True)])
+def test_groups_equal_a_comparison_of_all_pairs_however_lists_are_cut(spark, monkeypatch, size, as_if_large):
+    texts, blocks = tangled_corpus(), BlockSizes()
+    if as_if_large:
+        blocks = BlockSizes(sketches=25, shingles=4000)
+        monkeypatch.setattr("hazeline.operators.lookup.MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr("hazeline.operators.lookup.MIN_HOT_ROWS", 50)
     groups = near_duplicate_groups(documents(spark, texts), Similarity(size), blocks=blocks)
     assert_same_rows(rows_of(groups), brute_force(enumerate(texts), size))
 
