@@ -3,14 +3,14 @@
 The rows of each source are shuffled by a seeded hash and ranked. Row ``r`` of ``n`` gets the fractional rank
 ``(r + 1/2) / n``, and sorting all rows by that spreads every source evenly over the whole order. Any stretch of
 it, and so any shard or batch, then has the sources in proportion. Both sorts are range-partitioned and move keys
-only, so no task holds a whole source.
+only, so no task holds a whole source. The rows themselves are shuffled once, to meet their places.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.columns import fingerprint
-from hazeline.operators.frames import hashable_columns, spare_name
+from hazeline.operators.frames import hashable_columns, spare_name, union_all
 from hazeline.operators.lookup import Lookup
 from hazeline.operators.ordering import with_position
 from hazeline.session import as_scratch_table
@@ -27,45 +27,56 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    key, place = spare_name(documents, "row_key"), spare_name(documents, "place")
-    keyed = documents.withColumn(key, fingerprint(*hashable_columns(documents)))
-    # The serial number only tells identical rows apart, so it has no bearing on the result.
-    keys = as_scratch_table(
-        keyed.select(key, source_column, F.xxhash64(F.lit(seed), id_column), F.monotonically_increasing_id()).toDF(
-            "key", "source", "draw", "serial"
-        )
+    keyed = documents.select(
+        F.xxhash64(F.lit(seed), id_column).alias("draw"),
+        fingerprint(*hashable_columns(documents)).alias("key"),
+        fingerprint(F.col(source_column)).alias("source"),
+        F.struct("*").alias("row"),
     )
+    # The serial number only tells identical rows apart, so it has no bearing on the result.
+    keys = as_scratch_table(keyed.drop("row").withColumn("serial", F.monotonically_increasing_id()))
     n_rows, n_distinct = keys.agg(F.count("*"), F.count_distinct("key")).first()
     if n_distinct < n_rows:
-        # Identical rows are interchangeable: one of them is joined to the places of all.
-        keyed = keyed.dropDuplicates([key])
+        # Identical rows are interchangeable, so one of them fills the places of all.
+        keyed = keyed.dropDuplicates(["key"])
 
     places = (
         _interleaved(keys)
         .withColumn("shard", F.expr(f"(position - 1) * {n_shards} div {max(n_rows, 1)}"))
         .withColumn("slot", F.expr(f"position - 1 - (shard * {n_rows} + {n_shards - 1}) div {n_shards}"))
-        .select(F.col("key").alias(key), F.struct(F.col("shard").cast("int").alias("shard"), "slot").alias(place))
+        .select("draw", "key", F.struct(F.col("shard").cast("int").alias("shard"), "slot").alias("place"))
     )
-    placed = Lookup(places, key).attach_to(keyed, "inner", may_be_skewed=False)
-    return placed.withColumns({name: F.col(place)[name] for name in ("shard", "slot")}).drop(key, place)
+    place = spare_name(documents, "place")
+    placed = _met_by_draw(keyed.drop("source"), places).select("row.*", F.col("place").alias(place))
+    return placed.withColumns({name: F.col(place)[name] for name in ("shard", "slot")}).drop(place)
 
 
-def write_shards(placed: DataFrame, folder: str) -> DataFrame:
+def write_shards(placed: DataFrame, folder: str, contiguous: bool = False) -> DataFrame:
     """Write the rows of ``assign_shards`` to a new folder, and return them as read back.
 
-    Each shard is a subfolder ``shard=<n>`` of Parquet files that, in the order of their names, hold it in the
-    order of its slots. A large shard is written by many tasks.
+    Each shard is a subfolder ``shard=<n>`` of Parquet files, and each file is sorted by slot. The slots of
+    neighbouring files overlap a little. ``contiguous`` shuffles the rows once more, after which the files in the
+    order of their names are exactly the shard in the order of its slots.
     """
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    parts = placed.repartitionByRange("shard", "slot") if contiguous else placed
+    parts.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return placed.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
 def _interleaved(keys: DataFrame) -> DataFrame:
-    """Each ``key`` with its ``position``, from 1, in the order of fractional ranks."""
-    strata = keys.withColumn("source", fingerprint(F.col("source")))
-    shuffled = with_position(strata, "source", "draw", "key", "serial")
+    """Each ``draw, key`` with its ``position``, from 1, in the order of fractional ranks."""
+    shuffled = with_position(keys, "source", "draw", "key", "serial")
     extents = shuffled.groupBy("source").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     fraction = (F.col("position") - F.col("first") + 0.5) / F.col("size")
     ranked = Lookup(extents, "source").attach_to(shuffled, "inner").select(fraction.alias("fraction"), "draw", "key")
     return with_position(ranked, "fraction", "draw", "key")
+
+
+def _met_by_draw(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Each ``place`` with its ``row``, partitioned by ranges of the draw, which a join could not do.
+
+    A row's fractional rank is close to the quantile of its draw, so a task ends up with rows of one shard or two.
+    """
+    of_key = Window.partitionBy("draw", "key").orderBy(F.isnull("row")).rowsBetween(Window.unboundedPreceding, 0)
+    together = union_all([rows, places]).repartitionByRange("draw", "key")
+    return together.withColumn("row", F.first("row").over(of_key)).where(F.isnotnull("place"))

@@ -52,13 +52,15 @@ def test_repeats_nulls_long_texts_and_clashing_names(spark):
     assert keeps_clashing_columns(placed, "row_key", "place", "position")
 
 
-def test_files_hold_their_shard_in_the_order_of_its_slots(spark, corpus, tmp_path):
+@pytest.mark.parametrize("contiguous", [False, True])
+def test_a_few_files_hold_each_shard_in_the_order_of_its_slots(spark, corpus, tmp_path, contiguous):
     placed = assign_shards(corpus, 2)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_same_frames(write_shards(placed, f"{tmp_path}/shards").select(placed.columns), placed)
-    paths = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
-    assert len(paths) > 1
-    assert [slot for path in paths for slot in pq.read_table(path)["slot"].to_pylist()] == list(range(400))
+        assert_same_frames(write_shards(placed, f"{tmp_path}/shards", contiguous).select(placed.columns), placed)
+    files = [pq.read_table(path)["slot"].to_pylist() for path in sorted(tmp_path.glob("shards/shard=1/*.parquet"))]
+    assert 1 < len(files) < 8 and all(slots == sorted(slots) for slots in files)
+    in_turn = [slot for slots in files for slot in slots]
+    assert (in_turn if contiguous else sorted(in_turn)) == list(range(400))
 
 
 def test_an_empty_table_gives_empty_shards(spark, tmp_path):
