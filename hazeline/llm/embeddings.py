@@ -4,8 +4,11 @@ Unit vectors have cosine ``c`` or more exactly if they are within ``epsilon = sq
 on their leading principal axes never lengthens a distance. The vectors are sorted by their cells in a grid of that
 width on those axes. The sequence is then joined with itself recursively: two intervals whose bounding boxes are
 more than epsilon apart are skipped, and any others are split. Spark descends to intervals that fit a task, and the
-task goes on to blocks that it multiplies. The join is exact. How much it skips depends on how much of the variance
-the leading axes hold; for vectors that are spread evenly over many dimensions, that is little.
+task goes on to blocks that it multiplies. Intervals that are provably close throughout, as within a crowd of near
+copies, are counted without being compared.
+
+The join is exact. How much it skips depends on how much of the variance the leading axes hold; for vectors that are
+spread evenly over many dimensions, that is little.
 """
 
 import math
@@ -27,6 +30,11 @@ from hazeline.session import as_scratch_table
 from hazeline.sources.files import empty_frame
 
 _LINKS_TYPE = "serial long, n_links long, a long, b long"
+_OUTLINE_TYPE = (
+    "interval long, low array<double>, high array<double>, centre array<double>, radius double, copies long, label long"
+)
+# Keeps rounding from ever deciding a pair near the threshold without comparing it.
+_ALLOWANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -94,9 +102,8 @@ def embedding_duplicate_groups(
 
 
 def _grid_order_join(vectors: DataFrame, count: int, length: int, min_cosine: float, layout: GridLayout) -> DataFrame:
-    """Per pair of intervals, the links of each vector that has any: their number, and one of a spanning forest."""
-    # The allowance keeps rounding from ever skipping a pair at the threshold.
-    epsilon = math.sqrt(2 - 2 * min_cosine) + 1e-7
+    """Partial ``n_links`` of each vector's ``serial``, and enough links ``a, b`` to connect what all would."""
+    epsilon = math.sqrt(2 - 2 * min_cosine) + _ALLOWANCE
     axes = _principal_axes(vectors, count, length)[:, : layout.axes]
 
     @F.arrow_udf("array<double>")
@@ -112,9 +119,15 @@ def _grid_order_join(vectors: DataFrame, count: int, length: int, min_cosine: fl
     interval_vectors = max(layout.interval_bytes // (8 * length), 1)
     sequence = with_position(gridded, "cell", "point", "serial").drop("cell")
     sequence = sequence.withColumn("interval", F.expr(f"(position - 1) div {interval_vectors}"))
-    pairs = _close_intervals(sequence, math.ceil(count / interval_vectors), axes.shape[1], epsilon, layout.fan_out)
-    needed = pairs.withColumn("interval", F.explode(F.array_distinct(F.array("first", "second"))))
-    return sequence.join(needed, "interval").groupBy("first", "second").applyInArrow(join_intervals, _LINKS_TYPE)
+    outlines = as_scratch_table(_outlines(sequence, length))
+    pairs = _close_intervals(outlines, math.ceil(count / interval_vectors), axes.shape[1], epsilon, layout.fan_out)
+    pairs = as_scratch_table(_with_widest_distance(pairs, outlines))
+
+    all_link = F.col("widest") <= epsilon - 2 * _ALLOWANCE
+    sides = F.explode(F.array_distinct(F.array("first", "second"))).alias("interval")
+    compared = sequence.join(pairs.where(~all_link).select("first", "second", sides), "interval")
+    links = compared.groupBy("first", "second").applyInArrow(join_intervals, _LINKS_TYPE)
+    return links.union(_wholesale_links(pairs.where(all_link), outlines, sequence))
 
 
 def _principal_axes(vectors: DataFrame, count: int, length: int) -> np.ndarray:
@@ -133,16 +146,35 @@ def _principal_axes(vectors: DataFrame, count: int, length: int) -> np.ndarray:
     return np.linalg.eigh(means[:-1] - np.outer(means[-1], means[-1])).eigenvectors[:, ::-1]
 
 
-def _close_intervals(sequence: DataFrame, n_intervals: int, n_axes: int, epsilon: float, fan_out: int) -> DataFrame:
+def _outlines(sequence: DataFrame, length: int) -> DataFrame:
+    """Each interval's box on the principal axes, its ball in the whole space, its rows, and its least label."""
+
+    def outline(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        units, points = _unit_rows(rows["vector"].combine_chunks(), length), _points(rows)
+        centre = units.mean(axis=0)
+        fields = {
+            "interval": key[0].as_py(),
+            "low": points.min(axis=1),
+            "high": points.max(axis=1),
+            "centre": centre,
+            "radius": np.linalg.norm(units - centre, axis=1).max(),
+            "copies": rows["copies"].to_numpy().sum(),
+            "label": rows["label"].to_numpy().min(),
+        }
+        return pa.Table.from_pylist([fields])
+
+    return sequence.groupBy("interval").applyInArrow(outline, _OUTLINE_TYPE)
+
+
+def _close_intervals(outlines: DataFrame, n_intervals: int, n_axes: int, epsilon: float, fan_out: int) -> DataFrame:
     """The intervals ``first <= second`` that may hold a close pair, found from the whole sequence downward."""
 
-    def boxes(parts: DataFrame, span: int) -> DataFrame:
-        return parts.groupBy(F.expr(f"`interval` div {span}").alias("interval")).agg(
-            F.array(*(F.min(F.col("low")[axis]) for axis in range(n_axes))).alias("low"),
-            F.array(*(F.max(F.col("high")[axis]) for axis in range(n_axes))).alias("high"),
+    def boxes(span: int, side: str) -> DataFrame:
+        return outlines.groupBy(F.expr(f"`interval` div {span}").alias(side)).agg(
+            F.array(*(F.min(F.col("low")[axis]) for axis in range(n_axes))).alias(f"{side}_low"),
+            F.array(*(F.max(F.col("high")[axis]) for axis in range(n_axes))).alias(f"{side}_high"),
         )
 
-    leaves = as_scratch_table(boxes(sequence.withColumns({"low": F.col("point"), "high": F.col("point")}), 1))
     spans = [1]
     while spans[-1] * fan_out < n_intervals:
         spans.append(spans[-1] * fan_out)
@@ -152,15 +184,41 @@ def _close_intervals(sequence: DataFrame, n_intervals: int, n_axes: int, epsilon
     ]
     are_close = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= epsilon**2
 
-    pairs = sequence.sparkSession.range(1).selectExpr("id AS first", "id AS second")
+    pairs = outlines.sparkSession.range(1).selectExpr("id AS first", "id AS second")
     for span in reversed(spans):
         for side in ("first", "second"):
             parts = F.explode(F.sequence(F.col(side) * fan_out, (F.col(side) + 1) * fan_out - 1))
-            pairs = pairs.withColumn(side, parts).join(boxes(leaves, span).toDF(side, f"{side}_low", f"{side}_high"), side)
+            pairs = pairs.withColumn(side, parts).join(boxes(span, side), side)
         pairs = as_scratch_table(pairs.where((F.col("first") <= F.col("second")) & are_close).select("first", "second"))
     return pairs
 
 
+def _with_widest_distance(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Add ``widest``, which no distance between the two intervals exceeds."""
+    for side in ("first", "second"):
+        balls = outlines.select("interval", "centre", "radius").toDF(side, f"{side}_centre", f"{side}_radius")
+        pairs = pairs.join(balls, side)
+    squares = F.zip_with("first_centre", "second_centre", lambda a, b: (a - b) ** 2)
+    apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return pairs.select("first", "second", (apart + F.col("first_radius") + F.col("second_radius")).alias("widest"))
+
+
+def _wholesale_links(pairs: DataFrame, outlines: DataFrame, sequence: DataFrame) -> DataFrame:
+    """The links of pairs of intervals in which every two vectors link, from the intervals' totals alone."""
+    directed = pairs.select("first", "second").union(pairs.select("second", "first")).distinct()
+    others = outlines.select("interval", "copies", "label").toDF("second", "reached", "b")
+    partners = directed.join(others, "second").withColumnRenamed("first", "interval")
+    totals = partners.groupBy("interval").agg(
+        F.sum("reached").alias("reached"),
+        F.min("b").alias("b"),
+        F.bool_or(F.col("interval") == F.col("second")).alias("reaches_itself"),
+    )
+    n_links = F.col("reached") - F.when(F.col("reaches_itself"), F.col("copies")).otherwise(0)
+    of_vectors = sequence.join(totals, "interval").select("serial", n_links, "label", "b")
+    between = partners.join(outlines, "interval").select(F.lit(None), F.lit(0), "label", "b")
+    return of_vectors.union(between)
+
+
 class _IntervalPair:
     """One task's part of the recursion: two intervals of the sequence, or one that is joined with itself."""
 
@@ -168,7 +226,7 @@ class _IntervalPair:
         self._rows = rows
         self._min_cosine, self._epsilon, self._block_vectors = min_cosine, epsilon, block_vectors
         self._units = _unit_rows(rows["vector"].combine_chunks(), length)
-        self._points = rows["point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T.copy()
+        self._points = _points(rows)
         self._copies = rows["copies"].to_numpy()
         self._n_links = np.zeros(len(rows), np.int64)
         self._roots = np.arange(len(rows))
@@ -211,6 +269,11 @@ class _IntervalPair:
             unite(self._roots, in_first + first.start, in_second + second.start)
 
 
+def _points(rows: pa.Table) -> np.ndarray:
+    """The rows' coordinates, with one row of the matrix per principal axis."""
+    return rows["point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T.copy()
+
+
 def _unit_rows(vectors: pa.Array, length: int) -> np.ndarray:
     rows = vectors.flatten().to_numpy().reshape(-1, length)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.

@@ -35,8 +35,8 @@ def test_links_equal_a_comparison_of_all_pairs(spark, layout):
 def test_distant_intervals_are_skipped(spark, monkeypatch):
     close_intervals, counts = embeddings._close_intervals, []
 
-    def counting(sequence, n_intervals, *arguments):
-        pairs = close_intervals(sequence, n_intervals, *arguments)
+    def counting(outlines, n_intervals, *arguments):
+        pairs = close_intervals(outlines, n_intervals, *arguments)
         counts.append(pairs.count() / math.comb(n_intervals + 1, 2))
         return pairs
 
@@ -48,6 +48,22 @@ def test_distant_intervals_are_skipped(spark, monkeypatch):
     assert counts[0] < 0.4
 
 
+def test_tight_crowds_are_counted_without_being_compared(spark, monkeypatch):
+    wholesale_links, counts = embeddings._wholesale_links, []
+
+    def counting(pairs, *arguments):
+        counts.append(pairs.count())
+        return wholesale_links(pairs, *arguments)
+
+    monkeypatch.setattr(embeddings, "_wholesale_links", counting)
+    rng = np.random.default_rng(3)
+    scattered = rng.normal(size=(100, 16))
+    vectors = rng.permutation(np.vstack([scattered, *[scattered[0] + rng.normal(size=(400, 16)) * 0.01] * 2]))
+    groups = embedding_duplicate_groups(frame(spark, SCHEMA, enumerate(vectors.tolist())), layout=FINE_LAYOUT)
+    assert_same_rows(rows_of(groups), brute_force(vectors))
+    assert counts[0] >= 36
+
+
 def test_odd_vectors_repeats_and_clashing_names(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1, 0]), (20, [1, 0]), (21, [1e300, 1e290]), (22, [1e-310, 0]), (None, [1, 0])]
