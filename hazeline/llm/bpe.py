@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.batches import binary_array, bytes_of, find_sorted, list_array, map_texts, offsets_of, weighted_slices
 from hazeline.llm.rank_queue import RankQueue
-from hazeline.operators.frames import with_columns_once
+from hazeline.operators.frames import spare_name, with_columns_once
 from hazeline.sources import files
 
 # The pre-tokens of the public 50k byte-level vocabularies.
@@ -87,6 +87,19 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")(ids_column))
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids`` in one pass, which takes one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        token_ids = _encode(texts, vocabulary)
+        return pa.StructArray.from_arrays([token_ids, _decode(token_ids, vocabulary.tokens)], ["token_ids", "decoded"])
+
+    name = spare_name(documents, "coded")
+    both = map_texts(there_and_back, text_column, "token_ids array<int>, decoded binary", _ENCODE_SLICE_BYTES)
+    coded = with_columns_once(documents, **{name: both})
+    return coded.withColumns({field: F.col(name)[field] for field in ("token_ids", "decoded")}).drop(name)
+
+
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     per_text = [pa.array(vocabulary.pattern.findall(text), pa.large_binary()) for text in texts.to_pylist()]
     pieces = pa.chunked_array(per_text, pa.large_binary()).combine_chunks().dictionary_encode()

@@ -113,9 +113,7 @@ def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, and return the number of its tokens and a digest of either result."""
-    vocabulary = standard_vocabulary(spark)
-    encoded = bpe.encode_texts(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode_ids(encoded, vocabulary).select(
+    return bpe.encode_and_decode(read_table(spark, folder, "documents"), standard_vocabulary(spark)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

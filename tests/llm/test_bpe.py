@@ -11,10 +11,10 @@ import pytest
 import tiktoken
 
 from hazeline.llm import queries
-from hazeline.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
+from hazeline.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_and_decode, encode_texts
 from hazeline.llm.rank_queue import RankQueue
 from tests.builders import frame
-from tests.comparison import rows_of
+from tests.comparison import assert_same_frames, rows_of
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
 
 
@@ -91,6 +91,12 @@ def test_repeats_clashing_names_and_empty_tables(spark, vocabulary):
     assert round_trip(spark, [], vocabulary) == []
 
 
+def test_one_pass_gives_what_two_do(spark, vocabulary):
+    rows = with_clashing_columns(documents(spark, [None, "", "é字", "é字", prose(1, 500)]), "coded", "decoded")
+    assert_same_frames(encode_and_decode(rows, vocabulary), decode_ids(encode_texts(rows, vocabulary), vocabulary))
+    assert encode_and_decode(rows.limit(0), vocabulary).isEmpty()
+
+
 def test_the_query_digests_every_document(spark, small_tables, expected_ids):
     def digests(text):
         ids = expected_ids(text)
