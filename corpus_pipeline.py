@@ -1,8 +1,9 @@
 """From raw documents to training tokens: quality rules, near-duplicates, personal data, mixing and encoding.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given. Null and empty texts go in the first stage, repeated rows in the
-second, and an empty table passes through all five.
+last return the columns that they were given, extra ones included whatever their names; the last leaves those out.
+Every stage reads texts whole however long they are, accepts a null in any column, and passes an empty table on.
+Null and empty texts go in the first stage. Repeated rows go in the second; any other stage treats them alike.
 """
 
 import argparse
@@ -47,8 +48,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, none for a null text, and whether decoding them gives the text back."""
     recommend(spark, ARROW_BATCH_SETTING)
-    vocabulary = standard_vocabulary(spark)
-    return bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(docs, standard_vocabulary(spark)).select(
         "doc_id",
         "lang",
         "source",
