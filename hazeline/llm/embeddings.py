@@ -7,14 +7,16 @@ more than epsilon apart are skipped, and any others are split. Spark descends to
 task goes on to blocks that it multiplies. Intervals that are provably close throughout, as within a crowd of near
 copies, are counted without being compared.
 
+The other intervals first meet as sketches: their coordinates on the leading half of the axes, rounded to two bytes.
+Only the vectors that may have a link by those are then sent in full, and compared in double precision.
+
 The join is exact. How much it skips depends on how much of the variance the leading axes hold; for vectors that are
-spread evenly over many dimensions, that is little.
+spread evenly over many dimensions, that is little, and nearly all sketches meet.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.batches import list_array
 from hazeline.llm.columns import fingerprint
-from hazeline.llm.groups import smallest_reachable, unite
+from hazeline.llm.groups import smallest_reachable
+from hazeline.llm.intervals import Sketch, exact_links, grid_points, pack_sketch, unit_rows
 from hazeline.operators.frames import union_all
 from hazeline.operators.ordering import with_position
 from hazeline.session import as_scratch_table
@@ -31,8 +34,10 @@ from hazeline.sources.files import empty_frame
 
 _LINKS_TYPE = "serial long, n_links long, a long, b long"
 _OUTLINE_TYPE = (
-    "interval long, low array<double>, high array<double>, centre array<double>, radius double, copies long, label long"
+    "interval long, low array<double>, high array<double>, centre array<double>, radius double, copies long,"
+    " label long, start long, sketch binary"
 )
+_SUSPECTS_TYPE = "first long, second long, positions array<long>"
 # Keeps rounding from ever deciding a pair near the threshold without comparing it.
 _ALLOWANCE = 1e-7
 
@@ -44,7 +49,8 @@ class GridLayout:
     Attributes:
         axes: The number of principal axes that span the grid.
         interval_bytes: A task joins two intervals of this size.
-        fan_out: Into how many parts Spark splits a larger interval at each level.
+        fan_out: Into how many parts Spark splits a larger interval at each level. A task screens the sketches of
+            at most this many intervals against as many others.
         block_vectors: Intervals of this many vectors are multiplied rather than split.
     """
 
@@ -104,28 +110,30 @@ def embedding_duplicate_groups(
 def _grid_order_join(vectors: DataFrame, count: int, length: int, min_cosine: float, layout: GridLayout) -> DataFrame:
     """Partial ``n_links`` of each vector's ``serial``, and enough links ``a, b`` to connect what all would."""
     epsilon = math.sqrt(2 - 2 * min_cosine) + _ALLOWANCE
-    axes = _principal_axes(vectors, count, length)[:, : layout.axes]
+    sketch_axes = _principal_axes(vectors, count, length)[:, : max(layout.axes, length // 2)]
+    axes = sketch_axes[:, : layout.axes]
 
     @F.arrow_udf("array<double>")
     def project(batch: pa.Array) -> pa.Array:
-        return list_array(np.arange(len(batch) + 1) * axes.shape[1], (_unit_rows(batch, length) @ axes).ravel())
+        return list_array(np.arange(len(batch) + 1) * axes.shape[1], (unit_rows(batch, length) @ axes).ravel())
 
-    def join_intervals(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        pair = _IntervalPair(table.sort_by("position"), length, min_cosine, epsilon, layout.block_vectors)
-        return pair.links(first_interval=key[0].as_py())
+    def join_intervals(rows: pa.Table) -> pa.Table:
+        return exact_links(rows, length, min_cosine, epsilon, layout.block_vectors)
 
     projected = vectors.select("serial", "label", "copies", "vector", project("vector").alias("point"))
     gridded = projected.withColumn("cell", F.transform("point", lambda x: F.floor(x / epsilon)))
     interval_vectors = max(layout.interval_bytes // (8 * length), 1)
     sequence = with_position(gridded, "cell", "point", "serial").drop("cell")
     sequence = sequence.withColumn("interval", F.expr(f"(position - 1) div {interval_vectors}"))
-    outlines = as_scratch_table(_outlines(sequence, length))
-    pairs = _close_intervals(outlines, math.ceil(count / interval_vectors), axes.shape[1], epsilon, layout.fan_out)
+    n_intervals = math.ceil(count / interval_vectors)
+    outlines = as_scratch_table(_outlines(sequence, sketch_axes))
+    pairs = _close_intervals(outlines, n_intervals, axes.shape[1], epsilon, layout.fan_out)
     pairs = as_scratch_table(_with_widest_distance(pairs, outlines))
 
     all_link = F.col("widest") <= epsilon - 2 * _ALLOWANCE
-    sides = F.explode(F.array_distinct(F.array("first", "second"))).alias("interval")
-    compared = sequence.join(pairs.where(~all_link).select("first", "second", sides), "interval")
+    # Wider tiles copy each sketch less often, but leave fewer tasks.
+    tiles = _tiles(pairs.where(~all_link), outlines, width=min(math.isqrt(n_intervals), layout.fan_out))
+    compared = sequence.join(as_scratch_table(_suspects(tiles, sketch_axes.shape[1], epsilon, layout)), "position")
     links = compared.groupBy("first", "second").applyInArrow(join_intervals, _LINKS_TYPE)
     return links.union(_wholesale_links(pairs.where(all_link), outlines, sequence))
 
@@ -136,7 +144,7 @@ def _principal_axes(vectors: DataFrame, count: int, length: int) -> np.ndarray:
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((length + 1, length))
         for batch in batches:
-            units = _unit_rows(batch["vector"], length)
+            units = unit_rows(batch["vector"], length)
             sums += np.vstack([units.T @ units, units.sum(axis=0)])
         yield pa.record_batch({"entry": np.arange(sums.size), "part": sums.ravel()})
 
@@ -146,20 +154,23 @@ def _principal_axes(vectors: DataFrame, count: int, length: int) -> np.ndarray:
     return np.linalg.eigh(means[:-1] - np.outer(means[-1], means[-1])).eigenvectors[:, ::-1]
 
 
-def _outlines(sequence: DataFrame, length: int) -> DataFrame:
-    """Each interval's box on the principal axes, its ball in the whole space, its rows, and its least label."""
+def _outlines(sequence: DataFrame, sketch_axes: np.ndarray) -> DataFrame:
+    """Each interval's box on the grid, ball in the whole space, rows, least label, first position and sketch."""
 
     def outline(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        units, points = _unit_rows(rows["vector"].combine_chunks(), length), _points(rows)
+        rows = rows.sort_by("position")
+        units, points = unit_rows(rows["vector"].combine_chunks(), len(sketch_axes)), grid_points(rows)
         centre = units.mean(axis=0)
         fields = {
             "interval": key[0].as_py(),
-            "low": points.min(axis=1),
-            "high": points.max(axis=1),
+            "low": points.min(axis=0),
+            "high": points.max(axis=0),
             "centre": centre,
             "radius": np.linalg.norm(units - centre, axis=1).max(),
             "copies": rows["copies"].to_numpy().sum(),
             "label": rows["label"].to_numpy().min(),
+            "start": rows["position"][0].as_py(),
+            "sketch": pack_sketch(units @ sketch_axes),
         }
         return pa.Table.from_pylist([fields])
 
@@ -203,6 +214,42 @@ def _with_widest_distance(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     return pairs.select("first", "second", (apart + F.col("first_radius") + F.col("second_radius")).alias("widest"))
 
 
+def _tiles(pairs: DataFrame, outlines: DataFrame, width: int) -> DataFrame:
+    """Deal the pairs to tiles of ``width`` by ``width`` intervals, each of which gets a sketch only once.
+
+    A pair is an entry in the ``partners`` of its first interval.
+    """
+    members = pairs.select(
+        F.expr(f"struct(first div {width}, second div {width})").alias("tile"),
+        F.explode(F.array_distinct(F.array("first", "second"))).alias("interval"),
+        "first",
+        "second",
+    )
+    partners = F.collect_list(F.when(F.col("interval") == F.col("first"), F.col("second"))).alias("partners")
+    sketches = outlines.select("interval", "start", "sketch")
+    return members.groupBy("tile", "interval").agg(partners).join(sketches, "interval")
+
+
+def _suspects(tiles: DataFrame, n_axes: int, epsilon: float, layout: GridLayout) -> DataFrame:
+    """For each pair of intervals ``first, second``, the ``position`` of every vector that may have a link there."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = {row["interval"]: row for batch in batches for row in batch.to_pylist()}
+
+        def unpacked(interval: int) -> Sketch:
+            return Sketch(members[interval]["sketch"], n_axes, layout.block_vectors)
+
+        for first in (interval for interval, row in members.items() if row["partners"]):
+            sketch = unpacked(first)
+            for second in members[first]["partners"]:
+                mine, theirs = sketch.suspects(sketch if second == first else unpacked(second), epsilon)
+                positions = np.union1d(members[first]["start"] + mine, members[second]["start"] + theirs)
+                yield pa.record_batch({"first": [first], "second": [second], "positions": [positions]})
+
+    screened = tiles.groupBy("tile").applyInArrow(screen, _SUSPECTS_TYPE)
+    return screened.select("first", "second", F.explode("positions").alias("position"))
+
+
 def _wholesale_links(pairs: DataFrame, outlines: DataFrame, sequence: DataFrame) -> DataFrame:
     """The links of pairs of intervals in which every two vectors link, from the intervals' totals alone."""
     directed = pairs.select("first", "second").union(pairs.select("second", "first")).distinct()
@@ -217,65 +264,3 @@ def _wholesale_links(pairs: DataFrame, outlines: DataFrame, sequence: DataFrame)
     of_vectors = sequence.join(totals, "interval").select("serial", n_links, "label", "b")
     between = partners.join(outlines, "interval").select(F.lit(None), F.lit(0), "label", "b")
     return of_vectors.union(between)
-
-
-class _IntervalPair:
-    """One task's part of the recursion: two intervals of the sequence, or one that is joined with itself."""
-
-    def __init__(self, rows: pa.Table, length: int, min_cosine: float, epsilon: float, block_vectors: int) -> None:
-        self._rows = rows
-        self._min_cosine, self._epsilon, self._block_vectors = min_cosine, epsilon, block_vectors
-        self._units = _unit_rows(rows["vector"].combine_chunks(), length)
-        self._points = _points(rows)
-        self._copies = rows["copies"].to_numpy()
-        self._n_links = np.zeros(len(rows), np.int64)
-        self._roots = np.arange(len(rows))
-
-    def links(self, first_interval: int) -> pa.Table:
-        end = len(self._rows)
-        cut = np.count_nonzero(self._rows["interval"].to_numpy() == first_interval)
-        self._join(slice(0, cut), slice(cut, end) if cut < end else slice(0, cut))
-        linked, labels = np.flatnonzero(self._n_links), self._rows["label"]
-        columns = [self._rows["serial"].take(linked), self._n_links[linked], labels.take(linked)]
-        return pa.table([*columns, labels.take(self._roots[linked])], ["serial", "n_links", "a", "b"])
-
-    def _join(self, first: slice, second: slice) -> None:
-        one, other = self._points[:, first], self._points[:, second]
-        gaps = np.maximum(one.min(axis=1) - other.max(axis=1), other.min(axis=1) - one.max(axis=1)).clip(0)
-        if gaps @ gaps > self._epsilon**2:
-            return
-        parts = list(product(self._halves(first), self._halves(second)))
-        if len(parts) == 1:
-            self._multiply(first, second)
-            return
-        for first_part, second_part in parts:
-            if first_part.start <= second_part.start:
-                self._join(first_part, second_part)
-
-    def _halves(self, interval: slice) -> list[slice]:
-        if interval.stop - interval.start <= self._block_vectors:
-            return [interval]
-        middle = (interval.start + interval.stop) // 2
-        return [slice(interval.start, middle), slice(middle, interval.stop)]
-
-    def _multiply(self, first: slice, second: slice) -> None:
-        is_close = self._units[first] @ self._units[second].T >= self._min_cosine
-        if first == second:
-            is_close = np.triu(is_close, 1)
-        if is_close.any():
-            self._n_links[first] += is_close @ self._copies[second]
-            self._n_links[second] += self._copies[first] @ is_close
-            in_first, in_second = np.nonzero(is_close)
-            unite(self._roots, in_first + first.start, in_second + second.start)
-
-
-def _points(rows: pa.Table) -> np.ndarray:
-    """The rows' coordinates, with one row of the matrix per principal axis."""
-    return rows["point"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).T.copy()
-
-
-def _unit_rows(vectors: pa.Array, length: int) -> np.ndarray:
-    rows = vectors.flatten().to_numpy().reshape(-1, length)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)

@@ -7,6 +7,7 @@ import pytest
 
 from hazeline.llm import embeddings, queries
 from hazeline.llm.embeddings import GridLayout, embedding_duplicate_groups
+from hazeline.llm.intervals import SKETCH_STEPS, Sketch, pack_sketch
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import least_reachable, with_clashing_columns
@@ -64,6 +65,36 @@ def test_tight_crowds_are_counted_without_being_compared(spark, monkeypatch):
     assert counts[0] >= 36
 
 
+def test_only_vectors_that_may_link_are_sent_in_full(spark, monkeypatch):
+    suspects, counts = embeddings._suspects, []
+
+    def counting(*arguments):
+        found = suspects(*arguments)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(embeddings, "_suspects", counting)
+    rng = np.random.default_rng(4)
+    vectors = [*rng.normal(size=(500, 64))]
+    for cosine in [0.95 - 1e-9, 0.95 + 1e-9] * 20:
+        along, across = np.linalg.qr(rng.normal(size=(64, 2))).Q.T
+        vectors += [along, cosine * along + math.sqrt(1 - cosine**2) * across]
+    vectors = rng.permutation(vectors)
+    layout = GridLayout(interval_bytes=8 * 64 * 58, block_vectors=16)
+    groups = embedding_duplicate_groups(frame(spark, SCHEMA, enumerate(vectors.tolist())), layout=layout)
+    assert_same_rows(rows_of(groups), brute_force(vectors))
+    assert 40 <= counts[0] <= 80
+
+
+def test_rounding_a_sketch_never_hides_a_close_pair():
+    # On every axis the two points are rounded away from each other.
+    points = np.outer([0.49, 50.51], np.ones(32)) / SKETCH_STEPS
+    one, other = (Sketch(pack_sketch(point), 32, block_vectors=8) for point in points)
+    distance = math.dist(*points)
+    assert [len(rows) for rows in one.suspects(other, distance)] == [1, 1]
+    assert [len(rows) for rows in one.suspects(other, 0.99 * distance)] == [0, 0]
+
+
 def test_odd_vectors_repeats_and_clashing_names(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]] * 2
     rows = [*enumerate(unusable), (20, [1, 0]), (20, [1, 0]), (21, [1e300, 1e290]), (22, [1e-310, 0]), (None, [1, 0])]
