@@ -15,6 +15,9 @@ from hazeline.operators.lookup import Lookup
 from hazeline.operators.ordering import with_position
 from hazeline.session import as_scratch_table
 
+# What tells one row from all others: its seeded hash, its fingerprint, and a number among identical rows.
+_IDENTITY = ("draw", "key", "serial")
+
 
 def assign_shards(
     documents: DataFrame, n_shards: int, seed: int = 0, source_column: str = "source", id_column: str = "doc_id"
@@ -30,21 +33,22 @@ def assign_shards(
     keyed = documents.select(
         F.xxhash64(F.lit(seed), id_column).alias("draw"),
         fingerprint(*hashable_columns(documents)).alias("key"),
+        F.lit(0).alias("serial"),
         fingerprint(F.col(source_column)).alias("source"),
         F.struct("*").alias("row"),
     )
-    # The serial number only tells identical rows apart, so it has no bearing on the result.
-    keys = as_scratch_table(keyed.drop("row").withColumn("serial", F.monotonically_increasing_id()))
+    keys = as_scratch_table(keyed.drop("row"))
     n_rows, n_distinct = keys.agg(F.count("*"), F.count_distinct("key")).first()
     if n_distinct < n_rows:
-        # Identical rows are interchangeable, so one of them fills the places of all.
-        keyed = keyed.dropDuplicates(["key"])
+        # Stored numbers spread identical rows over the tasks. Which of them gets which has no bearing on the result.
+        keyed = as_scratch_table(keyed.withColumn("serial", F.monotonically_increasing_id()))
+        keys = keyed.drop("row")
 
     places = (
         _interleaved(keys)
         .withColumn("shard", F.expr(f"(position - 1) * {n_shards} div {max(n_rows, 1)}"))
         .withColumn("slot", F.expr(f"position - 1 - (shard * {n_rows} + {n_shards - 1}) div {n_shards}"))
-        .select("draw", "key", F.struct(F.col("shard").cast("int").alias("shard"), "slot").alias("place"))
+        .select(*_IDENTITY, F.struct(F.col("shard").cast("int").alias("shard"), "slot").alias("place"))
     )
     place = spare_name(documents, "place")
     placed = _met_by_draw(keyed.drop("source"), places).select("row.*", F.col("place").alias(place))
@@ -64,12 +68,12 @@ def write_shards(placed: DataFrame, folder: str, contiguous: bool = False) -> Da
 
 
 def _interleaved(keys: DataFrame) -> DataFrame:
-    """Each ``draw, key`` with its ``position``, from 1, in the order of fractional ranks."""
-    shuffled = with_position(keys, "source", "draw", "key", "serial")
+    """Each row's identity with its ``position``, from 1, in the order of fractional ranks."""
+    shuffled = with_position(keys, "source", *_IDENTITY)
     extents = shuffled.groupBy("source").agg(F.min("position").alias("first"), F.count("*").alias("size"))
     fraction = (F.col("position") - F.col("first") + 0.5) / F.col("size")
-    ranked = Lookup(extents, "source").attach_to(shuffled, "inner").select(fraction.alias("fraction"), "draw", "key")
-    return with_position(ranked, "fraction", "draw", "key")
+    ranked = Lookup(extents, "source").attach_to(shuffled, "inner").select(fraction.alias("fraction"), *_IDENTITY)
+    return with_position(ranked, "fraction", *_IDENTITY)
 
 
 def _met_by_draw(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -77,6 +81,6 @@ def _met_by_draw(rows: DataFrame, places: DataFrame) -> DataFrame:
 
     A row's fractional rank is close to the quantile of its draw, so a task ends up with rows of one shard or two.
     """
-    of_key = Window.partitionBy("draw", "key").orderBy(F.isnull("row")).rowsBetween(Window.unboundedPreceding, 0)
-    together = union_all([rows, places]).repartitionByRange("draw", "key")
-    return together.withColumn("row", F.first("row").over(of_key)).where(F.isnotnull("place"))
+    of_row = Window.partitionBy(*_IDENTITY).orderBy(F.isnull("row")).rowsBetween(Window.unboundedPreceding, 0)
+    together = union_all([rows, places]).repartitionByRange(*_IDENTITY)
+    return together.withColumn("row", F.first("row").over(of_row)).where(F.isnotnull("place"))

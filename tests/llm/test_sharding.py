@@ -52,6 +52,15 @@ def test_repeats_nulls_long_texts_and_clashing_names(spark):
     assert keeps_clashing_columns(placed, "row_key", "place", "position")
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_the_tasks(spark, corpus):
+    crowded = corpus.union(frame(spark, SCHEMA, [(7, "same", "hot")] * 799))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = rows_of(assign_shards(crowded, 8).select("shard", "slot", "text", F.spark_partition_id()))
+    assert sorted(row[:2] for row in placed) == [divmod(position, 200) for position in range(1600)]
+    per_task = Counter(task for *_, text, task in placed if text == "same")
+    assert per_task.total() == 799 and max(per_task.values()) < 400
+
+
 @pytest.mark.parametrize("contiguous", [False, True])
 def test_a_few_files_hold_each_shard_in_the_order_of_its_slots(spark, corpus, tmp_path, contiguous):
     placed = assign_shards(corpus, 2)
