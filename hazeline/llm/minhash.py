@@ -88,14 +88,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Of rows that repeat both an id and its text, one stays.
+    Of rows that repeat both an id and its text, one stays. Only rows of repeated ids are shuffled for that.
     """
     groups = near_duplicate_groups(documents.select(id_column, text_column).toDF("doc_id", "text"), similarity)
     verdicts = as_scratch_table(groups.groupBy("doc_id", "kept").count())
-    dropped = Lookup(verdicts.where(~F.col("kept")).select(F.col("doc_id").alias(id_column)), id_column)
-    kept = dropped.attach_to(documents, "left_anti").select(*map(quoted, documents.columns))
-    has_repeats = not verdicts.where(F.col("kept") & (F.col("count") > 1)).isEmpty()
-    return kept.dropDuplicates([id_column, text_column]) if has_repeats else kept
+    is_repeated = F.col("kept") & (F.col("count") > 1)
+
+    def joined(verdict: Column, how: str) -> DataFrame:
+        ids = Lookup(verdicts.where(verdict).select(F.col("doc_id").alias(id_column)), id_column)
+        return ids.attach_to(documents, how).select(*map(quoted, documents.columns))
+
+    singles = joined(~F.col("kept") | is_repeated, "left_anti")
+    if verdicts.where(is_repeated).isEmpty():
+        return singles
+    # No join matches a null id, so all rows without one count as repeated.
+    repeats = joined(is_repeated, "left_semi").union(documents.where(F.isnull(id_column)))
+    return singles.where(F.isnotnull(id_column)).union(repeats.dropDuplicates([id_column, text_column]))
 
 
 def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:

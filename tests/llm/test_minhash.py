@@ -83,9 +83,10 @@ def test_signatures_agree_about_as_often_as_their_sets_overlap():
 
 def test_the_threshold_is_inclusive_and_odd_ids_and_repeats_are_defined(spark):
     rows = [(5, "a b c d e"), (5, "a b c d e"), (7, "a b c d"), (8, "a b c"), (None, "a b c d e"), (9, None)]
+    rows += [(7, "a b c d"), (9, None), (None, "a b c d e"), (None, "f"), (10, "g"), (10, "h")]
     rows = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows), "key", "id", "kept", "count")
     kept = drop_near_duplicates(rows, Similarity(shingle_words=1))
-    assert_same_rows(rows_of(kept.select("doc_id")), [(5,), (8,), (None,), (9,)])
+    assert_same_rows(rows_of(kept.select("doc_id")), [(5,), (8,), (None,), (9,), (None,), (10,), (10,)])
     assert kept.columns == rows.columns and keeps_clashing_columns(kept, "key", "id", "kept", "count")
 
 
