@@ -13,9 +13,20 @@ from hazeline.llm.columns import let
 from hazeline.llm.person_names import GIVEN_NAMES, TITLES
 
 EMAIL, SECRET, IBAN, CARD, SSN, IP_ADDRESS, PHONE = "email", "secret", "iban", "card", "ssn", "ip_address", "phone"
-GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
+GIVEN_NAME, FAMILY_NAME, STREET_ADDRESS, IPV6_ADDRESS = "given_name", "family_name", "street_address", "ipv6_address"
 # The kinds that are the same entity however their characters are grouped.
 GROUPED_KINDS = (IBAN, CARD, SSN, PHONE)
+# The kinds that are the same entity in capitals and in small letters.
+CASELESS_KINDS = (EMAIL, IPV6_ADDRESS)
+
+# The words for a street in English, French and Spanish, the German endings, and what links them to its name.
+_STREET_EN = "Avenue|Ave|Boulevard|Blvd|Lane|Road|Rd|Street|St|Terrace"
+_STREET_FR = "allée|avenue|boulevard|chemin|impasse|quai|rue"
+_STREET_ES = "Avenida|Calle|Paseo|Plaza"
+_STREET_DE = "allee|gasse|platz|straße|strasse|weg"
+_STREET_LINKS = "de|del|des|du|la|las|los"
+# The part of a word of an address that identifies nobody.
+STREET_WORD_PATTERN = f"(?:^(?:{_STREET_EN}|{_STREET_FR}|{_STREET_ES}|{_STREET_LINKS})|{_STREET_DE})$"
 
 
 class Shape(NamedTuple):
@@ -27,6 +38,10 @@ class Shape(NamedTuple):
 
 
 _ALPHANUMERIC = r"\p{LC}\d"
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
+_STREET_NAME = f"(?:(?:{_STREET_LINKS}) ){{0,2}}{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}"
+_HOUSE_NUMBER = r"[1-9]\d{0,4}[A-Fa-f]?"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _COUNTRY_CODE = r"\+(?:\d{1,3}(?=[ .(-])|[17]|\d\d)[ .-]?"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? {0,3}"
@@ -51,12 +66,21 @@ SHAPES = (
     Shape(CARD, "", r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})"),
     Shape(SSN, "", r"\d{3}-\d{2}-\d{4}"),
     Shape(IP_ADDRESS, "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    # Asking for a global, unique local or link-local prefix tells an address from a scoped name in source code.
+    Shape(
+        IPV6_ADDRESS,
+        "(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80):",
+        f"(?:{_HEXTET}(?::{_HEXTET}){{6}}|(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}})",
+    ),
     Shape(PHONE, f"(?:{_COUNTRY_CODE})?", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"),
     Shape(PHONE, _COUNTRY_CODE, r"\(?\d(?:\)?[ .-]?\d){6,11}"),
+    Shape(STREET_ADDRESS, "", f"{_HOUSE_NUMBER} {_STREET_NAME} (?:{_STREET_EN})"),
+    Shape(STREET_ADDRESS, "", f"{_HOUSE_NUMBER},? (?:{_STREET_FR}) {_STREET_NAME}"),
+    Shape(STREET_ADDRESS, "", f"(?:{_STREET_ES}) {_STREET_NAME},? {_HOUSE_NUMBER}"),
+    Shape(STREET_ADDRESS, "", rf"\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET_DE}) {_HOUSE_NUMBER}"),
 )
 
 _START, _END = f"(?<![{_ALPHANUMERIC}])", f"(?![{_ALPHANUMERIC}])"
-_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
 PIECE_PATTERN = f"{_START}(?:{'|'.join(f'(?:{lead}){body}' for _, lead, body in SHAPES)}|{_CAPITALISED}){_END}"
 
 # Looking ahead lets the matches overlap, so that each two neighbours of a longer name are seen.
@@ -98,7 +122,7 @@ def parse_mention(piece: Column) -> Column:
     for shape in SHAPES:
         pattern = f"^({shape.lead})({shape.body})$"
         lead, body = (F.regexp_extract(piece, pattern, group) for group in (1, 2))
-        value = F.lower(body) if shape.kind == EMAIL else body
+        value = F.lower(body) if shape.kind in CASELESS_KINDS else body
         if shape.kind in GROUPED_KINDS:
             value = F.regexp_replace(body, "[^A-Z0-9]", "")
         options.append(F.when(piece.rlike(pattern), parsed(F.lit(shape.kind), lead, body, value)))

@@ -17,11 +17,11 @@ from hazeline.session import as_scratch_table
 def replace_personal_data(documents: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """Rewrite each whole text, and add ``replacements``: the ``kind`` and ``surrogate`` of each mention, in order.
 
-    Names, e-mail and IPv4 addresses, phone, card, bank account and social security numbers, passwords and access
-    keys are replaced. A surrogate keeps its original's format, capitals and script, a name its gender, and a card or
-    account number has a valid check digit. Within one call the same entity always gets the same surrogate, however
-    it is punctuated, and different entities get different ones. Calls with the same ``key`` agree too, except where
-    an entity collides in only one of them.
+    Names, street, e-mail and IP addresses, phone, card, bank account and social security numbers, passwords and
+    access keys are replaced. A surrogate keeps its original's format, capitals and script, a name its gender, and a
+    card or account number has a valid check digit. Within one call the same entity always gets the same surrogate,
+    a number however it is punctuated, and different entities get different ones; an abbreviated address counts as
+    another entity. Calls with the same ``key`` agree too, except where an entity collides in only one of them.
 
     Null, empty and clean texts stay as they are, without replacements. Repeated rows stay, an empty table stays
     empty, and an input column named ``replacements`` is replaced. The shared folder holds the original texts, and

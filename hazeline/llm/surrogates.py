@@ -64,7 +64,7 @@ def written_like(mention: Column, surrogate: Column) -> Column:
     return F.concat(
         mention["lead"],
         F.when(mention["kind"].isin(*entities.GROUPED_KINDS), F.concat_ws("", regrouped))
-        .when(mention["kind"] == entities.EMAIL, F.concat_ws("", recased))
+        .when(mention["kind"].isin(*entities.CASELESS_KINDS), F.concat_ws("", recased))
         .otherwise(surrogate),
     )
 
@@ -99,6 +99,7 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
                 .when(kind == entities.IBAN, _with_iban_check(drawn))
                 .when(kind == entities.PHONE, F.overlay(drawn, _pick(F.lit("23456789"), seed, F.lit(-1)), 1))
                 .when(kind == entities.IP_ADDRESS, _ip_address(value, seed, keeps_widths=not growth))
+                .when(kind == entities.STREET_ADDRESS, _with_street_words(value, drawn))
                 .otherwise(drawn)
             )
 
@@ -108,7 +109,7 @@ def _draw(kind: Column, value: Column, key: str, attempt: int) -> Column:
 
 
 def _same_shape(text: Column, seed: Column) -> Column:
-    """Draw each digit and letter from its own alphabet; a long hexadecimal number stays one."""
+    """Draw each digit and letter from its own alphabet; a long hexadecimal number or address stays one."""
 
     def redrawn(is_hexadecimal: Column) -> Column:
         def drawn(character: Column, index: Column) -> Column:
@@ -119,7 +120,7 @@ def _same_shape(text: Column, seed: Column) -> Column:
 
         return F.concat_ws("", F.transform(F.split(text, ""), drawn))
 
-    return let(text.rlike("^[0-9a-fA-F]{12,}$"), redrawn)
+    return let(text.rlike("^(?:[0-9a-fA-F]{12,}|[0-9a-f]*:[0-9a-f:]*)$"), redrawn)
 
 
 def _ip_address(value: Column, seed: Column, keeps_widths: bool) -> Column:
@@ -132,6 +133,17 @@ def _ip_address(value: Column, seed: Column, keeps_widths: bool) -> Column:
     return F.concat_ws(".", F.transform(F.split(value, r"\."), drawn))
 
 
+def _with_street_words(address: Column, drawn: Column) -> Column:
+    """The drawn address with the original's words for a street, and with a house number that has no leading 0."""
+
+    def restored(old: Column, new: Column) -> Column:
+        common = F.regexp_extract(old, entities.STREET_WORD_PATTERN, 0)
+        return F.concat(F.left(new, F.length(new) - F.length(common)), common)
+
+    new_words = F.split(F.regexp_replace(drawn, r"(?<!\d)0", "1"), " ")
+    return F.concat_ws(" ", F.zip_with(F.split(address, " "), new_words, restored))
+
+
 def _with_luhn_digit(number: Column) -> Column:
     payload = F.left(number, F.length(number) - 1)
     digits = F.split(F.reverse(payload), "").cast("array<int>")
