@@ -12,6 +12,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def has_more_rows(rows: DataFrame, count: int) -> bool:
+    """Whether there are more than ``count`` rows. Spark stops reading once it has found them."""
+    return len(rows.select().take(count + 1)) > count
+
+
 def quoted(name: str) -> str:
     """A column's name in the form that Spark takes literally, even if it has dots or backticks."""
     return "`" + name.replace("`", "``") + "`"

@@ -12,7 +12,11 @@ from hazeline.session import materialize, run_concurrently
 from hazeline.sources import files
 from hazeline.sources.raw_history import FOLDER_COLUMNS, NewLoads, RawHistory, folder_hour
 
+# Sizes count JSON Lines as they are before gzip: a gzipped file cannot be split, so one task reads all of its text.
 TARGET_FILE_BYTES = 1024**3
+MAX_PLAIN_BYTES = 1024**2
+# A task sorts its rows by folder. It is given this much on average, so that it need not spill them.
+TASK_BYTES = 128 * 1024**2
 
 
 def compact_history(
@@ -23,7 +27,7 @@ def compact_history(
     The source is never changed, so landing can go on meanwhile. Only the hour folders that its ledger shows to have
     grown since the last run are listed and rewritten, each as a whole, so a stopped or repeated run loses and
     doubles nothing. Ask for ``everything`` after another program has added files. The source stays the record
-    from which the copy is made, and must be kept whole.
+    from which the copy is made, and must be kept whole. JSON Lines are gzipped, unless they are few and were plain.
     """
     if files.overlap(source.spark, source.root, destination_root):
         raise ValueError("The compacted history must be kept apart from its source.")
@@ -69,15 +73,17 @@ def _compact_feed(loads: NewLoads, destination: RawHistory, feed: Feed, file_byt
     if hours == []:
         return
     sizes = materialize(source.folder_sizes(feed, hours))
-    (all_bytes,) = sizes.agg(F.zeroifnull(F.sum("bytes"))).first()
+    stored_bytes, all_bytes = sizes.agg(*(F.zeroifnull(F.sum(size)) for size in ("bytes", "unzipped_bytes"))).first()
+    has_gzipped_files = stored_bytes < all_bytes
 
     # Whole source files are dealt to a folder's new ones, so that it never ends up with more than it had.
     rows, file_format = _verbatim(source, feed, hours)
     rows = Lookup(sizes, *FOLDER_COLUMNS).attach_to(rows.withColumn("origin", F.hash("_metadata.file_name")))
-    new_file = F.pmod("origin", F.ceil(F.col("bytes") / file_bytes))
-    tasks = max(source.spark.sparkContext.defaultParallelism, math.ceil(all_bytes / file_bytes))
-    content = rows.repartition(tasks, *FOLDER_COLUMNS, new_file).drop("origin", "files", "bytes")
-    files.replace_partitions(content, destination.folder(feed), FOLDER_COLUMNS, file_format)
+    new_file = F.pmod("origin", F.ceil(F.col("unzipped_bytes") / file_bytes))
+    tasks = max(source.spark.sparkContext.defaultParallelism, math.ceil(all_bytes / min(file_bytes, TASK_BYTES)))
+    content = rows.repartition(tasks, *FOLDER_COLUMNS, new_file).drop("origin", "files", "bytes", "unzipped_bytes")
+    options = files.GZIP if file_format == "text" and (has_gzipped_files or all_bytes > MAX_PLAIN_BYTES) else {}
+    files.replace_partitions(content, destination.folder(feed), FOLDER_COLUMNS, file_format, **options)
 
 
 def _verbatim(source: RawHistory, feed: Feed, hours: list[str] | None) -> tuple[DataFrame, str]:

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 MAX_DOCUMENT_BYTES = 64 * 1024**2
 
+# Options for writing text. JSON Lines repeat their keys in every line, so even the fastest level saves most of them.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Spark skips files that are older than this, measured from the newest one. Its default is seven days.
 _ANY_FILE_AGE = "1000000d"
 
@@ -122,9 +125,11 @@ def stream_reader(spark: SparkSession, schema: str | StructType, in_batches: boo
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH) if in_batches else reader
 
 
-def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet") -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet", **options: str
+) -> None:
     """Write one folder per value of ``by``. It replaces the folder of the same value, and no other."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(path, file_format)
+    rows.write.save(path, file_format, "overwrite", list(by), partitionOverwriteMode="dynamic", **options)
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:

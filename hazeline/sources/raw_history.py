@@ -5,6 +5,8 @@ therefore never reopens an old folder, and a query by event time must not prune
 
 Each file is named after the writer and the load that brought it, and a ledger notes the folders that each writer
 has added to. A job can therefore find what is new since its last run without listing the history.
+
+JSON Lines are gzipped unless their load is small. Readers go by each file's name, so a folder may hold both kinds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hazeline.feeds import Feed
 from hazeline.functions.clock import epoch_hour, hour_of_day, utc_date, zero_padded
-from hazeline.operators.frames import union_all
+from hazeline.operators.frames import has_more_rows, union_all
 from hazeline.operators.messages import UNDECODABLE
 from hazeline.session import session_settings
 from hazeline.sources import files, staging
@@ -24,6 +26,11 @@ from hazeline.sources.ledger import NO_LOAD, Account, LoadLedger, Progress, writ
 
 FOLDER_COLUMNS = ("year", "month", "day", "hour")
 
+# A load of up to this many records stays plain text, as there is little to save.
+MAX_PLAIN_RECORDS = 10_000
+
+# About how many bytes of records one byte of a gzipped file holds. It only serves to size files and tasks.
+_GZIP_RATIO = 6
 _SET_ASIDE_SCHEMA = "message_id bigint, topic string, value binary"
 _LOADED_FILE = r"^part-([0-9a-f]{16})-(\d+)-"
 _STAGED_FILE = r"/feed=([^/]+)/(year=[^/]+/month=[^/]+/day=[^/]+/hour=[^/]+)/part-([^/]+)$"
@@ -84,9 +91,12 @@ class RawHistory:
         return files.read_or_empty(self.spark, f"{self.root}/{UNDECODABLE}", schema, self.file_format)
 
     def folder_sizes(self, feed: Feed, hours: Sequence[str] | None = None) -> DataFrame:
-        """``files`` and ``bytes`` per hour folder, from the listing alone."""
+        """``files`` and ``bytes`` per hour folder, from the listing alone, with an estimate of ``unzipped_bytes``."""
         listing = _listing(self.spark, self._paths(feed, hours)).withColumns(_folders_in("path"))
-        return listing.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        unzipped = F.col("length") * F.when(F.col("path").endswith(".gz"), _GZIP_RATIO).otherwise(1)
+        return listing.groupBy(*FOLDER_COLUMNS).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes"), F.sum(unzipped).alias("unzipped_bytes")
+        )
 
     def append(self, records: Mapping[Feed, DataFrame], load: str) -> bool:
         """Append each feed's records, filed by their ``landed_at``, as one named batch load."""
@@ -119,7 +129,7 @@ class RawHistory:
         layout = ["feed", *FOLDER_COLUMNS]
         filed = records.withColumns(_folders_of("landed_at")).drop("landed_at").hint("rebalance", *layout)
         with session_settings(records.sparkSession, _REBALANCING):
-            writing = filed.write.option("partitionOverwriteMode", "static")
+            writing = filed.write.options(partitionOverwriteMode="static", **self._compression(records))
             writing.save(self.ledger.staging(tag), self.file_format, "overwrite", layout)
         staged = self._staged_files(tag)
         for feed, hour in staged.select("feed", "hour").distinct().collect():
@@ -129,6 +139,10 @@ class RawHistory:
         self._publish(tag, account, staged)
         return True
 
+    def _compression(self, records: DataFrame) -> dict[str, str]:
+        is_large_text = self.file_format == "json" and has_more_rows(records, MAX_PLAIN_RECORDS)
+        return files.GZIP if is_large_text else {}
+
     def _staged_files(self, tag: str) -> DataFrame:
         parts = (F.regexp_extract("path", _STAGED_FILE, group) for group in (1, 2, 3))
         return _listing(self.spark, [self.ledger.staging(tag)]).select(*parts).toDF("feed", "hour", "name")

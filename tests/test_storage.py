@@ -1,5 +1,6 @@
 """Stored data survives round trips, repeats and interruptions."""
 
+import gzip
 import json
 import shutil
 from contextlib import contextmanager
@@ -169,6 +170,40 @@ def test_a_large_hour_is_compacted_into_several_files_but_never_into_more(spark,
     assert sorted(line for path in compacted for line in path.read_text().splitlines()) == lines
 
 
+def busy_hour(spark, count):
+    """AQI records of different stations that all land in the first hour of 1970."""
+    stations = spark.range(count).selectExpr("concat('é-', id) AS station", "timestamp_seconds(0) AS landed_at")
+    return stations.unionByName(files.empty_frame(spark, AQI.schema), allowMissingColumns=True).fillna(1.5)
+
+
+def test_large_loads_and_their_compacted_copy_are_gzipped_json_lines(spark, tmp_path):
+    history, large, small = RawHistory(spark, str(tmp_path / "raw")), busy_hour(spark, 50_000), busy_hour(spark, 2)
+    history.append({AQI: large}, "large")
+    (landed,) = data_files(tmp_path / "raw/aqi")
+    history.append({AQI: small}, "small")
+    (plain,) = data_files(tmp_path / "raw/aqi") - {landed}
+    compacted = compact_history(history, str(tmp_path / "compacted"))
+    (merged,) = data_files(tmp_path / "compacted/aqi")
+
+    text = gzip.decompress(landed.read_bytes()) + plain.read_bytes()
+    assert sorted(gzip.decompress(merged.read_bytes()).splitlines()) == sorted(text.splitlines())
+    assert max(landed.stat().st_size, merged.stat().st_size) < len(text) / 4
+    for stored in (history, compacted):
+        assert_same_frames(stored.read(AQI).select(*AQI.columns), large.union(small).select(*AQI.columns))
+
+
+def test_compaction_sizes_gzipped_files_by_their_text(spark, tmp_path):
+    hour = "uv/year=2026/month=06/day=01/hour=00"
+    (tmp_path / "raw" / hour).mkdir(parents=True)
+    content = gzip.compress(b'{"uv": 1.0}\n' * 100)
+    for number in range(6):
+        (tmp_path / "raw" / hour / f"{number}.jsonl.gz").write_bytes(content)
+    history = RawHistory(spark, str(tmp_path / "raw"))
+    compacted = compact_history(history, str(tmp_path / "compacted"), file_bytes=6 * len(content))
+    assert 1 < len(data_files(tmp_path / "compacted" / hour)) <= 6
+    assert compacted.read(UV).count() == 600
+
+
 def test_compaction_refuses_to_overwrite_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="apart"):
         compact_history(RawHistory(spark, str(tmp_path)), f"file:{tmp_path}/aqi/")
