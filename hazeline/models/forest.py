@@ -1,20 +1,25 @@
 """The random forest that predicts AQI from pollutants, calendar and station."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 from typing import Any
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.errors import mean_absolute_error, r_squared, root_mean_squared_error
 from hazeline.operators.features import FEATURES
+from hazeline.session import run_concurrently, scratch_folder
 
 METRIC_DECIMALS = 4
 IMPORTANCE_DECIMALS = 6
 
 _VECTOR = "feature_vector"
+# How a node of a saved tree names the nodes below it.
+_CHILDREN, _NO_CHILD = ("leftChild", "rightChild"), -1
 
 
 @dataclass(frozen=True)
@@ -52,6 +57,21 @@ class Forest:
         )
         return cls(regressor.fit(_vectorized(examples)))
 
+    @classmethod
+    def fit_depths(cls, examples: DataFrame, settings: ForestSettings, depths: Collection[int]) -> dict[int, "Forest"]:
+        """A forest for each greatest depth, at the cost of growing the deepest.
+
+        Trees grow from the root, and no split depends on those below it. The upper levels of a deep forest are
+        therefore a shallower forest of the same examples and settings.
+        """
+        spark = examples.sparkSession
+        *shallower, deepest = sorted(set(depths))
+        forest = cls.fit(examples, replace(settings, max_depth=deepest))
+        saved = scratch_folder(spark)
+        forest.model.save(saved)
+        tops = run_concurrently(spark, lambda depth: cls(_upper_levels(spark, saved, depth)), shallower)
+        return dict(zip(shallower, tops)) | {deepest: forest}
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows that have the feature columns."""
         return self.model.transform(_vectorized(rows)).drop(_VECTOR)
@@ -63,6 +83,14 @@ class Forest:
         return {feature: round(share, IMPORTANCE_DECIMALS) for feature, share in ranked}
 
 
+def predict_with_each(forests: Mapping[str, Forest], rows: DataFrame) -> DataFrame:
+    """Add each forest's prediction under its name, in one pass over rows that have the feature columns."""
+    rows = _vectorized(rows)
+    for name, forest in forests.items():
+        rows = forest.model.transform(rows).withColumnRenamed("prediction", name)
+    return rows.drop(_VECTOR)
+
+
 def fold_of_record(folds: int, seed: int) -> Column:
     """Deal archive rows repeatably into folds of about equal size.
 
@@ -90,5 +118,25 @@ def evaluate(scored: DataFrame, training_samples: int) -> dict[str, Any]:
     }
 
 
+def _upper_levels(spark: SparkSession, saved: str, depth: int) -> RandomForestRegressionModel:
+    """A saved forest down to ``depth``. Every node holds the mean label of its rows, so any can be a leaf."""
+
+    def cut(tree: pa.Table) -> pa.Table:
+        rows = tree.to_pylist()
+        nodes = {row["nodeData"]["id"]: row["nodeData"] for row in rows}
+        level = [nodes[0]]
+        for _ in range(depth):
+            level = [nodes[node[side]] for node in level for side in _CHILDREN if node[side] != _NO_CHILD]
+        for node in level:
+            node.update(dict.fromkeys(_CHILDREN, _NO_CHILD))
+        return pa.Table.from_pylist(rows, tree.schema)
+
+    folder, trees = scratch_folder(spark), spark.read.parquet(f"{saved}/data")
+    trees.groupBy("treeID").applyInArrow(cut, trees.schema).write.parquet(f"{folder}/data")
+    spark.read.parquet(f"{saved}/treesMetadata").write.parquet(f"{folder}/treesMetadata")
+    spark.read.text(f"{saved}/metadata").write.text(f"{folder}/metadata")
+    return RandomForestRegressionModel.load(folder)
+
+
 def _vectorized(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol=_VECTOR).transform(rows)

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.city import DEFAULT_CITY, City
 from hazeline.functions.errors import mean_absolute_error, root_mean_squared_error
-from hazeline.models.forest import Forest, ForestSettings, evaluate, fold_of_record
+from hazeline.models.forest import Forest, ForestSettings, evaluate, fold_of_record, predict_with_each
 from hazeline.models.repeatable import in_fixed_layout
 from hazeline.models.store import save_model
 from hazeline.operators.features import FEATURES, fit_station_encoder, training_features
@@ -20,6 +19,7 @@ from hazeline.session import materialize, run_concurrently
 SPLIT_FOLDS = 5
 TUNING_FOLDS = 3
 CANDIDATE_DEPTHS = (4, 7, 10)
+BUSY_TASKS_PER_CORE = 2
 
 
 def train_model(
@@ -50,15 +50,20 @@ def tune_model(
     the chosen depth's out-of-fold predictions, as the refit leaves no row unseen.
     """
     examples, encoder = _examples(archive, TUNING_FOLDS, settings.seed, city)
+    spark = archive.sparkSession
+    columns = {depth: f"prediction_{depth}" for depth in depths}
 
-    def predict_fold(trial: tuple[int, int]) -> DataFrame:
-        depth, fold = trial
-        forest = Forest.fit(examples.where(F.col("fold") != fold), replace(settings, max_depth=depth))
-        held_out = forest.predict(examples.where(F.col("fold") == fold))
-        return materialize(held_out.select(F.lit(depth).alias("max_depth"), "label", "prediction"))
+    def predict_fold(fold: int) -> DataFrame:
+        forests = Forest.fit_depths(examples.where(F.col("fold") != fold), settings, depths)
+        named = {columns[depth]: forest for depth, forest in forests.items()}
+        held_out = predict_with_each(named, examples.where(F.col("fold") == fold))
+        return materialize(held_out.select("label", *columns.values()))
 
-    trials = product(sorted(set(depths)), range(TUNING_FOLDS))
-    validated = union_all(run_concurrently(archive.sparkSession, predict_fold, trials))
+    # A fit keeps its examples in the executors' memory, so fits take turns once a single one keeps all cores busy.
+    fills_cores = examples.rdd.getNumPartitions() > BUSY_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    folds = run_concurrently(spark, predict_fold, range(TUNING_FOLDS), at_once=1 if fills_cores else TUNING_FOLDS)
+    by_depth = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
+    validated = union_all(folds).select("label", F.explode(by_depth).alias("max_depth", "prediction"))
     error = F.col("prediction") - F.col("label")
     scores = materialize(
         validated.groupBy("max_depth").agg(

@@ -73,6 +73,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/hazeline/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, unused path that the surrounding ``scratch_scope`` frees."""
+    folder = work_folder(spark, "scratch")
+    _scratch_tables.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse survives the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -85,9 +92,8 @@ def as_scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which each join multiplies; after a dozen passes Spark
     spends minutes computing with those numbers. A written table starts again from its real size.
     """
-    folder = work_folder(rows.sparkSession, "scratch")
+    folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    _scratch_tables.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -133,10 +139,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_ACTIONS
 ) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each action is wrapped on its own: threads must not share one copy of the job properties.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

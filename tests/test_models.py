@@ -4,6 +4,7 @@ import json
 import os
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.feeds import AQI, TRAFFIC, WEATHER
 from hazeline.functions.clock import time_literal
 from hazeline.marts import STATION_SUMMARY
-from hazeline.models.forest import ForestSettings
+from hazeline.models.forest import Forest, ForestSettings
 from hazeline.models.next_hour import forecast_next_hour
 from hazeline.models.profiles import cluster_profiles
 from hazeline.models.store import IMPORTANCES, METRICS, load_model, newest_version
@@ -22,7 +23,7 @@ from hazeline.operators.features import FEATURES, POLLUTANTS, usable_archive
 from hazeline.operators.messages import feed_records
 from hazeline.operators.summaries import station_summary
 from hazeline.plans.scoring import Scorer, run_cycle, score_stations
-from hazeline.plans.training import train_model, tune_model
+from hazeline.plans.training import TUNING_FOLDS, train_model, tune_model
 from hazeline.queries import learning, streams
 from hazeline.queries.common import VALID_AQI, cleaned, sql_bucket, valid
 from hazeline.session import session_settings
@@ -120,6 +121,31 @@ def test_tuning_validates_every_row_and_stores_the_best_depth(spark, archive, tm
     assert (stored.regressor.model.getMaxDepth(), stored.metrics["training_samples"]) == (7, len(labels))
 
 
+@pytest.mark.parametrize("busy_tasks_per_core", [2, 0], ids=["side by side", "in turns"])
+def test_tuning_grows_one_forest_per_fold(spark, tmp_path, monkeypatch, busy_tasks_per_core):
+    monkeypatch.setattr("hazeline.plans.training.BUSY_TASKS_PER_CORE", busy_tasks_per_core)
+    days = spark.range(90).selectExpr(
+        "id AS record_id",
+        "date_from_unix_date(int(id)) AS obs_date",
+        "'a' AS station_hist",
+        *(f"double(id % 4) AS {name}" for name in (*POLLUTANTS, "label")),
+    )
+    with mock.patch.object(Forest, "fit", wraps=Forest.fit) as fit:
+        candidates = tune_model(days, str(tmp_path), (2, 1, 2), ForestSettings(trees=2))
+    assert fit.call_count == TUNING_FOLDS + 1
+    assert_same_rows(rows_of(candidates.drop("mae", "rmse")), [(1, 90, False), (2, 90, True)])
+
+
+def test_the_upper_levels_of_a_forest_predict_like_a_forest_grown_to_that_depth(spark):
+    features = (f"double(pmod(hash(id, '{name}'), 50)) AS {name}" for name in FEATURES)
+    examples = spark.range(600, numPartitions=2).selectExpr(*features).withColumn("label", F.expr("o3 * pm10 / 7 + co"))
+    forests = Forest.fit_depths(examples, ForestSettings(trees=4), (0, 3, 6, 8))
+    assert list(forests) == [0, 3, 6, 8]
+    for depth, forest in forests.items():
+        grown = Forest.fit(examples, ForestSettings(trees=4, max_depth=depth))
+        assert forest.predict(examples).collect() == grown.predict(examples).collect()
+
+
 def test_station_predictions_follow_current_air_quality(spark, medium_tables, trained):
     run = learning.score_stations(spark, medium_tables, model=trained[0])
     assert rank_correlation(run.toPandas(), "ml_predicted_aqi", "current_aqi") > 0.4
