@@ -9,7 +9,7 @@ has added to. A job can therefore find what is new since its last run without li
 JSON Lines are gzipped unless their load is small. Readers go by each file's name, so a folder may hold both kinds.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +18,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hazeline.feeds import Feed
 from hazeline.functions.clock import epoch_hour, hour_of_day, utc_date, zero_padded
-from hazeline.operators.frames import has_more_rows, union_all
+from hazeline.operators.frames import has_more_rows
 from hazeline.operators.messages import UNDECODABLE
-from hazeline.session import session_settings
+from hazeline.session import run_concurrently, session_settings
 from hazeline.sources import files, staging
 from hazeline.sources.ledger import NO_LOAD, Account, LoadLedger, Progress, writer_tag
 
@@ -102,11 +102,16 @@ class RawHistory:
         """Append each feed's records, filed by their ``landed_at``, as one named batch load."""
         if not records:
             raise ValueError("There is no feed to append.")
-        mixed = union_all(
-            rows.select(*feed.columns, "landed_at", F.lit(feed.name).alias("feed"))
-            for feed, rows in records.items()
-        )
-        is_new = self.append_mixed(mixed, writer=f"batch-{load}")
+
+        # Each feed is written on its own, so that its rows are shuffled without the other feeds' columns.
+        def stage(folder: str) -> None:
+            def stage_feed(feed: Feed) -> None:
+                self._write_by_hour(records[feed].select(*feed.columns, "landed_at"), f"{folder}/feed={feed.name}")
+
+            with session_settings(self.spark, _REBALANCING):
+                run_concurrently(self.spark, stage_feed, records)
+
+        is_new = self._load(f"batch-{load}", 0, stage, [feed.name for feed in records])
         for feed in records:
             files.make_folder(self.spark, self.folder(feed))
         return is_new
@@ -118,20 +123,24 @@ class RawHistory:
         nothing, and one that stops later is completed by the writer's next call. A load that is offered again is
         skipped. Different writers may append at the same time.
         """
+
+        def stage(folder: str) -> None:
+            with session_settings(records.sparkSession, _REBALANCING):
+                self._write_by_hour(records, folder, "feed")
+
+        return self._load(writer, number, stage)
+
+    def _load(self, writer: str, number: int, stage: Callable[[str], None], feeds: list[str] | None = None) -> bool:
+        """Publish what ``stage`` writes. If it replaces only some ``feeds``, others are left from a failed attempt."""
         tag = writer_tag(writer)
         account = self.ledger.account(tag)
         if account.staged > account.published:
-            self._publish(tag, account, self._staged_files(tag))
+            self._publish(tag, account, self._staged_files(tag, list(account.hours)))
         if number <= account.published:
             return False
 
-        # Rebalancing gives a quiet hour one file, and splits a busy one over as many tasks as it needs.
-        layout = ["feed", *FOLDER_COLUMNS]
-        filed = records.withColumns(_folders_of("landed_at")).drop("landed_at").hint("rebalance", *layout)
-        with session_settings(records.sparkSession, _REBALANCING):
-            writing = filed.write.options(partitionOverwriteMode="static", **self._compression(records))
-            writing.save(self.ledger.staging(tag), self.file_format, "overwrite", layout)
-        staged = self._staged_files(tag)
+        stage(self.ledger.staging(tag))
+        staged = self._staged_files(tag, feeds)
         for feed, hour in staged.select("feed", "hour").distinct().collect():
             account.hours.setdefault(feed, {})[hour] = number
         account.staged = number
@@ -139,13 +148,21 @@ class RawHistory:
         self._publish(tag, account, staged)
         return True
 
+    def _write_by_hour(self, records: DataFrame, folder: str, *first_by: str) -> None:
+        # Rebalancing gives a quiet hour one file, and splits a busy one over as many tasks as it needs.
+        layout = [*first_by, *FOLDER_COLUMNS]
+        filed = records.withColumns(_folders_of("landed_at")).drop("landed_at").hint("rebalance", *layout)
+        writing = filed.write.options(partitionOverwriteMode="static", **self._compression(records))
+        writing.save(folder, self.file_format, "overwrite", layout)
+
     def _compression(self, records: DataFrame) -> dict[str, str]:
         is_large_text = self.file_format == "json" and has_more_rows(records, MAX_PLAIN_RECORDS)
         return files.GZIP if is_large_text else {}
 
-    def _staged_files(self, tag: str) -> DataFrame:
+    def _staged_files(self, tag: str, feeds: list[str] | None) -> DataFrame:
         parts = (F.regexp_extract("path", _STAGED_FILE, group) for group in (1, 2, 3))
-        return _listing(self.spark, [self.ledger.staging(tag)]).select(*parts).toDF("feed", "hour", "name")
+        staged = _listing(self.spark, [self.ledger.staging(tag)]).select(*parts).toDF("feed", "hour", "name")
+        return staged if feeds is None else staged.where(F.col("feed").isin(feeds))
 
     def _publish(self, tag: str, account: Account, staged: DataFrame) -> None:
         moves = staged.select(

@@ -24,6 +24,7 @@ from hazeline.sources.tables import DOCUMENT_SCHEMA, Tables
 from hazeline.sources.upsert_table import UpsertTable
 from tests.builders import at, frame, reading, record, records, stamp
 from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows, rows_of
+from tests.plans import recorded_plans
 
 
 @contextmanager
@@ -79,6 +80,25 @@ def test_an_interrupted_append_counts_once(spark, tmp_path, operation, call):
     assert (history.read(AQI).count(), history.read(UV).count()) == (6, 2)
 
 
+def test_a_feed_is_shuffled_without_the_columns_of_the_others(spark, tmp_path):
+    load = {AQI: records(spark, AQI, [record()]), UV: records(spark, UV, [record()])}
+    with recorded_plans(spark) as plans:
+        RawHistory(spark, str(tmp_path)).append(load, "both")
+    assert sorted(("pm25#" in plan, "ozone#" in plan) for plan in plans) == [(False, True), (True, False)]
+
+
+@pytest.mark.parametrize("stops_again", [False, True])
+def test_a_feed_that_only_a_failed_attempt_staged_is_not_published(spark, tmp_path, stops_again):
+    history, air = RawHistory(spark, str(tmp_path)), {AQI: records(spark, AQI, [record()])}
+    with interrupted_at("write_document"):
+        history.append(air | {UV: records(spark, UV, [record()])}, "load")
+    if stops_again:
+        with interrupted_at("move_files"):
+            history.append(air, "load")
+    history.append(air, "load")
+    assert (history.read(AQI).count(), history.has(UV)) == (1, False)
+
+
 def test_a_load_that_is_half_moved_is_hidden_from_followers_and_then_completed(spark, tmp_path):
     history, move_files = RawHistory(spark, str(tmp_path)), staging.move_files
     load = {UV: records(spark, UV, [record(landed_at=at(hours=hour)) for hour in range(4)])}
