@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hazeline.feeds import Feed
-from hazeline.functions.clock import epoch_hour, hour_of_day, utc_date, zero_padded
+from hazeline.functions.clock import date_of_hour, epoch_hour, hour_of_day, zero_padded
 from hazeline.operators.frames import has_more_rows
 from hazeline.operators.messages import UNDECODABLE
 from hazeline.session import run_concurrently, session_settings
@@ -33,7 +33,9 @@ MAX_PLAIN_RECORDS = 10_000
 _GZIP_RATIO = 6
 _SET_ASIDE_SCHEMA = "message_id bigint, topic string, value binary"
 _LOADED_FILE = r"^part-([0-9a-f]{16})-(\d+)-"
-_STAGED_FILE = r"/feed=([^/]+)/(year=[^/]+/month=[^/]+/day=[^/]+/hour=[^/]+)/part-([^/]+)$"
+# A load that an earlier release staged and left unfinished is in calendar folders already.
+_STAGED_FILE = r"/feed=([^/]+)/(epoch_hour=[^/]+|year=[^/]+/month=[^/]+/day=[^/]+/hour=[^/]+)/part-([^/]+)$"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _REBALANCING = {
     "spark.sql.adaptive.enabled": "true",
     # Creating a file costs far more than a few rows do, so a small load of many hours should use all cores.
@@ -149,9 +151,10 @@ class RawHistory:
         return True
 
     def _write_by_hour(self, records: DataFrame, folder: str, *first_by: str) -> None:
+        # Rows are shuffled and sorted by the hour's number. Its calendar folder is worked out per file, for the move.
+        layout = [*first_by, "epoch_hour"]
         # Rebalancing gives a quiet hour one file, and splits a busy one over as many tasks as it needs.
-        layout = [*first_by, *FOLDER_COLUMNS]
-        filed = records.withColumns(_folders_of("landed_at")).drop("landed_at").hint("rebalance", *layout)
+        filed = records.withColumn("epoch_hour", epoch_hour("landed_at")).drop("landed_at").hint("rebalance", *layout)
         writing = filed.write.options(partitionOverwriteMode="static", **self._compression(records))
         writing.save(folder, self.file_format, "overwrite", layout)
 
@@ -161,13 +164,14 @@ class RawHistory:
 
     def _staged_files(self, tag: str, feeds: list[str] | None) -> DataFrame:
         parts = (F.regexp_extract("path", _STAGED_FILE, group) for group in (1, 2, 3))
-        staged = _listing(self.spark, [self.ledger.staging(tag)]).select(*parts).toDF("feed", "hour", "name")
+        staged = _listing(self.spark, [self.ledger.staging(tag)]).select(*parts).toDF("feed", "folder", "name")
+        staged = staged.withColumn("hour", _calendar_folder(F.col("folder")))
         return staged if feeds is None else staged.where(F.col("feed").isin(feeds))
 
     def _publish(self, tag: str, account: Account, staged: DataFrame) -> None:
         moves = staged.select(
-            F.format_string("feed=%s/%s/part-%s", *staged.columns).alias("source"),
-            F.format_string(f"%s/%s/part-{tag}-{account.staged}-%s", *staged.columns).alias("destination"),
+            F.format_string("feed=%s/%s/part-%s", "feed", "folder", "name").alias("source"),
+            F.format_string(f"%s/%s/part-{tag}-{account.staged}-%s", "feed", "hour", "name").alias("destination"),
         )
         staging.move_files(moves, self.ledger.staging(tag), self.root)
         account.published = account.staged
@@ -253,14 +257,18 @@ def _folders_in(path: str) -> dict[str, Column]:
     return {name: F.regexp_extract(path, rf".*/{name}=(\d+)/", 1) for name in FOLDER_COLUMNS}
 
 
-def _folders_of(time: str) -> dict[str, Column]:
-    date = utc_date(time)
-    return {
+def _calendar_folder(staged: Column) -> Column:
+    """The ``year=/month=/day=/hour=`` folder to which the files of a staged folder go."""
+    hour = F.substring_index(staged, "=", -1).try_cast("long")
+    date = date_of_hour(hour)
+    values = {
         "year": zero_padded(F.year(date), 4),
         "month": zero_padded(F.month(date), 2),
         "day": zero_padded(F.day(date), 2),
-        "hour": zero_padded(hour_of_day(epoch_hour(time)), 2),
+        "hour": zero_padded(hour_of_day(hour), 2),
     }
+    parts = (F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit(_NULL_FOLDER))) for name, value in values.items())
+    return F.when(staged.startswith("epoch_hour="), F.concat_ws("/", *parts)).otherwise(staged)
 
 
 def _with_folders(schema: StructType) -> StructType:

@@ -99,6 +99,28 @@ def test_a_feed_that_only_a_failed_attempt_staged_is_not_published(spark, tmp_pa
     assert (history.read(AQI).count(), history.has(UV)) == (1, False)
 
 
+def test_calendar_folders_are_named_per_file_and_not_per_record(spark, tmp_path):
+    history = RawHistory(spark, str(tmp_path))
+    load = spark.range(3).selectExpr("'uv' AS feed", "timestamp_seconds(array(-1, 1709247599, null)[id]) AS landed_at")
+    with recorded_plans(spark) as plans:
+        history.append_mixed(load.selectExpr("*", "1D AS uv"), "writer")
+    assert plans and not any("lpad" in plan.lower() for plan in plans)
+    expected = [("1969", "12", "31", "23"), ("2024", "02", "29", "22"), (None, None, None, None)]
+    assert_same_rows(rows_of(history.read(UV).select(*FOLDER_COLUMNS)), expected)
+
+
+def test_an_unfinished_load_that_was_staged_in_calendar_folders_is_completed(spark, tmp_path):
+    history, load = RawHistory(spark, str(tmp_path)), {UV: records(spark, UV, [record(uv=1)])}
+    with interrupted_at("move_files"):
+        history.append(load, "only")
+    (staged,) = data_files(tmp_path / "_loads")
+    folder = staged.parent.parent / "year=2026/month=06/day=01/hour=00"
+    folder.mkdir(parents=True)
+    staged.rename(folder / staged.name)
+    assert not history.append(load, "only")
+    assert rows_of(history.records(UV).select("uv", "landed_at")) == [(1.0, at())]
+
+
 def test_a_load_that_is_half_moved_is_hidden_from_followers_and_then_completed(spark, tmp_path):
     history, move_files = RawHistory(spark, str(tmp_path)), staging.move_files
     load = {UV: records(spark, UV, [record(landed_at=at(hours=hour)) for hour in range(4)])}
