@@ -12,7 +12,8 @@ JSON Lines are gzipped unless their load is small. Readers go by each file's nam
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -142,12 +143,11 @@ class RawHistory:
             return False
 
         stage(self.ledger.staging(tag))
-        staged = self._staged_files(tag, feeds)
-        for feed, hour in staged.select("feed", "hour").distinct().collect():
+        for feed, hour in self._staged_hours(tag, feeds):
             account.hours.setdefault(feed, {})[hour] = number
         account.staged = number
         self.ledger.save(tag, account)
-        self._publish(tag, account, staged)
+        self._publish(tag, account, self._staged_files(tag, feeds))
         return True
 
     def _write_by_hour(self, records: DataFrame, folder: str, *first_by: str) -> None:
@@ -162,6 +162,20 @@ class RawHistory:
         is_large_text = self.file_format == "json" and has_more_rows(records, MAX_PLAIN_RECORDS)
         return files.GZIP if is_large_text else {}
 
+    def _staged_hours(self, tag: str, feeds: list[str] | None) -> list[Row]:
+        """Each feed and calendar folder of the load that was just staged. Its folders tell, so no file is scanned."""
+        root = self.ledger.staging(tag)
+        folders = [
+            {"feed": feed, "folder": f"epoch_hour={hour}"}
+            for feed in feeds or files.partition_values(self.spark, root, "feed")
+            for hour in files.partition_values(self.spark, f"{root}/feed={feed}", "epoch_hour")
+        ]
+        if not folders:
+            return []
+        # Spark evaluates a small Arrow table in place, whereas a list would take a job.
+        staged = self.spark.createDataFrame(pa.Table.from_pylist(folders))
+        return staged.select("feed", _calendar_folder(F.col("folder"))).collect()
+
     def _staged_files(self, tag: str, feeds: list[str] | None) -> DataFrame:
         parts = (F.regexp_extract("path", _STAGED_FILE, group) for group in (1, 2, 3))
         staged = _listing(self.spark, [self.ledger.staging(tag)]).select(*parts).toDF("feed", "folder", "name")

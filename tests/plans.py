@@ -12,8 +12,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """The plan of every frame that is written or checkpointed meanwhile."""
+def recorded_plans(spark: SparkSession, collected: bool = False) -> Iterator[list[str]]:
+    """The plan of every frame that is written or checkpointed meanwhile, and if asked of those ``collected`` too."""
     frame_type, plans = type(spark.range(0)), []
     write, checkpoint = frame_type.write.fget, frame_type.checkpoint
 
@@ -24,5 +24,8 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
 
         return record_and_act
 
-    with mock.patch.multiple(frame_type, write=property(recording(write)), checkpoint=recording(checkpoint)):
+    actions = {"write": property(recording(write)), "checkpoint": recording(checkpoint)}
+    if collected:
+        actions["collect"] = recording(frame_type.collect)
+    with mock.patch.multiple(frame_type, **actions):
         yield plans

@@ -109,6 +109,36 @@ def test_calendar_folders_are_named_per_file_and_not_per_record(spark, tmp_path)
     assert_same_rows(rows_of(history.read(UV).select(*FOLDER_COLUMNS)), expected)
 
 
+def test_a_load_scans_its_staged_files_once(spark, tmp_path):
+    load = {AQI: records(spark, AQI, [record()]), UV: records(spark, UV, [record()])}
+    with recorded_plans(spark, collected=True) as plans:
+        RawHistory(spark, str(tmp_path)).append(load, "both")
+    assert sum(plan.count("FileScan binaryFile") for plan in plans) == 1
+
+
+def test_the_ledger_notes_only_the_folders_that_each_load_added_to(spark, tmp_path):
+    history = RawHistory(spark, str(tmp_path / "raw é 100%"))
+    loads = [
+        [("uv", at(), 1), ("uv", at(), 1), ("uv", at(hours=1), None), ("uv", None, 1), (None, at(), 1)],
+        [],
+        [("uv", at(hours=1), 2), ("é: x", at(days=1), 2)],
+    ]
+    for number, rows in enumerate(loads):
+        history.append_mixed(frame(spark, "feed string, landed_at timestamp, uv double", rows), "stream", number)
+    history.append({AQI: records(spark, AQI, []), UV: records(spark, UV, [record()])}, "backfill")
+
+    june, null = "year=2026/month=06", "__HIVE_DEFAULT_PARTITION__"
+    no_hour = "/".join(f"{name}={null}" for name in FOLDER_COLUMNS)
+    assert {account.published: account.hours for account in history.ledger.accounts().values()} == {
+        0: {"uv": {f"{june}/day=01/hour=00": 0}},
+        2: {
+            "uv": {f"{june}/day=01/hour=00": 0, f"{june}/day=01/hour=01": 2, no_hour: 0},
+            null: {f"{june}/day=01/hour=00": 0},
+            "é%3A x": {f"{june}/day=02/hour=00": 2},
+        },
+    }
+
+
 def test_an_unfinished_load_that_was_staged_in_calendar_folders_is_completed(spark, tmp_path):
     history, load = RawHistory(spark, str(tmp_path)), {UV: records(spark, UV, [record(uv=1)])}
     with interrupted_at("move_files"):
