@@ -1,6 +1,8 @@
 """Mirror the raw history's many small files into few large ones, so that full scans stay cheap."""
 
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from hazeline.operators.frames import union_all
 from hazeline.operators.lookup import Lookup
 from hazeline.session import materialize, run_concurrently
 from hazeline.sources import files
-from hazeline.sources.raw_history import FOLDER_COLUMNS, NewLoads, RawHistory, folder_hour
+from hazeline.sources.raw_history import FOLDER_COLUMNS, RawHistory, folder_hour
 
 # Sizes count JSON Lines as they are before gzip: a gzipped file cannot be split, so one task reads all of its text.
 TARGET_FILE_BYTES = 1024**3
@@ -18,6 +20,23 @@ MAX_PLAIN_BYTES = 1024**2
 # A task sorts its rows by folder. It is given this much on average, so that it need not spill them.
 TASK_BYTES = 128 * 1024**2
 
+_FOLDER_KEYS = ("feed", *FOLDER_COLUMNS)
+
+
+@dataclass(frozen=True)
+class _Sizes:
+    """What one listing tells about the folders that a run rewrites.
+
+    Attributes:
+        file_bytes: The size that a new file should have.
+        feed_bytes: Stored and unzipped bytes, by the name of each feed that has files.
+        large_folders: The number of ``new_files`` of each folder that needs more than one.
+    """
+
+    file_bytes: int
+    feed_bytes: Mapping[str, tuple[int, int]]
+    large_folders: Lookup
+
 
 def compact_history(
     source: RawHistory, destination_root: str, file_bytes: int = TARGET_FILE_BYTES, everything: bool = False
@@ -36,7 +55,11 @@ def compact_history(
     # Taken before the rows are read, so that a load which lands in between is picked up again next time.
     loads = source.since(None if everything else files.read_document_or_empty(spark, note).get("progress"))
     feeds = [feed for feed in FEEDS if source.has(feed)]
-    run_concurrently(spark, lambda feed: _compact_feed(loads, destination, feed, file_bytes), feeds)
+    for feed in feeds:
+        files.make_folder(spark, destination.folder(feed))
+    if grown := {feed: hours for feed in feeds if (hours := loads.hours(feed)) != []}:
+        sizes = _measure(source, grown, file_bytes)
+        run_concurrently(spark, lambda feed: _compact_feed(source, destination, feed, grown[feed], sizes), grown)
     files.write_document(spark, note, {"progress": loads.progress})
     return destination
 
@@ -44,14 +67,16 @@ def compact_history(
 def compaction_report(source: RawHistory, compacted: RawHistory) -> DataFrame:
     """Per feed and hour folder: what the compacted copy holds, and its files against those of the source."""
 
-    def evidence(feed: Feed) -> DataFrame:
-        parts = [
-            compacted.read(feed).select(*FOLDER_COLUMNS, "timestamp", F.lit(1).alias("record")),
-            source.folder_sizes(feed).select(*FOLDER_COLUMNS, F.col("files").alias("before")),
-            compacted.folder_sizes(feed).select(*FOLDER_COLUMNS, F.col("files").alias("after")),
-        ]
-        return union_all(parts).withColumn("feed", F.lit(feed.name))
+    def stamps(feed: Feed) -> DataFrame:
+        rows = compacted.read(feed).withColumn("feed", F.lit(feed.name))
+        return rows.select(*_FOLDER_KEYS, "timestamp", F.lit(1).alias("record"))
 
+    all_hours = dict.fromkeys(FEEDS)
+    evidence = [
+        *run_concurrently(source.spark, stamps, FEEDS),
+        source.folder_sizes(all_hours).select(*_FOLDER_KEYS, F.col("files").alias("before")),
+        compacted.folder_sizes(all_hours).select(*_FOLDER_KEYS, F.col("files").alias("after")),
+    ]
     figures = {
         "records": F.count("record"),
         "first_stamp": F.min("timestamp"),
@@ -60,28 +85,39 @@ def compaction_report(source: RawHistory, compacted: RawHistory) -> DataFrame:
         "files_after": F.sum("after"),
     }
     return (
-        union_all(run_concurrently(source.spark, evidence, FEEDS))
-        .groupBy("feed", *FOLDER_COLUMNS)
+        union_all(evidence)
+        .groupBy(*_FOLDER_KEYS)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("feed", folder_hour().alias("landed_hour"), *figures)
     )
 
 
-def _compact_feed(loads: NewLoads, destination: RawHistory, feed: Feed, file_bytes: int) -> None:
-    source, hours = loads.history, loads.hours(feed)
-    files.make_folder(source.spark, destination.folder(feed))
-    if hours == []:
+def _measure(source: RawHistory, hours: Mapping[Feed, list[str] | None], file_bytes: int) -> _Sizes:
+    folders = materialize(source.folder_sizes(hours))
+    totals = folders.groupBy("feed").agg(F.sum("bytes"), F.sum("unzipped_bytes")).collect()
+    new_files = folders.select(*_FOLDER_KEYS, F.ceil(F.col("unzipped_bytes") / file_bytes).alias("new_files"))
+    return _Sizes(
+        file_bytes,
+        {feed: (stored, unzipped) for feed, stored, unzipped in totals},
+        Lookup(new_files.where(F.col("new_files") > 1), *_FOLDER_KEYS),
+    )
+
+
+def _compact_feed(
+    source: RawHistory, destination: RawHistory, feed: Feed, hours: list[str] | None, sizes: _Sizes
+) -> None:
+    if feed.name not in sizes.feed_bytes:
         return
-    sizes = materialize(source.folder_sizes(feed, hours))
-    stored_bytes, all_bytes = sizes.agg(*(F.zeroifnull(F.sum(size)) for size in ("bytes", "unzipped_bytes"))).first()
+    stored_bytes, all_bytes = sizes.feed_bytes[feed.name]
     has_gzipped_files = stored_bytes < all_bytes
 
     # Whole source files are dealt to a folder's new ones, so that it never ends up with more than it had.
     rows, file_format = _verbatim(source, feed, hours)
-    rows = Lookup(sizes, *FOLDER_COLUMNS).attach_to(rows.withColumn("origin", F.hash("_metadata.file_name")))
-    new_file = F.pmod("origin", F.ceil(F.col("unzipped_bytes") / file_bytes))
-    tasks = max(source.spark.sparkContext.defaultParallelism, math.ceil(all_bytes / min(file_bytes, TASK_BYTES)))
-    content = rows.repartition(tasks, *FOLDER_COLUMNS, new_file).drop("origin", "files", "bytes", "unzipped_bytes")
+    rows = rows.withColumns({"feed": F.lit(feed.name), "origin": F.hash("_metadata.file_name")})
+    rows = sizes.large_folders.attach_to(rows)
+    new_file = F.pmod("origin", F.coalesce("new_files", F.lit(1)))
+    tasks = max(source.spark.sparkContext.defaultParallelism, math.ceil(all_bytes / min(sizes.file_bytes, TASK_BYTES)))
+    content = rows.repartition(tasks, *FOLDER_COLUMNS, new_file).drop("feed", "origin", "new_files")
     options = files.GZIP if file_format == "text" and (has_gzipped_files or all_bytes > MAX_PLAIN_BYTES) else {}
     files.replace_partitions(content, destination.folder(feed), FOLDER_COLUMNS, file_format, **options)
 

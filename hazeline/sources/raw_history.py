@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hazeline.feeds import Feed
 from hazeline.functions.clock import date_of_hour, epoch_hour, hour_of_day, zero_padded
-from hazeline.operators.frames import has_more_rows
+from hazeline.operators.frames import has_more_rows, union_all
 from hazeline.operators.messages import UNDECODABLE
 from hazeline.session import run_concurrently, session_settings
 from hazeline.sources import files, staging
@@ -93,11 +93,19 @@ class RawHistory:
         schema = _with_folders(StructType.fromDDL(_SET_ASIDE_SCHEMA))
         return files.read_or_empty(self.spark, f"{self.root}/{UNDECODABLE}", schema, self.file_format)
 
-    def folder_sizes(self, feed: Feed, hours: Sequence[str] | None = None) -> DataFrame:
-        """``files`` and ``bytes`` per hour folder, from the listing alone, with an estimate of ``unzipped_bytes``."""
-        listing = _listing(self.spark, self._paths(feed, hours)).withColumns(_folders_in("path"))
+    def folder_sizes(self, hours: Mapping[Feed, Sequence[str] | None]) -> DataFrame:
+        """``files`` and ``bytes`` per ``feed`` and hour folder, with an estimate of ``unzipped_bytes``.
+
+        They come from the listing alone, in one pass over the ``hours`` of all given feeds. None means every hour.
+        """
+
+        def listed(feed: Feed) -> DataFrame:
+            found = _listing(self.spark, self._paths(feed, hours[feed]))
+            return found.select(F.lit(feed.name).alias("feed"), "path", "length")
+
+        listing = union_all(run_concurrently(self.spark, listed, hours)).withColumns(_folders_in("path"))
         unzipped = F.col("length") * F.when(F.col("path").endswith(".gz"), _GZIP_RATIO).otherwise(1)
-        return listing.groupBy(*FOLDER_COLUMNS).agg(
+        return listing.groupBy("feed", *FOLDER_COLUMNS).agg(
             F.count("*").alias("files"), F.sum("length").alias("bytes"), F.sum(unzipped).alias("unzipped_bytes")
         )
 

@@ -9,9 +9,9 @@ from unittest import mock
 
 import pytest
 
-from hazeline.feeds import AQI, FEEDS, UV
+from hazeline.feeds import AQI, FEEDS, TRAFFIC, UV
 from hazeline.functions.clock import utc_date
-from hazeline.operators import runs
+from hazeline.operators import lookup, runs
 from hazeline.plans.compaction import compact_history, compaction_report
 from hazeline.plans.daily_loads import IncrementalStationSummary, IncrementalTimeseries
 from hazeline.plans.snapshots import publish_ml_snapshot
@@ -24,7 +24,7 @@ from hazeline.sources.tables import DOCUMENT_SCHEMA, Tables
 from hazeline.sources.upsert_table import UpsertTable
 from tests.builders import at, frame, reading, record, records, stamp
 from tests.comparison import assert_matches_sql, assert_same_frames, assert_same_rows, rows_of
-from tests.plans import recorded_plans
+from tests.plans import plan_of, recorded_plans
 
 
 @contextmanager
@@ -276,6 +276,50 @@ def test_compaction_sizes_gzipped_files_by_their_text(spark, tmp_path):
     assert compacted.read(UV).count() == 600
 
 
+def test_compaction_and_its_report_size_the_folders_of_all_feeds_together(spark, tmp_path):
+    history = RawHistory(spark, str(tmp_path / "raw"))
+    history.append({feed: records(spark, feed, [record()]) for feed in FEEDS}, "all")
+    with recorded_plans(spark, collected=True) as plans:
+        compacted = compact_history(history, str(tmp_path / "compacted"))
+    assert sum("FileScan binaryFile" in plan for plan in plans) == 1
+    assert sum("FileScan text" in plan for plan in plans) == len(FEEDS)
+    assert plan_of(compaction_report(history, compacted)).count("Exchange") == 3, "one per listing, one for the report"
+    with recorded_plans(spark, collected=True) as plans:
+        compact_history(history, compacted.root)
+    assert not plans, "nothing has grown"
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, lookup.MAX_BROADCAST_BYTES])
+def test_a_large_hour_of_one_feed_does_not_split_that_hour_of_another(spark, tmp_path, max_broadcast_bytes):
+    hour = "year=2026/month=06/day=01/hour=00"
+    for folder, lines in ((f"aqi/{hour}", 1000), (f"uv/{hour}", 1), ("aqi/year=2026/month=06/day=01/hour=01", 1)):
+        (tmp_path / "raw" / folder).mkdir(parents=True)
+        for number in range(6):
+            (tmp_path / "raw" / folder / f"{number}.jsonl").write_text("{}\n" * lines)
+    history = RawHistory(spark, str(tmp_path / "raw"))
+    with mock.patch.object(lookup, "MAX_BROADCAST_BYTES", max_broadcast_bytes):
+        compacted = compact_history(history, str(tmp_path / "compacted"), file_bytes=3000)
+    busy, *quiet = compaction_report(history, compacted).orderBy("feed", "landed_hour").collect()
+    assert busy.records == 6000 and 1 < busy.files_after <= 6
+    assert [(row.feed, row.records, row.files_after) for row in quiet] == [("aqi", 6, 1), ("uv", 6, 1)]
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_compaction_keeps_repeated_null_and_undated_records_beside_an_empty_feed(spark, tmp_path, file_format):
+    history = RawHistory(spark, str(tmp_path / "raw"), file_format)
+    rows = {AQI: [record(timestamp=""), record(), record()], TRAFFIC: [], UV: [{"landed_at": at()}, {}]}
+    for load in "ab":
+        history.append({feed: records(spark, feed, rows[feed]) for feed in rows}, load)
+    compacted = compact_history(history, str(tmp_path / "compacted"))
+    assert [feed for feed in FEEDS if compacted.has(feed)] == list(rows)
+    assert_same_rows(
+        rows_of(compaction_report(history, compacted).where("landed_hour LIKE '2026%'")),
+        [("aqi", "2026-06-01 00:00", 6, "", stamp(), 2, 1), ("uv", "2026-06-01 00:00", 2, None, None, 2, 1)],
+    )
+    for feed in rows:
+        assert_same_frames(compacted.read(feed), history.read(feed))
+
+
 def test_compaction_refuses_to_overwrite_its_source(spark, tmp_path):
     with pytest.raises(ValueError, match="apart"):
         compact_history(RawHistory(spark, str(tmp_path)), f"file:{tmp_path}/aqi/")
