feed_quality_report: shuffle a digest instead of the whole record

Symptom: The report shuffled 234 MB for 75 MB of input.
Evidence: Repeats were counted by grouping on every column. Few records repeat, so 2.95 of 3 million rows crossed the shuffle at full width.
Fix: Group on the landing day and the record's SHA-256, as the stream that drops redelivered records does. Nulls, NaN, signed zeros and invalid UTF-8 compare as before, copies still collapse before the shuffle, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 445 -> 458 s, shuffle 2.39 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 1557 -> 1624 s, shuffle 14.36 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.52 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 459 -> 482 s, shuffle 2.38 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.feeds import AQI, TRAFFIC, WEATHER, Feed
+from hazeline.feeds import AQI, TEXT_COLUMNS, TRAFFIC, WEATHER, Feed
 from hazeline.functions.clock import epoch_hour, hour_bucket, parse_iso_time, seconds_between, utc_date
 from hazeline.functions.quantiles import approximate_percentiles
 from hazeline.operators.cleaning import aqi_value, is_usable, parsed, typed
@@ -37,7 +37,7 @@ def quality_report(records: Mapping[Feed, DataFrame], late_after: timedelta = ti
     """Defects per feed and landing day. A record can have several.
 
     A record is late if it lands more than ``late_after`` behind its own time, and a repeat if an equal
-    one landed on the same day.
+    one landed on the same day. Records are compared by their SHA-256.
     """
     return union_all(_feed_quality(rows, feed, late_after) for feed, rows in records.items())
 
@@ -50,10 +50,10 @@ def _feed_quality(records: DataFrame, feed: Feed, late_after: timedelta) -> Data
         "missing_measure": F.isnull(main_reading(feed)),
         "late": F.col("delay") > late_after.total_seconds(),
     }
-    # Copies collapse before the shuffle, and the record itself is the key, so no day or site is hot.
+    # Copies collapse before the shuffle, and the record's digest is the key, so no day or site is hot.
     distinct = (
         records.withColumns({"delay": delay, "landed_date": utc_date("landed_at")})
-        .groupBy("landed_date", *feed.columns)
+        .groupBy("landed_date", _record_digest(feed).alias("digest"))
         .agg(F.count("*").alias("records"), *(F.count_if(test).alias(name) for name, test in defects.items()))
     )
     return distinct.groupBy(F.lit(feed.name).alias("feed"), "landed_date").agg(
@@ -62,6 +62,17 @@ def _feed_quality(records: DataFrame, feed: Feed, late_after: timedelta) -> Data
     )
 
 
+def _record_digest(feed: Feed) -> Column:
+    """SHA-256 of a record: 32 bytes to shuffle, however wide the record is.
+
+    Texts count by their bytes, so that invalid UTF-8 stays distinct. Adding zero equates -0.0 with 0.0.
+    """
+    fields = {name: F.col(name).cast("binary") if name in TEXT_COLUMNS else F.col(name) + 0.0 for name in feed.columns}
+    document = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())))
+    # The same bytes as a string, because Spark's fast aggregation map takes no binary keys.
+    return F.unhex(F.sha2(document, 256)).cast("string")
+
+
 def landing_delays(records: Mapping[Feed, DataFrame]) -> DataFrame:
     """Whole seconds from a record's own time to its landing, per feed and landing day."""
     delay = F.floor(seconds_between(parse_iso_time("timestamp"), "landed_at"))
